@@ -42,15 +42,15 @@ def select_rateable_orders(tables: Tables, rules: Rules) -> DataFrame:
     return with_outlet(in_rated_cluster, with_limit(known_outlets(tables, rules).where("is_real_outlet"), tables))
 
 
-def keep_active_riders(summaries: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
-    """Keep the rows of active riders, from a table that has few rows per rider."""
-    return summaries.join(active_riders(tables, rules), "rider_id", "left_semi")
+def keep_active_riders(rows: DataFrame, tables: Tables, rules: Rules, spread_by: str) -> DataFrame:
+    """Keep the rows of active riders. ``spread_by`` names a column that varies within a rider."""
+    active = active_riders(tables, rules).select("rider_id")
+    return lookup(rows, active, "rider_id", "left_semi", spread_by=spread_by)
 
 
 def select_eligible_orders(tables: Tables, rules: Rules) -> DataFrame:
     """The orders that count toward ratings, with outlet and limit."""
-    active = active_riders(tables, rules).select("rider_id")
-    deliveries = lookup(tables.deliveries, active, "rider_id", "left_semi", spread_by="id")
+    deliveries = keep_active_riders(tables.deliveries, tables, rules, spread_by="id")
     return select_rateable_orders(tables.replace(deliveries=deliveries), rules)
 
 

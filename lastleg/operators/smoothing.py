@@ -14,11 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastleg.functions.numbers import round_tenth
+from lastleg.functions.attendance import status_or_present
+from lastleg.functions.numbers import round_tenth, zero_if_null
 from lastleg.functions.scoring import State, next_state, scale_rating
 from lastleg.periods import cover
 from lastleg.rules import Rules
-from lastleg.sources.schemas import REAL_COLUMNS
+from lastleg.session import shuffle_partitions
+from lastleg.sources.schemas import REAL_COLUMNS, RIDER_DAY
 from lastleg.sources.scratch import materialize
 
 # The most days of one rider that are ever held in a single array.
@@ -33,6 +35,19 @@ def as_new_days(scores: DataFrame) -> DataFrame:
     )
 
 
+def as_replayed_days(history: DataFrame, rules: Rules, *other_columns: str) -> DataFrame:
+    """Stored rows as new days: only their score and status are kept, with nulls made neutral."""
+    score = zero_if_null(F.col("score").cast("double")).alias("score")
+    status = status_or_present(F.col("attendance_status"), rules).alias("attendance_status")
+    return as_new_days(history.select(*RIDER_DAY, score, status, *other_columns))
+
+
+def in_variants(days: DataFrame, column: str, variants: list) -> DataFrame:
+    """Every row once per variant. The copies are made after the shuffle that ``smooth`` needs."""
+    by_rider = days.repartition(shuffle_partitions(days.sparkSession), "rider_id")
+    return by_rider.withColumn(column, F.explode(F.lit(variants)))
+
+
 def previous_state() -> State:
     """The state that ``with_previous_state`` or ``smooth`` found for the day before."""
     return State(F.col("previous_weighted_score"), F.col("previous_count"))

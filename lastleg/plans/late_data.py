@@ -6,7 +6,7 @@ Only the riders with late rows are computed again, each from the earliest day th
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,9 @@ class Restatement:
     period: Period
 
     @classmethod
-    def plan(cls, riders: DataFrame, rated: Period) -> Restatement | None:
-        """Plan for a history that covers ``rated``; ``None`` if there is no rider to restate."""
-        (earliest,) = riders.agg(F.min("changed_on")).first()
-        return earliest and cls(riders, Period(max(earliest - ONE_DAY, rated.first), rated.last))
+    def starting(cls, earliest: date, riders: DataFrame, rated: Period) -> Restatement:
+        """For changes on or after ``earliest`` to a history that covers ``rated``."""
+        return cls(riders, Period(max(earliest - ONE_DAY, rated.first), rated.last))
 
     def ratings(self, summary: DataFrame, tables: Tables, history: History, rules: Rules) -> DataFrame:
         """The restated rows, from full rider-day summaries of at least these riders and dates.
@@ -93,10 +92,11 @@ def run_replay(
     """
     tables = tables.during(rated)
     with materialized(earliest_changes(select_late_days(tables, since))) as riders:
-        restatement = Restatement.plan(riders, rated)
-        if restatement is None:
+        (earliest,) = riders.agg(F.min("changed_on")).first()
+        if earliest is None:
             nothing = history.read(Period.of(rated.last)).limit(0)
             return list_movements(nothing, nothing)
+        restatement = Restatement.starting(earliest, riders, rated)
         if fits_broadcast(riders):
             # A longer list is applied after the events are summarised, which spares shuffling them.
             tables = tables.map_events(lambda _, events: events.join(riders, "rider_id", "left_semi"))

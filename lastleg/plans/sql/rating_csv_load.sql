@@ -34,10 +34,9 @@ WITH split AS (
          try_cast(round(n[19], 2) AS DECIMAL(5, 2)) AS rating
   FROM numbers
 ), loadable AS (
-  SELECT * EXCLUDE (f, filled)
-  FROM (SELECT *, [v IS NOT NULL FOR v IN [UNPACK(COLUMNS(* EXCLUDE (file_id, line_no, f))::VARCHAR)]] AS filled
-        FROM typed)
-  WHERE filled = [t IS NOT NULL FOR t IN f] AND list_bool_and(filled[1:4])
+  SELECT * EXCLUDE (f, parsed)
+  FROM (SELECT *, [UNPACK(COLUMNS(* EXCLUDE (file_id, line_no, f))::VARCHAR)] AS parsed FROM typed)
+  WHERE list_count(parsed) = list_count(f) AND list_count(parsed[1:4]) = 4
 )
 SELECT file_id, line_no, rider_id IS NOT NULL AS accepted, loadable.* EXCLUDE (file_id, line_no)
 FROM split

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lastleg.session import literal_table
 from lastleg.sources.files import Folder, OwnFolder
 from lastleg.sources.scratch import materialized
 
@@ -36,6 +37,19 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
+def read_partitions(
+    spark: SparkSession, folder: Folder, schema: StructType, days: Iterable[date] | None = None
+) -> DataFrame:
+    """A dataset that may not exist yet: all of it, or some days, without listing the others' files."""
+    if days is None:
+        paths = [folder.path] if folder.has() else []
+    else:
+        paths = [folder / _partition(day) for day in sorted(set(days).intersection(_stored_days(folder)))]
+    if not paths:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", folder.path).parquet(*paths).select(*schema.names)
+
+
 class DayTable:
     """A dataset partitioned by its ``date`` column. One job uses it at a time."""
 
@@ -44,19 +58,14 @@ class DayTable:
         self.folder = Folder(spark, path)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days; the other days are then not even listed."""
+        """All rows, or those of some days."""
+        self.recover()
+        return read_partitions(self.spark, self.folder, self.schema, days)
+
+    def days(self) -> list[date]:
+        """The days that the table has a partition for, in order."""
         self.recover()
-        if days is None:
-            paths = [self.folder.path] if self.folder.has() else []
-        else:
-            paths = [self.folder / _partition(day) for day in self.stored_days(days)]
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.option("basePath", self.folder.path).parquet(*paths) if paths else reader.parquet().limit(0)
-        return rows.select(*self.schema.names)
-
-    def stored_days(self, days: Iterable[date]) -> list[date]:
-        """Those of the days that the table has a partition for."""
-        return [day for day in sorted(set(days)) if self.folder.has(_partition(day))]
+        return _stored_days(self.folder)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the rows' days at once, unstaged. Use it only where a rerun has all the rows."""
@@ -106,10 +115,15 @@ class DayTable:
         rows = self.spark.read.schema(self.schema).parquet(staged / "rows")
         self.overwrite(rows)
         if cleared := set(map(date.fromisoformat, staged.names(_CLEARED))):
-            for day in self.stored_days(cleared.difference(distinct_days(rows))):
+            for day in cleared.intersection(_stored_days(self.folder)).difference(distinct_days(rows)):
                 rows.drop(DAY).limit(0).write.parquet(self.folder / _partition(day), mode="overwrite")
         self.folder.touch(f"{_FINISHED}/{change}")
 
 
 def _partition(day: date) -> str:
     return f"{DAY}={day}"
+
+
+def _stored_days(folder: Folder) -> list[date]:
+    prefix = f"{DAY}="
+    return [date.fromisoformat(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]

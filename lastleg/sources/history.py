@@ -72,9 +72,8 @@ class ParquetHistory:
     def upsert(self, ratings: DataFrame, days: Iterable[date] | None = None) -> None:
         """Replace or add rows by rider and date; see ``History.upsert``."""
         rows = to_storage_types(ratings)
-        self.table.recover()
-        occupied = self.table.stored_days(days or distinct_days(rows)) if self.table.folder.has() else []
-        if occupied:
+        stored_days = set(self.table.days())
+        if stored_days and (occupied := stored_days.intersection(days or distinct_days(rows))):
             # Each side reads the ratings, so pass in materialized rows if they are costly.
             kept = self.table.read(occupied).join(rows, list(RIDER_DAY), "left_anti")
             self.table.rewrite(kept.unionByName(rows))
