@@ -68,10 +68,14 @@ def daily_rating(
 
 
 def rating_report(
-    spark: SparkSession, data_dir: str, day: date = BUSINESS_DATE, rules: Rules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    day: date = BUSINESS_DATE,
+    rules: Rules = DEFAULT_RULES,
+    best_first: bool = False,
 ) -> DataFrame:
     """The day's report, written and read back: ratings in score order, and the two days behind them."""
     folder = new_workspace(spark, "report").path
     with materialized(preview_day(Tables.from_parquet(spark, data_dir), day, rules)) as two_days:
-        write_report(latest_of(two_days), two_days, folder)
+        write_report(latest_of(two_days), two_days, folder, best_first)
     return read_report(spark, folder)
