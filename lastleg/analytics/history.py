@@ -48,7 +48,7 @@ def count_band_moves(history: DataFrame, days: int = 7) -> DataFrame:
     last_start = history.agg(F.date_sub(F.max("date"), days)).scalar()
     moves = (
         history.dropna(subset="rating")
-        .withColumn("from_band", _band(F.col("rating")))
+        .withColumn("from_band", rating_band(F.col("rating")))
         .withColumn("to_band", F.coalesce(F.max("from_band").over(later), F.lit(NO_BAND)))
         .where(F.col("date") <= last_start)
         .groupBy("city", "from_band", "to_band")
@@ -58,7 +58,8 @@ def count_band_moves(history: DataFrame, days: int = 7) -> DataFrame:
     return moves.withColumn("share", F.col("rider_days") / starts)
 
 
-def _band(rating: Column) -> Column:
+def rating_band(rating: Column) -> Column:
+    """A known rating's whole stars, from 0 to 4."""
     return F.least(F.greatest(F.floor(rating), F.lit(0)), F.lit(TOP_BAND)).cast("int")
 
 
@@ -89,22 +90,26 @@ def rider_cluster_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_cluster_spells(Tables.from_parquet(spark, data_dir).rating_history)
 
 
+def with_held_rating(rider_days: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``rating_date`` and ``rating``: the rider's newest rating from before the date, however old."""
+    known = history.dropna(subset="rating").select(*RIDER_DAY, F.struct("date", "rating").alias("known"))
+    before = Window.partitionBy("rider_id").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        rider_days.unionByName(known, allowMissingColumns=True)
+        .withColumn("held", F.last("known", ignorenulls=True).over(before))
+        .where(F.col("known").isNull())
+        .select(*rider_days.columns, F.col("held.date").alias("rating_date"), "held.rating")
+    )
+
+
 def attach_held_rating(deliveries: DataFrame, history: DataFrame) -> DataFrame:
-    """Give every order its rider's newest rating from before the order's day, however old.
+    """Give every order the rating its rider held on the order's day.
 
     The as-of search runs over distinct rider-days, of which a rider has one per calendar day however
     many orders they carry. Orders then pick up the answer with an equi-join.
     """
     orders = as_orders(deliveries).select("order_id", *RIDER_DAY)
-    asked = orders.select(*RIDER_DAY).dropna().distinct()
-    known = history.dropna(subset="rating").select(*RIDER_DAY, F.struct("date", "rating").alias("known"))
-    before = Window.partitionBy("rider_id").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
-    answers = (
-        asked.unionByName(known, allowMissingColumns=True)
-        .withColumn("held", F.last("known", ignorenulls=True).over(before))
-        .where(F.col("known").isNull())
-        .select(*RIDER_DAY, F.col("held.date").alias("rating_date"), "held.rating")
-    )
+    answers = with_held_rating(orders.select(*RIDER_DAY).dropna().distinct(), history)
     age = F.datediff("date", "rating_date").alias("age_days")
     answered = lookup(orders, answers, RIDER_DAY, "left", spread_by="order_id")
     return answered.select("order_id", *RIDER_DAY, "rating_date", "rating", age)

@@ -9,7 +9,7 @@ from lastleg.defaults import BUSINESS_DATE
 from lastleg.functions.attendance import is_present, status_or_present
 from lastleg.functions.times import week_start
 from lastleg.operators.activity import standing_attendance
-from lastleg.operators.dimensions import rated_riders
+from lastleg.operators.dimensions import rated_riders, with_rider
 from lastleg.operators.histograms import middle_values, with_running_count
 from lastleg.operators.joins import lookup
 from lastleg.periods import ONE_DAY, Period
@@ -57,7 +57,7 @@ def reconcile(history: DataFrame, tables: Tables, period: Period, rules: Rules =
 
     stored = side(history.where(period.holds(F.col("date"))), "stored")
     marked = standing_attendance(tables.during(period).attendance)
-    source = side(marked.join(rated_riders(tables, rules), "rider_id"), "source")
+    source = side(with_rider(marked, rated_riders(tables, rules)), "source")
     finding = (
         F.when(F.col("stored_status").isNull(), "missing")
         .when(F.col("source_status").isNull(), "surplus")

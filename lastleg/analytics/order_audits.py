@@ -9,7 +9,7 @@ from lastleg.functions.eligibility import is_worked_order
 from lastleg.functions.numbers import is_true
 from lastleg.functions.times import calendar_day
 from lastleg.operators.activity import marking_activity, order_activity, summarise
-from lastleg.operators.dimensions import active_riders, known_outlets, rated_clusters
+from lastleg.operators.dimensions import active_riders, known_outlets, rated_clusters, with_rider
 from lastleg.operators.joins import lookup
 from lastleg.operators.metrics import order_measures
 from lastleg.operators.orders import as_orders, select_rateable_orders, with_outlet
@@ -58,7 +58,7 @@ def find_unrated_work(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
         .when(F.col("marking_id").isNull(), "no_attendance")
         .when(F.col("order_cluster_id") != F.col("cluster_id"), "other_cluster")
     )
-    worked = days.dropna(subset="first_order_id").join(riders, "rider_id").withColumns(order_measures())
+    worked = with_rider(days.dropna(subset="first_order_id"), riders).withColumns(order_measures())
     return worked.where(reason.isNotNull()).select(
         *RIDER_DAY,
         reason.alias("reason"),
@@ -85,7 +85,7 @@ def count_flows(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .agg(F.count("*").alias("orders"), F.count_distinct("date").alias("days"))
     )
     flows = (
-        per_rider.join(active_riders(tables, rules), "rider_id")
+        with_rider(per_rider, active_riders(tables, rules))
         .groupBy(F.col("cluster_id").alias("home_cluster_id"), "order_cluster_id")
         .agg(F.sum("orders").alias("orders"), F.count("*").alias("riders"), F.sum("days").alias("rider_days"))
     )

@@ -10,7 +10,7 @@ from lastleg.functions.eligibility import is_real_rider
 from lastleg.functions.numbers import is_true, zero_if_null
 from lastleg.functions.times import week_start
 from lastleg.operators.activity import standing_attendance
-from lastleg.operators.dimensions import known_riders, with_profile
+from lastleg.operators.dimensions import known_riders, with_profile, with_rider
 from lastleg.periods import Period
 from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.tables import Tables
@@ -19,7 +19,7 @@ from lastleg.sources.tables import Tables
 def audit_hours(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per home cluster and shift length, the present days with missing, too short or too long hours."""
     present = standing_attendance(tables.attendance).where(is_present(F.col("attendance_status"), rules))
-    days = present.join(with_profile(known_riders(tables), tables), "rider_id")
+    days = with_rider(present, with_profile(known_riders(tables), tables))
     hours = F.col("recorded_hours")
     return days.groupBy("cluster_id", shift_hours(F.col("shift_type"), rules).alias("default_hours")).agg(
         F.count("*").alias("present_days"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.attendance import attended_units
 from lastleg.functions.numbers import from_units, scaled_ratio
 from lastleg.operators.activity import standing_attendance
-from lastleg.operators.dimensions import known_outlets, known_riders, with_profile
+from lastleg.operators.dimensions import known_outlets, known_riders, with_profile, with_rider
 from lastleg.operators.orders import as_orders, with_class, with_outlet
 from lastleg.rules import UNITS_PER_WEIGHT, Rules
 from lastleg.sources.schemas import RIDER_DAY
@@ -46,12 +46,13 @@ def with_attended_share(marked_days: DataFrame, tables: Tables, rules: Rules) ->
     """Keep riders who have a profile; add their ``role`` and the part of a day they attended."""
     roles = with_profile(known_riders(tables), tables, "inner").select("rider_id", "role")
     units = attended_units(F.col("attendance_status"), F.col("role"), rules)
-    days = marked_days.join(roles, "rider_id")
+    days = with_rider(marked_days, roles)
     return days.withColumns({"attended_units": units, "attendance_weight": from_units(units)})
 
 
 def label_cohort_days(tables: Tables, rules: Rules) -> DataFrame:
     """The rider-days that have both orders and attendance, with cohort and attended share."""
+    tables.open("deliveries", "sellers", "attendance", "riders", "rider_profiles")
     days = count_order_mix(tables, rules).join(standing_attendance(tables.attendance), list(RIDER_DAY))
     return with_attended_share(days, tables, rules)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lastleg.functions.eligibility import is_active_rider, is_complaint, is_rated_cluster, is_real_outlet
 from lastleg.functions.numbers import is_true
 from lastleg.functions.text import contains_any, full_name
-from lastleg.operators.joins import code_list, lookup
+from lastleg.operators.joins import lookup
 from lastleg.rules import Rules
+from lastleg.sizes import broadcast_if_small, code_list
 from lastleg.sources.tables import Tables
 
 
@@ -54,6 +55,11 @@ def with_profile(riders: DataFrame, tables: Tables, how: str = "left") -> DataFr
     return lookup(riders, profiles, "profile_id", how, spread_by="rider_id")
 
 
+def with_rider(summaries: DataFrame, riders: DataFrame) -> DataFrame:
+    """Inner-join riders to rows that are already reduced to a few per rider, such as rider-days."""
+    return summaries.join(broadcast_if_small(riders), "rider_id")
+
+
 def known_outlets(tables: Tables, rules: Rules) -> DataFrame:
     """Every seller, with what its name says about it."""
     name = F.col("outlet_name")

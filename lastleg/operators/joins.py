@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Rows are spread by a hash of one of their own columns, so a retried task spreads them the same way.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.session import shuffle_partitions
+from lastleg.sizes import fits_broadcast
 
-CODE_LIST_BYTES = 8 * 1024 * 1024
 # Enough to notice a heavy key. The sample decides where rows go, never which rows come out.
 SAMPLE_FRACTION = 0.01
-_SALT = "_salt"
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's size estimate, which is huge where it knows nothing."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast the table by itself, under the session's own threshold."""
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
-
-
-def code_list(table: DataFrame) -> DataFrame:
-    """A table that should not grow with the business, marked for broadcast if it is indeed small."""
-    return F.broadcast(table) if estimated_bytes(table) <= CODE_LIST_BYTES else table
+_SALT, _MATCH, _HEAVY_MATCH = "_salt", "_match", "_heavy_match"
 
 
 def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -36,30 +23,58 @@ def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     At most two keys per partition can be that heavy, which bounds the list that is collected.
     """
-    fingerprint = F.xxhash64(*keys)
+    # Equal numbers of different types hash differently, and the test is also applied to other tables.
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counts = rows.select(fingerprint.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    heavy = [row.key for row in counts.where(F.col("count") > F.greatest(fair_share / 2, F.lit(1))).collect()]
+    filled = F.col("count") / counts.agg(F.sum("count")).scalar() * shuffle_partitions(rows.sparkSession)
+    heavy = [row.key for row in counts.where((F.col("count") > 1) & (filled > 0.5)).collect()]
     return fingerprint.isin(heavy) if heavy else None
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: str | Column
 ) -> DataFrame:
-    """Join many rows to a table that has few rows per key; ``how`` is inner, left, semi or anti.
+    """Join many rows to a table with about one row per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A table within the session's broadcast threshold is left for Spark to broadcast. Beyond it, the
-    rows of heavy keys are dealt over all partitions by a hash of ``spread_by``, and only those keys'
-    table rows are repeated. The hash is deterministic, so a retried task deals the same way.
+    A table within the session's broadcast threshold is broadcast. Of a larger one only the rows of the
+    heavy keys are. The rows that have those keys then need nothing from the shuffle join that serves
+    the others, and pass through it scattered by ``spread_by``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    heavy = None if fits_broadcast(table) else has_heavy_key(rows, keys)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    heavy = has_heavy_key(rows, keys)
     if heavy is None:
         return rows.join(table, keys, how)
-    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
-        raise TypeError(f"both sides must hold {keys} in the same types, or their hashes differ")
 
-    ways = shuffle_partitions(rows.sparkSession)
-    dealt = rows.withColumn(_SALT, F.when(heavy, F.pmod(F.xxhash64(spread_by), F.lit(ways))).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(heavy, ways - 1).otherwise(0).cast("long"))
-    return dealt.join(table.withColumn(_SALT, F.explode(salts)), [*keys, _SALT], how).drop(_SALT)
+    if how in ("left_semi", "left_anti"):
+        table = table.select(keys).distinct()
+    values = [name for name in table.columns if name not in keys]
+    matches = table.select(*keys, F.struct(F.lit(True), *values).alias(_MATCH))
+    joined = (
+        rows.join(F.broadcast(matches.where(heavy).withColumnRenamed(_MATCH, _HEAVY_MATCH)), keys, "left")
+        .withColumn(_SALT, F.when(heavy, F.xxhash64(spread_by)).otherwise(0))
+        .join(matches.withColumn(_SALT, F.when(~heavy, 0).cast("long")), [*keys, _SALT], "left")
+    )
+    match = F.coalesce(_HEAVY_MATCH, _MATCH)
+    kept = {"inner": match.isNotNull(), "left": F.lit(True), "left_semi": match.isNotNull(), "left_anti": match.isNull()}
+    own = (name for name in rows.columns if name not in keys)
+    return joined.where(kept[how]).select(*keys, *own, *(match[name].alias(name) for name in values))
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str | Column) -> DataFrame:
+    """Inner-join two tables that may both have many rows per key.
+
+    The left rows of a heavy key are dealt into as many pieces as there are shuffle partitions, and only
+    that key's right rows are repeated for each.
+    """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys))
+    heavy = has_heavy_key(left, keys)
+    if heavy is None:
+        return left.join(right, list(keys))
+
+    pieces = F.when(heavy, shuffle_partitions(left.sparkSession)).otherwise(1)
+    dealt = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [*keys, _SALT]).drop(_SALT)

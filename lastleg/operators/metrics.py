@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.attendance import working_hours
 from lastleg.functions.numbers import from_units, zero_if_null
 from lastleg.operators.activity import CLASS_COUNTS
-from lastleg.operators.dimensions import active_riders, rated_clusters, rated_riders, with_profile
+from lastleg.operators.dimensions import active_riders, rated_clusters, rated_riders, with_profile, with_rider
 from lastleg.rules import Rules
 from lastleg.sources.schemas import RIDER_DAY
 from lastleg.sources.tables import Tables
@@ -28,22 +28,18 @@ def order_measures() -> dict[str, Column]:
 def describe_orders(summary: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """Order measures of active riders' days, under the cluster of each day's first order."""
     riders = with_profile(active_riders(tables, rules), tables).drop("cluster_id")
-    return (
-        summary.withColumnRenamed("order_cluster_id", "cluster_id")
-        .join(rated_clusters(tables, rules), "cluster_id")
-        .join(riders, "rider_id")
-        .select(
-            *_WHO_AND_WHERE,
-            F.col("order_completed").cast("int"),
-            *(value.alias(name) for name, value in order_measures().items()),
-        )
+    days = with_rider(summary, riders).withColumnRenamed("order_cluster_id", "cluster_id")
+    return days.join(rated_clusters(tables, rules), "cluster_id").select(
+        *_WHO_AND_WHERE,
+        F.col("order_completed").cast("int"),
+        *(value.alias(name) for name, value in order_measures().items()),
     )
 
 
 def select_rated_days(summary: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """The marked days of rated riders, with profile, home cluster, believable hours and ticket count."""
     riders = with_profile(rated_riders(tables, rules), tables)
-    days = summary.where(F.col("marking_id").isNotNull()).join(riders, "rider_id")
+    days = with_rider(summary.dropna(subset="marking_id"), riders)
     return days.withColumns(
         {
             "tickets_count": zero_if_null(F.col("tickets_count")).cast("int"),

@@ -13,6 +13,8 @@ from lastleg.operators.joins import lookup
 from lastleg.rules import Rules
 from lastleg.sources.tables import Tables
 
+_ORDER_TABLES = ("deliveries", "clusters", "sellers", "merchant_sla")
+
 
 def as_orders(deliveries: DataFrame) -> DataFrame:
     """Deliveries with their ``order_id``, scheduled ``date`` and elapsed ``minutes``."""
@@ -33,6 +35,7 @@ def select_rateable_orders(tables: Tables, rules: Rules) -> DataFrame:
     That last rule needs a join on the rider. A job that groups by rider applies it after grouping,
     with ``keep_active_riders``, and so shuffles far fewer rows.
     """
+    tables.open(*_ORDER_TABLES)
     worked = as_orders(tables.deliveries).where(
         F.col("scheduled_time").isNotNull()
         & is_worked_order(F.col("status"), rules)
@@ -50,6 +53,7 @@ def keep_active_riders(rows: DataFrame, tables: Tables, rules: Rules, spread_by:
 
 def select_eligible_orders(tables: Tables, rules: Rules) -> DataFrame:
     """The orders that count toward ratings, with outlet and limit."""
+    tables.open(*_ORDER_TABLES, "riders")
     deliveries = keep_active_riders(tables.deliveries, tables, rules, spread_by="id")
     return select_rateable_orders(tables.replace(deliveries=deliveries), rules)
 

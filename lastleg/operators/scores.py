@@ -11,6 +11,7 @@ from lastleg.functions.scoring import attendance_bonus, daily_score, earned_poin
 from lastleg.operators.activity import CLASS_COUNTS, summarise_days
 from lastleg.operators.metrics import order_measures, select_rated_days
 from lastleg.rules import Rules
+from lastleg.sources.schemas import SOURCE_SCHEMAS
 from lastleg.sources.tables import Tables
 
 SCORE_COLUMNS = (
@@ -85,4 +86,5 @@ def score_summary(summary: DataFrame, tables: Tables, rules: Rules) -> DataFrame
 
 def score_days(tables: Tables, rules: Rules) -> DataFrame:
     """Score every rated rider-day in the tables."""
+    tables.open(*SOURCE_SCHEMAS)
     return score_summary(summarise_days(tables, rules), tables, rules)

@@ -13,7 +13,7 @@ from lastleg.periods import Period, cover
 from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.history import History, trial_history
 from lastleg.sources.progress import ProgressLog
-from lastleg.sources.scratch import materialized, new_workspace
+from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,7 @@ def run_backfill(tables: Tables, history: History, period: Period, rules: Rules
     """
     scores = score_days(tables.during(period), rules)
     touched = period.with_day_before()
-    with materialized(rate_period(scores, history.read(touched), period, rules)) as ratings:
-        history.upsert(ratings, touched)
+    history.upsert(rate_period(scores, history.read(touched), period, rules), touched)
 
 
 def run_catch_up(

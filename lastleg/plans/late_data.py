@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from lastleg.defaults import BUSINESS_DATE, REPORTING_PERIOD, RUN_TIME
 from lastleg.operators.activity import summarise_days
-from lastleg.operators.joins import fits_broadcast
+from lastleg.operators.dimensions import with_rider
 from lastleg.operators.ratings import rate_period
 from lastleg.operators.scores import score_summary
 from lastleg.periods import ONE_DAY, Period
 from lastleg.plans.backfill import run_backfill
 from lastleg.rules import DEFAULT_RULES, Rules
+from lastleg.sizes import fits_broadcast
 from lastleg.sources.history import History, to_storage_types, trial_history
 from lastleg.sources.schemas import EVENT_TIME, RIDER_DAY
 from lastleg.sources.scratch import materialize, materialized
@@ -52,7 +53,7 @@ class Restatement:
 
     def _from_change(self, days: DataFrame, lead_days: int) -> DataFrame:
         since = F.col("date") >= F.date_sub("changed_on", lead_days)
-        return days.join(self.riders, "rider_id").where(since).drop("changed_on")
+        return with_rider(days, self.riders).where(since).drop("changed_on")
 
 
 def earliest_changes(changed_days: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def run_replay(
         restatement = Restatement.starting(earliest, riders, rated)
         if fits_broadcast(riders):
             # A longer list is applied after the events are summarised, which spares shuffling them.
-            tables = tables.map_events(lambda _, events: events.join(riders, "rider_id", "left_semi"))
+            tables = tables.map_events(lambda _, events: events.join(F.broadcast(riders), "rider_id", "left_semi"))
         summary = summarise_days(tables.during(restatement.period), rules)
         touched = restatement.period.with_day_before()
         with materialized(restatement.ratings(summary, tables, history, rules)) as ratings:

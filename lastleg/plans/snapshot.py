@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.session import run_together
+from lastleg.sources.day_table import by_partition
 from lastleg.sources.files import Folder
 from lastleg.sources.schemas import DATE, EVENT_DAY, EVENT_TIME, SOURCE_SCHEMAS, layout
 from lastleg.sources.scratch import new_workspace
@@ -61,8 +62,8 @@ def _copy(name: str, rows: DataFrame, path: str) -> None:
     if name not in EVENT_TIME:
         rows.write.parquet(path, mode="overwrite")
         return
-    by_day = rows.withColumn(EVENT_DAY, event_day(name)).hint("rebalance", EVENT_DAY)
-    by_day.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy=EVENT_DAY)
+    by_day = by_partition(rows.withColumn(EVENT_DAY, event_day(name)), EVENT_DAY)
+    by_day.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     if not any(entry.startswith(EVENT_DAY) for entry in Folder(rows.sparkSession, path).names()):
         # A partitioned write of no rows leaves no file, and so no schema for readers to check.
         rows.limit(0).write.parquet(f"{path}/{EVENT_DAY}={date.min}")

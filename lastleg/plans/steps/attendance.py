@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.operators.activity import standing_attendance, summarise_attendance
-from lastleg.operators.dimensions import rated_riders, ticket_categories, with_profile
+from lastleg.operators.dimensions import rated_riders, ticket_categories, with_profile, with_rider
 from lastleg.operators.metrics import select_rated_days
 from lastleg.plans.metrics import attendance_metrics
 from lastleg.rules import DEFAULT_RULES, Rules
@@ -17,7 +17,7 @@ from lastleg.sources.tables import Tables, event_day
 def join_attendance_dimensions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The standing marking of each rated rider-day, with the rider's profile and home cluster."""
     tables = Tables.from_parquet(spark, data_dir)
-    days = standing_attendance(tables.attendance).join(with_profile(rated_riders(tables, rules), tables), "rider_id")
+    days = with_rider(standing_attendance(tables.attendance), with_profile(rated_riders(tables, rules), tables))
     return days.select(*RIDER_DAY, "rider_name", "cluster_id", "cluster_name", "city", "role", "attendance_status")
 
 

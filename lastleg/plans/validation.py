@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.joins import lookup
 from lastleg.session import literal_table, run_together
-from lastleg.sources.schemas import EVENT_TIME
+from lastleg.sizes import code_list
+from lastleg.sources.schemas import CODE_LISTS, EVENT_TIME
 from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import Tables, table_path
 
@@ -41,7 +42,7 @@ def inspect_table(tables: Tables, name: str) -> Inspection:
     """Set up all checks of one table, so that a single pass over it answers them."""
     inspection = Inspection(tables[name])
     for column, target in REFERENCES[name].items():
-        _check_reference(inspection, column, tables[target])
+        _check_reference(inspection, column, tables, target)
     if name in EVENT_TIME:
         inspection.fails["null_day"] = F.col(EVENT_TIME[name]).isNull()
     if name == "deliveries":
@@ -91,12 +92,15 @@ def input_validation(
     return run_validation(Tables.from_parquet(spark, data_dir), quarantine, strict)
 
 
-def _check_reference(inspection: Inspection, column: str, target: DataFrame) -> None:
+def _check_reference(inspection: Inspection, column: str, tables: Tables, target: str) -> None:
     known = f"known_{column}"
-    ids = target.select(F.col("id").alias(column), F.lit(True).alias(known))
-    # Tickets have no id and may be exact copies, so they are spread by the partition they are in.
-    spread_by = "id" if "id" in inspection.rows.columns else F.spark_partition_id()
-    inspection.rows = lookup(inspection.rows, ids, column, "left", spread_by=spread_by)
+    ids = tables[target].select(F.col("id").alias(column), F.lit(True).alias(known))
+    if target in CODE_LISTS:
+        inspection.rows = inspection.rows.join(code_list(ids), column, "left")
+    else:
+        # Tickets have no id and may be exact copies, so they are spread by the split they were read from.
+        spread_by = "id" if "id" in inspection.rows.columns else F.spark_partition_id()
+        inspection.rows = lookup(inspection.rows, ids, column, "left", spread_by=spread_by)
     inspection.fails[f"null_{column}"] = F.col(column).isNull()
     inspection.fails[f"unknown_{column}"] = F.col(column).isNotNull() & F.col(known).isNull()
 

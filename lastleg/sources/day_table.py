@@ -11,12 +11,14 @@ from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.session import literal_table
+from lastleg.sizes import fits_broadcast
 from lastleg.sources.files import Folder, OwnFolder
-from lastleg.sources.scratch import materialized
+from lastleg.sources.scratch import materialize, temporary_workspace
 
 DAY = "date"
 # Spark skips names that start with an underscore, so any reader can open the table as Parquet.
@@ -28,13 +30,26 @@ def distinct_days(rows: DataFrame) -> list[date]:
     return sorted(row[DAY] for row in rows.select(DAY).dropna().distinct().collect())
 
 
-def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replace the partitions that the rows fall in and leave the others.
+def materialize_days(rows: DataFrame, workspace: OwnFolder) -> tuple[DataFrame, list[date]]:
+    """Compute the rows once, and learn from the same pass which dates occur in them."""
+    seen = Observation()
+    fixed = materialize(rows.observe(seen, F.collect_set(DAY).alias("days")), workspace)
+    return fixed, sorted(seen.get["days"])
+
+
+def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A partitioned writer that makes few files per partition, yet splits a large one over many tasks."""
+    if fits_broadcast(rows):
+        # Rebalancing would leave a single task to create all the files, one after another.
+        grouped = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    else:
+        grouped = rows.hint("rebalance", *columns)
+    return grouped.write.partitionBy(*columns)
+
 
-    Rebalancing gives each partition few files, yet splits a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the partitions that the rows fall in and leave the others."""
+    by_partition(rows, *columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def read_partitions(
@@ -95,8 +110,9 @@ class DayTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: str) -> None:
         """Rewrite the days that the rows touch as ``combine(stored, rows)``, exactly once per change."""
         if not self.has_applied(change):
-            with materialized(rows) as fixed:
-                self.rewrite(combine(self.read(distinct_days(fixed)), fixed), change)
+            with temporary_workspace(self.spark, "merge") as workspace:
+                fixed, days = materialize_days(rows, workspace)
+                self.rewrite(combine(self.read(days), fixed), change)
 
     def has_applied(self, change: str) -> bool:
         """Whether the named change is already in the table."""
@@ -126,4 +142,7 @@ def _partition(day: date) -> str:
 
 def _stored_days(folder: Folder) -> list[date]:
     prefix = f"{DAY}="
-    return [date.fromisoformat(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
+    entries = [name for name in folder.names() if not name.startswith(("_", "."))]
+    if not all(name.startswith(prefix) for name in entries):
+        raise ValueError(f"{folder.path} holds data that is not partitioned by {DAY}")
+    return [date.fromisoformat(name.removeprefix(prefix)) for name in entries]

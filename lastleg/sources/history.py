@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -26,7 +26,7 @@ class History(Protocol):
         """Replace the rows with the same rider and date, add the rest, and keep all others.
 
         The ratings hold each rider and date once. ``days`` may name the dates they can fall on,
-        which saves a pass over them. Nothing is stored if any row breaks the storage types.
+        in which case they are computed only once. Nothing is stored if a row breaks the storage types.
         """
 
 
@@ -72,15 +72,30 @@ class ParquetHistory:
     def upsert(self, ratings: DataFrame, days: Iterable[date] | None = None) -> None:
         """Replace or add rows by rider and date; see ``History.upsert``."""
         rows = to_storage_types(ratings)
-        stored_days = set(self.table.days())
-        if stored_days and (occupied := stored_days.intersection(days or distinct_days(rows))):
-            # Each side reads the ratings, so pass in materialized rows if they are costly.
-            kept = self.table.read(occupied).join(rows, list(RIDER_DAY), "left_anti")
-            self.table.rewrite(kept.unionByName(rows))
+        occupied = set(self.table.days())
+        if occupied:
+            days = distinct_days(rows) if days is None else list(days)
+            rows = _confined_to(rows, days)
+            occupied.intersection_update(days)
+        if occupied:
+            self.table.rewrite(_prefer_new(self.table.read(occupied), rows))
         else:
             self.table.overwrite(rows)
 
 
+def _confined_to(rows: DataFrame, days: list[date]) -> DataFrame:
+    # A row on any other day would replace all that is stored there.
+    stray = F.raise_error("a rating falls outside the dates being stored")
+    return rows.withColumn("date", F.when(F.col("date").isin(days), F.col("date")).otherwise(stray))
+
+
+def _prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    # An anti join would read the new rows twice, and they are often a whole unevaluated job.
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    has_new = F.max("is_new").over(Window.partitionBy(*RIDER_DAY))
+    return both.withColumn("has_new", has_new).where("is_new = has_new")
+
+
 def trial_history(spark: SparkSession, start_from: DataFrame | None = None) -> ParquetHistory:
     """A private history, empty or copied from stored rows, for a run that must not touch the real one."""
     history = ParquetHistory(spark, new_workspace(spark, "history").path)

@@ -94,6 +94,8 @@ SCHEMAS = {
     "rating_uploads": layout(file_id=LONG, line_no=INT, line=TEXT),
 }
 
+# The tables that do not grow with the business.
+CODE_LISTS = ("merchant_sla", "clusters", "ticket_categories")
 # The three event tables, and the column that dates a row of each.
 EVENT_TIME = {"deliveries": "scheduled_time", "attendance": "attendancedate", "tickets": "date_raised"}
 # The partition column of an event table that is stored by day.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.numbers import is_true
 from lastleg.functions.times import calendar_day, local_time
 from lastleg.periods import Period
+from lastleg.session import run_together
 from lastleg.sources.schemas import EVENT_DAY, EVENT_TIME, SCHEMAS, check_schema
 
 
@@ -61,6 +62,10 @@ class Tables:
             raise AttributeError(f"there is no table named {name}")
         return self[name]
 
+    def open(self, *names: str) -> None:
+        """Open and check several tables side by side, since each takes a listing and a small job."""
+        run_together(self.spark, *(partial(self.__getitem__, name) for name in names))
+
     def replace(self, **tables: DataFrame) -> Tables:
         """These tables with some swapped for other DataFrames."""
         return Tables(self.spark, lambda name: tables[name] if name in tables else self._load(name))

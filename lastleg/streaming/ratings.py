@@ -10,10 +10,10 @@ from lastleg.operators.smoothing import as_replayed_days, rounded, smooth, with_
 from lastleg.periods import Period
 from lastleg.plans.late_data import Restatement, earliest_changes
 from lastleg.rules import DEFAULT_RULES, Rules
-from lastleg.sources.day_table import DayTable, distinct_days
+from lastleg.sources.day_table import DayTable, materialize_days
 from lastleg.sources.history import History, ParquetHistory
 from lastleg.sources.schemas import DATE, DOUBLE, INT, LONG, layout
-from lastleg.sources.scratch import materialize, materialized, temporary_workspace
+from lastleg.sources.scratch import temporary_workspace
 from lastleg.sources.tables import Tables
 from lastleg.streaming.job import StreamJob
 
@@ -41,15 +41,14 @@ class RatingHistoryStream(StreamJob):
 
     def update(self, batch: Tables, batch_id: int) -> None:
         with temporary_workspace(self.tables.spark, "batch") as workspace:
-            news = materialize(summarise_days(batch.during(self.period), self.rules), workspace)
-            days = distinct_days(news)
+            news, days = materialize_days(summarise_days(batch.during(self.period), self.rules), workspace)
             if not days:
                 return
             self.rider_days.rewrite(summarise(self.rider_days.read(days), news), f"batch{batch_id}")
             # Restating is harmless to repeat, so it also runs for a batch that is offered again.
             restatement = Restatement.starting(days[0], earliest_changes(news), self.period)
             ratings = restatement.ratings(self.rider_days.read(restatement.period), batch, self.history, self.rules)
-            self.history.upsert(materialize(ratings, workspace), restatement.period.with_day_before())
+            self.history.upsert(ratings, restatement.period.with_day_before())
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -74,8 +73,8 @@ class RatingStateStream(StreamJob):
             return
         known = self.states.read().withColumn("is_stored", F.lit(True))
         rows = as_replayed_days(batch.rating_history, self.rules).unionByName(known, allowMissingColumns=True)
-        with materialized(_with_totals(_select_moving_riders(rows))) as moving:
-            days = distinct_days(moving)
+        with temporary_workspace(self.tables.spark, "batch") as workspace:
+            moving, days = materialize_days(_with_totals(_select_moving_riders(rows)), workspace)
             moved = rounded(with_rating(smooth(moving, days, self.rules).where("is_latest"), self.rules))
             staying = self.states.read(days).join(moving, "rider_id", "left_anti")
             self.states.rewrite(staying.unionByName(moved.select(*RIDER_STATE.names)), change, clear=days)

@@ -12,9 +12,9 @@ from lastleg.functions.eligibility import is_real_rider
 from lastleg.functions.times import calendar_day, time_slot
 from lastleg.periods import ONE_DAY
 from lastleg.rules import Rules
-from lastleg.sources.day_table import DayTable, distinct_days
+from lastleg.sources.day_table import DayTable, materialize_days
 from lastleg.sources.schemas import DATE, LONG, TIME, layout
-from lastleg.sources.scratch import materialized
+from lastleg.sources.scratch import temporary_workspace
 from lastleg.sources.tables import Tables
 from lastleg.streaming.job import StreamJob
 
@@ -73,8 +73,8 @@ class RiderSessionsStream(StreamJob):
         change = f"batch{batch_id}"
         if self.sessions.has_applied(change):
             return
-        with materialized(as_fragments(batch.deliveries, self.rules)) as fragments:
-            order_days = distinct_days(fragments)
+        with temporary_workspace(self.tables.spark, "batch") as workspace:
+            fragments, order_days = materialize_days(as_fragments(batch.deliveries, self.rules), workspace)
             days = self._days_in_reach(order_days)
             self.sessions.rewrite(join_fragments(self.sessions.read(days).unionByName(fragments)), change, clear=days)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lastleg.functions.eligibility import is_real_rider
 from lastleg.functions.times import calendar_day, time_slot
-from lastleg.operators.joins import lookup
+from lastleg.operators.joins import salted_join
 from lastleg.periods import ONE_DAY
 from lastleg.session import run_together
 from lastleg.sources.day_table import distinct_days, overwrite_partitions, read_partitions
@@ -36,7 +36,7 @@ def match_tickets(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     slot = time_slot(raised, LONGEST_DELAY)
     looking = tickets.select("rider_id", raised, "category_id", F.explode(F.array(slot - 1, slot)).alias("slot"))
     slotted = orders.withColumn("slot", time_slot(F.col("delivered_time"), LONGEST_DELAY))
-    near = lookup(slotted, looking, ["rider_id", "slot"], spread_by="order_id")
+    near = salted_join(slotted, looking, ["rider_id", "slot"], spread_by="order_id")
     delay = raised - F.col("delivered_time")
     return near.where(delay.between(F.lit(timedelta(0)), F.lit(LONGEST_DELAY))).select(*PAIRS.names)
 
