@@ -1,21 +1,19 @@
 """How long riders really had orders under way, against the hours recorded for them.
 
 A sweep over each rider-day's starts and ends counts the open orders. A very busy rider-day is cut
-into slices that are swept in parallel, each counting from zero. A slice reports its net change, its
+into one-second slices that are swept in parallel, each counting from zero. A slice reports its net change, its
 highest count, its lowest count and the time spent there. That is enough to put the day together
 exactly, since the true count is never negative and so can be zero only at a slice's lowest.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.eligibility import is_real_rider, is_worked_order
 from lastleg.functions.numbers import zero_if_null
-from lastleg.functions.times import time_slot
+from lastleg.functions.times import micros_into_day
 from lastleg.operators.activity import standing_attendance
 from lastleg.operators.joins import has_heavy_key
 from lastleg.operators.orders import as_orders
@@ -24,7 +22,7 @@ from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.schemas import RIDER_DAY
 from lastleg.sources.tables import Tables
 
-_TICK = timedelta(microseconds=1)
+# A tick is a microsecond since the scheduled day began.
 _TICKS_PER_SECOND = 1_000_000
 
 
@@ -38,18 +36,32 @@ def measure_busy_time(deliveries: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         & is_worked_order(F.col("status"), rules)
         & (F.col("delivered_time") > F.col("scheduled_time"))
     )
-    ends = F.array(time_slot(F.col("scheduled_time"), _TICK), time_slot(F.col("delivered_time"), _TICK))
-    ticks = (
-        orders.select(*RIDER_DAY, F.posexplode(ends).alias("is_end", "tick"))
-        .groupBy(*RIDER_DAY, "tick")
-        .agg(F.sum("is_end").alias("ended"), F.sum(1 - 2 * F.col("is_end")).alias("change"))
-    )
+    ends = F.array(*(micros_into_day(F.col("date"), F.col(time)) for time in ("scheduled_time", "delivered_time")))
+    events = orders.select(*RIDER_DAY, F.posexplode(ends).alias("is_end", "tick"))
+    events = events.withColumn("change", 1 - 2 * F.col("is_end"))
     heavy = has_heavy_key(orders, RIDER_DAY)
-    slice_no = F.lit(0) if heavy is None else F.when(heavy, F.expr(f"tick div {_TICKS_PER_SECOND}")).otherwise(0)
-    return _join_slices(_sweep_slices(ticks.withColumn("slice", slice_no)))
+    if heavy is None:
+        return _sweep_days(events)
+    return _sweep_days(events.where(~heavy)).unionByName(_join_slices(_sweep_slices(events.where(heavy))))
 
 
-def _sweep_slices(ticks: DataFrame) -> DataFrame:
+def _sweep_days(events: DataFrame) -> DataFrame:
+    ends_first = Window.partitionBy(*RIDER_DAY).orderBy("tick", "change").rowsBetween(Window.unboundedPreceding, 0)
+    # A busy stretch runs from a start that leaves one order open to an end that leaves none.
+    bounds_stretch = F.col("open") + F.col("is_end") == 1
+    return events.withColumn("open", F.sum("change").over(ends_first)).groupBy(*RIDER_DAY).agg(
+        F.sum("is_end").alias("orders"),
+        (F.sum(F.when(bounds_stretch, -F.col("change") * F.col("tick"))) / _TICKS_PER_SECOND).alias("busy_seconds"),
+        F.max("open").cast("int").alias("peak_open"),
+    )
+
+
+def _sweep_slices(events: DataFrame) -> DataFrame:
+    ticks = events.groupBy(*RIDER_DAY, "tick").agg(
+        F.sum("is_end").alias("ended"),
+        F.sum("change").alias("change"),
+        F.expr(f"tick div {_TICKS_PER_SECOND}").alias("slice"),
+    )
     in_slice = Window.partitionBy(*RIDER_DAY, "slice")
     in_order = in_slice.orderBy("tick")
     swept = ticks.withColumns(

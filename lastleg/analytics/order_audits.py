@@ -17,6 +17,7 @@ from lastleg.periods import Period
 from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.ordered import with_position
 from lastleg.sources.schemas import RIDER_DAY
+from lastleg.sources.scratch import materialize, temporary_workspace
 from lastleg.sources.tables import Tables
 
 # Rows are copies of one order if they agree in all of these; only the optional ones may be null.
@@ -28,7 +29,7 @@ def count_outcomes(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per scheduled day, the orders that are "eligible" and those stopped by each rule, first rule first."""
     riders = active_riders(tables, rules).select("rider_id", "rider_status")
     orders = with_outlet(as_orders(tables.deliveries), known_outlets(tables, rules), "left")
-    orders = lookup(orders, riders, "rider_id", "left", spread_by="order_id")
+    orders = lookup(orders, riders, "rider_id", "left", spread_by="order_id", sample_from=tables.deliveries)
     orders = orders.join(rated_clusters(tables, rules), "cluster_id", "left")
     outcome = (
         F.when(F.col("date").isNull(), "no_time")
@@ -110,8 +111,9 @@ def find_resubmissions(deliveries: DataFrame) -> DataFrame:
         F.col("id").alias("order_id"), content.alias("content"), F.xxhash64(content).alias("fingerprint")
     )
     repeated = orders.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
-    suspects = lookup(orders, repeated, "fingerprint", "left_semi", spread_by="order_id")
-    placed = with_position(suspects, ["fingerprint", "content", "order_id"])
+    with temporary_workspace(deliveries.sparkSession, "copies") as workspace:
+        suspects = lookup(orders, materialize(repeated, workspace), "fingerprint", spread_by="order_id")
+        placed = with_position(materialize(suspects, workspace), ["fingerprint", "content", "order_id"])
     originals = placed.groupBy("content").agg(F.min("order_id").alias("original_id"), F.min("position").alias("first"))
     copies = lookup(placed, originals, "content", spread_by="order_id").where("order_id <> original_id")
     return copies.select(

@@ -33,6 +33,11 @@ def elapsed_minutes(start: Column, end: Column) -> Column:
     return _whole(end - start, MINUTE)
 
 
+def micros_into_day(day: Column, time: Column) -> Column:
+    """Microseconds from the day's midnight to the time, which may lie on a later day."""
+    return _whole(time - day.cast("timestamp_ntz"), timedelta(microseconds=1))
+
+
 def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the fixed-length slot that holds the time; it never falls as time rises."""
     return _whole(time - local_time(datetime.min), length)

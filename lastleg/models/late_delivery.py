@@ -19,10 +19,11 @@ from lastleg.models.logistic import fit_probability
 from lastleg.operators.joins import lookup
 from lastleg.operators.orders import select_timed_orders
 from lastleg.rules import DEFAULT_RULES, Rules
+from lastleg.session import literal_table
+from lastleg.sizes import code_list
 from lastleg.sources.scratch import materialize
 from lastleg.sources.tables import Tables
 
-_FACTORS = ("seller_id", "rider_id", "hour")
 # A pace is pulled toward zero as if by this many ordinary orders, so unseen ids get none.
 _PRIOR_ORDERS = 5
 # Shorter and longer times are mostly recording errors, and are counted as these.
@@ -45,25 +46,32 @@ def predict_misses(timed: DataFrame, first_day: date, rules: Rules = DEFAULT_RUL
             (~F.col("on_time")).alias("missed"),
         )
     )
-    known = orders.dropna(subset="log_minutes")
-    excess = F.col("log_minutes") - (known.agg(F.avg("log_minutes")).first()[0] or 0.0)
-    totals = materialize(
-        known.groupingSets([[factor] for factor in _FACTORS], *_FACTORS).agg(
-            F.struct(F.sum(excess).alias("excess"), F.count("*").alias("orders")).alias("total")
-        )
-    )
+    paced = _with_paces(orders)
+    features = [F.col(name) for name in ("log_limit", "hour_pace", "seller_id_pace", "rider_id_pace")]
+    probability = fit_probability(paced.where("is_past"), features, "missed")
+    return paced.where("NOT is_past").select("order_id", "missed", probability.alias("p_missed"))
+
+
+def _with_paces(orders: DataFrame) -> DataFrame:
+    own = F.col("log_minutes")
+
+    def totals_by(factor: str) -> DataFrame:
+        return orders.where(own.isNotNull()).groupBy(factor).agg(F.sum(own).alias("total"), F.count("*").alias("seen"))
 
-    paces = []
-    for factor in _FACTORS:
-        total = F.col(f"{factor}_total")
-        of_factor = totals.dropna(subset=factor).select(factor, F.col("total").alias(f"{factor}_total"))
-        orders = lookup(orders, of_factor, factor, "left", spread_by="order_id")
-        # A training order is left out of its own pace, as a new order would be.
-        others = total["orders"] - excess.isNotNull().cast("int")
-        paces.append(zero_if_null((total["excess"] - zero_if_null(excess)) / (others + _PRIOR_ORDERS)))
+    by_hour = totals_by("hour")
+    hours = sorted(by_hour.collect())
+    usual = sum(hour.total for hour in hours) / max(sum(hour.seen for hour in hours), 1)
+    # A training order is left out of its own pace, as a new order would be.
+    others = F.col("seen") - own.isNotNull().cast("int")
+    pace = zero_if_null((F.col("total") - zero_if_null(own) - usual * others) / (others + _PRIOR_ORDERS))
 
-    probability = fit_probability(orders.where("is_past"), [F.col("log_limit"), *paces], "missed")
-    return orders.where("NOT is_past").select("order_id", "missed", probability.alias("p_missed"))
+    paced = orders.join(code_list(literal_table(orders.sparkSession, hours, by_hour.schema)), "hour", "left")
+    paced = paced.withColumn("hour_pace", pace).drop("total", "seen")
+    for factor in ("seller_id", "rider_id"):
+        totals = materialize(totals_by(factor))
+        paced = lookup(paced, totals, factor, "left", spread_by="order_id", sample_from=orders)
+        paced = paced.withColumn(f"{factor}_pace", pace).drop("total", "seen")
+    return paced
 
 
 def predict_late_delivery(

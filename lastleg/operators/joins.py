@@ -32,18 +32,27 @@ def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: str | Column
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | Column,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table with about one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     A table within the session's broadcast threshold is broadcast. Of a larger one only the rows of the
     heavy keys are. The rows that have those keys then need nothing from the shuffle join that serves
     the others, and pass through it scattered by ``spread_by``.
+
+    Where ``rows`` are the result of earlier joins, name the table behind them as ``sample_from``, so
+    that looking for heavy keys does not run those joins too.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    heavy = has_heavy_key(rows, keys)
+    heavy = has_heavy_key(rows if sample_from is None else sample_from, keys)
     if heavy is None:
         return rows.join(table, keys, how)
 
@@ -57,7 +66,8 @@ def lookup(
         .join(matches.withColumn(_SALT, F.when(~heavy, 0).cast("long")), [*keys, _SALT], "left")
     )
     match = F.coalesce(_HEAVY_MATCH, _MATCH)
-    kept = {"inner": match.isNotNull(), "left": F.lit(True), "left_semi": match.isNotNull(), "left_anti": match.isNull()}
+    found = match.isNotNull()
+    kept = {"inner": found, "left": F.lit(True), "left_semi": found, "left_anti": ~found}
     own = (name for name in rows.columns if name not in keys)
     return joined.where(kept[how]).select(*keys, *own, *(match[name].alias(name) for name in values))
 

@@ -46,16 +46,15 @@ def select_rateable_orders(tables: Tables, rules: Rules) -> DataFrame:
 
 
 def keep_active_riders(rows: DataFrame, tables: Tables, rules: Rules, spread_by: str) -> DataFrame:
-    """Keep the rows of active riders. ``spread_by`` names a column that varies within a rider."""
+    """Keep the orders, or totals of orders, of active riders. ``spread_by`` varies within a rider."""
     active = active_riders(tables, rules).select("rider_id")
-    return lookup(rows, active, "rider_id", "left_semi", spread_by=spread_by)
+    return lookup(rows, active, "rider_id", "left_semi", spread_by=spread_by, sample_from=tables.deliveries)
 
 
 def select_eligible_orders(tables: Tables, rules: Rules) -> DataFrame:
     """The orders that count toward ratings, with outlet and limit."""
     tables.open(*_ORDER_TABLES, "riders")
-    deliveries = keep_active_riders(tables.deliveries, tables, rules, spread_by="id")
-    return select_rateable_orders(tables.replace(deliveries=deliveries), rules)
+    return keep_active_riders(select_rateable_orders(tables, rules), tables, rules, spread_by="order_id")
 
 
 def with_class(orders: DataFrame, rules: Rules) -> DataFrame:

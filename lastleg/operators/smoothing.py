@@ -25,7 +25,7 @@ from lastleg.sources.scratch import materialize
 
 # The most days of one rider that are ever held in a single array.
 MAX_FOLD_DAYS = 366
-_NO_STATE = "struct<date: date, weighted_score: double, count: int>"
+_DATED_STATE = "struct<date: date, weighted_score: double, count: int>"
 
 
 def as_new_days(scores: DataFrame) -> DataFrame:
@@ -122,29 +122,38 @@ def rounded(days: DataFrame) -> DataFrame:
 
 
 def _fold(days: DataFrame, rules: Rules, keys: Sequence[str], factor: Column) -> DataFrame:
+    def state_after(day: Column, previous: Column) -> Column:
+        new = next_state(_as_state(previous), day["score"], day["attendance_status"], rules, factor)
+        folded = _dated(day, State(round_tenth(new.weighted_score), new.days))
+        return F.when(day["is_stored"], _dated(day, _as_state(day))).otherwise(folded)
+
     def append_state(states: Column, day: Column) -> Column:
-        previous = _if_day_before(F.element_at(states, -1), day["date"])
-        new = next_state(previous, day["score"], day["attendance_status"], rules, factor)
-        weighted_score = F.when(day["is_stored"], day["weighted_score"]).otherwise(round_tenth(new.weighted_score))
-        count = F.when(day["is_stored"], day["count"]).otherwise(new.days)
-        state = F.struct(day["date"].alias("date"), weighted_score.alias("weighted_score"), count.alias("count"))
-        return F.concat(states, F.array(state))
+        # Passing the previous state through a lambda looks it up once, not at each of its uses.
+        previous = F.array(_if_day_before(F.element_at(states, -1), day["date"]))
+        return F.concat(states, F.transform(previous, lambda state: state_after(day, state)))
 
     row = F.struct("date", *(name for name in days.columns if name not in (*keys, "date")))
     series = days.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("day"))
     # The states start with an empty one, so zipping pairs each day with the state before it.
-    states = F.aggregate("day", F.array(F.lit(None).cast(_NO_STATE)), append_state)
+    states = F.aggregate("day", F.array(F.lit(None).cast(_DATED_STATE)), append_state)
     paired = series.select(*keys, F.inline(F.arrays_zip("day", states)).alias("day", "earlier"))
     rows = paired.where(F.col("day").isNotNull()).select(*keys, "day.*", "earlier")
     return advance(_unpack_earlier(rows), rules, factor)
 
 
-def _if_day_before(earlier: Column, day: Column) -> State:
-    adjacent = F.when(F.datediff(day, earlier["date"]) == 1, earlier)
-    return State(adjacent["weighted_score"], adjacent["count"])
+def _dated(day: Column, state: State) -> Column:
+    return F.struct(day["date"].alias("date"), state.weighted_score.alias("weighted_score"), state.days.alias("count"))
+
+
+def _as_state(row: Column) -> State:
+    return State(row["weighted_score"], row["count"])
+
+
+def _if_day_before(earlier: Column, day: Column) -> Column:
+    return F.when(F.datediff(day, earlier["date"]) == 1, earlier)
 
 
 def _unpack_earlier(days: DataFrame) -> DataFrame:
-    state = _if_day_before(F.col("earlier"), F.col("date"))
+    state = _as_state(_if_day_before(F.col("earlier"), F.col("date")))
     columns = {"previous_weighted_score": state.weighted_score, "previous_count": state.days}
     return days.withColumns(columns).drop("earlier")

@@ -20,7 +20,8 @@ def join_order_dimensions(spark: SparkSession, data_dir: str, rules: Rules = DEF
     """Each eligible order with its rider's profile, its cluster, its outlet and that outlet's limit."""
     tables = Tables.from_parquet(spark, data_dir)
     riders = with_profile(active_riders(tables, rules), tables).select("rider_id", "rider_name", "city", "role")
-    orders = lookup(select_rateable_orders(tables, rules), riders, "rider_id", spread_by="order_id")
+    rateable = select_rateable_orders(tables, rules)
+    orders = lookup(rateable, riders, "rider_id", spread_by="order_id", sample_from=tables.deliveries)
     return orders.join(rated_clusters(tables, rules), "cluster_id").select(
         "order_id", *riders.columns, "cluster_id", "cluster_name", "chain_id", "outlet_name", "sla_limit"
     )

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lastleg.operators.joins import lookup
 from lastleg.session import literal_table, run_together
 from lastleg.sizes import code_list
-from lastleg.sources.schemas import CODE_LISTS, EVENT_TIME
+from lastleg.sources.schemas import CODE_LISTS, EVENT_TIME, SOURCE_SCHEMAS
 from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import Tables, table_path
 
@@ -30,43 +30,64 @@ class RepeatedKeys(ValueError):
     """Strict validation found a key that should be unique more than once."""
 
 
-@dataclass
 class Inspection:
-    """A table's rows, widened by what the checks need, and the condition that fails each check."""
-
-    rows: DataFrame
-    fails: dict[str, Column] = field(default_factory=dict)
-
-
-def inspect_table(tables: Tables, name: str) -> Inspection:
-    """Set up all checks of one table, so that a single pass over it answers them."""
-    inspection = Inspection(tables[name])
-    for column, target in REFERENCES[name].items():
-        _check_reference(inspection, column, tables, target)
-    if name in EVENT_TIME:
-        inspection.fails["null_day"] = F.col(EVENT_TIME[name]).isNull()
-    if name == "deliveries":
-        inspection.fails["negative_duration"] = F.col("delivered_time") < F.col("scheduled_time")
-    elif name == "attendance":
-        _check_repeated_markings(inspection, tables.attendance)
-    elif name == "merchant_sla":
-        _check_repeated_limits(inspection)
-    return inspection
+    """All checks of one table, set up so that a single pass over it answers them."""
+
+    def __init__(self, tables: Tables, name: str) -> None:
+        self._table = self._rows = tables[name]
+        self.fails: dict[str, Column] = {}
+        for column, target in REFERENCES[name].items():
+            self._check_reference(column, tables[target], target in CODE_LISTS)
+        if name in EVENT_TIME:
+            self.fails["null_day"] = F.col(EVENT_TIME[name]).isNull()
+        if name == "deliveries":
+            self.fails["negative_duration"] = F.col("delivered_time") < F.col("scheduled_time")
+        elif name == "attendance":
+            self._check_repeated_markings()
+        elif name == "merchant_sla":
+            self._check_repeated_limits()
+
+    def offending_rows(self) -> DataFrame:
+        """The table's rows, each once for every check it fails, with that ``check_name``."""
+        failed = F.array(*(F.when(fails, check) for check, fails in self.fails.items()))
+        offending = self._rows.where(reduce(or_, self.fails.values()))
+        return offending.select(*self._table.columns, F.explode(F.array_compact(failed)).alias("check_name"))
+
+    def _check_reference(self, column: str, target: DataFrame, is_code_list: bool) -> None:
+        known = f"known_{column}"
+        ids = target.select(F.col("id").alias(column), F.lit(True).alias(known))
+        self._rows = self._rows.join(code_list(ids), column, "left") if is_code_list else self._beside(ids, [column])
+        self.fails[f"null_{column}"] = F.col(column).isNull()
+        self.fails[f"unknown_{column}"] = F.col(column).isNotNull() & F.col(known).isNull()
+
+    def _check_repeated_markings(self) -> None:
+        key = ["rider_id", "attendancedate"]
+        days = self._table.dropna(subset=key).groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        self._rows = self._beside(days.where(F.col("first") < F.col("last")), key)
+        self.fails[REPEATED_KEY] = F.col("id") > F.col("first")
+
+    def _check_repeated_limits(self) -> None:
+        tightest_first = Window.partitionBy("chain_id").orderBy(F.asc_nulls_last("delivered_sla"))
+        self._rows = self._rows.withColumn("entry", F.row_number().over(tightest_first))
+        self.fails[REPEATED_KEY] = F.col("chain_id").isNotNull() & (F.col("entry") > 1)
+
+    def _beside(self, other: DataFrame, key: list[str]) -> DataFrame:
+        # Tickets have no id and may be exact copies, so they are spread by the split they were read from.
+        spread_by = "id" if "id" in self._table.columns else F.spark_partition_id()
+        return lookup(self._rows, other, key, "left", spread_by=spread_by, sample_from=self._table)
 
 
 def run_validation(tables: Tables, quarantine: str, strict: bool = False) -> DataFrame:
-    """Write the offending rows of each table to the quarantine, and count them per check.
+    """Write each table's offending rows to ``<quarantine>/<table>_offending.parquet``, and count them per check.
 
-    A row appears there once for every check it fails, with the ``check_name``. With ``strict``,
-    repeated keys then raise; the rating jobs settle them by rule and do not need that.
+    With ``strict``, repeated keys then raise. The rating jobs settle them by rule and do not need that.
     """
-    inspections = {name: inspect_table(tables, name) for name in REFERENCES}
+    tables.open(*SOURCE_SCHEMAS)
+    inspections = {name: Inspection(tables, name) for name in REFERENCES}
 
     def set_aside(name: str, inspection: Inspection) -> DataFrame:
-        failed = F.array(*(F.when(fails, check) for check, fails in inspection.fails.items()))
-        offending = inspection.rows.select(*tables[name].columns, F.explode(failed).alias("check_name"))
-        path = table_path(quarantine, name)
-        offending.dropna(subset="check_name").write.parquet(path, mode="overwrite")
+        path = table_path(quarantine, f"{name}_offending")
+        inspection.offending_rows().write.parquet(path, mode="overwrite")
         return tables.spark.read.schema("check_name string").parquet(path).withColumn("table_name", F.lit(name))
 
     written = run_together(tables.spark, *(partial(set_aside, *item) for item in inspections.items()))
@@ -90,29 +111,3 @@ def input_validation(
     """The number of source rows that fail each check on keys, references and times."""
     quarantine = quarantine or new_workspace(spark, "quarantine").path
     return run_validation(Tables.from_parquet(spark, data_dir), quarantine, strict)
-
-
-def _check_reference(inspection: Inspection, column: str, tables: Tables, target: str) -> None:
-    known = f"known_{column}"
-    ids = tables[target].select(F.col("id").alias(column), F.lit(True).alias(known))
-    if target in CODE_LISTS:
-        inspection.rows = inspection.rows.join(code_list(ids), column, "left")
-    else:
-        # Tickets have no id and may be exact copies, so they are spread by the split they were read from.
-        spread_by = "id" if "id" in inspection.rows.columns else F.spark_partition_id()
-        inspection.rows = lookup(inspection.rows, ids, column, "left", spread_by=spread_by)
-    inspection.fails[f"null_{column}"] = F.col(column).isNull()
-    inspection.fails[f"unknown_{column}"] = F.col(column).isNotNull() & F.col(known).isNull()
-
-
-def _check_repeated_markings(inspection: Inspection, attendance: DataFrame) -> None:
-    key = ["rider_id", "attendancedate"]
-    days = attendance.dropna(subset=key).groupBy(*key).agg(F.min("id").alias("first_id"), F.count("*").alias("rows"))
-    inspection.rows = lookup(inspection.rows, days.where(F.col("rows") > 1), key, "left", spread_by="id")
-    inspection.fails[REPEATED_KEY] = F.col("id") > F.col("first_id")
-
-
-def _check_repeated_limits(inspection: Inspection) -> None:
-    tightest_first = Window.partitionBy("chain_id").orderBy(F.asc_nulls_last("delivered_sla"))
-    inspection.rows = inspection.rows.withColumn("entry", F.row_number().over(tightest_first))
-    inspection.fails[REPEATED_KEY] = F.col("chain_id").isNotNull() & (F.col("entry") > 1)

@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 CODE_LIST_BYTES = 8 * 1024 * 1024
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The size of a table made of filters, aggregates and many-to-one joins; huge if it is unknown.
+def is_within(table: DataFrame, limit_bytes: int) -> bool:
+    """Whether a table made of filters, aggregates and many-to-one joins is known to be this small.
 
-    The optimizer prices any join as a cross product, so its estimate is capped by the size of all
-    that the table is read from.
+    The optimizer prices any join as a cross product, so it is enough that all the table's inputs are.
     """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
+    plans = table._jdf.queryExecution()
+    inputs = plans.analyzed().collectLeaves()
     read = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return min(int(plan.stats().sizeInBytes()), read)
+    return read <= limit_bytes or int(plans.optimizedPlan().stats().sizeInBytes()) <= limit_bytes
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    return is_within(table, settings.autoBroadcastJoinThreshold())
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -36,4 +35,4 @@ def code_list(table: DataFrame) -> DataFrame:
 
     This ignores the session's threshold, because shuffling on so few keys would always be skewed.
     """
-    return F.broadcast(table) if estimated_bytes(table) <= CODE_LIST_BYTES else table
+    return F.broadcast(table) if is_within(table, CODE_LIST_BYTES) else table

@@ -73,11 +73,6 @@ class StreamJob(ABC):
         return DayTable(self.tables.spark, f"{self.folder}/{name}", schema)
 
     def _handle(self, events: DataFrame, batch_id: int) -> None:
-        if len(self.streamed) > 1:
-            # Otherwise picking out each table's rows would read all of the batch's files again.
-            events.persist()
-        try:
-            parts = {name: events.where(F.col("source_table") == name) for name in self.streamed}
-            self.update(self.tables.replace(**parts), batch_id)
-        finally:
-            events.unpersist()
+        # Not cached: scanning a batch's columnar files once per table is cheaper than building a cache.
+        parts = {name: events.where(F.col("source_table") == name) for name in self.streamed}
+        self.update(self.tables.replace(**parts), batch_id)

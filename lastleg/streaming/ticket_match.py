@@ -34,11 +34,11 @@ def match_tickets(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     """
     raised = F.col("date_raised")
     slot = time_slot(raised, LONGEST_DELAY)
-    looking = tickets.select("rider_id", raised, "category_id", F.explode(F.array(slot - 1, slot)).alias("slot"))
+    looking = tickets.withColumn("slot", F.explode(F.array(slot - 1, slot)))
     slotted = orders.withColumn("slot", time_slot(F.col("delivered_time"), LONGEST_DELAY))
     near = salted_join(slotted, looking, ["rider_id", "slot"], spread_by="order_id")
     delay = raised - F.col("delivered_time")
-    return near.where(delay.between(F.lit(timedelta(0)), F.lit(LONGEST_DELAY))).select(*PAIRS.names)
+    return near.where(delay.between(F.lit(timedelta(0)), F.lit(LONGEST_DELAY)))
 
 
 class _Archive:
@@ -55,7 +55,7 @@ class _Archive:
 
     def read(self, days: Iterable[date]) -> DataFrame:
         """The rows of all batches on those days."""
-        return read_partitions(self.spark, self.folder, self.schema, days)
+        return read_partitions(self.spark, self.folder, self.schema, days).drop("date")
 
 
 class TicketOrderMatchStream(StreamJob):
@@ -77,10 +77,9 @@ class TicketOrderMatchStream(StreamJob):
 
         orders = order_archive.read({*order_days, *ticket_days, *(day - ONE_DAY for day in ticket_days)})
         tickets = ticket_archive.read({*ticket_days, *order_days, *(day + ONE_DAY for day in order_days)})
-        is_new = F.col("batch") == batch_id
-        for_new_tickets = match_tickets(tickets.where(is_new), orders)
-        for_old_tickets = match_tickets(tickets.where(~is_new), orders.where(is_new))
-        for_new_tickets.union(for_old_tickets).write.parquet(f"{self.folder}/pairs/batch={batch_id}", mode="overwrite")
+        pairs = match_tickets(tickets, orders.withColumnRenamed("batch", "order_batch"))
+        completed = pairs.where(F.greatest("batch", "order_batch") == batch_id).select(*PAIRS.names)
+        completed.write.parquet(f"{self.folder}/pairs/batch={batch_id}", mode="overwrite")
 
     def result(self) -> DataFrame:
         return read_partitions(self.tables.spark, Folder(self.tables.spark, f"{self.folder}/pairs"), PAIRS)

@@ -94,7 +94,8 @@ class Fleet:
     def mark(
         self, rider: int | None = 2, on: date | None = DAY, status: int | None = 0, hours: float | None = 9, **other
     ) -> dict:
-        return self.add("attendance", rider_id=rider, attendancedate=on, status=status, total_working_hours=hours, **other)
+        marking = {"attendancedate": on, "status": status, "total_working_hours": hours}
+        return self.add("attendance", rider_id=rider, **marking | other)
 
     def ticket(
         self, rider: int | None = 2, raised: datetime | None = at("15:00"), category: int | None = COMPLAINT, **other
@@ -106,7 +107,7 @@ class Fleet:
         for name, value in values.items():
             if RATINGS[name].dataType == MEASURE and value is not None:
                 values[name] = Decimal(str(value))
-        return self.add("rating_history", **{"rider_id": rider, "date": on, "cluster_id": HOME, "city": "VELM"} | values)
+        return self.add("rating_history", rider_id=rider, date=on, **{"cluster_id": HOME, "city": "VELM"} | values)
 
     @property
     def tables(self) -> Tables:

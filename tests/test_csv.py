@@ -27,7 +27,8 @@ def test_an_export_replaces_the_last_one_and_reads_back_whole(fleet, tmp_path):
     fleet.stored(999, day(-9))
     export_newest_ratings(fleet.tables.rating_history, str(tmp_path))
     fleet.rows["rating_history"].clear()
-    cities = [" A ", "A,B", 'O"RV', '"', '""', "ZÏRN", "a\nb", "a\r\nb", "a\rb", "\\", 'a\\"b', "", " ", "null", "#1", "\t"]
+    cities = [" A ", "A,B", 'O"RV', '"', '""', "ZÏRN", "a\nb", "a\r\nb", "a\rb", "\\", 'a\\"b']
+    cities += ["", " ", "null", "#1", "\t"]
     for rider, city in enumerate(cities):
         fleet.stored(rider, city=city, score=-0.05)
     assert_same_rows(export_newest_ratings(fleet.tables.rating_history, str(tmp_path)), fleet.tables.rating_history)
@@ -93,7 +94,8 @@ def test_files_load_the_same_together_one_by_one_or_twice(spark, tmp_path):
         run_upload(uploads(spark, file), apart, str(tmp_path))
     assert rows_of(together.read(), "rider_id", "score") == [(2, None), (3, 3)]
     assert_same_rows(apart.read(), together.read())
-    assert rows_of(spark.read.parquet(str(tmp_path)), "file_id", "line", "reason") == [(2, second[1][1], "invalid score")]
+    quarantined = spark.read.parquet(str(tmp_path))
+    assert rows_of(quarantined, "file_id", "line", "reason") == [(2, second[1][1], "invalid score")]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):

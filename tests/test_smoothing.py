@@ -93,7 +93,8 @@ def test_folding_in_stretches_changes_nothing(messy, fold_days):
 def test_equally_good_factors_tie_to_the_smallest(fleet):
     for offset in range(8):
         fleet.stored(2, day(offset), score=50)
-    assert rows_of(compare_factors(fleet.tables.rating_history, tenths=[7, 2])) == [(2, 4, 0, 0, True), (7, 4, 0, 0, False)]
+    compared = compare_factors(fleet.tables.rating_history, tenths=[7, 2])
+    assert rows_of(compared) == [(2, 4, 0, 0, True), (7, 4, 0, 0, False)]
 
 
 def test_no_factor_is_best_with_nothing_to_judge(fleet):

@@ -16,8 +16,8 @@ def messy_dir(spark, tmp_path_factory):
     fleet = messy_fleet(spark)
     # Made-up upload lines: a header, a key that comes twice, a new key and two that are broken.
     rest = ",0,8.5,1.005,2,0,0,0,2,1.0,0.5,,70,3,61.8,2.3"
-    lines = ["header", f"2,2,A,2024-01-29{rest}", f'2,3,"B,""",2024-01-29{rest}', f"77,2,C,2024-02-20{rest}", None, "2,2"]
-    for number, line in enumerate(lines, start=1):
+    keys = ("2,2,A,2024-01-29", '2,3,"B,""",2024-01-29', "77,2,C,2024-02-20")
+    for number, line in enumerate(["header", *(key + rest for key in keys), None, "2,2"], start=1):
         fleet.add("rating_uploads", file_id=1, line_no=number, line=line)
     return fleet.write(tmp_path_factory.mktemp("messy"))
 

@@ -204,7 +204,7 @@ def test_validation_sets_a_row_aside_once_per_failed_check(spark, fleet, tmp_pat
         run_validation(fleet.tables, str(tmp_path), strict=True)
 
     def quarantined(table):
-        return rows_of(spark.read.parquet(f"{tmp_path}/{table}.parquet"), "id", "check_name")
+        return rows_of(spark.read.parquet(f"{tmp_path}/{table}_offending.parquet"), "id", "check_name")
 
     failed = ("negative_duration", "null_seller_id", "unknown_rider_id")
     assert quarantined("deliveries") == [(broken, check) for check in failed]
