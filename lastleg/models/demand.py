@@ -1,12 +1,14 @@
 """Forecasting each cluster's daily orders, to plan how many riders it needs.
 
-A forecast is the cluster's level times the fleet's pattern over the week. The pattern is pooled over
-all clusters, because one cluster's few weeks would mostly show noise.
+A forecast is the cluster's recent level times a pattern over the week. The pattern is half the
+cluster's own and half the fleet's, because one cluster's few weeks show much noise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from statistics import fmean
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.defaults import REPORTING_PERIOD
@@ -16,8 +18,8 @@ from lastleg.periods import ONE_DAY, Period
 from lastleg.sources.scratch import materialize
 from lastleg.sources.tables import Tables
 
-# A day's weight in the level falls in a straight line to nothing at this age.
-_MEMORY_DAYS = 56
+# Patterns are taken from this many days; in the level, a day's weight halves with every week of age.
+_MEMORY_DAYS, _HALF_LIFE_DAYS = 56, 7
 _FORECAST_DECIMALS = 4
 
 
@@ -25,14 +27,16 @@ def forecast_orders(deliveries: DataFrame, ahead: Period) -> DataFrame:
     """Forecast the period for every cluster with an earlier order, from the earlier orders alone."""
     days = materialize(_daily_orders(deliveries, ahead))
     is_past = F.col("date") < ahead.first
-    weekday = F.weekday("date")
+    past_orders = F.when(is_past, F.col("orders"))
+    cluster = Window.partitionBy("cluster_id")
 
-    usual = dict(days.where(is_past).groupBy(weekday).agg((F.sum("orders") + 1) / F.count("*")).collect())
-    unseen = sum(sorted(usual.values())) / len(usual) if usual else 1.0
-    pattern = F.get(F.lit([usual.get(number, unseen) for number in range(7)]), weekday)
+    # One order a day in the fleet's pattern is added, so that a quiet cluster has a pattern too.
+    fleet = _fleet_pattern(days.where(is_past))
+    on_weekday = F.avg(past_orders).over(Window.partitionBy("cluster_id", F.weekday("date")))
+    days = days.withColumn("pattern", ((on_weekday + fleet) / (F.avg(past_orders).over(cluster) + 1) + fleet) / 2)
 
-    cluster = Window.partitionBy("cluster_id")
-    weight = F.when(is_past, _MEMORY_DAYS + 1 - F.datediff(F.lit(ahead.first), "date"))
+    pattern = F.col("pattern")
+    weight = F.when(is_past, 0.5 ** (F.datediff(F.lit(ahead.first), "date") / _HALF_LIFE_DAYS))
     level = F.sum(weight * F.col("orders")).over(cluster) / F.sum(weight * pattern).over(cluster)
     return days.select(
         "cluster_id",
@@ -43,6 +47,13 @@ def forecast_orders(deliveries: DataFrame, ahead: Period) -> DataFrame:
     ).where(~is_past)
 
 
+def _fleet_pattern(past: DataFrame) -> Column:
+    """How busy a row's weekday is over all clusters, relative to an average day; always above 0."""
+    usual = dict(past.groupBy(F.weekday("date")).agg((F.sum("orders") + 1) / F.count("*")).collect())
+    factors = [usual[weekday] / fmean(usual.values()) if weekday in usual else 1.0 for weekday in range(7)]
+    return F.get(F.lit(factors), F.weekday("date"))
+
+
 def _daily_orders(deliveries: DataFrame, ahead: Period) -> DataFrame:
     """A row for every cluster and remembered or coming day since its first order, with zeros filled in."""
     orders = as_orders(deliveries).where(F.col("cluster_id").isNotNull() & (F.col("date") <= ahead.last))
