@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.operators.orders import as_orders
+from lastleg.sources.files import replaceable
 from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import Tables
 
@@ -33,5 +34,5 @@ def approx_active_riders(spark: SparkSession, data_dir: str, sketch_folder: str
     """The riders and outlets active in each cluster over the trailing 30 days, from stored sketches."""
     sketch_folder = sketch_folder or new_workspace(spark, "sketches").path
     sketches = sketch_cluster_days(Tables.from_parquet(spark, data_dir).deliveries)
-    sketches.write.parquet(sketch_folder, mode="overwrite")
+    sketches.write.parquet(replaceable(spark, sketch_folder), mode="overwrite")
     return estimate_trailing_reach(spark.read.schema(sketches.schema).parquet(sketch_folder))

@@ -27,6 +27,7 @@ from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.session import build_session
 from lastleg.sources.catalog import CatalogHistory
 from lastleg.sources.database import Database, DatabaseHistory
+from lastleg.sources.files import replaceable
 from lastleg.sources.history import History, ParquetHistory
 from lastleg.sources.progress import ProgressLog
 from lastleg.sources.tables import Tables
@@ -187,7 +188,7 @@ def _period(args: Namespace) -> Period:
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
-        rows.write.parquet(output)
+        rows.write.parquet(replaceable(rows.sparkSession, output), mode="overwrite")
     else:
         rows.show(_PREVIEW_ROWS, truncate=False)
 

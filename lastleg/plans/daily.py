@@ -33,8 +33,8 @@ def run_daily(
     """Run the job and return each rider's latest rating.
 
     The CSV export replaces ``<output>/export`` and the report ``<output>/report``. Ratings that the
-    history cannot hold stop the run before anything is written. After any other stop, run it again:
-    it reads only what it leaves as it was, so repeating it changes nothing.
+    history cannot hold stop the run before anything is written. After any other stop, run it again.
+    Repeating a run changes nothing, provided stored scores have one decimal, as this job writes them.
     """
     scores = score_days(tables.during(day), rules)
     with materialized(rate_day(scores, history.read(Period.of(day - ONE_DAY)), rules)) as two_days:

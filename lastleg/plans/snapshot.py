@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.session import run_together
-from lastleg.sources.day_table import by_partition
-from lastleg.sources.files import Folder
+from lastleg.sources.day_table import by_partition, overwrite_partitions
+from lastleg.sources.files import Folder, replaceable
 from lastleg.sources.schemas import DATE, EVENT_DAY, EVENT_TIME, SOURCE_SCHEMAS, layout
 from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import Tables, event_day, table_path
@@ -22,18 +22,16 @@ from lastleg.sources.tables import Tables, event_day, table_path
 
 def take_snapshot(tables: Tables, folder: str) -> None:
     """Replace the snapshot in the folder. Every schema is checked before anything is written."""
-    copies = [partial(_copy, name, tables[name], table_path(folder, name)) for name in SOURCE_SCHEMAS]
-    run_together(tables.spark, *copies)
+    tables.open(*SOURCE_SCHEMAS)
+    paths = {name: replaceable(tables.spark, table_path(folder, name), EVENT_DAY) for name in SOURCE_SCHEMAS}
+    run_together(tables.spark, *(partial(_copy, name, tables[name], path) for name, path in paths.items()))
 
 
 def reload_day(tables: Tables, folder: str, day: date) -> None:
     """Replace one day of the three event tables in a snapshot, even by no rows; leave the other days."""
-    events = {name: tables.during(day)[name].hint("rebalance") for name in EVENT_TIME}
-    writes = [
-        partial(rows.write.parquet, f"{table_path(folder, name)}/{EVENT_DAY}={day}", mode="overwrite")
-        for name, rows in events.items()
-    ]
-    run_together(tables.spark, *writes)
+    events = tables.during(day)
+    events.open(*EVENT_TIME)
+    run_together(tables.spark, *(partial(_reload, events[name], table_path(folder, name), day) for name in EVENT_TIME))
 
 
 def audit_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,4 +64,15 @@ def _copy(name: str, rows: DataFrame, path: str) -> None:
     by_day.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     if not any(entry.startswith(EVENT_DAY) for entry in Folder(rows.sparkSession, path).names()):
         # A partitioned write of no rows leaves no file, and so no schema for readers to check.
-        rows.limit(0).write.parquet(f"{path}/{EVENT_DAY}={date.min}")
+        _write_empty_day(rows, path, date.min)
+
+
+def _reload(rows: DataFrame, path: str, day: date) -> None:
+    if rows.isEmpty():
+        _write_empty_day(rows, path, day)
+    else:
+        overwrite_partitions(rows.withColumn(EVENT_DAY, F.lit(day)), path, EVENT_DAY)
+
+
+def _write_empty_day(like: DataFrame, path: str, day: date) -> None:
+    like.limit(0).write.parquet(f"{path}/{EVENT_DAY}={day}", mode="overwrite")

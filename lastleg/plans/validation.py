@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lastleg.operators.joins import lookup
 from lastleg.session import literal_table, run_together
 from lastleg.sizes import code_list
+from lastleg.sources.files import replaceable
 from lastleg.sources.schemas import CODE_LISTS, EVENT_TIME, SOURCE_SCHEMAS
 from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import Tables, table_path
@@ -86,7 +87,7 @@ def run_validation(tables: Tables, quarantine: str, strict: bool = False) -> Dat
     inspections = {name: Inspection(tables, name) for name in REFERENCES}
 
     def set_aside(name: str, inspection: Inspection) -> DataFrame:
-        path = table_path(quarantine, f"{name}_offending")
+        path = replaceable(tables.spark, table_path(quarantine, f"{name}_offending"))
         inspection.offending_rows().write.parquet(path, mode="overwrite")
         return tables.spark.read.schema("check_name string").parquet(path).withColumn("table_name", F.lit(name))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lastleg.sources.files import replaceable
 from lastleg.sources.schemas import RATINGS
 
 # Spark's defaults would escape quotes with a backslash and trim the blanks around a city.
@@ -22,7 +23,8 @@ _DIALECT = {
 
 def write_csv(ratings: DataFrame, folder: str) -> None:
     """Replace the export in the folder. Every file starts with the header; nulls are empty fields."""
-    ratings.select(*RATINGS.names).write.options(**_DIALECT).csv(folder, mode="overwrite")
+    writer = ratings.select(*RATINGS.names).write.options(**_DIALECT)
+    writer.csv(replaceable(ratings.sparkSession, folder), mode="overwrite")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType = RATINGS) -> DataFrame:

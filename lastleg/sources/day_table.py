@@ -11,8 +11,7 @@ from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lastleg.session import literal_table
@@ -31,10 +30,9 @@ def distinct_days(rows: DataFrame) -> list[date]:
 
 
 def materialize_days(rows: DataFrame, workspace: OwnFolder) -> tuple[DataFrame, list[date]]:
-    """Compute the rows once, and learn from the same pass which dates occur in them."""
-    seen = Observation()
-    fixed = materialize(rows.observe(seen, F.collect_set(DAY).alias("days")), workspace)
-    return fixed, sorted(seen.get["days"])
+    """The rows computed once, and the dates that occur in them."""
+    fixed = materialize(rows, workspace)
+    return fixed, distinct_days(fixed)
 
 
 def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Data files, and the markers, checksums and unfinished work of Spark's committers.
+_SPARK_OUTPUT = re.compile(r"part-\d+-.+|_.+|\..+\.crc|\.spark-staging-.+")
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -46,3 +50,14 @@ class OwnFolder(Folder):
     def discard(self) -> None:
         """Remove the folder and what this run put in it."""
         self._fs.delete(self._at(""), True)
+
+
+def replaceable(spark: SparkSession, path: str, partitioned_by: str | None = None) -> str:
+    """The path, once it is known to hold nothing but an earlier Spark output of the same layout.
+
+    Spark's overwrite mode empties a folder whatever is in it, so a mistyped path must not reach it.
+    """
+    for name in Folder(spark, path).names():
+        if not _SPARK_OUTPUT.fullmatch(name) and name.partition("=")[0] != partitioned_by:
+            raise FileExistsError(f"{path} holds {name}, which is no earlier output, and is left as it is")
+    return path

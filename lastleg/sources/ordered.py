@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.session import literal_table
+from lastleg.sources.files import replaceable
 from lastleg.sources.scratch import new_workspace
 
 # Spark names a file after the task that wrote it and its place among that task's files.
@@ -19,7 +20,7 @@ _FILE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
 def write_in_order(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
     """Replace the dataset at ``path`` with the rows, sorted within and across its files."""
-    rows.orderBy(*order).write.parquet(path, mode="overwrite")
+    rows.orderBy(*order).write.parquet(replaceable(rows.sparkSession, path), mode="overwrite")
 
 
 def read_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

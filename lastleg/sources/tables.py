@@ -9,7 +9,6 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.functions.numbers import is_true
 from lastleg.functions.times import calendar_day, local_time
 from lastleg.periods import Period
 from lastleg.session import run_together
@@ -23,7 +22,8 @@ def event_day(table: str) -> Column:
 
 def recorded_since(moment: datetime) -> Column:
     """Whether an event reached the source at or after the moment. An unknown time counts as early."""
-    return is_true(F.col("recorded_at") >= local_time(moment))
+    recorded = F.col("recorded_at")
+    return recorded.isNotNull() & (recorded >= local_time(moment))
 
 
 def table_path(folder: str, table: str) -> str:

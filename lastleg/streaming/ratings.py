@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lastleg.operators.activity import FULL_SUMMARY, summarise, summarise_days
 from lastleg.operators.smoothing import as_replayed_days, rounded, smooth, with_rating
-from lastleg.periods import Period
+from lastleg.periods import ONE_DAY, Period
 from lastleg.plans.late_data import Restatement, earliest_changes
 from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.day_table import DayTable, materialize_days
@@ -45,8 +45,10 @@ class RatingHistoryStream(StreamJob):
             if not days:
                 return
             self.rider_days.rewrite(summarise(self.rider_days.read(days), news), f"batch{batch_id}")
+            # The period may reach far ahead, but nothing changes after the day that follows the last event.
+            rated = Period(self.period.first, min(self.period.last, self.rider_days.days()[-1] + ONE_DAY))
             # Restating is harmless to repeat, so it also runs for a batch that is offered again.
-            restatement = Restatement.starting(days[0], earliest_changes(news), self.period)
+            restatement = Restatement.starting(days[0], earliest_changes(news), rated)
             ratings = restatement.ratings(self.rider_days.read(restatement.period), batch, self.history, self.rules)
             self.history.upsert(ratings, restatement.period.with_day_before())
 

@@ -13,7 +13,8 @@ from lastleg.session import literal_table
 from lastleg.sources.history import trial_history
 from lastleg.sources.schemas import RATINGS, SCHEMAS
 from lastleg.sources.uploads import parse_lines
-from tests.comparison import assert_same_rows
+from lastleg.sql_definitions import sql_definition
+from tests.comparison import assert_same_rows, run_sql
 from tests.fleet import DAY, day, rows_of, upload_line
 
 
@@ -42,6 +43,25 @@ def test_an_export_replaces_the_last_one_and_reads_back_whole(fleet, tmp_path):
     assert sorted(read_elsewhere) == sorted(cities)
 
 
+def test_an_export_holds_each_riders_newest_row(messy, tmp_path):
+    expected = run_sql(sql_definition("newest_stored_ratings"), messy.write(tmp_path / "tables"))
+    assert_same_rows(export_newest_ratings(messy.tables.rating_history, str(tmp_path / "export")), expected)
+
+
+def test_an_export_does_not_replace_a_folder_of_other_files(fleet, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_newest_ratings(fleet.tables.rating_history, str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_an_export_does_not_replace_a_history(spark, fleet):
+    fleet.stored()
+    history = trial_history(spark, fleet.tables.rating_history)
+    with pytest.raises(FileExistsError):
+        export_newest_ratings(fleet.tables.rating_history, history.path)
+
+
 def test_accepted_fields_are_converted_exactly(spark):
     cases = [
         ("total_hours", "8.5", 9),
