@@ -28,7 +28,7 @@ from lastleg.session import build_session
 from lastleg.sources.catalog import CatalogHistory
 from lastleg.sources.database import Database, DatabaseHistory
 from lastleg.sources.files import replaceable
-from lastleg.sources.history import History, ParquetHistory
+from lastleg.sources.history import History, ParquetHistory, check_unique
 from lastleg.sources.progress import ProgressLog
 from lastleg.sources.tables import Tables
 from lastleg.streaming.job import StreamJob
@@ -101,7 +101,9 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 def _import_history(spark: SparkSession, args: Namespace) -> None:
     """Upsert the source's rating_history table into a history."""
-    _history(spark, args.history).upsert(_tables(spark, args.source).rating_history)
+    ratings = _tables(spark, args.source).rating_history
+    check_unique(ratings)
+    _history(spark, args.history).upsert(ratings)
 
 
 def _upload(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +116,13 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_newest_ratings(_history(spark, args.history).read(), args.output)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy the history, or a range of it, to a table. A catalog table takes only rows it does not hold."""
+    table = _managed_table(spark, args.table)
+    store = table.insert if isinstance(table, CatalogHistory) else table.upsert
+    store(_history(spark, args.history).read(_optional_period(args)))
+
+
 def _create_table(spark: SparkSession, args: Namespace) -> None:
     """Create an empty history table in the database or the catalog."""
     _managed_table(spark, args.table).create()
@@ -146,8 +155,8 @@ def _stream_uploads(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables."""
     query = named_queries()[args.name]
-    period = _period(args) if args.first or args.last else None
-    given = {"day": args.date, "period": period, "rules": None if args.rules is DEFAULT_RULES else args.rules}
+    rules = None if args.rules is DEFAULT_RULES else args.rules
+    given = {"day": args.date, "period": _optional_period(args), "rules": rules}
     arguments = {name: value for name, value in given.items() if value is not None}
     if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
@@ -186,6 +195,10 @@ def _period(args: Namespace) -> Period:
     return Period(args.first, args.last)
 
 
+def _optional_period(args: Namespace) -> Period | None:
+    return _period(args) if args.first or args.last else None
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(replaceable(rows.sparkSession, output), mode="overwrite")
@@ -233,6 +246,7 @@ def build_parser() -> ArgumentParser:
         "import-history": (_import_history, "source history", ""),
         "upload": (_upload, "landing history quarantine", ""),
         "export": (_export, "history output", ""),
+        "publish": (_publish, "history table", "first last"),
         "create-table": (_create_table, "table", ""),
         "drop-table": (_drop_table, "table", ""),
         "stream": (_stream, "job source landing state", "interval rules output"),

@@ -23,7 +23,7 @@ SHARES = tuple(f"{name}_share" for name in ORDER_CLASSES)
 # Shares lie between 0 and 1, so the grid has at most 11^4 cells whatever the size of the fleet.
 _GRID_STEPS = 10
 _PRECISION = 10**8
-_SEEDINGS, _MAX_PASSES = 32, 100
+_SEEDINGS, _MAX_PASSES, _SETTLED = 32, 100, 1e-5
 
 
 def measure_work_mix(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -34,7 +34,7 @@ def measure_work_mix(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def segment_riders(work_mix: DataFrame, segments: int = 5) -> DataFrame:
-    """Add each rider's ``segment``. Lloyd's passes run on Spark until no centre moves."""
+    """Add each rider's ``segment``. Lloyd's passes run on Spark until the centres settle."""
     riders = materialize(work_mix)
     cell = F.struct(*(F.floor(F.col(share) * _GRID_STEPS) for share in SHARES))
     cells, sizes = _group_means(riders, cell)
@@ -44,7 +44,7 @@ def segment_riders(work_mix: DataFrame, segments: int = 5) -> DataFrame:
     centres = _seed(cells, sizes, segments)
     for _ in range(_MAX_PASSES):
         moved, _ = _group_means(riders, _nearest(centres))
-        if np.array_equal(moved, centres):
+        if moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED:
             break
         centres = moved
     return riders.withColumn("segment", _nearest(centres))

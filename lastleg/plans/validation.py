@@ -27,7 +27,7 @@ REFERENCES = {
 }
 
 
-class RepeatedKeys(ValueError):
+class ValidationFailed(ValueError):
     """Strict validation found a key that should be unique more than once."""
 
 
@@ -97,7 +97,7 @@ def run_validation(tables: Tables, quarantine: str, strict: bool = False) -> Dat
 
     repeated = sorted(name for name, check in found if check == REPEATED_KEY)
     if strict and repeated:
-        raise RepeatedKeys(f"repeated keys in {', '.join(repeated)}; the rows are in {quarantine}")
+        raise ValidationFailed(f"repeated keys in {', '.join(repeated)}; the rows are in {quarantine}")
     checks = [(name, check) for name, inspection in inspections.items() for check in inspection.fails]
     return literal_table(
         tables.spark,

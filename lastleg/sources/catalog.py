@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.periods import Period
-from lastleg.sources.history import to_storage_types
-from lastleg.sources.schemas import RATINGS, RIDER_DAY
+from lastleg.sources.history import check_unique, to_storage_types
+from lastleg.sources.schemas import RATINGS
 from lastleg.sources.scratch import new_workspace
 
 
-class RepeatedKey(ValueError):
-    """An insert would store a rider and date twice."""
-
-
 class CatalogHistory:
     """A typed, append-only table. Spark enforces no constraints on Parquet, so ``insert`` does.
 
@@ -52,9 +48,7 @@ class CatalogHistory:
         first, last = rows.agg(F.min("date"), F.max("date")).first()
         if first is None:
             return
-        keys = rows.unionByName(self.read(Period(first, last))).groupBy(*RIDER_DAY).count()
-        if repeated := keys.where(F.col("count") > 1).first():
-            raise RepeatedKey(f"{self.name} would hold rider {repeated.rider_id} twice on {repeated.date}")
+        check_unique(rows.unionByName(self.read(Period(first, last))))
         rows.hint("rebalance", "date").sortWithinPartitions("date", "rider_id").write.insertInto(self.name)
 
 

@@ -22,6 +22,7 @@ from lastleg.sources.scratch import materialize, temporary_workspace
 DAY = "date"
 # Spark skips names that start with an underscore, so any reader can open the table as Parquet.
 _STAGED, _FINISHED, _READY, _CLEARED = "_staged", "_finished", "ready", "cleared"
+_SMALL_WRITERS = 64
 
 
 def distinct_days(rows: DataFrame) -> list[date]:
@@ -39,7 +40,7 @@ def by_partition(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A partitioned writer that makes few files per partition, yet splits a large one over many tasks."""
     if fits_broadcast(rows):
         # Rebalancing would leave a single task to create all the files, one after another.
-        grouped = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+        grouped = rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITERS), *columns)
     else:
         grouped = rows.hint("rebalance", *columns)
     return grouped.write.partitionBy(*columns)

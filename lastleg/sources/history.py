@@ -16,6 +16,10 @@ from lastleg.sources.schemas import RATINGS, REAL_COLUMNS, REQUIRED_COLUMNS, RID
 from lastleg.sources.scratch import new_workspace
 
 
+class RepeatedKey(ValueError):
+    """Ratings that should be stored hold a rider and date twice."""
+
+
 class History(Protocol):
     """What the rating jobs need from a history, be it files or a database table."""
 
@@ -30,6 +34,12 @@ class History(Protocol):
         """
 
 
+def check_unique(ratings: DataFrame) -> None:
+    """Raise if a rider and date occur twice. The jobs' own ratings never do; imported ones may."""
+    if repeated := ratings.groupBy(*RIDER_DAY).count().where(F.col("count") > 1).first():
+        raise RepeatedKey(f"rider {repeated.rider_id} would be stored twice on {repeated.date}")
+
+
 def to_storage_types(ratings: DataFrame) -> DataFrame:
     """The history's columns in the history's types.
 

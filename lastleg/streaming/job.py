@@ -17,10 +17,13 @@ from lastleg.sources.day_table import DayTable
 from lastleg.sources.schemas import SCHEMAS
 from lastleg.sources.tables import Tables
 
+# By default Spark ignores a file that was last modified a week before the newest one it has seen.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def watch_table(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """A stream, in the table's declared schema, of the Parquet files that land under ``<landing>/<table>``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(f"{landing}/{table}", recursiveFileLookup=True)
+    return spark.readStream.schema(SCHEMAS[table]).options(**WATCH_OPTIONS).parquet(f"{landing}/{table}")
 
 
 def start_batches(

@@ -13,7 +13,7 @@ from lastleg.sources.history import History
 from lastleg.sources.schemas import DATE, LONG, RIDER_DAY, layout
 from lastleg.sources.scratch import materialize, temporary_workspace
 from lastleg.sources.uploads import number_lines, winning_lines, with_file_place, with_read_order
-from lastleg.streaming.job import start_batches
+from lastleg.streaming.job import WATCH_OPTIONS, start_batches
 
 _LEDGER = layout(rider_id=LONG, date=DATE, file_id=LONG)
 
@@ -31,7 +31,7 @@ class UploadStream:
 
     def watch(self, landing: str, interval: str | None = None, line_end: str | None = None) -> StreamingQuery:
         """Start on the files that land in a folder. By default a line ends at CR, LF or both."""
-        text = self.spark.readStream.text(landing, lineSep=line_end, recursiveFileLookup=True)
+        text = self.spark.readStream.options(**WATCH_OPTIONS).text(landing, lineSep=line_end)
         return start_batches(with_file_place(text), self._load, self.folder, interval)
 
     def _load(self, placed_lines: DataFrame, _batch_id: int) -> None:

@@ -3,7 +3,9 @@
 import pytest
 
 from lastleg.cli import main
+from lastleg.sources.catalog import trial_catalog_history
 from lastleg.sources.csv_files import read_csv
+from lastleg.sources.history import RepeatedKey
 from tests.fleet import DAY, GROCER, day, rows_of, upload_line
 
 
@@ -16,7 +18,8 @@ def test_a_history_is_imported_rated_extended_and_exported(spark, fleet, tmp_pat
     fleet.mark(2, DAY, hours=4)
     fleet.order(2, seller_id=GROCER)
     fleet.mark(2, day(1), status=1)
-    source, history, rules = fleet.write(tmp_path / "tables"), tmp_path / "history", tmp_path / "rules.json"
+    source, rules = fleet.write(tmp_path / "tables"), tmp_path / "rules.json"
+    history = tmp_path / "live" / "rating_history.parquet"
     rules.write_text('{"bb_weight": 2}')
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -30,6 +33,22 @@ def test_a_history_is_imported_rated_extended_and_exported(spark, fleet, tmp_pat
     exported = read_csv(spark, str(tmp_path / "export"))
     assert rows_of(exported, "rider_id", "date", "weighted_score", "count") == [(2, day(1), 91, 4), (3, DAY, 5, None)]
 
+    run("query", name="rider_cluster_spells", source=history.parent, output=tmp_path / "spells")
+    assert rows_of(spark.read.parquet(str(tmp_path / "spells")), "rider_id", "stored_days") == [(2, 3), (3, 1)]
+    with trial_catalog_history(spark) as table:
+        run("create-table", table=f"catalog:{table.name}")
+        run("publish", history=history, table=f"catalog:{table.name}", first=DAY, last=DAY)
+        assert rows_of(table.read(), "rider_id", "date") == [(2, DAY), (3, DAY)]
+        run("drop-table", table=f"catalog:{table.name}")
+        assert not table.exists()
+
+
+def test_a_history_with_a_repeated_key_is_not_imported(fleet, tmp_path):
+    fleet.stored()
+    fleet.stored()
+    with pytest.raises(RepeatedKey):
+        run("import-history", source=fleet.write(tmp_path / "tables"), history=tmp_path / "history")
+
 
 def test_a_named_query_takes_a_period(spark, fleet, tmp_path):
     for offset in range(3):

@@ -13,12 +13,12 @@ from lastleg import DEFAULT_RULES, Period, Tables
 from lastleg.operators.scores import score_days
 from lastleg.plans.daily import run_daily
 from lastleg.plans.snapshot import audit_snapshot, reload_day, take_snapshot
-from lastleg.plans.validation import RepeatedKeys, run_validation
+from lastleg.plans.validation import ValidationFailed, run_validation
 from lastleg.session import literal_table
-from lastleg.sources.catalog import RepeatedKey, trial_catalog_history
+from lastleg.sources.catalog import trial_catalog_history
 from lastleg.sources.database import Database, DatabaseHistory
 from lastleg.sources.day_table import DayTable
-from lastleg.sources.history import ParquetHistory, from_storage_types, to_storage_types, trial_history
+from lastleg.sources.history import ParquetHistory, RepeatedKey, from_storage_types, to_storage_types, trial_history
 from lastleg.sources.schemas import DATE, INT, RATINGS, layout
 from lastleg.sources.scratch import materialized, shared_folder
 from tests.comparison import assert_same_rows
@@ -200,7 +200,7 @@ def test_validation_sets_a_row_aside_once_per_failed_check(spark, fleet, tmp_pat
     assert run_validation(fleet.tables, str(tmp_path), strict=True).where("NOT passed").count() == 3
     fleet.mark()
     repeat = fleet.mark()["id"]
-    with pytest.raises(RepeatedKeys, match="attendance"):
+    with pytest.raises(ValidationFailed, match="attendance"):
         run_validation(fleet.tables, str(tmp_path), strict=True)
 
     def quarantined(table):

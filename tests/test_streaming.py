@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the stops."""
 
+import os
 from functools import partial
 from random import Random
 from uuid import uuid4
@@ -69,6 +70,16 @@ def test_a_batch_without_rows_is_harmless(fleet, tmp_path, definition):
     assert job.result().isEmpty()
 
 
+def test_a_file_written_long_before_it_lands_still_counts(fleet, tmp_path):
+    job, landing = AttendanceMetricsStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
+    feed(job, landing, attendance=[fleet.mark(2)])
+    old_file = landing / "attendance" / "old.parquet"
+    pq.write_table(as_arrow("attendance", [fleet.mark(3)]), old_file)
+    os.utime(old_file, (10**9, 10**9))
+    feed(job, landing)
+    assert rows_of(job.result(), "rider_id") == [(2,), (3,)]
+
+
 def test_a_late_order_joins_two_sessions_across_midnight(fleet, tmp_path):
     job, landing = RiderSessionsStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     marathon = [at(f"{hour:02}:00", offset) for offset in (1, 2, 3) for hour in range(1, 24, 2)]
