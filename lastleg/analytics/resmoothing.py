@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.functions.attendance import is_off
-from lastleg.functions.numbers import BIG_INTEGER
-from lastleg.functions.scoring import is_warmed_up
-from lastleg.operators.smoothing import as_replayed_days, in_variants, previous_state, rounded, smooth, with_rating
+from lastleg.functions.numbers import BIG_INTEGER, is_true, zero_if_null
+from lastleg.operators.smoothing import as_replayed_days, rounded, smooth, with_rating
 from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.session import literal_table
 from lastleg.sources.day_table import distinct_days
 from lastleg.sources.schemas import RIDER_DAY
 from lastleg.sources.tables import Tables
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def resmooth(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each row's state and rating, rebuilt from nothing but the stored scores and statuses."""
@@ -37,22 +40,25 @@ def compare_factors(
     Only scored working days of warmed-up riders are judged. Errors are summed as whole hundredths,
     so equally good factors tie exactly and the smallest of them is marked best.
     """
-    days = as_replayed_days(history.withColumn("has_score", F.col("score").isNotNull()), rules, "has_score")
-    variants = in_variants(days, "factor_tenths", list(tenths))
-    keys, factor = ("rider_id", "factor_tenths"), F.col("factor_tenths") / 10
-    smoothed = smooth(variants, distinct_days(history), rules, keys, factor)
-
-    previous = previous_state()
-    judged = F.col("has_score") & ~is_off(F.col("attendance_status"), rules) & is_warmed_up(previous, rules)
-    error = F.abs(F.rint((F.col("score") - previous.weighted_score) * 100)).cast("long")
-    rider_days = F.count("*")
-    errors = smoothed.where(judged).groupBy("factor_tenths").agg(
-        rider_days.alias("rider_days"),
-        (F.sum(error) / rider_days / 100).alias("mae"),
-        (F.sqrt(F.sum((error * error).cast(BIG_INTEGER)).cast("double") / rider_days) / 100).alias("rmse"),
+    day_before = F.lag("date").over(Window.partitionBy("rider_id").orderBy("date"))
+    inputs = {
+        "value": zero_if_null(F.col("score").cast("double")),
+        "has_score": F.col("score").isNotNull(),
+        "off": is_true(is_off(F.col("attendance_status"), rules)),
+        "continues": is_true(F.datediff("date", day_before) == 1),
+    }
+    days = history.withColumns(inputs).sortWithinPartitions(*RIDER_DAY).select(*inputs)
+    sums = days.mapInArrow(
+        _error_sums(list(tenths), rules.warmup_days), "tenths bigint, days bigint, absolute bigint, squared bigint"
+    )
+    judged = F.sum("days")
+    errors = sums.where("days > 0").groupBy("tenths").agg(
+        judged,
+        F.sum("absolute") / judged / 100,
+        (F.sqrt(F.sum(F.col("squared").cast(BIG_INTEGER)).cast("double") / judged) / 100).alias("rmse"),
     )
 
-    found = {row.factor_tenths: row for row in errors.collect()}
+    found = {row.tenths: row for row in errors.collect()}
     best = min(found, key=lambda tenth: (found[tenth].rmse, tenth), default=None)
     return literal_table(
         history.sparkSession,
@@ -61,6 +67,41 @@ def compare_factors(
     )
 
 
+def _error_sums(tenths: list[int], warmup_days: int) -> Callable[[Batches], Batches]:
+    """A task that turns batches of days, sorted by rider and date, into error sums per factor.
+
+    It states ``functions.scoring.next_state`` over arrays, because folding once per factor in the JVM
+    takes ten times as long. It uses nothing from this package, so executors need only NumPy and PyArrow.
+    """
+    factors = np.array(tenths) / 10
+
+    def task(batches: Batches) -> Batches:
+        smoothed, folded = np.zeros((1, len(factors))), np.zeros((1, 1))
+        for batch in batches:
+            scores, has_score, off, continues = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            # Slot i holds the state before row i, so slot 0 takes over the last state of the batch before.
+            afresh = np.rint(scores[:, None] * 10) / 10
+            smoothed = np.vstack([smoothed[-1], afresh.repeat(len(factors), axis=1)])
+            folded = np.vstack([folded[-1], np.zeros_like(afresh)])
+
+            # All unbroken runs of days in the batch advance together, one day per pass.
+            goes_on = np.append(continues, False)
+            rows = np.flatnonzero(goes_on & ~np.roll(goes_on, 1))
+            while len(rows):
+                before, count, score, frozen = smoothed[rows], folded[rows], scores[rows, None], off[rows, None]
+                mean, moved = (score + before * count) / (1 + count), before * (1 - factors) + score * factors
+                after = np.where(frozen, before, np.where(count >= warmup_days, moved, mean))
+                smoothed[rows + 1], folded[rows + 1] = np.rint(after * 10) / 10, count + ~frozen
+                rows = rows[goes_on[rows + 1]] + 1
+
+            judged = continues & has_score & ~off & (folded[:-1, 0] >= warmup_days)
+            errors = np.abs(np.rint((scores[judged, None] - smoothed[:-1][judged]) * 100)).astype(np.int64)
+            sums = {"absolute": errors.sum(axis=0), "squared": (errors**2).sum(axis=0)}
+            yield pa.record_batch({"tenths": tenths, "days": [len(errors)] * len(tenths), **sums})
+
+    return task
+
+
 def smoothing_factor_sweep(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Nine smoothing factors compared by how well yesterday's smoothed score foretells today's."""
     return compare_factors(Tables.from_parquet(spark, data_dir).rating_history, rules)

@@ -15,7 +15,7 @@ from lastleg.operators.joins import lookup
 from lastleg.operators.orders import select_timed_orders
 from lastleg.operators.ratings import newest_rows, rate_as_left
 from lastleg.operators.scores import score_days, score_of_day
-from lastleg.operators.smoothing import as_new_days, in_variants, smooth
+from lastleg.operators.smoothing import as_new_days, smooth
 from lastleg.periods import Period
 from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.history import as_stored
@@ -45,7 +45,8 @@ def rank_under_scenarios(
     }
     scenario = F.col("scenario")
     score = F.coalesce(*(F.when(scenario == name, score_of_day(variant)) for name, variant in variants.items()))
-    days = in_variants(score_days(tables.during(period), rules), "scenario", list(variants))
+    by_rider = score_days(tables.during(period), rules).repartition("rider_id")
+    days = by_rider.withColumn("scenario", F.explode(F.lit(list(variants))))
     days = as_new_days(days.select(scenario, *RIDER_DAY, "attendance_status", score.alias("score")))
     last_days = newest_rows(smooth(days, period, rules, ("rider_id", "scenario")), "scenario")
     rated = rate_as_left(last_days, F.col("date") < period.last, rules)

@@ -49,7 +49,7 @@ def running_mean(previous: State, score: Column) -> Column:
     return F.try_divide(score + previous.weighted_score * previous.days, 1 + previous.days)
 
 
-def exponential_mean(previous: State, score: Column, factor: Column | float) -> Column:
+def exponential_mean(previous: State, score: Column, factor: float) -> Column:
     """The smoothed score moved toward this day's by ``factor``."""
     return previous.weighted_score * (1 - factor) + score * factor
 
@@ -59,7 +59,7 @@ def is_warmed_up(previous: State, rules: Rules) -> Column:
     return previous.days >= rules.warmup_days
 
 
-def next_state(previous: State, score: Column, status: Column, rules: Rules, factor: Column | float) -> State:
+def next_state(previous: State, score: Column, status: Column, rules: Rules) -> State:
     """Fold one day into the state of the day before.
 
     Without a complete previous state the rider starts afresh; a day off changes nothing.
@@ -69,7 +69,7 @@ def next_state(previous: State, score: Column, status: Column, rules: Rules, fac
     return State(
         F.when(afresh, score)
         .when(off, previous.weighted_score)
-        .when(is_warmed_up(previous, rules), exponential_mean(previous, score, factor))
+        .when(is_warmed_up(previous, rules), exponential_mean(previous, score, rules.smoothing_factor))
         .otherwise(running_mean(previous, score)),
         F.when(afresh, 0).when(off, previous.days).otherwise(previous.days + 1),
     )

@@ -35,7 +35,7 @@ def rate_day(scores: DataFrame, day_before: DataFrame, rules: Rules) -> DataFram
     by_rider = Window.partitionBy("rider_id").orderBy("date")
     days = with_previous_state(beside_stored(scores, day_before))
     days = days.withColumn("is_latest", F.lead("date").over(by_rider).isNull())
-    rated = with_rating(advance(days, rules, rules.smoothing_factor), rules)
+    rated = with_rating(advance(days, rules), rules)
     return rounded(rated).select(*RATINGS.names, "is_latest")
 
 

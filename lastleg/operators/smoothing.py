@@ -19,7 +19,6 @@ from lastleg.functions.numbers import round_tenth, zero_if_null
 from lastleg.functions.scoring import State, next_state, scale_rating
 from lastleg.periods import cover
 from lastleg.rules import Rules
-from lastleg.session import shuffle_partitions
 from lastleg.sources.schemas import REAL_COLUMNS, RIDER_DAY
 from lastleg.sources.scratch import materialize
 
@@ -35,17 +34,11 @@ def as_new_days(scores: DataFrame) -> DataFrame:
     )
 
 
-def as_replayed_days(history: DataFrame, rules: Rules, *other_columns: str) -> DataFrame:
+def as_replayed_days(history: DataFrame, rules: Rules) -> DataFrame:
     """Stored rows as new days: only their score and status are kept, with nulls made neutral."""
     score = zero_if_null(F.col("score").cast("double")).alias("score")
     status = status_or_present(F.col("attendance_status"), rules).alias("attendance_status")
-    return as_new_days(history.select(*RIDER_DAY, score, status, *other_columns))
-
-
-def in_variants(days: DataFrame, column: str, variants: list) -> DataFrame:
-    """Every row once per variant. The copies are made after the shuffle that ``smooth`` needs."""
-    by_rider = days.repartition(shuffle_partitions(days.sparkSession), "rider_id")
-    return by_rider.withColumn(column, F.explode(F.lit(variants)))
+    return as_new_days(history.select(*RIDER_DAY, score, status))
 
 
 def previous_state() -> State:
@@ -66,9 +59,9 @@ def with_previous_state(days: DataFrame) -> DataFrame:
     return _unpack_earlier(days.withColumn("earlier", earlier))
 
 
-def advance(days: DataFrame, rules: Rules, factor: Column | float) -> DataFrame:
+def advance(days: DataFrame, rules: Rules) -> DataFrame:
     """Give new rows the unrounded state that follows from their previous state."""
-    state = next_state(previous_state(), F.col("score"), F.col("attendance_status"), rules, factor)
+    state = next_state(previous_state(), F.col("score"), F.col("attendance_status"), rules)
     stored = F.col("is_stored")
     return days.withColumns(
         {
@@ -83,28 +76,25 @@ def smooth(
     calendar: Iterable[date],
     rules: Rules,
     keys: Sequence[str] = ("rider_id",),
-    factor: Column | None = None,
     fold_days: int = MAX_FOLD_DAYS,
 ) -> DataFrame:
     """Give every row its previous and its own unrounded state, as one run per day would.
 
-    The rows are unique by ``keys`` and date, and ``calendar`` holds all their dates. ``factor`` may
-    be an expression over the keys, to try several smoothing factors in one pass.
+    The rows are unique by ``keys`` and date, and ``calendar`` holds all their dates.
 
     Daily rounding leaves the recurrence without a closed form, so each rider's days are folded in
     order inside the JVM. More than ``fold_days`` are folded a stretch at a time, each stretch
     starting from the written result of the one before.
     """
-    factor = F.lit(rules.smoothing_factor) if factor is None else factor
     stretches = cover(calendar, fold_days)
     if len(stretches) <= 1:
-        return _fold(days, rules, keys, factor)
+        return _fold(days, rules, keys)
 
     days, done = materialize(days), []
     handed_over = days.limit(0)
     for stretch in stretches:
         inside = stretch.holds(F.col("date"))
-        folded = _fold(days.where(inside).unionByName(handed_over), rules, keys, factor)
+        folded = _fold(days.where(inside).unionByName(handed_over), rules, keys)
         done.append(materialize(folded.where(inside)))
         closing = {"weighted_score": score_as_stored(), "is_stored": F.lit(True)}
         handed_over = done[-1].where(F.col("date") == stretch.last).withColumns(closing).select(*days.columns)
@@ -121,9 +111,9 @@ def rounded(days: DataFrame) -> DataFrame:
     return days.withColumns({name: round_tenth(F.col(name)) for name in REAL_COLUMNS if name in days.columns})
 
 
-def _fold(days: DataFrame, rules: Rules, keys: Sequence[str], factor: Column) -> DataFrame:
+def _fold(days: DataFrame, rules: Rules, keys: Sequence[str]) -> DataFrame:
     def state_after(day: Column, previous: Column) -> Column:
-        new = next_state(_as_state(previous), day["score"], day["attendance_status"], rules, factor)
+        new = next_state(_as_state(previous), day["score"], day["attendance_status"], rules)
         folded = _dated(day, State(round_tenth(new.weighted_score), new.days))
         return F.when(day["is_stored"], _dated(day, _as_state(day))).otherwise(folded)
 
@@ -138,7 +128,7 @@ def _fold(days: DataFrame, rules: Rules, keys: Sequence[str], factor: Column) ->
     states = F.aggregate("day", F.array(F.lit(None).cast(_DATED_STATE)), append_state)
     paired = series.select(*keys, F.inline(F.arrays_zip("day", states)).alias("day", "earlier"))
     rows = paired.where(F.col("day").isNotNull()).select(*keys, "day.*", "earlier")
-    return advance(_unpack_earlier(rows), rules, factor)
+    return advance(_unpack_earlier(rows), rules)
 
 
 def _dated(day: Column, state: State) -> Column:

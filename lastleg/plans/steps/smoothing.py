@@ -73,5 +73,4 @@ def _is_day_off(rules: Rules) -> Column:
 
 def _one_step(spark: SparkSession, data_dir: str, branch: Column, rules: Rules) -> DataFrame:
     days = _stored_pairs(spark, data_dir).dropna(subset=_PREVIOUS).where(branch).withColumn("is_stored", F.lit(False))
-    stepped = advance(days, rules, rules.smoothing_factor)
-    return stepped.select(*RIDER_DAY, "attendance_status", "score", *_PREVIOUS, "weighted_score", "count")
+    return advance(days, rules).select(*RIDER_DAY, "attendance_status", "score", *_PREVIOUS, "weighted_score", "count")

@@ -1,11 +1,15 @@
 """State from day to day, against a day-by-day model in plain Python."""
 
+from datetime import timedelta
+from statistics import fmean
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pytest import approx
 
 from lastleg import DEFAULT_RULES as RULES
-from lastleg import Period
+from lastleg import Period, Rules
 from lastleg.analytics.resmoothing import compare_factors, resmooth
 from lastleg.operators.ratings import latest_of, rate_day, rate_period
 from lastleg.operators.smoothing import as_replayed_days, rounded, smooth, with_rating
@@ -90,6 +94,16 @@ def test_folding_in_stretches_changes_nothing(messy, fold_days):
     assert rows_of(smoothed, *STATE) == run_days(scores, calendar, {}, revisit=False)
 
 
+def test_the_sweep_agrees_with_resmoothing_across_arrow_batches(messy, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    history, rules = messy.tables.rating_history, Rules(smoothing_factor=0.6, warmup_days=1)
+    warmed_up = resmooth(history, rules).where("count >= 1").collect()
+    before = {(row.rider_id, row.date + timedelta(1)): row for row in warmed_up}
+    judged = rows_of(history.dropna(subset="score").where("NOT attendance_status <=> 1"), "rider_id", "date", "score")
+    errors = [abs(score - before[rider, on].weighted_score) for rider, on, score in judged if (rider, on) in before]
+    assert rows_of(compare_factors(history, rules, [6]), "rider_days", "mae") == [(len(errors), approx(fmean(errors)))]
+
+
 def test_equally_good_factors_tie_to_the_smallest(fleet):
     for offset in range(8):
         fleet.stored(2, day(offset), score=50)
