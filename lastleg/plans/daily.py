@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from lastleg.sources.report import RATINGS_DATASET, read_dataset, read_report, w
 from lastleg.sources.scratch import materialized, new_workspace
 from lastleg.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 EXPORT_FOLDER, REPORT_FOLDER = "export", "report"
 
 
@@ -40,6 +43,7 @@ def run_daily(
     with materialized(rate_day(scores, history.read(Period.of(day - ONE_DAY)), rules)) as two_days:
         ratings = latest_of(two_days)
         history.upsert(ratings, Period.of(day).with_day_before())
+        log.info("stored the ratings of %s; writing the export and the report to %s", day, output)
         run_together(
             tables.spark,
             lambda: write_csv(ratings, f"{output}/{EXPORT_FOLDER}"),

@@ -51,16 +51,20 @@ class Database:
 
     def tables(self, **names: str) -> Tables:
         """The input tables in this database; ``names`` gives the ones that are called otherwise there."""
-        return Tables(self.spark, lambda table: self.read(names.get(table, table), SCHEMAS[table]))
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """Read a table in the declared types, in parallel ranges of its first declared column.
+        def load(table: str) -> DataFrame:
+            return self.read(names.get(table, table), SCHEMAS[table], key=SCHEMAS[table].names[0])
 
-        The outer ranges are open and the first one takes the nulls, so every row is read once.
+        return Tables(self.spark, load)
+
+    def read(self, table: str, schema: StructType, key: str, spanning: str = "1 = 1") -> DataFrame:
+        """Read a table in the declared types, in parallel ranges of a key column.
+
+        The ranges divide the keys of the rows that meet the SQL condition ``spanning``. The outer ones
+        are open and the first takes the nulls, so every row of the table is read exactly once.
         """
-        key = schema.names[0]
         options = {"url": self.url, **self._login, "fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": True}
-        bounds = f"SELECT MIN({self.quote(key)}) AS low, MAX({self.quote(key)}) AS high FROM {table}"
+        bounds = f"SELECT MIN({self.quote(key)}) AS low, MAX({self.quote(key)}) AS high FROM {table} WHERE {spanning}"
         low, high = self.spark.read.format("jdbc").load(query=bounds, **options).first()
         if low is not None:
             options.update(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
@@ -114,7 +118,8 @@ class DatabaseHistory:
 
     def create(self) -> None:
         """Create the empty table; the database refuses if it exists."""
-        key = self.database.quote(*RIDER_DAY)
+        # With the date first, a daily run reads and changes only a short stretch of the key's index.
+        key = self.database.quote("date", "rider_id")
         self.database.execute(f"CREATE TABLE {self.table} ({self._column_definitions()}, PRIMARY KEY ({key}))")
 
     def drop(self) -> None:
@@ -123,8 +128,11 @@ class DatabaseHistory:
 
     def read(self, days: Period | None = None) -> DataFrame:
         """The stored rows of a period, or all of them. The database applies the filter."""
-        rows = self.database.read(self.table, RATINGS).select(*RATINGS.names)
-        return rows if days is None else rows.where(days.holds(F.col("date")))
+        if days is None:
+            return self.database.read(self.table, RATINGS, key="date").select(*RATINGS.names)
+        in_period = f"{self.database.quote('date')} BETWEEN {{d '{days.first}'}} AND {{d '{days.last}'}}"
+        rows = self.database.read(self.table, RATINGS, key="rider_id", spanning=in_period)
+        return rows.where(days.holds(F.col("date"))).select(*RATINGS.names)
 
     def upsert(self, ratings: DataFrame, days: Iterable[date] | None = None) -> None:
         """Replace or add rows by rider and date; see ``History.upsert``. The key makes ``days`` needless.
@@ -135,12 +143,14 @@ class DatabaseHistory:
         staged = f"{self.table}_{uuid4().hex[:12]}"
         columns = quote(*RATINGS.names)
         same_key = " AND ".join(f"s.{quote(name)} = {self.table}.{quote(name)}" for name in RIDER_DAY)
+        day = quote("date")
+        in_period = f"{day} BETWEEN (SELECT MIN({day}) FROM {staged}) AND (SELECT MAX({day}) FROM {staged})"
         self.database.execute(f"CREATE TABLE {staged} ({self._column_definitions()})")
         try:
             self.database.append(to_storage_types(ratings), staged)
             self.database.execute(f"CREATE INDEX key_{uuid4().hex[:12]} ON {staged} ({quote(*RIDER_DAY)})")
             self.database.execute(
-                f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 FROM {staged} s WHERE {same_key})",
+                f"DELETE FROM {self.table} WHERE {in_period} AND EXISTS (SELECT 1 FROM {staged} s WHERE {same_key})",
                 f"INSERT INTO {self.table} ({columns}) SELECT DISTINCT {columns} FROM {staged}",
             )
         finally:
