@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 MINUTE = timedelta(minutes=1)
 
 
+def day_literal(day: date) -> Column:
+    """A date as a literal. ``lit`` fails on years below 1000, which a typing error can produce."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def local_time(moment: datetime) -> Column:
     """A wall-clock time as a zone-less literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

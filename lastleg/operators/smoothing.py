@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.attendance import status_or_present
 from lastleg.functions.numbers import round_tenth, zero_if_null
 from lastleg.functions.scoring import State, next_state, scale_rating
+from lastleg.functions.times import day_literal
 from lastleg.periods import cover
 from lastleg.rules import Rules
 from lastleg.sources.schemas import REAL_COLUMNS, RIDER_DAY
@@ -97,7 +98,8 @@ def smooth(
         folded = _fold(days.where(inside).unionByName(handed_over), rules, keys)
         done.append(materialize(folded.where(inside)))
         closing = {"weighted_score": score_as_stored(), "is_stored": F.lit(True)}
-        handed_over = done[-1].where(F.col("date") == stretch.last).withColumns(closing).select(*days.columns)
+        last_day = done[-1].where(F.col("date") == day_literal(stretch.last))
+        handed_over = last_day.withColumns(closing).select(*days.columns)
     return reduce(DataFrame.unionByName, done)
 
 

@@ -8,6 +8,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column
 
+from lastleg.functions.times import day_literal
+
 ONE_DAY = timedelta(days=1)
 
 
@@ -38,7 +40,7 @@ class Period:
 
     def holds(self, day: Column) -> Column:
         """Whether a date column lies in the period."""
-        return day.between(self.first, self.last)
+        return day.between(day_literal(self.first), day_literal(self.last))
 
     def __len__(self) -> int:
         return (self.last - self.first).days + 1
@@ -58,3 +60,9 @@ def cover(days: Iterable[date], length: int) -> list[Period]:
         else:
             periods.append(Period(day, day))
     return periods
+
+
+def with_neighbours(days: Iterable[date], *offsets: int) -> set[date]:
+    """The days, and those the given numbers of days away from them, as far as the calendar goes."""
+    ordinals = {day.toordinal() + offset for day in days for offset in (0, *offsets)}
+    return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}

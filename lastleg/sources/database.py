@@ -25,8 +25,6 @@ from lastleg.sources.tables import Tables
 
 SETTING_PREFIX = "spark.lastleg.jdbc."
 _ROWS_PER_TRIP = 10_000
-# A longer city fails the upsert; it is never cut.
-_CITY_TYPE = "VARCHAR(4000)"
 
 
 @dataclass(frozen=True)
@@ -111,10 +109,13 @@ class Database:
 
 
 class DatabaseHistory:
-    """A history in a database table keyed on rider and date. An upsert is one transaction."""
+    """A history in a database table keyed on rider and date. An upsert is one transaction.
 
-    def __init__(self, database: Database, table: str = "rating_history") -> None:
-        self.database, self.table = database, table
+    A city of more than ``city_length`` characters fails the upsert; it is never cut.
+    """
+
+    def __init__(self, database: Database, table: str = "rating_history", city_length: int = 4000) -> None:
+        self.database, self.table, self.city_length = database, table, city_length
 
     def create(self) -> None:
         """Create the empty table; the database refuses if it exists."""
@@ -159,7 +160,7 @@ class DatabaseHistory:
     def _column_definitions(self) -> str:
         definitions = []
         for column in RATINGS:
-            kind = _CITY_TYPE if column.dataType == TEXT else column.dataType.simpleString().upper()
+            kind = f"VARCHAR({self.city_length})" if column.dataType == TEXT else column.dataType.simpleString().upper()
             constraint = " NOT NULL" if column.name in REQUIRED_COLUMNS else ""
             definitions.append(f"{self.database.quote(column.name)} {kind}{constraint}")
         return ", ".join(definitions)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
+from lastleg.functions.times import day_literal
 from lastleg.periods import Period
 from lastleg.sources.day_table import DayTable, distinct_days
 from lastleg.sources.schemas import RATINGS, REAL_COLUMNS, REQUIRED_COLUMNS, RIDER_DAY
@@ -96,7 +97,8 @@ class ParquetHistory:
 def _confined_to(rows: DataFrame, days: list[date]) -> DataFrame:
     # A row on any other day would replace all that is stored there.
     stray = F.raise_error("a rating falls outside the dates being stored")
-    return rows.withColumn("date", F.when(F.col("date").isin(days), F.col("date")).otherwise(stray))
+    day = F.col("date")
+    return rows.withColumn("date", F.when(day.isin(*map(day_literal, days)), day).otherwise(stray))
 
 
 def _prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lastleg.functions.eligibility import is_real_rider
 from lastleg.functions.times import calendar_day, time_slot
-from lastleg.periods import ONE_DAY
+from lastleg.periods import with_neighbours
 from lastleg.rules import Rules
 from lastleg.sources.day_table import DayTable, materialize_days
 from lastleg.sources.schemas import DATE, LONG, TIME, layout
@@ -83,8 +83,9 @@ class RiderSessionsStream(StreamJob):
 
     def _days_in_reach(self, order_days: Sequence[date]) -> list[date]:
         """The stored days with a session that comes within a day of one of the orders' days."""
-        later = [day for day in self.sessions.days() if order_days and day + ONE_DAY >= order_days[0]]
+        near = with_neighbours(order_days, -1, 1)
+        later = [day for day in self.sessions.days() if near and day >= min(near)]
         if not later:
             return []
         spans = self.sessions.read(later).groupBy("date").agg(calendar_day(F.min("session_start"))).collect()
-        return [last for last, first in spans if any(first - ONE_DAY <= day <= last + ONE_DAY for day in order_days)]
+        return [last for last, first in spans if any(first <= day <= last for day in near)]

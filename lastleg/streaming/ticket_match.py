@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lastleg.functions.eligibility import is_real_rider
 from lastleg.functions.times import calendar_day, time_slot
 from lastleg.operators.joins import salted_join
-from lastleg.periods import ONE_DAY
+from lastleg.periods import with_neighbours
 from lastleg.session import run_together
 from lastleg.sources.day_table import distinct_days, overwrite_partitions, read_partitions
 from lastleg.sources.files import Folder
@@ -75,8 +75,8 @@ class TicketOrderMatchStream(StreamJob):
             lambda: ticket_archive.add(batch.tickets.where(has_rider), "date_raised", batch_id),
         )
 
-        orders = order_archive.read({*order_days, *ticket_days, *(day - ONE_DAY for day in ticket_days)})
-        tickets = ticket_archive.read({*ticket_days, *order_days, *(day + ONE_DAY for day in order_days)})
+        orders = order_archive.read(with_neighbours(ticket_days, -1).union(order_days))
+        tickets = ticket_archive.read(with_neighbours(order_days, 1).union(ticket_days))
         pairs = match_tickets(tickets, orders.withColumnRenamed("batch", "order_batch"))
         completed = pairs.where(F.greatest("batch", "order_batch") == batch_id).select(*PAIRS.names)
         completed.write.parquet(f"{self.folder}/pairs/batch={batch_id}", mode="overwrite")

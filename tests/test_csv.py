@@ -4,6 +4,7 @@ The broken lines here are made up for the tests.
 """
 
 import csv
+from datetime import date
 
 import pytest
 
@@ -118,6 +119,13 @@ def test_files_load_the_same_together_one_by_one_or_twice(spark, tmp_path):
     assert rows_of(quarantined, "file_id", "line", "reason") == [(2, second[1][1], "invalid score")]
 
 
+def test_dates_at_the_ends_of_the_calendar_load_like_any_other(spark, fleet, tmp_path):
+    fleet.stored()
+    history, days = trial_history(spark, fleet.tables.rating_history), [date.min, date(1582, 10, 10), DAY, date.max]
+    run_upload(uploads(spark, (1, [upload_line(date=str(each)) for each in days])), history, str(tmp_path))
+    assert rows_of(history.read(), "date") == [(each,) for each in sorted([*days, day(-1)])]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 500)
     configure("spark.sql.files.openCostInBytes", 0)

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batch boundaries and the stops."""
 
 import os
+from datetime import datetime
 from functools import partial
 from random import Random
 from uuid import uuid4
@@ -36,7 +37,7 @@ JOBS = {
 
 def feed(job, landing, **arrivals):
     """Land rows for some of the job's tables, and run it until it has caught up."""
-    for table in job.streamed:
+    for table in (*job.streamed, *arrivals):
         (landing / table).mkdir(parents=True, exist_ok=True)
     for table, rows in arrivals.items():
         pq.write_table(as_arrow(table, rows), landing / table / f"{uuid4().hex}.parquet")
@@ -92,6 +93,14 @@ def test_a_late_order_joins_two_sessions_across_midnight(fleet, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("make_job", [RiderSessionsStream, TicketOrderMatchStream])
+def test_placeholder_times_do_not_stop_a_stream(fleet, tmp_path, make_job):
+    job, times = make_job(fleet.tables, str(tmp_path / "job")), (datetime.min, datetime.max)
+    orders = [fleet.order(start=time, minutes=0) for time in times]
+    feed(job, tmp_path / "landing", deliveries=orders, tickets=[fleet.ticket(raised=time) for time in times])
+    assert job.result().count() == 2
+
+
 def test_a_score_that_is_sent_again_is_not_applied_twice(fleet, tmp_path):
     job, landing = RatingStateStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     scores = [fleet.stored(2, day(offset), score=score) for offset, score in enumerate([100, 60, 80])]
