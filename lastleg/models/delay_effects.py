@@ -7,7 +7,7 @@ the sellers toward their own solution. Both sides stay in Spark tables throughou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.functions.eligibility import is_real_rider
@@ -42,13 +42,17 @@ def fit_delay_effects(
         pairs = materialize(totals, workspace)
         mean = pairs.agg(F.sum("minutes") / F.sum("orders")).first()[0] or 0.0
 
+        def best_effect(other_effect: Column | float) -> Column:
+            unexplained = F.sum(F.col("minutes") - F.col("orders") * (mean + other_effect))
+            return (unexplained / (F.sum("orders") + penalty)).alias("effect")
+
         def solve(side: str, other_side: str, other_effects: DataFrame) -> DataFrame:
             joined = lookup(pairs, other_effects.select(other_side, "effect"), other_side, spread_by=side)
-            unexplained = F.sum(F.col("minutes") - F.col("orders") * (mean + F.col("effect")))
-            best = unexplained / (F.sum("orders") + penalty)
-            return joined.groupBy(side).agg(F.sum("orders").alias("orders"), best.alias("effect"))
+            return joined.groupBy(side).agg(F.sum("orders").alias("orders"), best_effect(F.col("effect")))
 
-        sellers = pairs.groupBy("seller_id").agg(F.lit(0.0).alias("effect"), F.lit(0.0).alias("tried"))
+        # Outlets explain the most, so starting with their best effects for average riders saves passes.
+        first_guess = pairs.groupBy("seller_id").agg(best_effect(0.0))
+        sellers = materialize(first_guess.withColumn("tried", F.col("effect")), workspace)
         for _ in range(_MAX_PASSES):
             riders = materialize(solve("rider_id", "seller_id", sellers), workspace)
             sellers = materialize(_step_toward(sellers, solve("seller_id", "rider_id", riders)), workspace)

@@ -40,7 +40,10 @@ def run_daily(
     Repeating a run changes nothing, provided stored scores have one decimal, as this job writes them.
     """
     scores = score_days(tables.during(day), rules)
-    with materialized(rate_day(scores, history.read(Period.of(day - ONE_DAY)), rules)) as two_days:
+    day_before = history.read(Period.of(day - ONE_DAY))
+    if day_before.isEmpty():
+        log.warning("nothing is stored for the day before %s, so every rider starts afresh; was a run missed?", day)
+    with materialized(rate_day(scores, day_before, rules)) as two_days:
         ratings = latest_of(two_days)
         history.upsert(ratings, Period.of(day).with_day_before())
         log.info("stored the ratings of %s; writing the export and the report to %s", day, output)
