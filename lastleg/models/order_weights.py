@@ -22,14 +22,14 @@ from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.session import literal_table
 from lastleg.sources.tables import Tables
 
-_BUCKETS = 8192
+_BUCKETS, _DRAWING_TASKS = 4096, 16
 _HASH_VALUES = 2**32
 # The chance that a Poisson(1) count is at most 0, 1, 2, ...
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
 _TOTALS = ("bb_orders", "bb_units", "hl_orders", "hl_units")
 
 
-def bootstrap_weight(cohort_days: DataFrame, draws: int = 1000, confidence: float = 0.95) -> DataFrame:
+def bootstrap_weight(cohort_days: DataFrame, draws: int = 4000, confidence: float = 0.95) -> DataFrame:
     """The unrounded grocery weight, with its percentile interval when riders are redrawn.
 
     This is a Poisson bootstrap over riders hashed into a fixed number of buckets (Chamandy et al.,
@@ -44,7 +44,8 @@ def bootstrap_weight(cohort_days: DataFrame, draws: int = 1000, confidence: floa
     bb_orders, bb_units, hl_orders, hl_units = (F.sum(F.col("times") * F.col(name)) for name in _TOTALS)
     ratio = F.try_divide(F.try_divide(hl_orders, hl_units), F.try_divide(bb_orders, bb_units))
     ratios = (
-        buckets.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
+        buckets.repartition(_DRAWING_TASKS, "bucket")
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
         .withColumn("chance", F.pmod(F.xxhash64("bucket", "draw"), F.lit(_HASH_VALUES)) / _HASH_VALUES)
         .withColumn("times", F.when(is_original, 1).otherwise(_poisson(F.col("chance"))))
         .groupBy("draw")
