@@ -119,6 +119,13 @@ def test_files_load_the_same_together_one_by_one_or_twice(spark, tmp_path):
     assert rows_of(quarantined, "file_id", "line", "reason") == [(2, second[1][1], "invalid score")]
 
 
+def test_an_export_can_be_uploaded_into_another_history(spark, messy, tmp_path):
+    export, history = str(tmp_path / "export"), trial_history(spark)
+    exported = export_newest_ratings(messy.tables.rating_history.repartition(3, "rider_id"), export)
+    run_upload(read_upload_files(spark, export), history, str(tmp_path / "quarantine"))
+    assert_same_rows(history.read(), exported)
+
+
 def test_dates_at_the_ends_of_the_calendar_load_like_any_other(spark, fleet, tmp_path):
     fleet.stored()
     history, days = trial_history(spark, fleet.tables.rating_history), [date.min, date(1582, 10, 10), DAY, date.max]

@@ -128,3 +128,15 @@ def test_a_straggling_or_repeated_upload_does_not_undo_a_later_file(spark, fleet
     land("resent-9.csv", *straggler)
     assert rows_of(history.read(), "rider_id", "score") == [(2, 10), (3, 1), (9, 9)]
     assert rows_of(spark.read.parquet(job.quarantine), "file_id", "line_no", "line") == [(9, 4, "oops")]
+
+
+def test_an_upload_that_lands_twice_in_one_batch_counts_once(spark, tmp_path):
+    history, landing = trial_history(spark), tmp_path / "landing"
+    for sender in ("north", "south"):
+        (landing / sender).mkdir(parents=True)
+        # "oops" is a made-up line that cannot be loaded.
+        (landing / sender / "ratings-1.csv").write_text(f"header\n{upload_line(score='1')}\noops\n")
+    job = UploadStream(spark, history, str(tmp_path / "job"))
+    job.watch(str(landing)).awaitTermination()
+    assert rows_of(history.read(), "rider_id", "score") == [(2, 1)]
+    assert rows_of(spark.read.parquet(job.quarantine), "file_id", "line_no", "line") == [(1, 3, "oops")]
