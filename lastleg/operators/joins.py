@@ -5,7 +5,9 @@ Rows are spread by a hash of one of their own columns, so a retried task spreads
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +17,56 @@ from lastleg.sizes import fits_broadcast
 
 # Enough to notice a heavy key. The sample decides where rows go, never which rows come out.
 SAMPLE_FRACTION = 0.01
+# Fewer rows than this burden no task, and the sample could not tell them from chance.
+MIN_HEAVY_ROWS = 1600
+_STANDS_OUT = 4
 _SALT, _MATCH, _HEAVY_MATCH = "_salt", "_match", "_heavy_match"
 
+_probes: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
+
 
 def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that alone would fill half a shuffle partition; ``None`` if there are none.
+    """A test for the keys that would unbalance a shuffle; ``None`` if there are none."""
+    heavy = _heavy_keys(rows, keys)
+    return _fingerprint(rows, keys).isin(list(heavy)) if heavy else None
+
+
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces each key's rows must be dealt for none to fill over half a shuffle partition."""
+    by_pieces: dict[int, list[int]] = {}
+    for key, pieces in _heavy_keys(rows, keys).items():
+        by_pieces.setdefault(pieces, []).append(key)
+    cases = (F.when(_fingerprint(rows, keys).isin(heavy), pieces) for pieces, heavy in by_pieces.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal numbers of different types hash differently, and the hash is also applied to other tables.
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
-    At most two keys per partition can be that heavy, which bounds the list that is collected.
+
+def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The probe's result, which costs a scan of the key and is therefore kept for as long as ``rows`` is."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    known = _probes.setdefault(rows, {})
+    if (question := (partitions, *keys)) not in known:
+        known[question] = _probe(rows, keys, partitions)
+    return known[question]
+
+
+def _probe(rows: DataFrame, keys: Sequence[str], partitions: int) -> dict[int, int]:
+    """The fingerprint of every heavy key, with the power of two that its rows should be divided by.
+
+    A heavy key fills half a partition, so there are at most two per partition to collect. It must also
+    stand out: by dwarfing the average key, or by filling several partitions on its own.
     """
-    # Equal numbers of different types hash differently, and the test is also applied to other tables.
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.select(fingerprint.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    filled = F.col("count") / counts.agg(F.sum("count")).scalar() * shuffle_partitions(rows.sparkSession)
-    heavy = [row.key for row in counts.where((F.col("count") > 1) & (filled > 0.5)).collect()]
-    return fingerprint.isin(heavy) if heavy else None
+    counts = rows.select(_fingerprint(rows, keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
+    count = F.col("count")
+    overall = counts.agg(F.struct(F.sum(count).alias("total"), F.avg(count).alias("mean"))).scalar()
+    filled = count / overall["total"] * partitions
+    stands_out = (count > _STANDS_OUT * overall["mean"]) | (filled > _STANDS_OUT)
+    heavy = counts.where((count >= MIN_HEAVY_ROWS * SAMPLE_FRACTION) & (filled > 0.5) & stands_out)
+    return {key: 2 ** math.ceil(math.log2(2 * share)) for key, share in heavy.select("key", filled).collect()}
 
 
 def lookup(
@@ -75,16 +113,15 @@ def lookup(
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str | Column) -> DataFrame:
     """Inner-join two tables that may both have many rows per key.
 
-    The left rows of a heavy key are dealt into as many pieces as there are shuffle partitions, and only
-    that key's right rows are repeated for each.
+    The left rows of a heavy key are dealt into as many pieces as its weight calls for, and only that
+    key's right rows are repeated for each.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys))
-    heavy = has_heavy_key(left, keys)
-    if heavy is None:
+    if has_heavy_key(left, keys) is None:
         return left.join(right, list(keys))
 
-    pieces = F.when(heavy, shuffle_partitions(left.sparkSession)).otherwise(1)
+    pieces = pieces_per_key(left, keys)
     dealt = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
     repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*keys, _SALT]).drop(_SALT)

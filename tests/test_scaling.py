@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastleg import Tables
-from lastleg.operators.joins import has_heavy_key, lookup, salted_join
+from lastleg.operators import joins
+from lastleg.operators.joins import has_heavy_key, lookup, pieces_per_key, salted_join
 from lastleg.plans.daily import preview_day
 from lastleg.plans.snapshot import take_snapshot
 from lastleg.queries import named_queries
@@ -52,6 +53,27 @@ def test_a_lookup_spreads_a_heavy_key_over_the_partitions(spark, skewed, no_broa
     assert has_heavy_key(skewed, ["id"]) is None
 
 
+@pytest.mark.parametrize("rows_per_key", [50, 3000])
+def test_even_keys_are_not_heavy_however_many_partitions_there_are(spark, configure, rows_per_key):
+    configure("spark.sql.shuffle.partitions", 20_000)
+    assert has_heavy_key(spark.range(10_000 * rows_per_key).selectExpr("id % 10000 AS key"), ["key"]) is None
+
+
+def test_each_heavy_key_is_split_by_its_own_weight(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1000)
+    rows = spark.range(2_000_000).selectExpr("CASE WHEN id % 10 = 0 THEN 0 WHEN id % 80 = 1 THEN 1 ELSE id END AS key")
+    pieces = spark.range(3).withColumnRenamed("id", "key").select("key", pieces_per_key(rows, ["key"]))
+    assert dict(pieces.collect()) == {0: 256, 1: 32, 2: 1}
+
+
+def test_a_table_is_probed_once_per_key(spark, skewed, no_broadcast, monkeypatch):
+    probed = []
+    monkeypatch.setattr(joins, "_probe", lambda rows, keys, partitions: probed.append(keys) or {})
+    for _ in range(3):
+        lookup(skewed, spark.range(10).withColumnRenamed("id", "key"), "key", spread_by="id")
+    assert probed == [["key"]]
+
+
 def test_a_large_table_is_never_marked_for_broadcast(spark):
     large = spark.range(10**9).withColumnRenamed("id", "key")
     assert not fits_broadcast(large)
@@ -62,7 +84,7 @@ def test_a_large_table_is_never_marked_for_broadcast(spark):
 def hot_dir(spark, tmp_path_factory):
     """Tables in which copies of one order make up a third of all orders, and one rider-day another."""
     fleet, random = messy_fleet(spark), Random(0)
-    for _ in range(1200):
+    for _ in range(2400):
         fleet.order(4)
         fleet.order(5, at("00:00") + timedelta(seconds=random.randrange(2400) / 4), random.randrange(1, 6) / 240)
     return fleet.write(tmp_path_factory.mktemp("hot"))
