@@ -6,26 +6,33 @@ column, and tells the optimizer its true size, which a broadcast decision needs.
 
 from __future__ import annotations
 
-import tempfile
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SINGLE_PROCESS = re.compile(r"local(\[.*\])?")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may lack one."""
+    """The session's checkpoint folder.
+
+    Only a single-process session may lack one. It gets a place in Spark's own working folder, which
+    Spark removes when the session ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _SINGLE_PROCESS.fullmatch(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lastleg-"))
+    context.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -60,3 +67,17 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows computed once, for use inside the block only."""
     with temporary_workspace(rows.sparkSession, "rows") as workspace:
         yield materialize(rows, workspace)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, and not at some later garbage collection.
+
+    For jobs whose steps hand on materialized tables: their disk use is then that of the largest step.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
