@@ -25,6 +25,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for readers that know nothing of Spark's default file system."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
+
     def has(self, name: str = "") -> bool:
         """Whether the entry, or without a name the folder itself, exists."""
         return self._fs.exists(self._at(name))
