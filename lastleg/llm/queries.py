@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.llm.decontamination import find_contamination
 from lastleg.llm.exact_dedup import find_exact_copies
+from lastleg.llm.jaccard_join import jaccard_join
+from lastleg.llm.language_id import identify_languages, train_language_model
+from lastleg.llm.licences import scan_licences, train_licence_model
 from lastleg.llm.line_dedup import dedup_lines
+from lastleg.llm.packing import pack_documents
+from lastleg.llm.piece_lattice import PieceTrie
+from lastleg.llm.token_files import read_token_files, write_token_files
+from lastleg.llm.tokenizing import TOKEN_ID, Tokenization, vocabulary_file
+from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import table_path
 
 
@@ -16,6 +24,55 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def language_pieces(tokenizer_dir: str | None = None) -> PieceTrie:
+    """The multilingual vocabulary that languages are told apart over."""
+    return PieceTrie.from_rank_file(vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+
+
+def packing_tokenization(tokenizer_dir: str | None = None) -> Tokenization:
+    """How documents become ids for packed sequences."""
+    return Tokenization.from_file(vocabulary_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at 80% of five-word shingles, and its number of links."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in the packed sequences, with a checksum of the ids found there."""
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), packing_tokenization(tokenizer_dir))
+
+    def with_checksum(piece: Column) -> Column:
+        first, size = ((piece[name] * TOKEN_ID.itemsize).cast("int") for name in ("offset", "length"))
+        return piece.withField("ids_crc32", F.crc32(F.substring("ids", first + 1, size)))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's predicted language. A third is ``held_out`` of training, to measure accuracy on."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = train_language_model(docs.where(~held_out), language_pieces(tokenizer_dir))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and from those give each one's place, length and checksum."""
+    folder = new_workspace(spark, "tokens").path
+    tokenization = Tokenization.from_file(vocabulary_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    write_token_files(read_table(spark, data_dir, "documents"), tokenization, folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's confirmed licence families, and the paragraphs that suggest one."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, train_licence_model(docs)).select("doc_id", "licences", "findings")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that an earlier one matches, and how many those were."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
