@@ -10,10 +10,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.sizes import fits_broadcast
 from lastleg.sources.scratch import materialize, releasing_shuffles, temporary_workspace
 
 Stage = Callable[[DataFrame], DataFrame]
+BROADCAST_IDS = 1_000_000
 
 
 @contextmanager
@@ -44,14 +44,20 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def annotated(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
-    """Join documents to a narrow table with a row per ``doc_id``, in a way that never sorts their text."""
-    return docs.join(F.broadcast(notes) if fits_broadcast(notes) else notes.hint("shuffle_hash"), "doc_id", how)
+    """Join documents to a narrow table with a row per ``doc_id``, in a way that never sorts their text.
+
+    Notes grow with the corpus, and their arrays take far more memory than their files suggest, so they
+    are never broadcast.
+    """
+    return docs.join(notes.hint("shuffle_hash"), "doc_id", how)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns in the same order."""
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    return annotated(packed, materialize(unwanted.select("doc_id")), "left_anti").select("row.*")
+    """The documents whose ``doc_id`` is not in ``unwanted``. Up to ``BROADCAST_IDS`` of those, no text is moved."""
+    packed, ids = docs.select("doc_id", F.struct("*").alias("row")), unwanted.select("doc_id")
+    if ids.count() <= BROADCAST_IDS:
+        return packed.join(F.broadcast(ids), "doc_id", "left_anti").select("row.*")
+    return annotated(packed, ids, "left_anti").select("row.*")
 
 
 def ascii_lower(text: Column) -> Column:
