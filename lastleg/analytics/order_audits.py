@@ -81,7 +81,7 @@ def unrated_work(
 def count_flows(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Eligible orders, riders and rider-days per pair of home cluster and order cluster, all exact."""
     per_rider = (
-        select_rateable_orders(tables, rules)
+        select_rateable_orders(tables, rules, limits=False)
         .groupBy("rider_id", F.col("cluster_id").alias("order_cluster_id"))
         .agg(F.count("*").alias("orders"), F.count_distinct("date").alias("days"))
     )

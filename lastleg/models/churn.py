@@ -1,30 +1,28 @@
 """Predicting which working riders will stop turning up within two weeks.
 
-A rider's recent attendance is packed into bit masks, one bit per day with the newest lowest. Shifting
-a mask looks at the rider from an earlier cutoff, so one row per rider yields all training examples.
+Every past day on which a rider had been present within a week is a training example, once the two weeks
+after it have ended. Features and outcomes are windows over the rider's days.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastleg.defaults import REPORTING_PERIOD
 from lastleg.functions.attendance import is_absent, is_present
 from lastleg.functions.eligibility import is_real_rider
+from lastleg.functions.times import day_literal
 from lastleg.models.logistic import fit_probability
 from lastleg.operators.activity import standing_attendance
-from lastleg.periods import ONE_DAY, Period
+from lastleg.periods import ONE_DAY
 from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.scratch import materialize
 from lastleg.sources.tables import Tables
 
 HORIZON_DAYS, WORKING_DAYS, _LOOKBACK_DAYS = 14, 7, 14
-_MASK_DAYS = 63
-# Training cutoffs, in days before the real one: all whose outcome is known and whose lookback fits the mask.
-_TRAINING_LAGS = range(HORIZON_DAYS, _MASK_DAYS - HORIZON_DAYS - _LOOKBACK_DAYS + 1)
 
 
 def predict_churn(attendance: DataFrame, cutoff: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -33,45 +31,42 @@ def predict_churn(attendance: DataFrame, cutoff: date, rules: Rules = DEFAULT_RU
     A rider churns by being present on none of the 14 days after a cutoff. Only ``churned`` looks
     past this one.
     """
-    covered = Period.ending(cutoff + HORIZON_DAYS * ONE_DAY, _MASK_DAYS)
-    days = standing_attendance(attendance).where(covered.holds(F.col("date")) & is_real_rider(F.col("rider_id"), rules))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(F.lit(covered.last), "date"))
-    status = F.col("attendance_status")
-    masks = materialize(
-        days.groupBy("rider_id").agg(
-            F.bit_or(bit).alias("marked"),
-            F.bit_or(F.when(is_present(status, rules), bit).otherwise(0)).alias("present"),
-            F.bit_or(F.when(is_absent(status, rules), bit).otherwise(0)).alias("absent"),
-        )
-    )
-
-    def at_cutoffs(lags: list[int]) -> DataFrame:
-        working = masks.withColumn("lag", F.explode(F.lit(lags))).where(_before("present", WORKING_DAYS) != 0)
-        return working.withColumn("churned", _bits("present", F.col("lag"), HORIZON_DAYS) == 0)
-
-    marked, absent = _before("marked", _LOOKBACK_DAYS), _before("absent", _LOOKBACK_DAYS)
+    age = F.unix_date(day_literal(cutoff)) - F.col("day")
+    markings = standing_attendance(attendance).withColumn("day", F.unix_date("date"))
+    known = markings.where(is_real_rider(F.col("rider_id"), rules) & (age >= -HORIZON_DAYS))
+    cutoffs = materialize(_describe_cutoffs(known, rules).where((age == 0) | (age >= HORIZON_DAYS)))
     features = [
-        F.least(_days_since(marked), F.lit(3)),
-        _days_since(_before("present", WORKING_DAYS)),
-        F.bit_count(_before("absent", WORKING_DAYS)),
-        F.bit_count(absent) / (F.bit_count(marked) + WORKING_DAYS),
+        F.least("since_marked", F.lit(3)),
+        F.col("since_present"),
+        F.col("recent_absences"),
+        F.col("absences") / (F.col("markings") + WORKING_DAYS),
     ]
-    probability = fit_probability(at_cutoffs(list(_TRAINING_LAGS)), features, "churned")
-    return at_cutoffs([0]).select("rider_id", "churned", probability.alias("p_churn"))
-
-
-def _bits(mask: str, skipped: Column, length: int) -> Column:
-    return F.call_function("shiftright", F.col(mask), skipped).bitwiseAND(2**length - 1)
-
-
-def _before(mask: str, length: int) -> Column:
-    """The bits of the given number of days up to the row's cutoff."""
-    return _bits(mask, F.col("lag") + HORIZON_DAYS, length)
-
-
-def _days_since(bits: Column) -> Column:
-    """The zeros below the lowest set bit."""
-    return F.bit_count(bits.bitwiseAND(-bits) - 1)
+    probability = fit_probability(cutoffs.where(age > 0), features, "churned")
+    return cutoffs.where(age == 0).select("rider_id", "churned", probability.alias("p_churn"))
+
+
+def _describe_cutoffs(markings: DataFrame, rules: Rules) -> DataFrame:
+    """For each ``day`` that ends a week in which the rider was present: the days before it, and what came after."""
+    day, status = F.col("day"), F.col("attendance_status")
+    by_day = Window.partitionBy("rider_id").orderBy("day")
+    # A day without a marking can be a cutoff too, so every marking also yields the unmarked days of its week.
+    reach = F.least(F.lead(day).over(by_day), day + WORKING_DAYS) - 1
+    spans = markings.select("rider_id", status, day.alias("marked_day"), reach.alias("reach"))
+    days = spans.withColumn("day", F.explode(F.sequence("marked_day", "reach")))
+
+    marked = day == F.col("marked_day")
+    present, absent = marked & is_present(status, rules), marked & is_absent(status, rules)
+    week, lookback = (by_day.rangeBetween(1 - length, 0) for length in (WORKING_DAYS, _LOOKBACK_DAYS))
+    return days.select(
+        "rider_id",
+        day,
+        (day - F.col("marked_day")).alias("since_marked"),
+        (day - F.max(F.when(present, day)).over(week)).alias("since_present"),
+        F.count_if(absent).over(week).alias("recent_absences"),
+        F.count_if(absent).over(lookback).alias("absences"),
+        F.count_if(marked).over(lookback).alias("markings"),
+        (F.count_if(present).over(by_day.rangeBetween(1, HORIZON_DAYS)) == 0).alias("churned"),
+    ).dropna(subset="since_present")
 
 
 def predict_rider_churn(

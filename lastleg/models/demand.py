@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from lastleg.defaults import REPORTING_PERIOD
 from lastleg.functions.numbers import zero_if_null
 from lastleg.operators.orders import as_orders
-from lastleg.periods import ONE_DAY, Period
+from lastleg.periods import Period
 from lastleg.sources.scratch import materialize
 from lastleg.sources.tables import Tables
 
-# Patterns are taken from this many days; in the level, a day's weight halves with every week of age.
-_MEMORY_DAYS, _HALF_LIFE_DAYS = 56, 7
+# Patterns are taken from all days alike; in the level, a day's weight halves with every week of age.
+_HALF_LIFE_DAYS = 7
 _FORECAST_DECIMALS = 4
 
 
@@ -55,14 +55,13 @@ def _fleet_pattern(past: DataFrame) -> Column:
 
 
 def _daily_orders(deliveries: DataFrame, ahead: Period) -> DataFrame:
-    """A row for every cluster and remembered or coming day since its first order, with zeros filled in."""
+    """A row for every cluster and past or coming day since its first order, with zeros filled in."""
     orders = as_orders(deliveries).where(F.col("cluster_id").isNotNull() & (F.col("date") <= ahead.last))
     # The map holds one entry per calendar day.
     clusters = orders.groupBy("cluster_id", "date").count().groupBy("cluster_id").agg(
         F.min("date").alias("opened"), F.map_from_entries(F.collect_list(F.struct("date", "count"))).alias("counts")
     )
-    first = F.greatest("opened", F.lit(ahead.first - _MEMORY_DAYS * ONE_DAY))
-    calendar = F.explode(F.sequence(first, F.lit(ahead.last)))
+    calendar = F.explode(F.sequence("opened", F.lit(ahead.last)))
     return clusters.where(F.col("opened") < ahead.first).withColumn("date", calendar).select(
         "cluster_id",
         "date",

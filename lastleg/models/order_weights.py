@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.defaults import BUSINESS_DATE
-from lastleg.functions.attendance import is_present
+from lastleg.functions.attendance import is_present, status_or_present, working_hours
 from lastleg.functions.numbers import BIG_INTEGER, zero_if_null
-from lastleg.operators.activity import CLASS_COUNTS, ORDER_CLASSES
+from lastleg.operators.activity import CLASS_COUNTS, ORDER_CLASSES, counted_orders, marking_activity, summarise
 from lastleg.operators.calibration import COHORTS, label_cohort_days, total_cohorts
+from lastleg.operators.dimensions import rated_riders, with_profile, with_rider
+from lastleg.operators.orders import select_rateable_orders, with_class
 from lastleg.periods import Period
 from lastleg.plans.calibration import calibration_window
-from lastleg.plans.metrics import rider_day_scores
 from lastleg.rules import DEFAULT_RULES, Rules
-from lastleg.session import literal_table
+from lastleg.session import literal_table, shuffle_partitions
+from lastleg.sources.schemas import RIDER_DAY
 from lastleg.sources.tables import Tables
 
-_BUCKETS, _DRAWING_TASKS = 4096, 16
 _HASH_VALUES = 2**32
 # The chance that a Poisson(1) count is at most 0, 1, 2, ...
 _POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(10)))
@@ -32,24 +33,21 @@ _TOTALS = ("bb_orders", "bb_units", "hl_orders", "hl_units")
 def bootstrap_weight(cohort_days: DataFrame, draws: int = 4000, confidence: float = 0.95) -> DataFrame:
     """The unrounded grocery weight, with its percentile interval when riders are redrawn.
 
-    This is a Poisson bootstrap over riders hashed into a fixed number of buckets (Chamandy et al.,
-    "Estimating Uncertainty for Massive Data Streams", 2012), so the draws cost the same for any fleet.
+    This is a Poisson bootstrap (Chamandy et al., "Estimating Uncertainty for Massive Data Streams", 2012):
+    in every draw each rider counts a Poisson(1) number of times, so a task needs no other task's riders.
     Draw 0 takes everyone once. Randomness comes from hashes, so reruns and retried tasks agree.
     """
     riders = total_cohorts(cohort_days.where(F.col("cohort").isin(*COHORTS)), "rider_id")
-    buckets = riders.groupBy(F.pmod(F.xxhash64("rider_id"), F.lit(_BUCKETS)).alias("bucket")).agg(
-        F.count("*").alias("riders"), *(F.sum(name).alias(name) for name in _TOTALS)
-    )
     is_original = F.col("draw") == 0
     bb_orders, bb_units, hl_orders, hl_units = (F.sum(F.col("times") * F.col(name)) for name in _TOTALS)
     ratio = F.try_divide(F.try_divide(hl_orders, hl_units), F.try_divide(bb_orders, bb_units))
     ratios = (
-        buckets.repartition(_DRAWING_TASKS, "bucket")
+        riders.repartition(shuffle_partitions(riders.sparkSession), "rider_id")
         .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-        .withColumn("chance", F.pmod(F.xxhash64("bucket", "draw"), F.lit(_HASH_VALUES)) / _HASH_VALUES)
+        .withColumn("chance", F.pmod(F.xxhash64("rider_id", "draw"), F.lit(_HASH_VALUES)) / _HASH_VALUES)
         .withColumn("times", F.when(is_original, 1).otherwise(_poisson(F.col("chance"))))
         .groupBy("draw")
-        .agg(F.sum("riders").alias("riders"), ratio.alias("ratio"))
+        .agg(F.count("*").alias("riders"), ratio.alias("ratio"))
     )
     redrawn, tail = F.when(~is_original, F.col("ratio")), (1 - confidence) / 2
     return ratios.agg(
@@ -72,14 +70,24 @@ def bb_weight_interval(
     return bootstrap_weight(label_cohort_days(tables, rules))
 
 
-def fit_hours_per_order(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def select_working_days(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rated days on which a rider was present, has hours and did orders that count, with those by class."""
+    orders = counted_orders(with_class(select_rateable_orders(tables, rules, limits=False), rules))
+    summary = summarise(orders, marking_activity(tables.attendance)).dropna(subset="marking_id")
+    days = with_rider(summary, with_profile(rated_riders(tables, rules), tables))
+    present = is_present(status_or_present(F.col("attendance_status"), rules), rules)
+    hours = working_hours(F.col("recorded_hours"), F.col("shift_type"), rules)
+    worked = days.where(present & (hours > 0) & (F.col("order_cluster_id") == F.col("cluster_id")))
+    return worked.select(*RIDER_DAY, hours.alias("total_hours"), *CLASS_COUNTS)
+
+
+def fit_hours_per_order(days: DataFrame) -> DataFrame:
     """Least squares of a working day's hours on its orders by class, without an intercept.
 
     Spark sums the normal equations. They are four by four, and are solved in exact fractions so
     that a fit with no unique answer is recognised as such, and gives nulls.
     """
     hours = F.col("total_hours")
-    days = scores.where(is_present(F.col("attendance_status"), rules) & (hours > 0) & (F.col("n_order_count") > 0))
     counts = [F.col(name).cast("long") for name in CLASS_COUNTS]
     rider_days, products, targets = days.agg(
         F.count("*"),
@@ -93,7 +101,7 @@ def fit_hours_per_order(scores: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     ordinary = fitted.get("other")
     relative = {name: value / ordinary for name, value in fitted.items()} if ordinary else {}
     return literal_table(
-        scores.sparkSession,
+        days.sparkSession,
         [(name, rider_days, fitted.get(name), relative.get(name)) for name in ORDER_CLASSES],
         "order_class string, rider_days bigint, hours_per_order double, learned_weight double",
     )
@@ -117,4 +125,4 @@ def learn_order_weights(
     spark: SparkSession, data_dir: str, period: Period | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The working time that each class of order takes, and the weight that implies."""
-    return fit_hours_per_order(rider_day_scores(spark, data_dir, period, rules), rules)
+    return fit_hours_per_order(select_working_days(Tables.from_parquet(spark, data_dir).during(period), rules))

@@ -1,8 +1,8 @@
 """Segments of riders by their mix of work, found by k-means.
 
 MLlib's k-means seeds itself from a sample that depends on how the rows are partitioned, so its
-segments can change between runs on the same data. Here the seeds come from a coarse grid of rider
-counts and all sums are integers, so the segments depend on the data alone.
+segments can change between runs on the same data. Here the seeds are riders drawn by hashes of their
+ids and all sums are integers, so the segments depend on the data alone.
 """
 
 from __future__ import annotations
@@ -20,57 +20,62 @@ from lastleg.sources.scratch import materialize
 from lastleg.sources.tables import Tables
 
 SHARES = tuple(f"{name}_share" for name in ORDER_CLASSES)
-# Shares lie between 0 and 1, so the grid has at most 11^4 cells whatever the size of the fleet.
-_GRID_STEPS = 10
 _PRECISION = 10**8
-_SEEDINGS, _MAX_PASSES, _SETTLED = 32, 100, 1e-5
+_SEEDINGS, _SETTLED = 8, 1e-5
 
 
 def measure_work_mix(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The fraction of each rider's eligible orders that is in each class."""
-    orders = with_class(select_rateable_orders(tables, rules), rules)
+    orders = with_class(select_rateable_orders(tables, rules, limits=False), rules)
     shares = ((F.count_if(f"is_{name}") / F.count("*")).alias(f"{name}_share") for name in ORDER_CLASSES)
     return orders.groupBy("rider_id").agg(*shares).join(active_riders(tables, rules), "rider_id", "left_semi")
 
 
-def segment_riders(work_mix: DataFrame, segments: int = 5) -> DataFrame:
-    """Add each rider's ``segment``. Lloyd's passes run on Spark until the centres settle."""
+def segment_riders(work_mix: DataFrame, segments: int = 5, max_passes: int = 1000) -> DataFrame:
+    """Add each rider's ``segment``. Lloyd's passes run on Spark until the centres settle, or else this raises."""
     riders = materialize(work_mix)
-    cell = F.struct(*(F.floor(F.col(share) * _GRID_STEPS) for share in SHARES))
-    cells, sizes = _group_means(riders, cell)
-    if not len(cells):
+    if riders.isEmpty():
         return riders.withColumn("segment", F.lit(0))
 
-    centres = _seed(cells, sizes, segments)
-    for _ in range(_MAX_PASSES):
-        moved, _ = _group_means(riders, _nearest(centres))
+    centres = _seed(riders, segments)
+    for _ in range(max_passes):
+        moved = _segment_means(riders, _nearest(centres))
         if moved.shape == centres.shape and np.abs(moved - centres).max() < _SETTLED:
-            break
+            return riders.withColumn("segment", _nearest(centres))
         centres = moved
-    return riders.withColumn("segment", _nearest(centres))
+    raise RuntimeError(f"the segments did not settle in {max_passes} passes")
 
 
-def _group_means(riders: DataFrame, group: Column) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the size of every group, in the groups' order."""
-    sums = (F.sum(F.rint(F.col(share) * _PRECISION).cast("long")) for share in SHARES)
-    totals = riders.groupBy(group.alias("group")).agg(F.count("*").alias("size"), F.array(*sums).alias("sums"))
-    rows = sorted(totals.collect())
-    means = [[total / (row.size * _PRECISION) for total in row.sums] for row in rows]
-    return np.array(means), np.array([row.size for row in rows])
+def _exact_sum(value: Column) -> Column:
+    return F.sum(F.rint(value * _PRECISION).cast("long"))
 
 
-def _seed(cells: np.ndarray, sizes: np.ndarray, segments: int) -> np.ndarray:
-    """The best of several k-means++ choices of centres among the grid's cells."""
-    random = np.random.default_rng(0)
+def _segment_means(riders: DataFrame, segment: Column) -> np.ndarray:
+    means = (_exact_sum(F.col(share)) / (F.count("*") * _PRECISION) for share in SHARES)
+    return np.array(sorted(riders.groupBy(segment.alias("segment")).agg(*means).collect()))[:, 1:]
 
-    def choose() -> tuple[float, list[int]]:
-        chosen, cost = [], sizes
-        while len(chosen) < segments and cost.sum() > 0:
-            chosen.append(random.choice(len(cells), p=cost / cost.sum()))
-            cost = sizes * ((cells[:, None] - cells[chosen]) ** 2).sum(axis=2).min(axis=1)
-        return cost.sum(), sorted(chosen)
 
-    return cells[min(choose() for _ in range(_SEEDINGS))[1]]
+def _seed(riders: DataFrame, segments: int) -> np.ndarray:
+    """The best of several k-means++ seedings. One scan draws the next centre of them all."""
+    seedings: list[list[list[float]]] = [[] for _ in range(_SEEDINGS)]
+    for _ in range(segments):
+        drawn = riders.agg(*(_draw(number, centres) for number, centres in enumerate(seedings))).first()
+        seedings = [[*centres, point] if point else centres for centres, point in zip(seedings, drawn, strict=True)]
+    costs = riders.agg(*(_exact_sum(_squared_distance(centres)) for centres in seedings)).first()
+    return np.array(sorted(min(zip(costs, seedings, strict=True))[1]))
+
+
+def _draw(seeding: int, centres: list[list[float]]) -> Column:
+    """A rider's point, with chances in proportion to its squared distance from the centres; null if all are on one."""
+    chance = (F.pmod(F.xxhash64("rider_id", F.lit(seeding), F.lit(len(centres))), F.lit(2**52)) + 1) / 2**52
+    waiting_time = F.try_divide(-F.log(chance), _squared_distance(centres) if centres else F.lit(1.0))
+    entry = F.when(waiting_time.isNotNull(), F.struct(waiting_time, F.array(*SHARES).alias("point")))
+    return F.min(entry)["point"]
+
+
+def _squared_distance(centres: list[list[float]]) -> Column:
+    to_each = (" + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, point)) for point in centres)
+    return F.array_min(F.array(*map(F.expr, to_each)))
 
 
 def _nearest(centres: np.ndarray) -> Column:

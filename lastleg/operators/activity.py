@@ -34,14 +34,18 @@ FULL_SUMMARY = layout(**_KEY, **_ORDERS, **_ATTENDANCE)
 
 def order_activity(tables: Tables, rules: Rules) -> DataFrame:
     """One summary row per rateable order."""
-    return with_credit(select_rateable_orders(tables, rules), rules).select(
+    return counted_orders(with_credit(select_rateable_orders(tables, rules), rules), "weight_units", "credit_units")
+
+
+def counted_orders(classed_orders: DataFrame, *measures: str) -> DataFrame:
+    """One summary row per order, which counts it in its classes and carries these further columns."""
+    return classed_orders.select(
         *RIDER_DAY,
         F.col("order_id").alias("first_order_id"),
         F.col("cluster_id").alias("order_cluster_id"),
         F.lit(1).alias("order_completed"),
         *(F.col(f"is_{name}").cast("int").alias(f"{name}_orders") for name in ORDER_CLASSES),
-        "weight_units",
-        "credit_units",
+        *measures,
     )
 
 

@@ -29,20 +29,22 @@ def with_outlet(orders: DataFrame, outlets: DataFrame, how: str = "inner") -> Da
     return lookup(orders, outlets, "seller_id", how, spread_by="order_id")
 
 
-def select_rateable_orders(tables: Tables, rules: Rules) -> DataFrame:
+def select_rateable_orders(tables: Tables, rules: Rules, limits: bool = True) -> DataFrame:
     """The orders that pass every rule but the one on the rider's account, with outlet and limit.
 
     That last rule needs a join on the rider. A job that groups by rider applies it after grouping,
-    with ``keep_active_riders``, and so shuffles far fewer rows.
+    with ``keep_active_riders``, and so shuffles far fewer rows. Without ``limits`` there is no
+    ``sla_limit``, and the table of limits is not needed.
     """
-    tables.open(*_ORDER_TABLES)
+    tables.open(*(name for name in _ORDER_TABLES if limits or name != "merchant_sla"))
     worked = as_orders(tables.deliveries).where(
         F.col("scheduled_time").isNotNull()
         & is_worked_order(F.col("status"), rules)
         & is_real_rider(F.col("rider_id"), rules)
     )
     in_rated_cluster = worked.join(rated_clusters(tables, rules), "cluster_id", "left_semi")
-    return with_outlet(in_rated_cluster, with_limit(known_outlets(tables, rules).where("is_real_outlet"), tables))
+    outlets = known_outlets(tables, rules).where("is_real_outlet")
+    return with_outlet(in_rated_cluster, with_limit(outlets, tables) if limits else outlets)
 
 
 def keep_active_riders(rows: DataFrame, tables: Tables, rules: Rules, spread_by: str) -> DataFrame:
