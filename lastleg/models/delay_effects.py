@@ -7,11 +7,13 @@ the sellers toward their own solution. Both sides stay in Spark tables throughou
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.functions.eligibility import is_real_rider
-from lastleg.operators.joins import lookup
+from lastleg.operators.joins import repeated_lookups
 from lastleg.operators.orders import as_orders
 from lastleg.periods import Period
 from lastleg.rules import DEFAULT_RULES, Rules
@@ -38,8 +40,12 @@ def fit_delay_effects(
         .groupBy("rider_id", "seller_id")
         .agg(F.count("*").alias("orders"), F.sum("minutes").alias("minutes"))
     )
-    with temporary_workspace(deliveries.sparkSession, "effects") as workspace:
+    with temporary_workspace(deliveries.sparkSession, "effects") as workspace, ExitStack() as caches:
         pairs = materialize(totals, workspace)
+        join_on = {
+            key: caches.enter_context(repeated_lookups(pairs, key, spread_by=other))
+            for key, other in (("rider_id", "seller_id"), ("seller_id", "rider_id"))
+        }
         mean = pairs.agg(F.sum("minutes") / F.sum("orders")).first()[0] or 0.0
 
         def best_effect(other_effect: Column | float) -> Column:
@@ -47,7 +53,7 @@ def fit_delay_effects(
             return (unexplained / (F.sum("orders") + penalty)).alias("effect")
 
         def solve(side: str, other_side: str, other_effects: DataFrame) -> DataFrame:
-            joined = lookup(pairs, other_effects.select(other_side, "effect"), other_side, spread_by=side)
+            joined = join_on[other_side](other_effects.select(other_side, "effect"))
             return joined.groupBy(side).agg(F.sum("orders").alias("orders"), best_effect(F.col("effect")))
 
         # Outlets explain the most, so starting with their best effects for average riders saves passes.

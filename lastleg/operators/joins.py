@@ -6,7 +6,8 @@ Rows are spread by a hash of one of their own columns, so a retried task spreads
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -81,8 +82,8 @@ def lookup(
     """Join many rows to a table with about one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     A table within the session's broadcast threshold is broadcast. Of a larger one only the rows of the
-    heavy keys are. The rows that have those keys then need nothing from the shuffle join that serves
-    the others, and pass through it scattered by ``spread_by``.
+    heavy keys are, which number at most two per shuffle partition. The rows that have those keys then need
+    nothing from the shuffle join that serves the others, and pass through it scattered by ``spread_by``.
 
     Where ``rows`` are the result of earlier joins, name the table behind them as ``sample_from``, so
     that looking for heavy keys does not run those joins too.
@@ -122,6 +123,39 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], *, sprea
         return left.join(right, list(keys))
 
     pieces = pieces_per_key(left, keys)
-    dealt = left.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
-    repeated = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*keys, _SALT]).drop(_SALT)
+    return _dealt(left, pieces, spread_by).join(_repeated(right, pieces), [*keys, _SALT]).drop(_SALT)
+
+
+@contextmanager
+def repeated_lookups(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins the same rows to one table after another, each with a row per key.
+
+    The first table that is too large to broadcast has the rows salted, partitioned and cached. From then on
+    only the tables move.
+    """
+    placed: list[DataFrame] = []
+
+    def join(table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), key)
+        pieces = pieces_per_key(rows, [key])
+        if not placed:
+            dealt = _dealt(rows, pieces, spread_by).repartition(shuffle_partitions(rows.sparkSession), key, _SALT)
+            placed.append(dealt.sortWithinPartitions(key, _SALT).persist())
+            # Spark relies on a cache's partitioning only once it is filled.
+            placed[0].count()
+        return placed[0].join(_repeated(table, pieces), [key, _SALT]).drop(_SALT)
+
+    try:
+        yield join
+    finally:
+        for cached in placed:
+            cached.unpersist()
+
+
+def _dealt(rows: DataFrame, pieces: Column, spread_by: str | Column) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+
+
+def _repeated(rows: DataFrame, pieces: Column) -> DataFrame:
+    return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastleg.session import literal_table
+from lastleg.sizes import code_list
 from lastleg.sources.files import replaceable
 from lastleg.sources.scratch import new_workspace
 
@@ -36,7 +37,7 @@ def read_in_order(spark: SparkSession, path: str, schema: StructType) -> DataFra
     firsts = accumulate((sizes[name] for name in files), initial=1)
     starts = literal_table(spark, zip(files, firsts), "_file string, _first bigint")
     position = (F.col("_first") + F.col("_index")).alias("position")
-    return rows.join(F.broadcast(starts), "_file").select(position, *schema.names)
+    return rows.join(code_list(starts), "_file").select(position, *schema.names)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

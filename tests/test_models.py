@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -16,13 +17,15 @@ from lastleg.models.churn import predict_churn, predict_rider_churn
 from lastleg.models.delay_effects import fit_delay_effects
 from lastleg.models.demand import forecast_cluster_orders, forecast_orders
 from lastleg.models.late_delivery import predict_late_delivery, predict_misses
-from lastleg.models.order_weights import bb_weight_interval, bootstrap_weight, fit_hours_per_order
+from lastleg.models.order_weights import bb_weight_interval, bootstrap_weight, fit_hours_per_order, select_working_days
 from lastleg.models.peer_groups import group_peers
 from lastleg.models.segments import SHARES, measure_work_mix, rider_segments, segment_riders
+from lastleg.operators import joins
 from lastleg.operators.activity import CLASS_COUNTS, ORDER_CLASSES
 from lastleg.operators.calibration import label_cohort_days
 from lastleg.operators.orders import as_orders, select_timed_orders
 from lastleg.operators.scores import score_days
+from lastleg.session import literal_table
 from lastleg.sql_definitions import sql_definition
 from tests.comparison import assert_same_rows, run_sql
 from tests.fleet import AWAY, DAY, GROCER, HOME, SHOP, at, day, rows_of
@@ -109,7 +112,7 @@ def test_the_forecast_beats_last_week(spark, data_root):
 
 def test_the_forecast_covers_quiet_clusters_and_ignores_later_orders(fleet):
     fleet.order(start=at("12:00", -7))
-    fleet.order(start=at("12:00", -400), cluster_id=AWAY)
+    fleet.order(start=at("12:00", -60), cluster_id=AWAY)
     ahead = Period(DAY, day(1))
     before = forecast_orders(fleet.tables.deliveries, ahead)
     for cluster in (HOME, HOME, 77, None):
@@ -119,12 +122,44 @@ def test_the_forecast_covers_quiet_clusters_and_ignores_later_orders(fleet):
     assert rows_of(after.withColumn("forecast_orders", F.signum("forecast_orders"))) == [
         (HOME, DAY, 2, 1, 1),
         (HOME, day(1), 0, 0, 1),
-        (AWAY, DAY, 0, 0, 0),
-        (AWAY, day(1), 0, 0, 0),
+        (AWAY, DAY, 0, 0, 1),
+        (AWAY, day(1), 0, 0, 1),
     ]
 
 
-def test_delay_effects_match_a_direct_ridge_solution(messy):
+def test_the_forecast_learns_its_weekly_pattern_from_the_distant_past_too(fleet):
+    def forecast():
+        return forecast_orders(fleet.tables.deliveries, Period.of(DAY)).first().forecast_orders
+
+    for offset in range(-200, 0):
+        fleet.order(start=at("12:00", offset))
+    flat = forecast()
+    for offset in [*range(-196, -100, 7)] * 5:
+        fleet.order(start=at("12:00", offset))
+    assert flat == pytest.approx(1, abs=0.01) and forecast() > 2
+
+
+def test_churn_is_learned_from_the_distant_past_too(fleet):
+    def chances():
+        return dict(rows_of(predict_churn(fleet.tables.attendance, DAY), "rider_id", "p_churn"))
+
+    def work(rider, last, closing_absences):
+        for offset in range(last - 29, last + 1):
+            fleet.mark(rider, day(offset), 2 if offset > last - closing_absences else 0)
+
+    work(2, 0, closing_absences=0)
+    work(3, 0, closing_absences=3)
+    before = chances()
+    for leaver, last in enumerate(range(-170, -100, 7), start=10):
+        work(leaver, last, closing_absences=3)
+    after = chances()
+    assert before[2] == before[3] and after[2] < 0.1 and after[3] > 0.9
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "probes"), [(10**7, 0), (-1, 2)])
+def test_delay_effects_match_a_direct_ridge_solution(messy, configure, monkeypatch, broadcast_bytes, probes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    monkeypatch.setattr(joins, "_probe", Mock(wraps=joins._probe))
     deliveries = messy.tables.deliveries
     orders = frame(as_orders(deliveries).where("rider_id <> 1 AND seller_id IS NOT NULL AND minutes BETWEEN 0 AND 240"))
     design = pd.get_dummies(orders[["rider_id", "seller_id"]].astype(str), prefix=["rider", "seller"], dtype=float)
@@ -136,6 +171,7 @@ def test_delay_effects_match_a_direct_ridge_solution(messy):
     assert fitted.orders.tolist() == design.sum().tolist()
     assert ((normal @ fitted.effect - target) / np.diag(normal)).abs().max() <= 0.05
     assert fitted.effect.tolist() == pytest.approx(np.linalg.solve(normal, target), abs=0.15)
+    assert joins._probe.call_count == probes
 
 
 def test_peer_groups_follow_long_chains(fleet):
@@ -168,6 +204,22 @@ def test_the_weight_interval_matches_a_plain_bootstrap(spark, data_root):
     assert bb_weight_interval(spark, folder).first() == interval
 
 
+def test_the_weight_interval_redraws_every_rider_of_a_large_fleet(fleet):
+    random = np.random.default_rng(1)
+    orders, grocery = random.geometric(0.4, 5000), random.random(5000) < 0.3
+    for rider, (count, is_grocery) in enumerate(zip(orders, grocery, strict=True), start=10):
+        fleet.rider(rider)
+        fleet.mark(rider)
+        for _ in range(count):
+            fleet.order(rider, seller_id=GROCER if is_grocery else SHOP)
+    draws = (random.integers(5000, size=5000) for _ in range(5000))
+    ratios = [orders[drawn][~grocery[drawn]].mean() / orders[drawn][grocery[drawn]].mean() for drawn in draws]
+    low, high = np.quantile(ratios, [0.025, 0.975])
+    interval = bootstrap_weight(label_cohort_days(fleet.tables, RULES)).first()
+    assert interval.riders == 5000
+    assert (interval.lower_bound, interval.upper_bound) == pytest.approx((low, high), abs=0.05 * (high - low))
+
+
 def test_there_is_no_interval_without_both_cohorts(fleet):
     fleet.mark()
     fleet.order()
@@ -178,7 +230,8 @@ def test_hours_per_order_match_least_squares(messy):
     scores = score_days(messy.tables, RULES)
     days = frame(scores.where("attendance_status = 0 AND total_hours > 0 AND n_order_count > 0"))
     hours, *_ = np.linalg.lstsq(days[list(CLASS_COUNTS)], days.total_hours)
-    fitted = frame(fit_hours_per_order(scores)).set_index("order_class").loc[list(ORDER_CLASSES)]
+    fitted = frame(fit_hours_per_order(select_working_days(messy.tables)))
+    fitted = fitted.set_index("order_class").loc[list(ORDER_CLASSES)]
     assert set(fitted.rider_days) == {len(days)}
     assert fitted.hours_per_order.tolist() == pytest.approx(hours)
     assert fitted.learned_weight.tolist() == pytest.approx(hours / hours[-1])
@@ -186,7 +239,7 @@ def test_hours_per_order_match_least_squares(messy):
 
 def test_classes_that_cannot_be_told_apart_get_no_weight(fleet):
     def fitted():
-        return rows_of(fit_hours_per_order(score_days(fleet.tables, RULES)).dropna(subset="hours_per_order"))
+        return rows_of(fit_hours_per_order(select_working_days(fleet.tables)).dropna(subset="hours_per_order"))
 
     fleet.mark(2, hours=6)
     fleet.order(2, seller_id=SHOP)
@@ -210,6 +263,14 @@ def test_segments_do_not_depend_on_partitioning(spark, messy):
     assert_same_rows(segment_riders(mix.repartition(7)), segment_riders(mix.coalesce(1)))
 
 
+def test_five_close_points_make_five_segments_and_an_unsettled_fit_is_refused(spark):
+    rows = [(rider, 0.0, 0.0, rider % 5 / 100, 0.99 - rider % 5 / 100) for rider in range(500)]
+    mix = literal_table(spark, rows, ", ".join(["rider_id bigint", *(f"{share} double" for share in SHARES)]))
+    assert rows_of(segment_riders(mix).groupBy("segment").count()) == [(segment, 100) for segment in range(5)]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segment_riders(mix, segments=2, max_passes=1)
+
+
 def test_equal_riders_share_a_segment(fleet):
     for rider, seller in [(2, SHOP), (3, SHOP), (4, GROCER)]:
         fleet.order(rider, seller_id=seller)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lastleg import Tables
 from lastleg.operators import joins
-from lastleg.operators.joins import has_heavy_key, lookup, pieces_per_key, salted_join
+from lastleg.operators.joins import has_heavy_key, lookup, pieces_per_key, repeated_lookups, salted_join
 from lastleg.plans.daily import preview_day
 from lastleg.plans.snapshot import take_snapshot
 from lastleg.queries import named_queries
@@ -74,6 +74,13 @@ def test_a_table_is_probed_once_per_key(spark, skewed, no_broadcast, monkeypatch
     assert probed == [["key"]]
 
 
+def test_repeated_lookups_shuffle_only_the_table(spark, skewed, no_broadcast, capsys):
+    table = spark.range(1000).selectExpr("id DIV 1 AS key", "-id AS value")
+    with repeated_lookups(skewed, "key", spread_by="id") as join:
+        assert_same_rows(join(table), skewed.join(table, "key"))
+        assert plan_of(join(table), capsys).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_large_table_is_never_marked_for_broadcast(spark):
     large = spark.range(10**9).withColumnRenamed("id", "key")
     assert not fits_broadcast(large)
