@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lastleg.defaults import BUSINESS_DATE
 from lastleg.functions.attendance import is_off, status_or_present
+from lastleg.functions.numbers import zero_if_null
 from lastleg.functions.scoring import is_warmed_up
 from lastleg.operators.ratings import beside_stored, newest_values
 from lastleg.operators.scores import score_days
@@ -72,5 +73,6 @@ def _is_day_off(rules: Rules) -> Column:
 
 
 def _one_step(spark: SparkSession, data_dir: str, branch: Column, rules: Rules) -> DataFrame:
-    days = _stored_pairs(spark, data_dir).dropna(subset=_PREVIOUS).where(branch).withColumn("is_stored", F.lit(False))
+    following = _stored_pairs(spark, data_dir).dropna(subset=_PREVIOUS).where(branch)
+    days = following.withColumns({"score": zero_if_null(F.col("score")), "is_stored": F.lit(False)})
     return advance(days, rules).select(*RIDER_DAY, "attendance_status", "score", *_PREVIOUS, "weighted_score", "count")
