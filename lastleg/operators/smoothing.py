@@ -23,8 +23,8 @@ from lastleg.rules import Rules
 from lastleg.sources.schemas import REAL_COLUMNS, RIDER_DAY
 from lastleg.sources.scratch import materialize
 
-# The most days of one rider that are ever held in a single array.
-MAX_FOLD_DAYS = 366
+# The most days of one rider that are ever held in a single array. Each day of a fold copies that array.
+MAX_FOLD_DAYS = 92
 _DATED_STATE = "struct<date: date, weighted_score: double, count: int>"
 
 
@@ -91,12 +91,15 @@ def smooth(
     if len(stretches) <= 1:
         return _fold(days, rules, keys)
 
-    days, done = materialize(days), []
-    handed_over = days.limit(0)
-    for stretch in stretches:
-        inside = stretch.holds(F.col("date"))
-        folded = _fold(days.where(inside).unionByName(handed_over), rules, keys)
-        done.append(materialize(folded.where(inside)))
+    # The copy is partitioned by stretch, so that each one reads only its own files.
+    ends = F.array(*(day_literal(stretch.last) for stretch in stretches))
+    number = F.size(F.filter(ends, lambda last: last < F.col("date")))
+    by_stretch = materialize(days.withColumn("stretch", number), partition_by="stretch")
+    handed_over, done = by_stretch.drop("stretch").limit(0), []
+    for place, stretch in enumerate(stretches):
+        inside = by_stretch.where(F.col("stretch") == place).drop("stretch")
+        folded = _fold(inside.unionByName(handed_over), rules, keys)
+        done.append(materialize(folded.where(stretch.holds(F.col("date")))))
         closing = {"weighted_score": score_as_stored(), "is_stored": F.lit(True)}
         last_day = done[-1].where(F.col("date") == day_literal(stretch.last))
         handed_over = last_day.withColumns(closing).select(*days.columns)

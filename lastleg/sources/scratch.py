@@ -41,14 +41,14 @@ def new_workspace(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/lastleg", label)
 
 
-def materialize(rows: DataFrame, workspace: OwnFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, workspace: OwnFolder | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
     The files last as long as the workspace; without one, until the shared folder is cleaned.
     """
     spark = rows.sparkSession
     target = OwnFolder(spark, workspace.path, "rows") if workspace else new_workspace(spark, "rows")
-    rows.write.parquet(target.path)
+    rows.write.parquet(target.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(target.path)
 
 
