@@ -20,11 +20,12 @@ from pyspark.sql.types import StructType
 
 from lastleg.periods import Period
 from lastleg.sources.history import to_storage_types
-from lastleg.sources.schemas import RATINGS, REQUIRED_COLUMNS, RIDER_DAY, SCHEMAS, TEXT
+from lastleg.sources.schemas import DATE, EVENT_TIME, RATINGS, REQUIRED_COLUMNS, RIDER_DAY, SCHEMAS, TEXT
 from lastleg.sources.tables import Tables
 
 SETTING_PREFIX = "spark.lastleg.jdbc."
 _ROWS_PER_TRIP = 10_000
+_ALL_ROWS = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,9 @@ class Database:
 
     def tables(self, **names: str) -> Tables:
         """The input tables in this database; ``names`` gives the ones that are called otherwise there."""
+        return _DatabaseTables(self, names)
 
-        def load(table: str) -> DataFrame:
-            return self.read(names.get(table, table), SCHEMAS[table], key=SCHEMAS[table].names[0])
-
-        return Tables(self.spark, load)
-
-    def read(self, table: str, schema: StructType, key: str, spanning: str = "1 = 1") -> DataFrame:
+    def read(self, table: str, schema: StructType, key: str, spanning: str = _ALL_ROWS) -> DataFrame:
         """Read a table in the declared types, in parallel ranges of a key column.
 
         The ranges divide the keys of the rows that meet the SQL condition ``spanning``. The outer ones
@@ -108,6 +105,30 @@ class Database:
             yield connection
 
 
+class _DatabaseTables(Tables):
+    """Ids rise with time, so a period's events are read in ranges that divide the ids of just that period."""
+
+    def __init__(self, database: Database, names: dict[str, str], period: Period | None = None) -> None:
+        def load(table: str) -> DataFrame:
+            spanning = _during(database, table, period) if period and table in EVENT_TIME else _ALL_ROWS
+            return database.read(names.get(table, table), SCHEMAS[table], SCHEMAS[table].names[0], spanning)
+
+        super().__init__(database.spark, load)
+        self._database, self._names = database, names
+
+    def during(self, days: date | Period | None) -> Tables:
+        if days is None:
+            return self
+        return Tables.during(_DatabaseTables(self._database, self._names, Period.of(days)), days)
+
+
+def _during(database: Database, table: str, period: Period) -> str:
+    column = database.quote(EVENT_TIME[table])
+    if SCHEMAS[table][EVENT_TIME[table]].dataType == DATE:
+        return f"{column} BETWEEN {{d '{period.first}'}} AND {{d '{period.last}'}}"
+    return f"{column} BETWEEN {{ts '{period.first} 00:00:00'}} AND {{ts '{period.last} 23:59:59'}}"
+
+
 class DatabaseHistory:
     """A history in a database table keyed on rider and date. An upsert is one transaction.
 
