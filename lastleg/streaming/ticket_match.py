@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,9 +53,9 @@ class _Archive:
         overwrite_partitions(filed.select(*self.schema.names), self.folder.path, "date", "batch")
         return distinct_days(filed)
 
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The rows of all batches on those days."""
-        return read_partitions(self.spark, self.folder, self.schema, days).drop("date")
+    def read(self, days: Iterable[date], batches: Column) -> DataFrame:
+        """The rows on those days of the batches that meet a condition. No other file is opened."""
+        return read_partitions(self.spark, self.folder, self.schema, days).where(batches).drop("date", "batch")
 
 
 class TicketOrderMatchStream(StreamJob):
@@ -75,10 +75,15 @@ class TicketOrderMatchStream(StreamJob):
             lambda: ticket_archive.add(batch.tickets.where(has_rider), "date_raised", batch_id),
         )
 
-        orders = order_archive.read(with_neighbours(ticket_days, -1).union(order_days))
-        tickets = ticket_archive.read(with_neighbours(order_days, 1).union(ticket_days))
-        pairs = match_tickets(tickets, orders.withColumnRenamed("batch", "order_batch"))
-        completed = pairs.where(F.greatest("batch", "order_batch") == batch_id).select(*PAIRS.names)
+        # Only what this batch completes is joined: its tickets to all orders, and earlier tickets to its orders.
+        is_new = F.col("batch") == batch_id
+        of_new_tickets = match_tickets(
+            ticket_archive.read(ticket_days, is_new), order_archive.read(with_neighbours(ticket_days, -1), F.lit(True))
+        )
+        of_new_orders = match_tickets(
+            ticket_archive.read(with_neighbours(order_days, 1), ~is_new), order_archive.read(order_days, is_new)
+        )
+        completed = of_new_tickets.select(*PAIRS.names).union(of_new_orders.select(*PAIRS.names))
         completed.write.parquet(f"{self.folder}/pairs/batch={batch_id}", mode="overwrite")
 
     def result(self) -> DataFrame:
