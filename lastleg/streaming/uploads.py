@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastleg.plans.uploads import screen_lines
-from lastleg.sources.day_table import distinct_days, overwrite_partitions, read_partitions
+from lastleg.sources.day_table import by_partition, distinct_days, read_partitions
 from lastleg.sources.files import Folder
 from lastleg.sources.history import History
 from lastleg.sources.schemas import DATE, LONG, RIDER_DAY, layout
@@ -22,11 +22,12 @@ class UploadStream:
     """Loads files in whatever order they land, with the result of loading them in the order of their ids.
 
     A ledger in ``folder`` notes which file wrote which rider and date, so that a straggler cannot undo
-    a later file. Rejected lines go to ``<folder>/quarantine``. Every step is harmless to repeat.
+    a later file. Rejected lines go to ``<folder>/quarantine``. Both are only added to, and every step is
+    harmless to repeat. ``id_pattern`` is as in ``number_lines``.
     """
 
-    def __init__(self, spark: SparkSession, history: History, folder: str) -> None:
-        self.spark, self.history, self.folder = spark, history, folder
+    def __init__(self, spark: SparkSession, history: History, folder: str, id_pattern: str | None = None) -> None:
+        self.spark, self.history, self.folder, self.id_pattern = spark, history, folder, id_pattern
         self.quarantine = f"{folder}/quarantine"
 
     def watch(self, landing: str, interval: str | None = None, line_end: str | None = None) -> StreamingQuery:
@@ -37,7 +38,7 @@ class UploadStream:
     def _load(self, placed_lines: DataFrame, _batch_id: int) -> None:
         ledger = Folder(self.spark, f"{self.folder}/ledger")
         with temporary_workspace(self.spark, "batch") as workspace:
-            lines = number_lines(materialize(with_read_order(placed_lines), workspace))
+            lines = number_lines(materialize(with_read_order(placed_lines), workspace), self.id_pattern)
             parsed = screen_lines(lines, self.quarantine, workspace)
             days = distinct_days(parsed)
             loaded = read_partitions(self.spark, ledger, _LEDGER, days)
@@ -45,4 +46,5 @@ class UploadStream:
             contested = winning_lines(parsed).join(newest, list(RIDER_DAY), "left")
             winners = materialize(contested.where("loaded_from IS NULL OR loaded_from <= file_id"), workspace)
             self.history.upsert(winners, days)
-            overwrite_partitions(winners.select(*_LEDGER.names), ledger.path, "date", "file_id")
+            news = winners.where("NOT loaded_from <=> file_id").select(*_LEDGER.names)
+            by_partition(news, "date", "file_id").parquet(ledger.path, mode="append")

@@ -140,10 +140,26 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     for file, lines in files.items():
         (tmp_path / f"v2-ratings-{file}.csv").write_bytes("\r\n".join(lines).encode())
     expected = [(file, number, line) for file, lines in files.items() for number, line in enumerate(lines, start=1)]
-    assert rows_of(read_upload_files(spark, str(tmp_path))) == expected
+    assert rows_of(read_upload_files(spark, str(tmp_path), r"ratings-([0-9]+)")) == expected
 
 
-def test_a_file_without_a_number_is_refused(spark, tmp_path):
-    (tmp_path / "ratings.csv").write_text("header")
+@pytest.mark.parametrize("name", ["ratings.csv", "v2-ratings-7.csv", "ratings-31-01-2024.csv"])
+def test_a_name_without_a_clear_id_is_refused(spark, tmp_path, name):
+    (tmp_path / name).write_text("header")
     with pytest.raises(Exception, match="holds no file id"):
         read_upload_files(spark, str(tmp_path)).collect()
+
+
+def test_dated_names_load_in_the_order_of_their_dates(spark, tmp_path):
+    for name, score in [("ratings-2024-01-31.csv", "1"), ("ratings-2024-02-01.csv", "2")]:
+        (tmp_path / name).write_text(f"header\n{upload_line(score=score)}")
+    lines, history = read_upload_files(spark, str(tmp_path)), trial_history(spark)
+    run_upload(lines, history, str(tmp_path / "quarantine"))
+    assert rows_of(history.read(), "score") == [(2,)]
+
+
+def test_files_that_share_an_id_erase_none_of_each_others_rejected_lines(spark, tmp_path):
+    history = trial_history(spark)
+    for lines in (["oops", None], ["other"], ["oops", None]):
+        run_upload(uploads(spark, (1, lines)), history, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "line_no", "line") == [(2, "oops"), (2, "other"), (3, None)]
