@@ -1,8 +1,8 @@
 """A plain Parquet dataset, partitioned by day, whose days can be rewritten safely.
 
-Spark's dynamic partition overwrite swaps one day after another, so a stop in the middle can lose a
-day. New contents are therefore staged in full first and marked ready. Whoever uses the table next
-repeats an overwrite that was ready but not finished.
+New days are written once, in their final layout, to a staging folder that is then marked ready. Publishing
+only renames them into place, so the next writer can finish it after a stop. The days that they replace
+are kept under ``_replaced``, from where they can be restored, until an operator expires them.
 """
 
 from __future__ import annotations
@@ -21,10 +21,14 @@ from lastleg.sources.scratch import materialize, temporary_workspace
 
 DAY = "date"
 # Spark skips names that start with an underscore, so any reader can open the table as Parquet.
-_STAGED, _FINISHED, _READY, _CLEARED = "_staged", "_finished", "ready", "cleared"
+_STAGED, _FINISHED, _REPLACED, _READY, _ROWS = "_staged", "_finished", "_replaced", "ready", "rows"
 _SMALL_WRITERS = 64
 
 
+class UnfinishedChange(RuntimeError):
+    """A table was opened while a change to it was only partly in place."""
+
+
 def distinct_days(rows: DataFrame) -> list[date]:
     """The dates that occur in the rows, in order. The calendar bounds their number."""
     return sorted(row[DAY] for row in rows.select(DAY).dropna().distinct().collect())
@@ -51,6 +55,19 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     by_partition(rows, *columns).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
+def read_settled(spark: SparkSession, path: str) -> DataFrame:
+    """Open a Parquet table for a job that only reads, and fail rather than show part of a change.
+
+    Spark lists the files now. If a later change replaces some, reading them fails too.
+    """
+    folder = Folder(spark, path)
+    finished = folder.names(_FINISHED)
+    _refuse_if(bool(_unfinished(folder)), path)
+    rows = spark.read.parquet(path)
+    _refuse_if(bool(_unfinished(folder)) or folder.names(_FINISHED) != finished, path)
+    return rows
+
+
 def read_partitions(
     spark: SparkSession, folder: Folder, schema: StructType, days: Iterable[date] | None = None
 ) -> DataFrame:
@@ -81,10 +98,6 @@ class DayTable:
         self.recover()
         return _stored_days(self.folder)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the rows' days at once, unstaged. Use it only where a rerun has all the rows."""
-        overwrite_partitions(rows.select(*self.schema.names), self.folder.path, DAY)
-
     def rewrite(self, rows: DataFrame, change: str | None = None, clear: Collection[date] = ()) -> None:
         """Replace the rows' days with the rows, which may be derived from the table itself.
 
@@ -96,14 +109,15 @@ class DayTable:
             return
         staged = OwnFolder(self.spark, self.folder / _STAGED, change)
         try:
-            rows.select(*self.schema.names).write.parquet(staged / "rows")
-            for day in clear:
-                staged.touch(f"{_CLEARED}/{day}")
+            by_partition(rows.select(*self.schema.names), DAY).parquet(staged / _ROWS)
+            for day in set(clear).intersection(_stored_days(self.folder) if clear else ()):
+                if not staged.has(emptied := f"{_ROWS}/{_partition(day)}"):
+                    literal_table(self.spark, [], self.schema).drop(DAY).write.parquet(staged / emptied)
         except Exception:
             staged.discard()
             raise
         staged.touch(_READY)
-        self._publish(staged, change)
+        self._publish(staged.name)
         staged.discard()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: str) -> None:
@@ -120,19 +134,35 @@ class DayTable:
 
     def recover(self) -> None:
         """Finish the rewrite that an earlier run left ready, if there is one."""
-        for name in self.folder.names(_STAGED):
-            change = name.rpartition("-")[0]
-            staged = Folder(self.spark, self.folder / f"{_STAGED}/{name}")
-            if staged.has(_READY) and not self.folder.has(f"{_FINISHED}/{change}"):
-                self._publish(staged, change)
-
-    def _publish(self, staged: Folder, change: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(staged / "rows")
-        self.overwrite(rows)
-        if cleared := set(map(date.fromisoformat, staged.names(_CLEARED))):
-            for day in cleared.intersection(_stored_days(self.folder)).difference(distinct_days(rows)):
-                rows.drop(DAY).limit(0).write.parquet(self.folder / _partition(day), mode="overwrite")
-        self.folder.touch(f"{_FINISHED}/{change}")
+        for staged in _unfinished(self.folder):
+            self._publish(staged)
+
+    def swap_in(self, staged: str, partition: str) -> None:
+        """Put one day of a staged change in the place of the stored one."""
+        if self.folder.has(partition):
+            self.folder.move(partition, f"{_REPLACED}/{staged}/{partition}")
+        self.folder.move(f"{_STAGED}/{staged}/{_ROWS}/{partition}", partition)
+
+    def _publish(self, staged: str) -> None:
+        for name in self.folder.names(f"{_STAGED}/{staged}/{_ROWS}"):
+            if name.startswith(f"{DAY}="):
+                self.swap_in(staged, name)
+        self.folder.touch(_finished_marker(staged))
+
+
+def _unfinished(folder: Folder) -> list[str]:
+    """The staged changes that are ready, and so may be in place in part, but are not finished."""
+    ready = (staged for staged in folder.names(_STAGED) if folder.has(f"{_STAGED}/{staged}/{_READY}"))
+    return [staged for staged in ready if not folder.has(_finished_marker(staged))]
+
+
+def _finished_marker(staged: str) -> str:
+    return f"{_FINISHED}/{staged.rpartition('-')[0]}"
+
+
+def _refuse_if(changing: bool, path: str) -> None:
+    if changing:
+        raise UnfinishedChange(f"a load into {path} is unfinished; wait for it, or run it again if it has stopped")
 
 
 def _partition(day: date) -> str:

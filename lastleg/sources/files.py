@@ -44,6 +44,12 @@ class Folder:
         """Create an empty marker file. Having no content, it cannot be left half written."""
         self._fs.create(self._at(name), True).close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to another place in this folder, which must be free."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if self.has(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not move {self / name} to {new_name}")
+
 
 class OwnFolder(Folder):
     """A new, uniquely named folder inside ``parent``. Only such a folder can be discarded."""

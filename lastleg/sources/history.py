@@ -6,15 +6,16 @@ from collections.abc import Iterable
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from lastleg.functions.times import day_literal
 from lastleg.periods import Period
-from lastleg.sources.day_table import DayTable, distinct_days
+from lastleg.sizes import broadcast_if_small
+from lastleg.sources.day_table import DayTable, distinct_days, materialize_days
 from lastleg.sources.schemas import RATINGS, REAL_COLUMNS, REQUIRED_COLUMNS, RIDER_DAY
-from lastleg.sources.scratch import new_workspace
+from lastleg.sources.scratch import new_workspace, temporary_workspace
 
 
 class RepeatedKey(ValueError):
@@ -70,7 +71,7 @@ def from_storage_types(stored: DataFrame) -> DataFrame:
 
 
 class ParquetHistory:
-    """A history in day-partitioned Parquet. An upsert rewrites only the dates it touches."""
+    """A history in day-partitioned Parquet. An upsert rewrites only the dates on which a row really changes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
@@ -83,15 +84,19 @@ class ParquetHistory:
     def upsert(self, ratings: DataFrame, days: Iterable[date] | None = None) -> None:
         """Replace or add rows by rider and date; see ``History.upsert``."""
         rows = to_storage_types(ratings)
-        occupied = set(self.table.days())
-        if occupied:
+        if occupied := set(self.table.days()):
             days = distinct_days(rows) if days is None else list(days)
             rows = _confined_to(rows, days)
             occupied.intersection_update(days)
-        if occupied:
-            self.table.rewrite(_prefer_new(self.table.read(occupied), rows))
-        else:
-            self.table.overwrite(rows)
+        if not occupied:
+            self.table.rewrite(rows)
+            return
+        with temporary_workspace(self.table.spark, "upsert") as workspace:
+            moved, moved_days = materialize_days(_differing(rows, self.table.read(occupied)), workspace)
+            if moved_days:
+                keys = broadcast_if_small(moved.select(*RIDER_DAY))
+                kept = self.table.read(moved_days).join(keys, list(RIDER_DAY), "left_anti")
+                self.table.rewrite(kept.unionByName(moved))
 
 
 def _confined_to(rows: DataFrame, days: list[date]) -> DataFrame:
@@ -101,11 +106,10 @@ def _confined_to(rows: DataFrame, days: list[date]) -> DataFrame:
     return rows.withColumn("date", F.when(day.isin(*map(day_literal, days)), day).otherwise(stray))
 
 
-def _prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-    # An anti join would read the new rows twice, and they are often a whole unevaluated job.
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    has_new = F.max("is_new").over(Window.partitionBy(*RIDER_DAY))
-    return both.withColumn("has_new", has_new).where("is_new = has_new")
+def _differing(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    # Inside a struct, null equals null.
+    whole_row = F.struct(*RATINGS.names)
+    return rows.join(stored.select(whole_row.alias("stored")), whole_row == F.col("stored"), "left_anti")
 
 
 def trial_history(spark: SparkSession, start_from: DataFrame | None = None) -> ParquetHistory:

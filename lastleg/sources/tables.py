@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lastleg.functions.times import calendar_day, local_time
 from lastleg.periods import Period
 from lastleg.session import run_together
+from lastleg.sources.day_table import read_settled
 from lastleg.sources.schemas import EVENT_DAY, EVENT_TIME, SCHEMAS, check_schema
 
 
@@ -44,8 +45,8 @@ class Tables:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Tables:
-        """Tables kept as ``<folder>/<table>.parquet``."""
-        return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)))
+        """Tables kept as ``<folder>/<table>.parquet``. One with an unfinished load is refused."""
+        return cls(spark, lambda name: read_settled(spark, table_path(folder, name)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
