@@ -19,7 +19,7 @@ from lastleg.plans.calibration import calibrated_rules, calibration_window
 from lastleg.plans.daily import run_daily
 from lastleg.plans.export import export_newest_ratings
 from lastleg.plans.late_data import run_replay
-from lastleg.plans.snapshot import audit_snapshot, reload_day, take_snapshot
+from lastleg.plans.snapshot import audit_snapshot, reload_day, sync_snapshot, take_snapshot
 from lastleg.plans.uploads import read_upload_files, run_upload
 from lastleg.plans.validation import run_validation
 from lastleg.queries import named_queries
@@ -31,6 +31,7 @@ from lastleg.sources.files import replaceable
 from lastleg.sources.history import History, ParquetHistory, check_unique
 from lastleg.sources.progress import ProgressLog
 from lastleg.sources.tables import Tables
+from lastleg.streaming.accounts import RiderDimensionStream
 from lastleg.streaming.job import StreamJob
 from lastleg.streaming.lateness import ClusterLatenessStream
 from lastleg.streaming.metrics import AttendanceMetricsStream, OrderMetricsStream
@@ -47,6 +48,7 @@ _STREAMS: dict[str, type[StreamJob]] = {
     "attendance-metrics": AttendanceMetricsStream,
     "rating-state": RatingStateStream,
     "cluster-lateness": ClusterLatenessStream,
+    "rider-dimension": RiderDimensionStream,
     "rider-sessions": RiderSessionsStream,
     "ticket-order-match": TicketOrderMatchStream,
 }
@@ -61,7 +63,8 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rate a range of dates at once."""
-    run_backfill(_tables(spark, args.source), _history(spark, args.history), _period(args), args.rules)
+    tables, history = _tables(spark, args.source), _history(spark, args.history)
+    run_backfill(tables, history, _period(args), args.rules, args.past_accounts)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -94,6 +97,11 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
         audit_snapshot(spark, args.output).groupBy("table_name").sum().show()
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Bring a snapshot up to date with all new and late events, and the current riders and outlets."""
+    sync_snapshot(_tables(spark, args.source), args.output, args.until)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check the source tables' keys, references and times, and set offending rows aside."""
     _deliver(run_validation(_tables(spark, args.source), args.quarantine, args.strict), args.output)
@@ -108,7 +116,8 @@ def _import_history(spark: SparkSession, args: Namespace) -> None:
 
 def _upload(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of numbered CSV files into the history."""
-    run_upload(read_upload_files(spark, args.landing), _history(spark, args.history), args.quarantine)
+    lines = read_upload_files(spark, args.landing, args.id_pattern)
+    run_upload(lines, _history(spark, args.history), args.quarantine)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +158,8 @@ def _stream_ratings(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_uploads(spark: SparkSession, args: Namespace) -> None:
     """Load numbered CSV files into the history as they land in a folder."""
-    UploadStream(spark, _history(spark, args.history), args.state).watch(args.landing, args.interval).awaitTermination()
+    job = UploadStream(spark, _history(spark, args.history), args.state, args.id_pattern)
+    job.watch(args.landing, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -227,6 +237,9 @@ def build_parser() -> ArgumentParser:
         "first": {**day, "help": "the first date"},
         "last": {**day, "help": "the last date, included"},
         "since": {"type": datetime.fromisoformat, "help": "events recorded from this local time on are late"},
+        "until": {"type": datetime.fromisoformat, "help": "take the events recorded before this local time"},
+        "id-pattern": {"help": "a regular expression whose first group holds the digits that order the files"},
+        "past-accounts": {"action": "store_true", "help": "take statuses and home clusters from rider_changes"},
         "days": {"type": int, "help": "the length of the calibration window"},
         "max-steps": {"type": int, "help": "stop after this many weeks"},
         "interval": {"help": "run on at this interval, such as '5 minutes', instead of stopping when caught up"},
@@ -237,21 +250,22 @@ def build_parser() -> ArgumentParser:
     }
     commands = {
         "daily": (_daily, "source history output", "date rules calibrate best-first"),
-        "backfill": (_backfill, "source history first last", "rules"),
+        "backfill": (_backfill, "source history first last", "rules past-accounts"),
         "catch-up": (_catch_up, "source history state first last", "rules max-steps"),
         "replay": (_replay, "source history first last since", "rules output"),
         "calibrate": (_calibrate, "source", "date days rules output"),
         "snapshot": (_snapshot, "source output", "date"),
+        "sync": (_sync, "source output until", ""),
         "validate": (_validate, "source quarantine", "strict output"),
         "import-history": (_import_history, "source history", ""),
-        "upload": (_upload, "landing history quarantine", ""),
+        "upload": (_upload, "landing history quarantine", "id-pattern"),
         "export": (_export, "history output", ""),
         "publish": (_publish, "history table", "first last"),
         "create-table": (_create_table, "table", ""),
         "drop-table": (_drop_table, "table", ""),
         "stream": (_stream, "job source landing state", "interval rules output"),
         "stream-ratings": (_stream_ratings, "source landing state history first last", "interval rules"),
-        "stream-uploads": (_stream_uploads, "landing state history", "interval"),
+        "stream-uploads": (_stream_uploads, "landing state history", "interval id-pattern"),
         "query": (_query, "name source", "date first last rules output"),
     }
 

@@ -6,9 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.functions.attendance import working_hours
+from lastleg.functions.eligibility import is_active_rider
 from lastleg.functions.numbers import from_units, zero_if_null
+from lastleg.operators.accounts import with_past_account
 from lastleg.operators.activity import CLASS_COUNTS
-from lastleg.operators.dimensions import active_riders, rated_clusters, rated_riders, with_profile, with_rider
+from lastleg.operators.dimensions import (
+    active_riders,
+    known_riders,
+    rated_clusters,
+    rated_riders,
+    with_profile,
+    with_rider,
+)
 from lastleg.rules import Rules
 from lastleg.sources.schemas import RIDER_DAY
 from lastleg.sources.tables import Tables
@@ -36,10 +45,19 @@ def describe_orders(summary: DataFrame, tables: Tables, rules: Rules) -> DataFra
     )
 
 
-def select_rated_days(summary: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
-    """The marked days of rated riders, with profile, home cluster, believable hours and ticket count."""
-    riders = with_profile(rated_riders(tables, rules), tables)
-    days = with_rider(summary.dropna(subset="marking_id"), riders)
+def select_rated_days(summary: DataFrame, tables: Tables, rules: Rules, past_accounts: bool = False) -> DataFrame:
+    """The marked days of rated riders, with profile, home cluster, believable hours and ticket count.
+
+    With ``past_accounts``, a day is judged by the status and home cluster that its rider had then.
+    """
+    marked = summary.dropna(subset="marking_id")
+    if past_accounts:
+        as_now = with_rider(marked, with_profile(known_riders(tables), tables))
+        as_then = with_past_account(as_now, tables.rider_changes)
+        active = as_then.where(is_active_rider(F.col("rider_id"), F.col("rider_status"), rules))
+        days = active.join(rated_clusters(tables, rules), "cluster_id")
+    else:
+        days = with_rider(marked, with_profile(rated_riders(tables, rules), tables))
     return days.withColumns(
         {
             "tickets_count": zero_if_null(F.col("tickets_count")).cast("int"),

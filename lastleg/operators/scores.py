@@ -72,10 +72,10 @@ def score_of_day(rules: Rules) -> Column:
     return daily_score(points_of_day(rules), F.col("tickets_count"), rules)
 
 
-def score_summary(summary: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+def score_summary(summary: DataFrame, tables: Tables, rules: Rules, past_accounts: bool = False) -> DataFrame:
     """Score the rated days among full rider-day summaries. No value is null or rounded."""
     return (
-        select_rated_days(summary, tables, rules)
+        select_rated_days(summary, tables, rules, past_accounts)
         .transform(with_home_orders)
         .transform(without_gaps, rules)
         .transform(with_score_parts, rules)
@@ -84,7 +84,7 @@ def score_summary(summary: DataFrame, tables: Tables, rules: Rules) -> DataFrame
     )
 
 
-def score_days(tables: Tables, rules: Rules) -> DataFrame:
-    """Score every rated rider-day in the tables."""
+def score_days(tables: Tables, rules: Rules, past_accounts: bool = False) -> DataFrame:
+    """Score every rated rider-day in the tables, under the accounts as they are now or were on the day."""
     tables.open(*SOURCE_SCHEMAS)
-    return score_summary(summarise_days(tables, rules), tables, rules)
+    return score_summary(summarise_days(tables, rules), tables, rules, past_accounts)

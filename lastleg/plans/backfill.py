@@ -21,13 +21,16 @@ log = logging.getLogger(__name__)
 DAYS_PER_STEP = 7
 
 
-def run_backfill(tables: Tables, history: History, period: Period, rules: Rules = DEFAULT_RULES) -> None:
+def run_backfill(
+    tables: Tables, history: History, period: Period, rules: Rules = DEFAULT_RULES, past_accounts: bool = False
+) -> None:
     """Rate every date of the period on top of the stored history, and store the result.
 
-    The sources are read once, however many dates there are. Riders' accounts and home clusters are
-    taken as they are now, since the sources keep no earlier values.
+    The sources are read once, however many dates there are. Riders' statuses and home clusters are taken as
+    they are now or, with ``past_accounts``, as ``rider_changes`` has them on each day. A stored row of a day
+    that is not rated stays, so build such a history afresh.
     """
-    scores = score_days(tables.during(period), rules)
+    scores = score_days(tables.during(period), rules, past_accounts)
     touched = period.with_day_before()
     history.upsert(rate_period(scores, history.read(touched), period, rules), touched)
 
@@ -63,6 +66,15 @@ def rating_backfill(
     return history.read()
 
 
+def backfill_with_past_clusters(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The history of the period under the home cluster and account status that each rider had on each day."""
+    history = trial_history(spark)
+    run_backfill(Tables.from_parquet(spark, data_dir), history, period, rules, past_accounts=True)
+    return history.read()
+
+
 def rating_catch_up(
     spark: SparkSession,
     data_dir: str,

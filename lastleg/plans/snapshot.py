@@ -6,10 +6,11 @@ that a job asks for.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastleg.session import run_together
@@ -17,21 +18,38 @@ from lastleg.sources.day_table import by_partition, overwrite_partitions
 from lastleg.sources.files import Folder, replaceable
 from lastleg.sources.schemas import DATE, EVENT_DAY, EVENT_TIME, SOURCE_SCHEMAS, layout
 from lastleg.sources.scratch import new_workspace
-from lastleg.sources.tables import Tables, event_day, table_path
+from lastleg.sources.tables import Tables, event_day, recorded_since, table_path
+
+# Holds an empty file for each finished sync, named for the time that it read the source up to.
+_SYNCED = "_synced"
 
 
 def take_snapshot(tables: Tables, folder: str) -> None:
     """Replace the snapshot in the folder. Every schema is checked before anything is written."""
-    tables.open(*SOURCE_SCHEMAS)
-    paths = {name: replaceable(tables.spark, table_path(folder, name), EVENT_DAY) for name in SOURCE_SCHEMAS}
-    run_together(tables.spark, *(partial(_copy, name, tables[name], path) for name, path in paths.items()))
+    _update(tables, folder, _copy)
 
 
 def reload_day(tables: Tables, folder: str, day: date) -> None:
-    """Replace one day of the three event tables in a snapshot, even by no rows; leave the other days."""
-    events = tables.during(day)
-    events.open(*EVENT_TIME)
-    run_together(tables.spark, *(partial(_reload, events[name], table_path(folder, name), day) for name in EVENT_TIME))
+    """Replace one day of a snapshot's events, even by no rows, and refresh the tables that describe them."""
+    _update(tables.during(day), folder, lambda _, rows, path: _reload(rows, path, day))
+
+
+def sync_snapshot(tables: Tables, folder: str, until: datetime | None, overlap: timedelta = timedelta(hours=1)) -> None:
+    """Bring a snapshot up to the source as it stood before ``until``, or without that, as it stands.
+
+    The first sync copies everything. Later ones refresh the tables without events, and add the events recorded
+    since the last ``until`` to whichever days they belong to; no stored event is written again. They look back
+    ``overlap`` further, for transactions that were still open, and at all events without a time of recording.
+    Only what the snapshot lacks of those is added, so a sync can be stopped or repeated at any point.
+    """
+    source, record = tables.known_before(until) if until else tables, Folder(tables.spark, f"{folder}/{_SYNCED}")
+    if read_up_to := [datetime.fromisoformat(name.replace("_", ":")) for name in record.names()]:
+        recent = recorded_since(max(read_up_to) - overlap) | F.col("recorded_at").isNull()
+        _update(source, folder, lambda name, rows, path: _add_missing(name, rows, path, recent))
+    else:
+        take_snapshot(source, folder)
+    if until:
+        record.touch(until.isoformat().replace(":", "_"))
 
 
 def audit_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +74,19 @@ def source_snapshot(spark: SparkSession, data_dir: str, folder: str | None = Non
     return audit_snapshot(spark, folder)
 
 
+def _update(tables: Tables, folder: str, land_events: Callable[[str, DataFrame, str], None]) -> None:
+    tables.open(*SOURCE_SCHEMAS)
+    paths = {name: replaceable(tables.spark, table_path(folder, name), EVENT_DAY) for name in SOURCE_SCHEMAS}
+    ways = {name: land_events if name in EVENT_TIME else _copy for name in paths}
+    run_together(tables.spark, *(partial(ways[name], name, tables[name], path) for name, path in paths.items()))
+
+
+def _add_missing(name: str, rows: DataFrame, path: str, recent: Column) -> None:
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(path).where(recent).select(*rows.columns)
+    missing = rows.where(recent).exceptAll(landed).withColumn(EVENT_DAY, event_day(name))
+    by_partition(missing, EVENT_DAY).parquet(path, mode="append")
+
+
 def _copy(name: str, rows: DataFrame, path: str) -> None:
     if name not in EVENT_TIME:
         rows.write.parquet(path, mode="overwrite")

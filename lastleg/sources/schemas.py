@@ -92,6 +92,7 @@ SCHEMAS = {
     **SOURCE_SCHEMAS,
     "rating_history": RATINGS,
     "rating_uploads": layout(file_id=LONG, line_no=INT, line=TEXT),
+    "rider_changes": layout(id=LONG, rider_id=LONG, cluster_id=LONG, status=INT, effective_at=TIME, recorded_at=TIME),
 }
 
 # The tables that do not grow with the business.

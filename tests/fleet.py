@@ -102,6 +102,11 @@ class Fleet:
     ) -> dict:
         return self.add("tickets", rider_id=rider, date_raised=raised, category_id=category, **other)
 
+    def change(
+        self, rider: int | None, effective: datetime | None, cluster: int | None = HOME, status: int | None = 1
+    ) -> dict:
+        return self.add("rider_changes", rider_id=rider, cluster_id=cluster, status=status, effective_at=effective)
+
     def stored(self, rider: int = 2, on: date = day(-1), **values: object) -> dict:
         """Add a row to the rating history."""
         for name, value in values.items():
@@ -187,4 +192,9 @@ def messy_fleet(spark: SparkSession, seed: int = 1) -> Fleet:
                 }
                 filled = {name: value for name, value in measures.items() if random.random() < 0.9}
                 fleet.stored(rider, on, cluster_id=pick([HOME] * 6 + [AWAY]), city=pick(["VELM", "velm "]), **filled)
+
+    for rider in [*range(1, 8), *range(10, 17), None] * 6:
+        effective = at(pick(["00:00", "12:00", "23:59:59.999999"]), pick([-400, -40, -5, -3, -3, 0, 0, 2, 9]))
+        account = pick([HOME] * 5 + [AWAY, AWAY, HUB, None]), pick([1] * 6 + [0, None])
+        fleet.change(rider, pick([effective] * 15 + [None]), *account)
     return fleet

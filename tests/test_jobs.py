@@ -12,7 +12,7 @@ from lastleg.plans.backfill import run_backfill, run_catch_up
 from lastleg.plans.daily import run_daily
 from lastleg.plans.late_data import run_replay
 from lastleg.plans.steps.outputs import sort_by_weighted_score, sort_rider_date
-from lastleg.sources.day_table import DayTable
+from lastleg.sources.files import Folder
 from lastleg.sources.history import ParquetHistory, trial_history
 from lastleg.sources.progress import ProgressLog
 from lastleg.sources.report import read_report
@@ -20,8 +20,8 @@ from lastleg.sources.schemas import SchemaMismatch
 from lastleg.sql_definitions import sql_definition
 from tests.by_hand import run_days
 from tests.comparison import assert_same_rows, run_sql
-from tests.faults import Stop, stop_in
-from tests.fleet import DAY, GROCER, MESSY_PERIOD, at, day, rows_of
+from tests.faults import Stop, stop_after, stop_in
+from tests.fleet import AWAY, DAY, GROCER, HOME, MESSY_PERIOD, at, day, rows_of
 
 STATE = ("rider_id", "date", "weighted_score", "count", "rating")
 
@@ -37,10 +37,7 @@ def test_a_run_stopped_in_mid_write_is_finished_by_the_next(spark, messy, tmp_pa
     tables = Tables.from_parquet(spark, folder)
     history = trial_history(spark, tables.rating_history)
 
-    def tear(overwrite, table, rows):
-        overwrite(table, rows.where((F.col("date") < DAY) & (F.col("rider_id") < 5)))
-
-    with stop_in(DayTable, "overwrite", tear), pytest.raises(Stop):
+    with stop_after(Folder, "move"), pytest.raises(Stop):
         run_daily(tables, history, DAY, str(output))
     assert spark.read.parquet(history.path).count() < len(messy.rows["rating_history"])
     assert not output.exists()
@@ -92,6 +89,29 @@ def test_a_backfill_equals_daily_runs(spark, messy, tmp_path):
     assert_same_rows(backfilled.read(), daily.read())
 
 
+def test_a_backfill_can_take_each_days_home_and_status(spark, fleet):
+    fleet.rider(50, status=0)
+    for offset in range(5):
+        fleet.mark(50, day(offset))
+        fleet.order(50, at("12:00", offset))
+    fleet.mark(2, day(0))
+    fleet.change(2, at("00:00", 1), status=0)
+    fleet.change(50, at("09:00", -30))
+    fleet.change(50, at("23:59:59.999999", 2), AWAY)
+    fleet.change(50, at("00:00", 3))
+    fleet.change(50, at("00:00", 3), status=None)
+    fleet.change(50, at("00:00", 4))
+    history = trial_history(spark)
+    run_backfill(fleet.tables, history, Period(DAY, day(4)), past_accounts=True)
+    assert rows_of(history.read(), "rider_id", "date", "cluster_id", "other_orders", "count") == [
+        (2, day(0), HOME, 0, 0),
+        (50, day(0), HOME, 1, 0),
+        (50, day(1), HOME, 1, 1),
+        (50, day(2), AWAY, 0, 2),
+        (50, day(4), HOME, 1, 0),
+    ]
+
+
 def test_a_catch_up_resumes_where_it_stopped(spark, messy, tmp_path):
     tables, period = messy.tables, Period(DAY, day(4))
     history, progress = trial_history(spark, tables.rating_history), ProgressLog(spark, str(tmp_path))

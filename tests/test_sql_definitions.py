@@ -6,6 +6,7 @@ from lastleg.queries import named_queries
 from lastleg.sql_definitions import definition_files, sql_definition
 from tests.comparison import assert_same_rows, run_sql
 from tests.fleet import messy_fleet
+from tests.needed_tables import NEEDED_TABLES, only_needed_tables
 
 QUERIES = {name: query for name, query in named_queries().items() if name in definition_files()}
 CORE = ("daily_rating", "rating_backfill", "order_metrics", "calibrate_bb_weight", "rating_history_upsert", "load_csv")
@@ -23,10 +24,15 @@ def messy_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_messy_tables(spark, messy_dir, name):
+def test_on_just_the_messy_tables_that_it_needs(spark, messy_dir, tmp_path, name):
     expected = run_sql(sql_definition(name), messy_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, messy_dir), expected)
+    assert_same_rows(QUERIES[name](spark, only_needed_tables(name, messy_dir, tmp_path)), expected)
+
+
+@pytest.mark.parametrize("name", sorted(NEEDED_TABLES.keys() - QUERIES.keys()))
+def test_a_query_without_a_definition_needs_no_other_tables_either(spark, messy_dir, tmp_path, name):
+    named_queries()[name](spark, only_needed_tables(name, messy_dir, tmp_path)).collect()
 
 
 @pytest.mark.parametrize("name", CORE)

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from lastleg import DEFAULT_RULES, Period, Tables
 from lastleg.operators.scores import score_days
 from lastleg.plans.daily import run_daily
-from lastleg.plans.snapshot import audit_snapshot, reload_day, take_snapshot
+from lastleg.plans.snapshot import audit_snapshot, reload_day, sync_snapshot, take_snapshot
 from lastleg.plans.validation import ValidationFailed, run_validation
 from lastleg.session import literal_table
 from lastleg.sources.catalog import trial_catalog_history
 from lastleg.sources.database import Database, DatabaseHistory
-from lastleg.sources.day_table import DayTable
+from lastleg.sources.day_table import DayTable, UnfinishedChange
+from lastleg.sources.files import Folder
 from lastleg.sources.history import ParquetHistory, RepeatedKey, from_storage_types, to_storage_types, trial_history
-from lastleg.sources.schemas import DATE, INT, RATINGS, layout
+from lastleg.sources.schemas import DATE, INT, RATINGS, SOURCE_SCHEMAS, layout
 from lastleg.sources.scratch import materialized, shared_folder
 from tests.comparison import assert_same_rows
 from tests.faults import Stop, stop_after, stop_in
@@ -80,6 +81,30 @@ def test_an_upsert_leaves_the_files_of_other_days_alone(spark):
     assert history.read(Period.of(day(-1))).inputFiles() == before
 
 
+def test_an_upsert_rewrites_only_the_days_on_which_a_row_differs(spark):
+    history = trial_history(spark, ratings(spark, (2, -1, None), (2, 0, 20), (3, 0, 30)))
+    before = set(history.read().inputFiles())
+    history.upsert(ratings(spark, (2, -1, None), (2, 0, 20)))
+    assert set(history.read().inputFiles()) == before
+    history.upsert(ratings(spark, (2, -1, None), (2, 0, 21)))
+    assert [f"date={DAY}" in name for name in set(history.read().inputFiles()) - before] == [True]
+    assert rows_of(history.read(), "score") == [(21,), (30,), (None,)]
+
+
+def test_reports_refuse_a_torn_history_and_leave_it_as_it_is(spark, tmp_path):
+    history = ParquetHistory(spark, str(tmp_path / "rating_history.parquet"))
+    history.upsert(ratings(spark, (2, -1, 10), (2, 0, 20)))
+    load = ratings(spark, (2, -1, 11), (2, 0, 21), (2, 1, 31))
+    with stop_after(DayTable, "swap_in"), pytest.raises(Stop):
+        history.upsert(load)
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(UnfinishedChange, match="unfinished"):
+        Tables.from_parquet(spark, str(tmp_path)).open("rating_history")
+    assert set(tmp_path.rglob("*")) == files
+    history.upsert(load)
+    assert_same_rows(Tables.from_parquet(spark, str(tmp_path)).rating_history, load)
+
+
 def test_unpartitioned_data_is_not_mistaken_for_an_empty_history(spark, fleet, tmp_path):
     with pytest.raises(ValueError, match="not partitioned"):
         ParquetHistory(spark, f"{fleet.write(tmp_path)}/rating_history.parquet").read(Period.of(DAY))
@@ -92,7 +117,8 @@ def test_storing_rounds_halves_away_from_zero(spark):
 
 
 @pytest.mark.parametrize("stop", [stop_in, stop_after])
-def test_a_change_is_applied_exactly_once_wherever_it_stops(spark, tmp_path, stop):
+@pytest.mark.parametrize("step", [(DayTable, "swap_in"), (Folder, "move")])
+def test_a_change_is_applied_exactly_once_wherever_it_stops(spark, tmp_path, stop, step):
     def add_one(change):
         one = literal_table(spark, [(DAY, 1)], COUNTS)
         total = F.sum("n").cast("int").alias("n")
@@ -100,7 +126,7 @@ def test_a_change_is_applied_exactly_once_wherever_it_stops(spark, tmp_path, sto
 
     table = DayTable(spark, str(tmp_path), COUNTS)
     add_one("first")
-    with stop(DayTable, "overwrite"), suppress(Stop):
+    with stop(*step), suppress(Stop):
         add_one("second")
     add_one("second")
     add_one("first")
@@ -111,7 +137,7 @@ def test_a_change_is_applied_exactly_once_wherever_it_stops(spark, tmp_path, sto
 
 def test_a_rewrite_can_empty_a_day(spark, tmp_path):
     table = DayTable(spark, str(tmp_path), COUNTS)
-    table.overwrite(literal_table(spark, [(day(0), 1), (day(1), 2), (day(2), 3)], COUNTS))
+    table.rewrite(literal_table(spark, [(day(0), 1), (day(1), 2), (day(2), 3)], COUNTS))
     table.rewrite(literal_table(spark, [(day(1), 9)], COUNTS), clear=[day(0), day(1)])
     assert rows_of(table.read()) == [(day(1), 9), (day(2), 3)]
 
@@ -147,6 +173,16 @@ def test_the_daily_job_runs_on_a_database(spark, messy, database, tmp_path):
     assert_same_rows(in_database.read(), in_files.read())
 
 
+def test_one_day_of_a_database_table_is_read_over_all_connections(fleet, database):
+    for number in range(300):
+        fleet.order(start=at("12:00", number // 30 - 9))
+        fleet.mark(on=day(number // 30 - 9))
+    for name in ("deliveries", "attendance"):
+        database.append(fleet.tables[name], name)
+        sizes = database.tables().during(DAY)[name].groupBy(F.spark_partition_id()).count()
+        assert rows_of(sizes, "count") == [(pytest.approx(10, abs=1),)] * 3
+
+
 def test_the_catalog_table_keeps_its_layout_and_its_keys(spark):
     with trial_catalog_history(spark) as table:
         table.create()
@@ -177,6 +213,7 @@ def test_a_snapshot_serves_the_jobs_and_reloads_one_day(spark, fleet, tmp_path):
     take_snapshot(fleet.tables, folder)
 
     fleet.order(2, at("00:00"))
+    fleet.rows["rider_profiles"][0]["city"] = "MOVED"
     fleet.rows["attendance"].pop()
     expected = fleet.tables
     fleet.order(2, at("12:00", -1))
@@ -194,6 +231,38 @@ def test_a_snapshot_serves_the_jobs_and_reloads_one_day(spark, fleet, tmp_path):
     ]
 
 
+def test_nightly_syncs_keep_the_snapshot_equal_to_its_source(spark, fleet, tmp_path):
+    def sync(until):
+        sync_snapshot(fleet.tables, str(tmp_path), until)
+
+    def quiet_day():
+        return set(tmp_path.glob(f"deliveries.parquet/event_day={day(-2)}/*"))
+
+    fleet.order(2, at("12:00", -2), recorded_at=at("13:00", -2))
+    fleet.mark(2, day(-9), recorded_at=at("20:00", -9))
+    ticket = fleet.ticket(2, at("12:00", -9), recorded_at=at("02:30"))
+    sync(at("03:00"))
+    untouched = quiet_day()
+
+    fleet.rider(50)
+    fleet.mark(50, recorded_at=at("03:00"))
+    fleet.order(50, seller_id=fleet.add("sellers", outlet_name="Newcomer")["id"], recorded_at=at("13:00"))
+    fleet.order(2, at("12:00", -9), recorded_at=at("14:00"))
+    fleet.order(scheduled_time=None)
+    fleet.add("tickets", **ticket)
+    source = fleet.tables
+    fleet.order(recorded_at=at("03:00", 1))
+    with stop_in(Folder, "touch"), pytest.raises(Stop):
+        sync(at("03:00", 1))
+    sync(at("03:00", 1))
+
+    snapshot = Tables.from_parquet(spark, str(tmp_path))
+    for name in SOURCE_SCHEMAS:
+        assert_same_rows(snapshot[name], source[name])
+    assert rows_of(score_days(snapshot, DEFAULT_RULES), "rider_id", "n_order_count") == [(2, 1), (50, 1)]
+    assert untouched and quiet_day() == untouched
+
+
 def test_validation_sets_a_row_aside_once_per_failed_check(spark, fleet, tmp_path):
     fleet.order()
     broken = fleet.order(99, minutes=-1, seller_id=None)["id"]

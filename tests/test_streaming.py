@@ -14,6 +14,8 @@ from lastleg import Tables
 from lastleg.defaults import REPORTING_PERIOD
 from lastleg.sources.history import ParquetHistory, trial_history
 from lastleg.sql_definitions import sql_definition
+from lastleg.streaming import ticket_match
+from lastleg.streaming.accounts import RiderDimensionStream
 from lastleg.streaming.lateness import ClusterLatenessStream
 from lastleg.streaming.metrics import AttendanceMetricsStream, OrderMetricsStream
 from lastleg.streaming.ratings import RatingHistoryStream, RatingStateStream
@@ -22,7 +24,7 @@ from lastleg.streaming.ticket_match import TicketOrderMatchStream
 from lastleg.streaming.uploads import UploadStream
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import stop_after
-from tests.fleet import as_arrow, at, day, rows_of, upload_line
+from tests.fleet import AWAY, HOME, as_arrow, at, day, rows_of, upload_line
 
 JOBS = {
     "order_metrics": OrderMetricsStream,
@@ -30,6 +32,7 @@ JOBS = {
     "rating_backfill": partial(RatingHistoryStream, period=REPORTING_PERIOD),
     "current_rider_states": RatingStateStream,
     "cluster_lateness_windows": ClusterLatenessStream,
+    "account_versions": RiderDimensionStream,
     "rider_sessions": RiderSessionsStream,
     "ticket_order_pairs": TicketOrderMatchStream,
 }
@@ -81,6 +84,14 @@ def test_a_file_written_long_before_it_lands_still_counts(fleet, tmp_path):
     assert rows_of(job.result(), "rider_id") == [(2,), (3,)]
 
 
+def test_a_late_row_that_moves_no_rating_rewrites_no_history_file(fleet, tmp_path):
+    job, landing = JOBS["rating_backfill"](fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
+    feed(job, landing, attendance=[fleet.mark(2, day(offset)) for offset in range(3)])
+    before = set(job.result().inputFiles())
+    feed(job, landing, attendance=[fleet.mark(2, day(0))])
+    assert len(before) == 3 and set(job.result().inputFiles()) == before
+
+
 def test_a_late_order_joins_two_sessions_across_midnight(fleet, tmp_path):
     job, landing = RiderSessionsStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     marathon = [at(f"{hour:02}:00", offset) for offset in (1, 2, 3) for hour in range(1, 24, 2)]
@@ -101,6 +112,28 @@ def test_placeholder_times_do_not_stop_a_stream(fleet, tmp_path, make_job):
     assert job.result().count() == 2
 
 
+def test_backdated_changes_split_versions_and_corrections_merge_them(fleet, tmp_path):
+    job, landing = RiderDimensionStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
+    opened, moved, back = at("09:00", -200), at("09:00", -100), at("09:00")
+    feed(job, landing, rider_changes=[fleet.change(2, opened), fleet.change(2, back), fleet.change(3, back, None, None)])
+    settled = [(2, opened, None, HOME, 1), (3, back, None, None, None)]
+    assert rows_of(job.result()) == settled
+    feed(job, landing, rider_changes=[fleet.change(2, moved, AWAY)])
+    assert rows_of(job.result())[:3] == [(2, opened, moved, HOME, 1), (2, moved, back, AWAY, 1), (2, back, None, HOME, 1)]
+    feed(job, landing, rider_changes=[fleet.change(2, moved, HOME)])
+    assert rows_of(job.result()) == settled
+
+
+def test_a_batch_builds_only_the_pairs_that_it_completes(fleet, tmp_path, monkeypatch):
+    job, landing = TicketOrderMatchStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
+    early = {"deliveries": [fleet.order() for _ in range(5)], "tickets": [fleet.ticket(raised=at("13:00"))] * 4}
+    feed(job, landing, **early)
+    built, match = [], ticket_match.match_tickets
+    monkeypatch.setattr(ticket_match, "match_tickets", lambda *sides: built.append(match(*sides)) or built[-1])
+    feed(job, landing, deliveries=[fleet.order()], tickets=[fleet.ticket(raised=at("13:30"))])
+    assert [pairs.count() for pairs in built] == [6, 4] and job.result().count() == 30
+
+
 def test_a_score_that_is_sent_again_is_not_applied_twice(fleet, tmp_path):
     job, landing = RatingStateStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     scores = [fleet.stored(2, day(offset), score=score) for offset, score in enumerate([100, 60, 80])]
@@ -140,3 +173,12 @@ def test_an_upload_that_lands_twice_in_one_batch_counts_once(spark, tmp_path):
     job.watch(str(landing)).awaitTermination()
     assert rows_of(history.read(), "rider_id", "score") == [(2, 1)]
     assert rows_of(spark.read.parquet(job.quarantine), "file_id", "line_no", "line") == [(1, 3, "oops")]
+
+
+def test_uploads_that_share_an_id_are_both_safe_from_a_straggler(spark, tmp_path):
+    history, landing = trial_history(spark), tmp_path / "landing"
+    landing.mkdir()
+    for name, score, riders in [("north-5.csv", "5", "2"), ("south-5.csv", "5", "3"), ("old-4.csv", "4", "234")]:
+        (landing / name).write_text("\n".join(["header", *(upload_line(rider_id=each, score=score) for each in riders)]))
+        UploadStream(spark, history, str(tmp_path / "job")).watch(str(landing)).awaitTermination()
+    assert rows_of(history.read(), "rider_id", "score") == [(2, 5), (3, 5), (4, 4)]
