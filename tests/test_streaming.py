@@ -115,11 +115,13 @@ def test_placeholder_times_do_not_stop_a_stream(fleet, tmp_path, make_job):
 def test_backdated_changes_split_versions_and_corrections_merge_them(fleet, tmp_path):
     job, landing = RiderDimensionStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     opened, moved, back = at("09:00", -200), at("09:00", -100), at("09:00")
-    feed(job, landing, rider_changes=[fleet.change(2, opened), fleet.change(2, back), fleet.change(3, back, None, None)])
+    first_batch = [fleet.change(2, opened), fleet.change(2, back), fleet.change(3, back, None, None)]
+    feed(job, landing, rider_changes=first_batch)
     settled = [(2, opened, None, HOME, 1), (3, back, None, None, None)]
     assert rows_of(job.result()) == settled
     feed(job, landing, rider_changes=[fleet.change(2, moved, AWAY)])
-    assert rows_of(job.result())[:3] == [(2, opened, moved, HOME, 1), (2, moved, back, AWAY, 1), (2, back, None, HOME, 1)]
+    split = [(2, opened, moved, HOME, 1), (2, moved, back, AWAY, 1), (2, back, None, HOME, 1)]
+    assert rows_of(job.result()) == [*split, settled[1]]
     feed(job, landing, rider_changes=[fleet.change(2, moved, HOME)])
     assert rows_of(job.result()) == settled
 
@@ -179,6 +181,7 @@ def test_uploads_that_share_an_id_are_both_safe_from_a_straggler(spark, tmp_path
     history, landing = trial_history(spark), tmp_path / "landing"
     landing.mkdir()
     for name, score, riders in [("north-5.csv", "5", "2"), ("south-5.csv", "5", "3"), ("old-4.csv", "4", "234")]:
-        (landing / name).write_text("\n".join(["header", *(upload_line(rider_id=each, score=score) for each in riders)]))
+        lines = [upload_line(rider_id=rider, score=score) for rider in riders]
+        (landing / name).write_text("\n".join(["header", *lines]))
         UploadStream(spark, history, str(tmp_path / "job")).watch(str(landing)).awaitTermination()
     assert rows_of(history.read(), "rider_id", "score") == [(2, 5), (3, 5), (4, 4)]
