@@ -11,8 +11,10 @@ from tests.llm.samples import by_id, documents, made_up_words
 
 
 def by_brute_force(texts, width, percent):
-    split = [text.encode().lower().split() for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    def shingle_set(words):
+        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
+    sets = [shingle_set(text.encode().lower().split()) for text in texts]
     components, links = list(range(len(sets))), [0] * len(sets)
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if one and 100 * len(one & other) >= percent * len(one | other):
@@ -48,8 +50,9 @@ def test_the_join_finds_what_comparing_all_pairs_does(spark, no_broadcast, monke
 
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = " ".join(f"w{number}" for number in range(200_000))
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two\x0bWORDS "), (5, "two words"), (5, "two words"), (6, "É"), (7, "é")]
-    rows += [(None, "é"), (-8, long_text), (9, f"{long_text} more"), (10, "a b c d e f g h"), (11, "a b c d e f g h i")]
+    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two\x0bWORDS "), (5, "two words"), (5, "two words")]
+    rows += [(6, "É"), (7, "é"), (None, "é"), (-8, long_text), (9, f"{long_text} more")]
+    rows += [(10, "a b c d e f g h"), (11, "a b c d e f g h i")]
     assert by_id(jaccard_join(documents(spark, rows)), "n_shingles", "component_id", "n_links") == {
         **{doc_id: (0, doc_id, 0) for doc_id in (1, 2, 3)},
         4: (1, 4, 1),

@@ -48,9 +48,10 @@ def test_held_out_documents_are_identified_and_their_labels_never_read(spark, da
 
 
 def test_odd_rows(spark):
-    examples = [(1, "aa", "abab aba ab"), (1, "aa", "abab aba ab"), (None, "zz", "zéz zéé"), (3, None, "b"), (4, "qq", None)]
+    examples = [(1, "aa", "abab aba ab")] * 2 + [(None, "zz", "zéz zéé"), (3, None, "b"), (4, "qq", None)]
     model = train_language_model(labelled(spark, [*examples, (5, "zz", "")]), PieceTrie(PIECES))
-    cases = {None: "und", "": "und", "12 ?! €": "und", "ABAB!": "aa", "ÉZÉ": "zz", "ab" * 20_000: "aa", "zé " * 500_000: "zz"}
+    cases = {None: "und", "": "und", "12 ?! €": "und", "ABAB!": "aa", "ÉZÉ": "zz"}
+    cases |= {"ab" * 20_000: "aa", "zé " * 500_000: "zz"}
     docs = documents(spark, [(None, text) for text in cases] * 2)
     rows = identify_languages(docs, model).collect()
     assert len(rows) == 14 and {row.text: row.lang_pred for row in rows} == cases

@@ -137,7 +137,8 @@ def test_token_files_round_trip_odd_rows_and_ignore_stray_shards(spark, tokeniza
     starts = accumulate(map(len, expected.values()), initial=0)
     assert len(shards) > 1
     assert by_id(read_token_files(spark, str(folder)), "start", "n_tokens", "ids") == {
-        doc_id: (start, len(ids), np.array(ids, TOKEN_ID).tobytes()) for (doc_id, ids), start in zip(expected.items(), starts)
+        doc_id: (start, len(ids), np.array(ids, TOKEN_ID).tobytes())
+        for (doc_id, ids), start in zip(expected.items(), starts)
     }
     assert ShardReader(pa.BufferReader(shards[-1].read_bytes())).ids(5000, 9000).tolist() == expected[5][5000:9000]
     with pytest.raises(ValueError, match="not a complete"):
