@@ -3,7 +3,7 @@
 import pytest
 
 from lastleg.queries import named_queries
-from tests.fleet import AWAY, CHEMIST, DAY, HOME, RETURNS, at, day, rows_of
+from tests.fleet import AWAY, CHEMIST, COMPLAINT, DAY, HOME, HUB, REQUEST, RETURNS, TEST_SHOP, at, day, rows_of
 
 QUERIES = named_queries()
 
@@ -134,3 +134,105 @@ def test_score_rule_what_if(fleet, report):
         ("volume", 3, 65, 2, -1),
         ("volume", 4, 85, 1, 2),
     ]
+
+
+def test_sla_limit_what_if(fleet, report):
+    for minutes in [-1, *[30.9] * 7, 60, None]:
+        fleet.order(minutes=minutes)
+    assert report("sla_limit_what_if", "candidate_limit", "within_limit", "gained", "recommended") == [
+        (30, 8, 0, False),
+        (45, 8, 0, False),
+        (60, 9, 1, True),
+        *((limit, 9, 1, False) for limit in (75, 90, 120)),
+    ]
+
+
+def test_resubmitted_orders(fleet, report):
+    for recorded in (None, at("13:00"), at("14:00")):
+        fleet.order(minutes=None, source=None, recorded_at=recorded)
+    fleet.order(start=at("12:00:00.000001"), minutes=None, source=None)
+    fleet.order(None)
+    fleet.order(None)
+    assert report("resubmitted_orders", "order_id", "original_id", "copy_no") == [(2, 1, 2), (3, 1, 3)]
+
+
+def test_order_exclusion_funnel(fleet, report):
+    faults = [{"scheduled_time": None}, {"status": 6}, {"rider": 1}, {"cluster_id": HUB}, {"seller_id": TEST_SHOP}]
+    for first in range(len(faults) + 1):
+        fleet.order(**{name: value for fault in faults[first:] for name, value in fault.items()})
+    outcomes = ("cluster", "eligible", "rider", "seller", "status")
+    assert report("order_exclusion_funnel") == [*((DAY, name, 1, 0.2) for name in outcomes), (None, "no_time", 1, 1)]
+
+
+def test_unrated_work(fleet, report):
+    fleet.rider(20, None)
+    for rider, clusters in {2: [HOME, AWAY], 3: [AWAY, HOME], 4: [AWAY], 20: [HOME]}.items():
+        for cluster in clusters:
+            fleet.order(rider, cluster_id=cluster)
+    fleet.mark(2)
+    fleet.mark(3)
+    assert report("unrated_work") == [
+        (3, DAY, "other_cluster", AWAY, HOME, 2, 2, 2),
+        (4, DAY, "no_attendance", AWAY, HOME, 1, 1, 1),
+        (20, DAY, "home_not_rated", HOME, None, 1, 1, 1),
+    ]
+
+
+def test_rider_trailing_metrics(fleet, report):
+    for offset, durations in {-30: [30], -29: [90], -7: [30, 30, 30], -6: [], 0: []}.items():
+        fleet.mark(2, day(offset))
+        for minutes in durations:
+            fleet.order(2, at("12:00", offset), minutes)
+    fleet.ticket(2, at("23:59", -7))
+    assert report("rider_trailing_metrics")[-1] == (2, DAY, 2, 0, 0, None, 4, 4, 1, 0.75)
+
+
+def test_rider_weekly_scorecard(fleet, report):
+    for offset, status in {-1: None, 0: 4, 2: 5, 5: 6, 6: 0}.items():
+        fleet.mark(2, day(offset), status)
+    assert report("rider_weekly_scorecard", "week_start", "pattern", "score_tue", "score_wed", "on_time_share") == [
+        (day(-1), "PA-O--?", -35, None, None),
+        (day(6), "P------", None, None, None),
+    ]
+
+
+def test_score_changes_and_the_cost_of_tickets(fleet, report):
+    # The day before earns 80 points and has five complaints; the day itself earns 20 and has one.
+    for offset, orders, minutes, complaints in [(-1, 4, 30, 5), (0, 2, 90, 1), (2, 0, 0, 0)]:
+        fleet.mark(2, day(offset), hours=4)
+        for _ in range(orders):
+            fleet.order(2, at("12:00", offset), minutes)
+        for _ in range(complaints):
+            fleet.ticket(2, at("15:00", offset))
+    fleet.ticket(3)
+    fleet.ticket(category=REQUEST)
+    assert report("score_change_attribution") == [(2, DAY, -22, -5, -25, 0, 8)]
+    assert report("ticket_category_impact") == [
+        (COMPLAINT, "Late drop", True, 7, 6, 1, 42),
+        (REQUEST, "Payout ADDITION", False, 1, 1, 1, 0),
+    ]
+
+
+def test_cluster_leaderboard(fleet, report):
+    for rider, score in {2: 10, 3: 90, 4: 10, 5: 90, 6: None}.items():
+        fleet.stored(rider, weighted_score=score)
+    board = report("cluster_leaderboard", "side", "place", "rider_id", "riders")
+    assert [row[2:] for row in board] == [(2, 4), (4, 4), (3, 4), (3, 4), (5, 4), (2, 4)]
+
+
+def test_rider_retention_cohorts(fleet, report):
+    for rider, offset in [(2, -1), (2, 13), (3, 5), (4, 6), (1, 30)]:
+        fleet.mark(rider, day(offset))
+    assert report("rider_retention_cohorts", "cohort_week", "week_no", "retention") == [
+        (day(-1), 0, 1),
+        (day(-1), 1, 0),
+        (day(-1), 2, 0.5),
+        (day(6), 0, 1),
+        (day(6), 1, 0),
+    ]
+
+
+def test_late_arrival_profile(fleet, report):
+    for recorded in (None, at("02:59:59.999999", 1), at("03:00", 1), at("03:00", 9)):
+        fleet.order(recorded_at=recorded)
+    assert report("late_arrival_profile", "missed_runs", "arrived_share") == [(0, 0.5), (1, 0.75), (9, 1)]
