@@ -1,6 +1,6 @@
 """Preparing text for language-model training: filters, deduplication, decontamination, formatting and packing.
 
-The operators read a ``doc_id`` and a ``text`` column and ignore all others. Two rules cover odd rows:
+The operators on documents read an integer ``doc_id`` and a ``text``. Two rules cover odd rows:
 
 * Operators that judge each row alone take every row as it comes, null and repeated ids included.
 * Operators that relate documents to each other need an identity. They leave out rows without an id, and

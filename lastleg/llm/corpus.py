@@ -69,3 +69,13 @@ def ascii_lower(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would repeat it at each use."""
     return F.transform(F.array(value), body)[0]
+
+
+def join_except(pieces: Column, unwanted: Column, separator: str) -> Column:
+    """The strings joined together, less those at the unwanted positions, counted from 0."""
+
+    def join(strings: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(strings) - 1), unwanted)
+        return F.array_join(F.transform(staying, lambda position: strings[position]), separator)
+
+    return let(pieces, join)

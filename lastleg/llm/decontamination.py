@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.corpus import annotated, ascii_lower, let, one_row_per_id, staging, texts_of, without
+from lastleg.llm.corpus import annotated, ascii_lower, join_except, one_row_per_id, staging, texts_of, without
 from lastleg.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -66,13 +66,10 @@ def decontaminate(
     if remove == "documents":
         return without(docs, hit)
 
-    def join_the_rest(pieces: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "hit_words")
-        return F.array_join(F.transform(staying, lambda position: pieces[position]), "")
-
     text = F.col("row.text")
     lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    rest = let(F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0), join_the_rest)
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    rest = join_except(pieces, F.col("hit_words"), "")
     cleaned = F.when(F.col("hit_words").isNull(), text).otherwise(F.concat(lead, rest))
     marked = annotated(docs.select("doc_id", F.struct("*").alias("row")), materialize(hit), "left")
     return marked.select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
