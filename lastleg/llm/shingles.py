@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lastleg.llm.batches import offsets_of, ranges, split_words
+from lastleg.session import shuffle_partitions
 
 SHARED_SETS = "doc_id bigint, size bigint, twin binary, shared array<bigint>"
 _SHARD_BYTES, _ROW_BYTES = 8 << 20, 64
@@ -55,7 +56,10 @@ def shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """
     weight = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
     n_shards = math.ceil((weight or 1) / _SHARD_BYTES)
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards))).groupBy("shard")
+    tasks = min(n_shards, shuffle_partitions(texts.sparkSession))
+
+    def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     def report(shard: pa.Table) -> pa.Table:
         return _report(shard, width, n_shards)
@@ -63,9 +67,10 @@ def shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def keep_shared(shard: pa.Table, answers: pa.Table) -> pa.Table:
         return _keep_shared(shard, answers, width, percent)
 
-    reports = shards.applyInArrow(report, "asker bigint, range bigint, hashes binary, counts binary")
-    answered = reports.groupBy("range").applyInArrow(_answer, "asker bigint, range bigint, commonness binary")
-    return shards.cogroup(answered.groupBy("asker")).applyInArrow(keep_shared, SHARED_SETS)
+    shards = dealt_evenly(texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")), "shard")
+    reports = shards.applyInArrow(report, "asker int, range int, hashes binary, counts binary")
+    answered = dealt_evenly(reports, "range").applyInArrow(_answer, "asker int, range int, commonness binary")
+    return shards.cogroup(dealt_evenly(answered, "asker")).applyInArrow(keep_shared, SHARED_SETS)
 
 
 def _report(shard: pa.Table, width: int, n_ranges: int) -> pa.Table:
@@ -74,12 +79,12 @@ def _report(shard: pa.Table, width: int, n_ranges: int) -> pa.Table:
     Shingles that collide in both seem more common than they are, which can cost time but never a link.
     """
     hashes, counts = np.unique(shingle_sets(shard["text"].combine_chunks(), width)[0], return_counts=True)
-    hash_ranges = ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.int64)
+    hash_ranges = ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32)
     firsts = np.flatnonzero(np.diff(hash_ranges, prepend=-1))
     bounds = np.append(firsts, len(hashes))
     return pa.table(
         {
-            "asker": np.full(len(firsts), shard["shard"][0].as_py()),
+            "asker": np.full(len(firsts), shard["shard"][0].as_py(), np.int32),
             "range": hash_ranges[firsts],
             "hashes": _packed(hashes.astype(np.uint32), bounds),
             "counts": _packed(np.minimum(counts, 0xFFFF).astype(np.uint16), bounds),
