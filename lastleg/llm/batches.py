@@ -19,6 +19,8 @@ def bounded(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iter
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, last in stretches(sizes, limit):
             yield batch.slice(first, last - first)
+    # A Python worker outlives its task, and Arrow would keep the freed memory from the executor's other work.
+    pa.default_memory_pool().release_unused()
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -40,9 +42,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indexes
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the strings end to end, and their offsets. A null string is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -56,7 +58,7 @@ def utf8_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def blank_out(texts: pa.Array, keep: str) -> pa.Array:
     """The texts with A to Z in lower case, and a space for each ASCII character that is not then in ``keep``."""
     ascii_codes = [ord(lower if (lower := chr(code).lower()) in keep else " ") for code in range(128)]
-    data, offsets = utf8_bytes(texts)
+    data, offsets = flat_bytes(texts)
     return utf8_strings(np.array([*ascii_codes, *range(128, 256)], np.uint8)[data], offsets)
 
 

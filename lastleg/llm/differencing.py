@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import heapq
+from bisect import insort
 from collections.abc import Sequence
-from operator import itemgetter
 
 Window = tuple[int, tuple[int, ...]]
 
@@ -15,15 +15,19 @@ def balance(sizes: Sequence[int], count: int) -> list[Window]:
     Every item starts as a partial partition of its own. The two most uneven partitions are merged, the fullest
     window of one with the emptiest of the other, until one is left. Empty windows are not listed.
     """
-    heap = [(-size, item, [(size, (item,))]) for item, size in enumerate(sizes)]
+    # Loads and spreads are negated, so that the fullest window and the most uneven partition sort first.
+    heap = [(-size, item, [(-size, (item,))]) for item, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
-        (_, order, one), (_, _, other) = heapq.heappop(heap), heapq.heappop(heap)
-        paired = max(len(one) + len(other) - count, 0)
-        alone, other_alone = len(one) - paired, len(other) - paired
-        opposed = zip(one[alone:], reversed(other[other_alone:]), strict=True)
-        merged = one[:alone] + other[:other_alone] + [(a[0] + b[0], a[1] + b[1]) for a, b in opposed]
-        merged.sort(key=itemgetter(0), reverse=True)
+        (_, order, merged), (_, _, fewer) = heapq.heappop(heap), heap[0]
+        if len(merged) < len(fewer):
+            merged, fewer = fewer, merged
+        empty_windows = count - len(merged)
+        for place in range(empty_windows, len(fewer)):
+            (load, items), (other_load, other_items) = fewer[place], merged.pop()
+            fewer[place] = (load + other_load, items + other_items)
+        for window in fewer:
+            insort(merged, window)
         emptiest = merged[-1][0] if len(merged) == count else 0
-        heapq.heappush(heap, (emptiest - merged[0][0], order, merged))
-    return heap[0][2] if heap else []
+        heapq.heapreplace(heap, (merged[0][0] - emptiest, order, merged))
+    return [(-load, items) for _, _, windows in heap for load, items in windows]

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from lastleg.llm.batches import offsets_of, ranges, utf8_bytes
+from lastleg.llm.batches import flat_bytes, offsets_of, ranges
 
 # One more symbol than there are bytes. It ends a word, and no piece holds it.
 _STOP = 256
@@ -49,7 +49,7 @@ class Lattice:
     """For some words, each with a space before it: a point between any two bytes, and an arc for every piece."""
 
     def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
-        data, offsets = utf8_bytes(words)
+        data, offsets = flat_bytes(words)
         n_points = np.diff(offsets) + 2
         bounds = offsets_of(n_points)
         self._firsts, self._lasts = bounds[:-1], bounds[1:] - 1

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lastleg.llm.batches import offsets_of, ranges, stretches, utf8_bytes, utf8_strings
+from lastleg.llm.batches import flat_bytes, stretches, utf8_strings
 
 TOKEN_ID = np.dtype("<u4")
-_CACHED_WORDS, _CACHED_WORD_CHARS = 400_000, 32
-_CALL_CHARS = 1 << 17
+_CACHE_BYTES = 48 << 20
+_CALL_CHARS = 1 << 11
 # Has what makes tokenizers treat a text differently from its words: ends, runs of blanks, marks and digits.
 _PROBE = "It's  a test,\n of 12 345 Σίσυφος é \t words. \n\n The\nend,e.g.\nthis\n\n "
 
@@ -67,41 +69,59 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._cache: dict[str, bytes] = {}
-        self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tobytes() == self._tokenize([_PROBE])[0]
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.binary()}).empty_table()
+        self._by_word, self._separator = True, None
+        self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tobytes() == self._ids_of(_PROBE)
+        # A tokenizer that passes treats the start of a text like any other place, so words can share a call.
+        self._separator = _plain_special_token(self._tokenizer) if self._by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the documents end to end, and each one's offset among them."""
-        data, bounds = utf8_bytes(texts)
+        data, bounds = flat_bytes(texts)
         cuts = _word_cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         words = utf8_strings(data, cuts).dictionary_encode()
-        occurrences = words.indices.to_numpy()
-
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-        lengths = sizes[occurrences]
-        ids = np.frombuffer(b"".join(encoded), TOKEN_ID)[ranges(offsets_of(sizes)[occurrences], lengths)]
-        offsets = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._cache.get, words))
-        unknown = [index for index, ids in enumerate(encoded) if ids is None]
-        for index, ids in zip(unknown, self._tokenize([words[index] for index in unknown]), strict=True):
-            encoded[index] = ids
-        admitted = unknown[: _CACHED_WORDS - len(self._cache)]
-        self._cache.update((words[at], encoded[at]) for at in admitted if len(words[at]) <= _CACHED_WORD_CHARS)
-        return encoded
-
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for first, last in stretches(np.fromiter(map(len, words), np.int64, len(words)), _CALL_CHARS)
-            for encoding in self._tokenizer.encode_batch_fast(words[first:last], add_special_tokens=False)
-        ]
+
+        encoded, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        offsets = word_offsets[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
+        return np.insert(encoded.view(TOKEN_ID), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        places = pc.index_in(self._known["word"], words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = pa.array(self._tokenize(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()).combine_chunks(), new_ids])
+        if self._known.nbytes + new_ids.nbytes < _CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _tokenize(self, words: list[str]) -> Iterator[bytes]:
+        for first, last in stretches(np.fromiter(map(len, words), np.int64, len(words)), _CALL_CHARS):
+            yield from self._as_one_text(words[first:last]) or map(self._ids_of, words[first:last])
+
+    def _as_one_text(self, words: list[str]) -> list[bytes] | None:
+        """Encode the words in one call, kept apart by a special token; ``None`` if there is none or a word holds it."""
+        if self._separator is None:
+            return None
+        ids = self._ids_of(self._separator.join(words))
+        between = np.flatnonzero(np.frombuffer(ids, TOKEN_ID) == self._tokenizer.token_to_id(self._separator))
+        cuts = [-TOKEN_ID.itemsize, *(between * TOKEN_ID.itemsize).tolist(), len(ids)]
+        parts = [ids[before + TOKEN_ID.itemsize : after] for before, after in pairwise(cuts)]
+        return parts if len(parts) == len(words) else None
+
+    def _ids_of(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
+def _plain_special_token(tokenizer: Tokenizer) -> str | None:
+    """The shortest special token that is recognised anywhere and leaves its neighbours alone."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    plain = (token for token in added if not (token.normalized or token.single_word or token.lstrip or token.rstrip))
+    return min((token.content for token in plain if token.special), key=len, default=None)
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
