@@ -12,7 +12,13 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lastleg.llm.corpus import let
+from lastleg.operators.joins import lookup
+from lastleg.session import shuffle_partitions
+from lastleg.sources.scratch import materialize
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
+_BYTES_PER_TASK = 32 << 20
 
 
 def escape(text: Column) -> Column:
@@ -34,27 +40,27 @@ def expand_conversations(turns: DataFrame, trained_role: str = "assistant", keep
     does not end on a reply gets such an example too, with nothing trainable, so that no turn is lost.
 
     Turns go by ``turn``, nulls last, and ties by role and text; repeated rows are repeated turns. A null role or
-    text is empty. Rows without a ``conv_id`` are left out. An example is one string, so a conversation is
-    gathered in one task and must fit in a row.
+    text is empty. Rows without a ``conv_id`` are left out. An example is one string, so a conversation must fit
+    in a row. A long one's examples are made in several ``shares``, numbered by ``share``, each by its own task.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     said = turns.dropna(subset="conv_id").select("conv_id", "turn", role.alias("role"), text.alias("text"))
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    escaped = said.withColumn("body", escape(F.col("text")))
+    escaped = _with_shares(said).withColumn("body", escape(F.col("text")))
     written = escaped.withColumn("turn_text", F.concat(header, "body", F.lit(TURN_END)))
 
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    order = Window.partitionBy("conv_id", "share").orderBy(F.asc_nulls_last("turn"), "role", "text")
     end = F.sum(F.length("turn_text")).over(order.rowsBetween(Window.unboundedPreceding, 0))
     placed = written.withColumns({"n_turns": F.row_number().over(order), "end": end})
     trained = F.when(F.col("role") == trained_role, F.length("body")).alias("trained")
-    conversations = placed.groupBy("conv_id").agg(
+    conversations = placed.groupBy("conv_id", "share", "shares").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "turn_text")))["turn_text"], "").alias("whole"),
         F.collect_list(F.struct("n_turns", "end", trained)).alias("cuts"),
         F.count("*").alias("all_turns"),
     )
 
     is_whole, loss_end = F.col("n_turns") == F.col("all_turns"), F.col("end") - len(TURN_END)
-    cuts = conversations.select("conv_id", "whole", "all_turns", F.inline("cuts"))
+    cuts = conversations.select("*", F.inline("cuts")).where(F.pmod(F.xxhash64("n_turns"), "shares") == F.col("share"))
     return cuts.where(F.col("trained").isNotNull() | (is_whole & F.lit(keep_unanswered))).select(
         "conv_id",
         F.col("n_turns").cast("long"),
@@ -62,9 +68,20 @@ def expand_conversations(turns: DataFrame, trained_role: str = "assistant", keep
         (loss_end - F.coalesce("trained", F.lit(0))).alias("loss_start"),
         loss_end.alias("loss_end"),
         is_whole.alias("is_whole"),
+        "share",
+        "shares",
     )
 
 
+def _with_shares(said: DataFrame) -> DataFrame:
+    """Repeat a long conversation's turns for each ``share`` of its examples, whose size grows with its square."""
+    work = F.sum(F.octet_length("text") + len(TURN_START + TURN_END)) / _BYTES_PER_TASK * F.count("*") / 2
+    shares = F.least(F.ceil(work), F.lit(shuffle_partitions(said.sparkSession))).alias("shares")
+    long_ones = materialize(said.groupBy("conv_id").agg(shares).where("shares > 1"))
+    sized = lookup(said, long_ones, "conv_id", "left", spread_by="turn").fillna({"shares": 1})
+    return sized.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+
+
 def parse_turns(text: Column) -> Column:
     """The ``role`` and original ``text`` of each turn in a formatted example."""
 
@@ -88,20 +105,37 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     Per conversation: ``n_turns`` and ``turns_sha256`` (over role, line break, text, line break of each turn),
     ``loss_chars`` and ``loss_sha256`` of all trainable text in order, ``formatted_chars`` and ``n_examples``.
     """
-    gathered = examples.groupBy("conv_id").agg(
+    by_share = examples.groupBy("conv_id", "share", "shares").agg(
         F.first(F.when(F.col("is_whole"), F.col("text")), ignorenulls=True).alias("whole"),
-        F.sort_array(F.collect_list(F.struct("n_turns", trainable_text().alias("reply")))).alias("replies"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
+        F.collect_list(F.struct("n_turns", trainable_text().alias("reply"))).alias("replies"),
+        F.sum(F.length("text")).alias("chars"),
+        F.count("*").alias("examples"),
     )
-    read = gathered.withColumns({"turns": parse_turns(F.col("whole")), "loss": F.array_join("replies.reply", "")})
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
+    # Shares lie where they were made. Only the replies of a conversation with several have to move.
+    split = F.col("shares") > 1
+    digested = by_share.withColumns(
+        {
+            "turns": F.when(F.col("whole").isNotNull(), let(parse_turns(F.col("whole")), _digest_of_turns)),
+            "loss": F.when(~split, _digest_of_replies(F.col("replies"))),
+            "replies": F.when(split, F.col("replies")),
+        }
     )
+    return digested.groupBy("conv_id").agg(
+        F.first("turns", ignorenulls=True).alias("turns"),
+        F.coalesce(F.first("loss"), _digest_of_replies(F.flatten(F.collect_list("replies")))).alias("loss"),
+        F.sum("chars").alias("formatted_chars"),
+        F.sum("examples").alias("n_examples"),
+    ).select("conv_id", "turns.*", "loss.*", "formatted_chars", "n_examples")
+
+
+def _digest_of_turns(turns: Column) -> Column:
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    digest = F.sha2(F.array_join(lines, ""), 256)
+    return F.struct(F.size(turns).cast("long").alias("n_turns"), digest.alias("turns_sha256"))
+
+
+def _digest_of_replies(replies: Column) -> Column:
+    def digest(text: Column) -> Column:
+        return F.struct(F.length(text).cast("long").alias("loss_chars"), F.sha2(text, 256).alias("loss_sha256"))
+
+    return let(F.array_join(F.sort_array(replies)["reply"], ""), digest)

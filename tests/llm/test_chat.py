@@ -8,7 +8,14 @@ from lastleg.session import literal_table
 from tests.llm.samples import with_clashing_columns
 
 # All the turns in this file are made up for the tests.
-CHAT = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hé😀"), ("user", "Bye"), ("assistant", "<|x"), ("user", "?")]
+CHAT = [
+    ("system", "Be brief."),
+    ("user", "Hi"),
+    ("assistant", "Hé😀"),
+    ("user", "Bye"),
+    ("assistant", "<|x"),
+    ("user", "?"),
+]
 
 
 def turns(spark, rows):
@@ -38,10 +45,22 @@ def test_nothing_that_is_said_can_forge_a_turn(spark):
     assert read.collect() == [([(text, text), ("assistant", text)], text, 4) for text in texts]
 
 
+def test_a_long_conversation_is_expanded_by_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(1, number, ("user", "assistant")[number % 2], f"{number:500}") for number in range(1000)]
+    examples = expand_conversations(turns(spark, rows))
+    found = examples.select("n_turns", trainable_text(), F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(number + 1, text) for _, number, _, text in rows[1::2]]
+    assert len({row[2] for row in found}) > 3
+    audit = audit_examples(examples).first()
+    assert (audit.n_turns, audit.n_examples) == (1000, 500)
+    assert audit.loss_sha256 == sha256("".join(text for *_, text in rows[1::2]).encode()).hexdigest()
+
+
 def test_odd_rows(spark):
     long_text = "<" + "\\" * 500_000 + "|"
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None), (None, 0, "user", "")]
-    rows += [(2, 0, "assistant", long_text)] * 2 + [(3, 0, "assistant", None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows += [(2, 0, "assistant", long_text)] * 2 + [(3, 0, "assistant", None), (None, 0, "user", "")]
     examples = expand_conversations(turns(spark, rows), keep_unanswered=True).orderBy("conv_id", "n_turns")
     assert examples.select("conv_id", parse_turns(F.col("text")), trainable_text()).collect() == [
         (1, [("user", "a"), ("user", "b"), ("", ""), ("user", "last")], ""),
