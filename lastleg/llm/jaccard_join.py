@@ -7,7 +7,8 @@ divided, without losing a pair, into neighbourhoods that get a tree each:
 2. Documents that are then alike (copies, or a template with unique fillings) are twins. One stands for all.
 3. Similar sets share one of their rarest shingles (the prefix filter of Xiao et al., 2008). Each such shingle
    sends its holders to the neighbourhood of one of them, its pivot.
-4. A large neighbourhood's tree is split into subtrees of bounded size, whose pairs Spark spreads over the cluster.
+4. In a large family of near copies, those close to its centre are linked all at once (see ``families``).
+5. A large neighbourhood's tree is split into subtrees of bounded size, whose pairs Spark spreads over the cluster.
    Within a task, a dual traversal finds the links. A pair counts only under the first pivot that it shares.
 
 Tasks return link counts and a spanning forest, never the pairs, and the forests are joined into components.
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.llm.corpus import Stage, one_row_per_id, staging, texts_of, without
+from lastleg.llm.families import clique_links, with_cliques
 from lastleg.llm.shingles import shared_sets
 from lastleg.llm.signature_tree import Level, bitmaps, similar_pairs
 from lastleg.operators.components import smallest_connected
@@ -34,6 +36,7 @@ SHINGLE_WORDS, PERCENT = 5, 80
 SUBTREE_SETS = 512
 # A set this large takes up one more place in a subtree, which bounds a subtree's bytes as well.
 _SHINGLES_PER_PLACE = 1024
+_LINKS = "id bigint, root bigint, links bigint"
 
 
 def jaccard_join(
@@ -51,9 +54,11 @@ def jaccard_join(
     with staging(docs.sparkSession, "jaccard") as stage:
         sets = stage(shared_sets(texts_of(one_row_per_id(docs)), shingle_words, percent))
         twins = stage(_one_per_twin(sets))
-        subtrees = stage(_subtrees(twins, stage(_neighbourhoods(twins, percent, stage)), subtree_sets))
-        traverse = partial(_traverse, percent)
-        links = stage(_subtree_pairs(subtrees, percent).mapInArrow(traverse, "id bigint, root bigint, links bigint"))
+        neighbourhoods = stage(_neighbourhoods(twins, percent, stage))
+        neighbourhoods = with_cliques(neighbourhoods, twins, percent, subtree_sets, stage)
+        subtrees = stage(_subtrees(twins, neighbourhoods, subtree_sets))
+        found = _subtree_pairs(subtrees, percent).mapInArrow(partial(_traverse, percent), _LINKS)
+        links = stage(found.union(clique_links(neighbourhoods, stage)))
         return materialize(_by_document(sets, stage(_linked_twins(twins, links, percent))))
 
 
@@ -81,26 +86,37 @@ def _neighbourhoods(twins: DataFrame, percent: int, stage: Stage) -> DataFrame:
         return (F.col("n_shared") - needed_overlap + 1).cast("int")
 
     early = F.posexplode(F.slice("shared", 1, prefix(percent, 100))).alias("place", "shingle")
-    holders = twins.select("id", "size", "n_shared", early)
+    holders = twins.select("id", "size", "n_shared", "copies", early)
     pivot = F.min(F.when(F.col("place") < prefix(2 * percent, 100 + percent), F.col("id"))).alias("pivot")
     pivots = holders.groupBy("shingle").agg(pivot, F.count("*").alias("holders"))
     useful = stage(pivots.where("holders > 1 AND pivot IS NOT NULL").drop("holders"))
     sent = lookup(holders, useful, "shingle", spread_by="id")
-    return sent.groupBy("id", "n_shared").agg(F.collect_set("pivot").alias("pivots"))
+    return sent.groupBy("id", "n_shared", "copies").agg(F.collect_set("pivot").alias("pivots"))
 
 
 def _subtrees(twins: DataFrame, neighbourhoods: DataFrame, subtree_sets: int) -> DataFrame:
-    """One row per subtree: its ``pivot``, its number among ``n_subtrees``, its ``sets`` and their range of sizes."""
+    """One row per subtree: its ``pivot``, its number, its ``sets`` and their range of sizes.
+
+    A neighbourhood has ``n_open`` subtrees, followed by ``n_settled`` that hold its own clique.
+    """
     members = neighbourhoods.withColumn("pivot", F.explode("pivots"))
-    places = F.sum(1 + F.col("n_shared") / _SHINGLES_PER_PLACE)
-    split = members.groupBy("pivot").agg(F.ceil(places / subtree_sets).alias("n_subtrees"))
-    placed = lookup(members, split, "pivot", spread_by="id")
+    settled, draw = F.col("clique").eqNullSafe(F.col("pivot")), F.xxhash64("id")
+
+    def subtrees_for(wanted: Column) -> Column:
+        return F.ceil(F.sum(F.when(wanted, 1 + F.col("n_shared") / _SHINGLES_PER_PLACE).otherwise(0)) / subtree_sets)
+
+    split = members.groupBy("pivot").agg(
+        subtrees_for(~settled).alias("n_open"),
+        subtrees_for(settled).alias("n_settled"),
+        (F.every(F.col("clique").isNotNull()) & (F.min("clique") == F.max("clique"))).alias("is_one_clique"),
+    )
+    number = F.when(settled, F.col("n_open") + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, "n_open"))
     return (
-        placed.withColumn("subtree", F.pmod(F.xxhash64("id"), "n_subtrees"))
-        .join(twins.select("id", "size", "copies", "shared"), "id")
-        .groupBy("pivot", "subtree", "n_subtrees")
+        lookup(members, split.where("NOT is_one_clique"), "pivot", spread_by="id")
+        .join(twins.select("id", "size", "shared"), "id")
+        .groupBy("pivot", number.alias("subtree"), "n_open", "n_settled")
         .agg(
-            F.collect_list(F.struct("id", "size", "copies", "shared", "pivots")).alias("sets"),
+            F.collect_list(F.struct("id", "size", "copies", "shared", "pivots", "clique")).alias("sets"),
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
         )
@@ -108,18 +124,19 @@ def _subtrees(twins: DataFrame, neighbourhoods: DataFrame, subtree_sets: int) ->
 
 
 def _subtree_pairs(subtrees: DataFrame, percent: int) -> DataFrame:
-    """The top of the traversal: each subtree alone, and with each later sibling whose sizes are in reach."""
-    number, last = F.col("subtree"), F.col("n_subtrees") - 1
-    earlier = subtrees.where(number < last).withColumn("sibling", F.explode(F.sequence(number + 1, last)))
+    """The top of the traversal: each open subtree alone, and with each later sibling whose sizes are in reach."""
+    number, last = F.col("subtree"), F.col("n_open") + F.col("n_settled") - 1
+    unsettled = subtrees.where(number < F.col("n_open"))
+    earlier = unsettled.where(number < last).withColumn("sibling", F.explode(F.sequence(number + 1, last)))
     later = subtrees.where(number > 0).select(
         "pivot",
         number.alias("sibling"),
         F.struct("sets", "smallest", "largest").alias("other"),
-        F.explode(F.sequence(F.lit(0), number - 1)).alias("subtree"),
+        F.explode(F.sequence(F.lit(0), F.least(number, "n_open") - 1)).alias("subtree"),
     )
     lower, upper = F.greatest("smallest", "other.smallest"), F.least("largest", "other.largest")
     siblings = earlier.join(later, ["pivot", "subtree", "sibling"]).where(100 * upper >= percent * lower)
-    alone = subtrees.select("pivot", "sets", F.size("sets").alias("n_left"))
+    alone = unsettled.select("pivot", "sets", F.size("sets").alias("n_left"))
     return alone.union(siblings.select("pivot", F.concat("sets", "other.sets"), F.size("sets")))
 
 
@@ -134,9 +151,10 @@ def _links(pivot: int, sets: pa.StructArray, n_left: int, percent: int) -> np.nd
     """Of the linked sets: their ids, one id that each is connected to, and how many documents each links with."""
     ids, sizes, copies = (sets.field(name).to_numpy() for name in ("id", "size", "copies"))
     (shingles, holders), (pivots, senders) = (_flattened(sets.field(name)) for name in ("shared", "pivots"))
-    earlier = pivots < pivot
-    settled = bitmaps(pivots[earlier], senders[earlier], len(ids))
-    leaves = Level(bitmaps(shingles, holders, len(ids)), sizes, sizes, settled)
+    earlier, cliques = pivots < pivot, sets.field("clique")
+    met_before = bitmaps(pivots[earlier], senders[earlier], len(ids))
+    same_clique = bitmaps(cliques.drop_null().to_numpy(), np.flatnonzero(cliques.is_valid()), len(ids))
+    leaves = Level(bitmaps(shingles, holders, len(ids)), sizes, sizes, np.hstack([met_before, same_clique]))
 
     # Sets of one size band with the same least hash are probably alike, so they become neighbours.
     least_hashes = np.minimum.reduceat(shingles, np.searchsorted(holders, np.arange(len(ids))))

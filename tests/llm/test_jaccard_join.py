@@ -4,6 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from lastleg.llm import jaccard_join as joining
 from lastleg.llm import shingles, signature_tree
 from lastleg.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from lastleg.llm.signature_tree import Level, bitmaps, similar_pairs
@@ -48,6 +49,24 @@ def test_the_join_finds_what_comparing_all_pairs_does(spark, no_broadcast, monke
     assert by_id(found, "n_shingles", "component_id", "n_links") == by_brute_force(texts, width, percent)
 
 
+def test_a_large_family_is_linked_without_comparing_its_close_members(spark, monkeypatch):
+    traversed, pair_up = [], joining._subtree_pairs
+
+    def counting(subtrees, percent):
+        traversed.append(pair_up(subtrees, percent).count())
+        return pair_up(subtrees, percent)
+
+    monkeypatch.setattr(joining, "_subtree_pairs", counting)
+    random = Random(9)
+    original, texts = made_up_words(random, 300), []
+    for edits in [2] * 600 + [5] * 8:
+        replaced = set(random.sample(range(300), edits))
+        texts.append(" ".join("other" if at in replaced else word for at, word in enumerate(original)))
+    found = jaccard_join(documents(spark, enumerate(texts)), subtree_sets=16)
+    assert by_id(found, "n_shingles", "component_id", "n_links") == by_brute_force(texts, 5, 80)
+    assert 0 < traversed[0] < 150
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = " ".join(f"w{number}" for number in range(200_000))
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two\x0bWORDS "), (5, "two words"), (5, "two words")]
