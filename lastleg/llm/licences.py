@@ -3,6 +3,7 @@
 Every paragraph is scored by a multinomial logistic regression on the words and word pairs that it contains.
 One class, ``unknown``, stands for ordinary text, and is calibrated on held-out examples to how rare licences are.
 A predicted family counts once the paragraph also holds most of the word pairs of one of that family's templates.
+Notices are often wrapped over several lines, so the rest of a template may lie in the paragraphs next to it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lastleg.llm.batches import blank_out, bounded, split_words
+from lastleg.llm.batches import blank_out, bounded, offsets_of, ranges, split_words
 from lastleg.llm.licence_families import FAMILIES, GRANTS, LOOKALIKES, MENTIONS, VERSIONS, Family
 from lastleg.session import literal_table
 
@@ -37,6 +38,8 @@ _FINDING = pa.struct(
     }
 )
 _EXAMPLES_PER_FAMILY, _LONGEST_EXAMPLE, _WRAPPED_WORDS = 200, 2000, 16
+# How far a wrapped notice may run on, to either side of the paragraph that gives it away.
+_NEIGHBOURS = 4
 
 
 class NGrams:
@@ -98,11 +101,13 @@ class LicenceModel:
         probabilities = np.exp(_log_softmax(self.logits(split.values)))
         best, firsts = probabilities.argmax(axis=1), split.offsets.to_numpy()
         rows = np.flatnonzero((best > 0) & (probabilities.max(axis=1) >= min_probability))
-        numbers = rows - firsts[np.searchsorted(firsts, rows, "right") - 1]
+        owners = np.searchsorted(firsts, rows, "right") - 1
+        within = self.ngrams.pair_sets(split.values.take(rows))
+        around = self.ngrams.pair_sets(_passages(split.values, rows, firsts[owners], firsts[owners + 1]))
         findings = []
-        for row, number, pairs in zip(rows, numbers, self.ngrams.pair_sets(split.values.take(rows)), strict=True):
+        for row, number, own, nearby in zip(rows, rows - firsts[owners], within, around, strict=True):
             family = self.classes[best[row]]
-            share = _template_share(pairs, self.templates[family])
+            share = _template_share(nearby, [template for template in self.templates[family] if template & own])
             findings.append((number, family, probabilities[row, best[row]], share, share >= min_share))
         return pa.ListArray.from_arrays(np.searchsorted(rows, firsts), pa.array(findings, _FINDING))
 
@@ -151,7 +156,8 @@ def scan_licences(
     """Every row with its ``findings`` and ``licences``, which replace columns of those names.
 
     A finding is a ``paragraph``, counted from 0, whose ``family`` has at least ``min_probability``. It is
-    ``confirmed`` if its ``template_share`` reaches ``min_template_share``. ``licences`` lists the confirmed
+    ``confirmed`` if its ``template_share`` reaches ``min_template_share``: the share of a template's word pairs
+    that lie in it or within four paragraphs, at least one of them in it. ``licences`` lists the confirmed
     families in order of name. Both are empty for a null or empty text, and for one without a known licence.
     """
 
@@ -170,6 +176,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.replace_substring(words, "licenc", "licens"), occurrences, offsets
 
 
+def _passages(paragraphs: pa.Array, rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each of these paragraphs joined with its neighbours, as far as its own text reaches."""
+    starts = np.maximum(rows - _NEIGHBOURS, firsts)
+    lengths = np.minimum(rows + _NEIGHBOURS + 1, ends) - starts
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), paragraphs.take(ranges(starts, lengths))), " ")
+
+
 def _template_share(pairs: frozenset[int], templates: Sequence[frozenset[int]]) -> float:
     return max((len(pairs & template) / len(template) for template in templates if template), default=0.0)
 

@@ -1,6 +1,9 @@
+from textwrap import fill
+
 import pytest
 from pyspark.sql import functions as F
 
+from lastleg.llm.licence_families import FAMILIES
 from lastleg.llm.licences import scan_licences, train_licence_model
 from tests.llm.samples import by_id, documents
 
@@ -59,6 +62,20 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     assert scan_licences(docs, model, min_template_share=0.4).first().licences == ["MIT"]
 
 
+@pytest.mark.parametrize(("width", "margin"), [(80, ""), (72, " * "), (60, "# ")])
+def test_notices_wrapped_over_comment_lines_are_confirmed(spark, model, width, margin):
+    names = ["MIT", "Apache", "BSD", "GPL"]
+    texts = [fill(FAMILIES[name].notices[0], width, initial_indent=margin, subsequent_indent=margin) for name in names]
+    scanned = scan_licences(documents(spark, enumerate(texts)), model)
+    assert by_id(scanned, "licences") == {doc_id: ([name],) for doc_id, name in enumerate(names)}
+
+
+def test_a_notice_does_not_run_on_into_the_next_document(spark, model):
+    halves = FAMILIES["MIT"].notices[0].split(" of this ")
+    docs = documents(spark, enumerate(halves)).coalesce(1).sortWithinPartitions("doc_id")
+    assert by_id(scan_licences(docs, model), "licences") == {0: ([],), 1: ([],)}
+
+
 def test_odd_rows_with_a_model_from_an_empty_corpus(spark):
     model = train_licence_model(documents(spark, []))
     twice = "All rights reserved.\n\n" + "prose\n" * 200_000 + "Released under the MIT License."
