@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lastleg.llm.batches import flat_bytes, stretches, utf8_strings
+from lastleg.llm.plain_words import PlainWords, are_plain
 
 TOKEN_ID = np.dtype("<u4")
 _CACHE_BYTES = 48 << 20
@@ -70,10 +71,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._known = pa.schema({"word": pa.large_string(), "ids": pa.binary()}).empty_table()
-        self._by_word, self._separator = True, None
+        self._by_word, self._separator, self._plain_words = True, None, None
         self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tobytes() == self._ids_of(_PROBE)
         # A tokenizer that passes treats the start of a text like any other place, so words can share a call.
         self._separator = _plain_special_token(self._tokenizer) if self._by_word else None
+        self._plain_words = PlainWords.of(self._tokenizer) if self._by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the documents end to end, and each one's offset among them."""
@@ -93,15 +95,24 @@ class Encoder:
         known = places.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
         new_words = words.take(unknown)
-        new_ids = pa.array(self._tokenize(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        new_ids = self._encode_words(new_words)
         ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()).combine_chunks(), new_ids])
         if self._known.nbytes + new_ids.nbytes < _CACHE_BYTES:
             self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
-    def _tokenize(self, words: list[str]) -> Iterator[bytes]:
-        for first, last in stretches(np.fromiter(map(len, words), np.int64, len(words)), _CALL_CHARS):
-            yield from self._as_one_text(words[first:last]) or map(self._ids_of, words[first:last])
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._plain_words is None:
+            return self._tokenize(words)
+        plain = are_plain(words)
+        ids = pa.concat_arrays([self._tokenize(words.filter(~plain)), self._plain_words.encode(words.filter(plain))])
+        return ids.take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        texts, ids = words.to_numpy(zero_copy_only=False).tolist(), []
+        for first, last in stretches(pc.utf8_length(words).to_numpy(), _CALL_CHARS):
+            ids += self._as_one_text(texts[first:last]) or map(self._ids_of, texts[first:last])
+        return pa.array(ids, pa.binary())
 
     def _as_one_text(self, words: list[str]) -> list[bytes] | None:
         """Encode the words in one call, kept apart by a special token; ``None`` if there is none or a word holds it."""

@@ -12,11 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from lastleg.llm import queries, simple8b
 from lastleg.llm.differencing import balance
 from lastleg.llm.packing import pack_documents, plan_windows
+from lastleg.llm.plain_words import LETTERS, PlainWords, are_plain
 from lastleg.llm.token_files import ShardReader, read_token_files, write_token_files
 from lastleg.llm.tokenizing import TOKEN_ID, Encoder, Tokenization, vocabulary_file
 from tests.llm.samples import by_id, documents, made_up_words
@@ -58,6 +59,25 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected[first : first + 1500]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives(name):
+    tokenizer, random = Tokenizer.from_file(str(vocabulary_file(name))), Random(7)
+    words = [" " + "".join(random.choices(LETTERS, k=random.randint(1, 12))) for _ in range(5000)]
+    found = [np.frombuffer(ids, TOKEN_ID).tolist() for ids in PlainWords.of(tokenizer).encode(pa.array(words)).tolist()]
+    assert found == [encoding.ids for encoding in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert are_plain(pa.array(words)).all()
+    assert not are_plain(pa.array(["", " ", "a", "  a", " a\n", " a1", " it's", " e\u0301", " ×", " Σ"])).any()
+
+
+def test_tokenizers_that_do_more_than_respell_letters_get_no_short_way():
+    rewriting, splitting, extended = (Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json"))) for _ in range(3))
+    rewriting.normalizer = normalizers.Replace("ae", "ä")
+    at_capitals = pre_tokenizers.Split(Regex("[A-Z]"), "merged_with_next")
+    splitting.pre_tokenizer = pre_tokenizers.Sequence([at_capitals, splitting.pre_tokenizer])
+    extended.add_tokens(["courier"])
+    assert [PlainWords.of(tokenizer) for tokenizer in (rewriting, splitting, extended)] == [None] * 3
+
+
 def test_differencing_on_worked_examples():
     assert [load for load, _ in balance([8, 7, 6, 5, 4], 2)] == [16, 14]
     assert [load for load, _ in balance([8, 7, 6, 5, 4], 3)] == [11, 11, 8]
