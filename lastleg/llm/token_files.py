@@ -8,6 +8,7 @@ writes under a name of its own, so what a lost executor leaves behind is never r
 
 from __future__ import annotations
 
+import math
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
 from lastleg.llm.batches import bounded, offsets_of, stretches
@@ -59,12 +61,22 @@ def write_token_files(docs: DataFrame, tokenization: Tokenization, folder: str)
             yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **sizes}])
 
     with releasing_shuffles(spark):
-        shards = sorted(texts_of(one_row_per_id(docs)).orderBy("doc_id").mapInArrow(write, _SHARD).collect())
+        shards = sorted(_in_id_order(texts_of(one_row_per_id(docs))).mapInArrow(write, _SHARD).collect())
     starts = accumulate((shard.n_tokens for shard in shards), initial=0)
     manifest = literal_table(spark, [(*shard, start) for shard, start in zip(shards, starts)], _MANIFEST)
     manifest.coalesce(1).write.parquet(target / "manifest")
 
 
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """A partition per range of ids. The bounds come from that column alone; a plain sort reads all text for them."""
+    n_shards = shuffle_partitions(texts.sparkSession)
+    lowest = texts.approxQuantile("doc_id", [shard / n_shards for shard in range(n_shards)], 0.1 / n_shards)
+    # Bucketizer needs a bound, so a single shard gets one above every id.
+    bounds = sorted(set(lowest))[1:] or [2.0**64]
+    placed = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="doc_id", outputCol="shard").transform(texts)
+    return placed.repartitionById(len(bounds) + 1, placed["shard"].cast("int")).sortWithinPartitions("doc_id")
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32 bits."""
     source = Folder(spark, folder)
