@@ -2,12 +2,13 @@
 
 Every paragraph is scored by a multinomial logistic regression on the words and word pairs that it contains.
 One class, ``unknown``, stands for ordinary text, and is calibrated on held-out examples to how rare licences are.
-A predicted family counts once the paragraph also holds most of the word pairs of one of that family's templates.
+A family that scores above it counts once the paragraph also holds most of the word pairs of one of its templates.
 Notices are often wrapped over several lines, so the rest of a template may lie in the paragraphs next to it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise, product
@@ -77,14 +78,28 @@ class NGrams:
         first_pair = np.searchsorted(self._codes, len(self._words))
         return [frozenset(number for number in row if number >= first_pair) for row in self.lists(texts)]
 
+    def pair_counts(self, texts: pa.Array) -> list[Counter[int]]:
+        """How often each text has each known word pair."""
+        owners, codes = self._encode(texts)
+        features = np.searchsorted(self._codes, codes).clip(max=self.size - 1)
+        known = (self._codes[features] == codes) & (codes >= len(self._words))
+        counts = [Counter() for _ in range(len(texts))]
+        for owner, feature in zip(owners[known].tolist(), features[known].tolist(), strict=True):
+            counts[owner][feature] += 1
+        return counts
+
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Class 0 is ``unknown``. ``weights`` has a row per n-gram; ``templates`` has each family's sets of word pairs."""
+    """Class 0 is ``unknown``. ``weights`` has a row per n-gram; ``templates`` has each family's sets of word pairs.
+
+    ``framing`` has the word pairs that grants put around the name of any licence.
+    """
 
     classes: tuple[str, ...]
     ngrams: NGrams
     templates: Mapping[str, list[frozenset[int]]]
+    framing: frozenset[int]
     weights: np.ndarray
     intercepts: np.ndarray
 
@@ -98,18 +113,50 @@ class LicenceModel:
     def scan(self, texts: pa.Array, paragraph_break: str, min_probability: float, min_share: float) -> pa.ListArray:
         """The findings of each text."""
         split = pc.split_pattern(texts.fill_null(""), paragraph_break)
-        probabilities = np.exp(_log_softmax(self.logits(split.values)))
+        logits = self.logits(split.values)
+        probabilities = np.exp(_log_softmax(logits))
         best, firsts = probabilities.argmax(axis=1), split.offsets.to_numpy()
-        rows = np.flatnonzero((best > 0) & (probabilities.max(axis=1) >= min_probability))
+        rows = np.flatnonzero((best > 0) & (1 - probabilities[:, 0] >= min_probability))
         owners = np.searchsorted(firsts, rows, "right") - 1
-        within = self.ngrams.pair_sets(split.values.take(rows))
-        around = self.ngrams.pair_sets(_passages(split.values, rows, firsts[owners], firsts[owners + 1]))
-        findings = []
-        for row, number, own, nearby in zip(rows, rows - firsts[owners], within, around, strict=True):
-            family = self.classes[best[row]]
-            share = _template_share(nearby, [template for template in self.templates[family] if template & own])
-            findings.append((number, family, probabilities[row, best[row]], share, share >= min_share))
-        return pa.ListArray.from_arrays(np.searchsorted(rows, firsts), pa.array(findings, _FINDING))
+        within = self.ngrams.pair_counts(split.values.take(rows))
+        around = self.ngrams.pair_counts(_passages(split.values, rows, firsts[owners], firsts[owners + 1]))
+        findings = [[] for _ in range(len(texts))]
+        for row, owner, own, nearby in zip(rows, owners, within, around, strict=True):
+            shares, likeliest = self._confirmed(own, nearby, min_share), self.classes[best[row]]
+            if probabilities[row, best[row]] >= min_probability:
+                touched = [template for template in self.templates[likeliest] if not template.isdisjoint(own)]
+                shares[likeliest] = _template_share(frozenset(nearby), touched)
+            findings[owner] += [
+                (row - firsts[owner], family, probabilities[row, label], shares[family], shares[family] >= min_share)
+                for label, family in enumerate(self.classes)
+                if family in shares and logits[row, label] > logits[row, 0]
+            ]
+        return pa.array(findings, pa.list_(_FINDING))
+
+    def _confirmed(self, own: Counter[int], nearby: Counter[int], min_share: float) -> dict[str, float]:
+        """The template share of each family whose statement lies in the paragraph, or runs through it."""
+        stated = list(self._stated(own, min_share))
+        unclaimed = own - Counter(pair for _, _, pairs in stated for pair in pairs)
+        only_here = {pair for pair, count in unclaimed.items() if count == nearby[pair]}
+        stated += [entry for entry in self._stated(nearby, min_share) if entry[2] & only_here]
+        # Beside another statement, "All rights reserved" is part of that grant and no licence of its own.
+        separate = [entry for entry in stated if not entry[2] <= self.framing] or stated
+        return {family: share for family, share, _ in sorted(separate, key=lambda entry: entry[1])}
+
+    def _stated(self, pairs: Counter[int], min_share: float) -> Iterator[tuple[str, float, frozenset[int]]]:
+        """The family, share and word pairs of each template that is met, best fit first.
+
+        Each uses up its pairs, so that "CC BY-SA" is not read as "CC BY" as well.
+        """
+        candidates = [(family, template) for family, own in self.templates.items() for template in own if template]
+        while True:
+            left = frozenset(pairs)
+            candidates = [entry for entry in candidates if 0 < len(entry[1] & left) / len(entry[1]) >= min_share]
+            if not candidates:
+                return
+            family, template = max(candidates, key=lambda entry: (len(entry[1] & left), -len(entry[1])))
+            yield family, len(template & left) / len(template), template & left
+            pairs = pairs - Counter(template)
 
 
 def train_licence_model(
@@ -142,7 +189,8 @@ def train_licence_model(
 
     held_out = len(examples) // 5
     fitted = _fit(docs.sparkSession, ngrams, examples[held_out:])
-    model = LicenceModel((UNKNOWN, *families), ngrams, templates, *fitted)
+    framing = frozenset().union(*ngrams.pair_sets(GRANTS))
+    model = LicenceModel((UNKNOWN, *families), ngrams, templates, framing, *fitted)
     return _calibrate(model, examples[:held_out], licensed_share)
 
 
@@ -155,10 +203,12 @@ def scan_licences(
 ) -> DataFrame:
     """Every row with its ``findings`` and ``licences``, which replace columns of those names.
 
-    A finding is a ``paragraph``, counted from 0, whose ``family`` has at least ``min_probability``. It is
-    ``confirmed`` if its ``template_share`` reaches ``min_template_share``: the share of a template's word pairs
-    that lie in it or within four paragraphs, at least one of them in it. ``licences`` lists the confirmed
-    families in order of name. Both are empty for a null or empty text, and for one without a known licence.
+    A ``paragraph``, counted from 0, is examined if all families together have at least ``min_probability``. A
+    ``family`` that scores above ``unknown`` there is ``confirmed`` if its ``template_share`` reaches
+    ``min_template_share``: the share of a template's word pairs that lie in the paragraph or within four of it, at
+    least one of them in it. Every confirmed family is a finding, and so is the likeliest if it has
+    ``min_probability`` alone. ``licences`` lists the confirmed families in order of name. Both are empty for a null
+    or empty text, and for one without a known licence.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))

@@ -1,9 +1,10 @@
+from itertools import permutations, product
 from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
 
-from lastleg.llm.licence_families import FAMILIES
+from lastleg.llm.licence_families import FAMILIES, GRANTS
 from lastleg.llm.licences import scan_licences, train_licence_model
 from tests.llm.samples import by_id, documents
 
@@ -55,6 +56,27 @@ def test_every_statement_in_the_sample_is_found_and_no_prose_is_taken_for_one(co
     assert all("icense" in line or "rights" in line or "BY" in line for line, _ in found)
 
 
+def test_every_licence_of_a_paragraph_is_reported(spark, model):
+    # Made-up statements of two licences each, and notices run together without line breaks.
+    expected = {"Released under the MIT License or the Apache License 2.0": ["Apache", "MIT"]}
+    for names in permutations(FAMILIES, 2):
+        one, other = (FAMILIES[name] for name in names)
+        if one.names and other.names:
+            expected[f"Released under the {one.names[0]} or the {other.names[0]}."] = sorted(names)
+        if one.notices and other.notices:
+            expected[f"{max(one.notices, key=len)} {max(other.notices, key=len)}"] = sorted(names)
+    expected[" ".join(FAMILIES[name].notices[0] for name in ("MIT", "BSD", "Apache"))] = ["Apache", "BSD", "MIT"]
+    scanned = scan_licences(documents(spark, enumerate(expected)), model)
+    assert dict(scanned.select("text", "licences").collect()) == expected
+
+
+def test_one_grant_is_not_read_as_two_licences(spark, model):
+    cases = product(GRANTS[1:], ["MIT", "LGPL", "CC-BY-SA"])
+    expected = {grant.format(FAMILIES[name].names[0]): [name] for grant, name in cases}
+    scanned = scan_licences(documents(spark, enumerate(expected)), model)
+    assert dict(scanned.select("text", "licences").collect()) == expected
+
+
 def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     docs = documents(spark, [(1, "Permission is hereby granted, free of charge, to any person obtaining a copy")])
     row = scan_licences(docs, model).first()
