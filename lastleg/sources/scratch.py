@@ -7,7 +7,7 @@ column, and tells the optimizer its true size, which a broadcast decision needs.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import SparkFiles
@@ -41,14 +41,19 @@ def new_workspace(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/lastleg", label)
 
 
-def materialize(rows: DataFrame, workspace: OwnFolder | None = None, partition_by: str | None = None) -> DataFrame:
-    """Compute the rows once and return them without their lineage.
+def materialize(
+    rows: DataFrame,
+    workspace: OwnFolder | None = None,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Compute the rows once and return them without their lineage. ``options`` go to the Parquet writer.
 
     The files last as long as the workspace; without one, until the shared folder is cleaned.
     """
     spark = rows.sparkSession
     target = OwnFolder(spark, workspace.path, "rows") if workspace else new_workspace(spark, "rows")
-    rows.write.parquet(target.path, partitionBy=partition_by)
+    rows.write.options(**(options or {})).parquet(target.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(target.path)
 
 
