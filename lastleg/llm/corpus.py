@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from lastleg.sources.scratch import materialize, releasing_shuffles, temporary_w
 
 Stage = Callable[[DataFrame], DataFrame]
 BROADCAST_IDS = 1_000_000
+_EXACT_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
 
 
 @contextmanager
@@ -27,15 +28,17 @@ def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """The rows that have a ``doc_id``; of those that share one, a row with the greatest text.
+    """The rows that have a ``doc_id``; of those that share one, the row with the greatest text.
 
+    Between equal texts the whole row decides, compared as JSON, so the order of the input never matters.
     Ids are nearly always unique, which a look at that column alone confirms without moving any text.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     if identified.groupBy("doc_id").count().agg(F.max("count")).first()[0] in (None, 1):
         return identified
     packed = identified.select("doc_id", "text", F.struct("*").alias("row"))
-    return packed.groupBy("doc_id").agg(F.max_by("row", F.struct("text")).alias("row")).select("row.*")
+    rank = F.struct("text", F.to_json("row", _EXACT_TIMES))
+    return packed.groupBy("doc_id").agg(F.max_by("row", rank).alias("row")).select("row.*")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -68,7 +71,23 @@ def ascii_lower(text: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would repeat it at each use."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over nothing hands its start straight to its last function.
+    return F.aggregate(F.array().cast("array<int>"), value, lambda same, _: same, body)
+
+
+def record(**fields: Column) -> Column:
+    """A struct of the named values."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def bit(number: Column) -> Column:
+    """The long in which only this bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+
+
+def any_bits(*words: Column) -> Column:
+    """The bits that are set in any of the words."""
+    return reduce(lambda some, more: some.bitwiseOR(more), words)
 
 
 def join_except(pieces: Column, unwanted: Column, separator: str) -> Column:
