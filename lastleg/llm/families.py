@@ -2,7 +2,8 @@
 
 Most of a family lies close to its centre, the shingles that most members hold. Two sets overlap by at least
 their two overlaps with the centre, less its size. Those that are close enough are therefore all similar to
-each other: they form a clique, whose links can be counted without comparing any two of them.
+each other: they form a clique, whose links can be counted without comparing any two of them. The others are
+compared, but travel as their few differences from the centre.
 """
 
 from __future__ import annotations
@@ -17,12 +18,18 @@ from lastleg.operators.joins import lookup
 _VOTERS = 32
 
 
-def with_cliques(neighbourhoods: DataFrame, twins: DataFrame, percent: int, large_from: int, stage: Stage) -> DataFrame:
-    """Give each family a single one of its ``pivots``, and name it as the ``clique`` of the members that are in it."""
+def find_families(
+    neighbourhoods: DataFrame, twins: DataFrame, percent: int, large_from: int, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The neighbourhoods with one pivot for each family, and each such ``pivot`` with its ``centre``.
+
+    That pivot is also named as the ``clique`` of the members that are in it.
+    """
     members = neighbourhoods.withColumn("pivot", F.explode("pivots")).drop("pivots")
     large = stage(members.groupBy("pivot").agg(F.count("*").alias("crowd")).where(F.col("crowd") >= large_from))
     if large.isEmpty():
-        return neighbourhoods.withColumn("clique", F.lit(None).cast("long"))
+        no_centres = large.select("pivot", F.array("pivot").alias("centre"))
+        return neighbourhoods.withColumn("clique", F.lit(None).cast("long")), no_centres
 
     merged = stage(_merge_overlapping(members, large, stage))
     kin = merged.dropna(subset="family").join(twins.select("id", "size", "shared"), "id")
@@ -30,7 +37,7 @@ def with_cliques(neighbourhoods: DataFrame, twins: DataFrame, percent: int, larg
     certain_overlap = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
     close = (100 + percent) * certain_overlap >= 2 * percent * F.col("size")
     cliques = lookup(kin, centres, "family", spread_by="id").where(close).select("id", F.col("family").alias("clique"))
-    return stage(merged.drop("family", "crowd").join(cliques, "id", "left"))
+    return stage(merged.drop("family", "crowd").join(cliques, "id", "left")), centres.toDF("pivot", "centre")
 
 
 def clique_links(neighbourhoods: DataFrame, stage: Stage) -> DataFrame:

@@ -9,7 +9,8 @@ divided, without losing a pair, into neighbourhoods that get a tree each:
    sends its holders to the neighbourhood of one of them, its pivot.
 4. In a large family of near copies, those close to its centre are linked all at once (see ``families``).
 5. A large neighbourhood's tree is split into subtrees of bounded size, whose pairs Spark spreads over the cluster.
-   Within a task, a dual traversal finds the links. A pair counts only under the first pivot that it shares.
+   A family's sets travel as their differences from its centre, so its subtrees are few and light. Within a task, a
+   dual traversal finds the links. A pair counts only under the first pivot that it shares.
 
 Tasks return link counts and a spanning forest, never the pairs, and the forests are joined into components.
 """
@@ -25,17 +26,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.llm.corpus import Stage, one_row_per_id, staging, texts_of, without
-from lastleg.llm.families import clique_links, with_cliques
+from lastleg.llm.families import clique_links, find_families
 from lastleg.llm.shingles import shared_sets
-from lastleg.llm.signature_tree import Level, bitmaps, similar_pairs
+from lastleg.llm.signature_tree import Level, bitmaps, bitmaps_around, similar_pairs
 from lastleg.operators.components import smallest_connected
 from lastleg.operators.joins import lookup
+from lastleg.session import shuffle_partitions
 from lastleg.sources.scratch import materialize
 
 SHINGLE_WORDS, PERCENT = 5, 80
 SUBTREE_SETS = 512
 # A set this large takes up one more place in a subtree, which bounds a subtree's bytes as well.
 _SHINGLES_PER_PLACE = 1024
+# A family's bitmaps are narrow, as its sets hold much the same shingles. So this many of them share a place.
+_KIN_PER_PLACE = 16
 _LINKS = "id bigint, root bigint, links bigint"
 
 
@@ -47,7 +51,8 @@ def jaccard_join(
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer than ``shingle_words`` is one
     shingle; a null or blank one has none and links with nothing. Two documents link when their intersection is
     at least ``percent`` of their union. Shingles are compared as 64-bit hashes. ``subtree_sets`` sizes the tasks
-    and does not affect the result. Rows without an id are left out, and rows that share one count once.
+    and does not affect the result. Texts of any length are read whole. Rows without an id are left out, rows that
+    share one count once, and other columns are ignored. No documents give no rows.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent between 1 and 100")
@@ -55,8 +60,8 @@ def jaccard_join(
         sets = stage(shared_sets(texts_of(one_row_per_id(docs)), shingle_words, percent))
         twins = stage(_one_per_twin(sets))
         neighbourhoods = stage(_neighbourhoods(twins, percent, stage))
-        neighbourhoods = with_cliques(neighbourhoods, twins, percent, subtree_sets, stage)
-        subtrees = stage(_subtrees(twins, neighbourhoods, subtree_sets))
+        neighbourhoods, centres = find_families(neighbourhoods, twins, percent, subtree_sets, stage)
+        subtrees = stage(_subtrees(stage(_members(twins, neighbourhoods, centres)), centres, subtree_sets))
         found = _subtree_pairs(subtrees, percent).mapInArrow(partial(_traverse, percent), _LINKS)
         links = stage(found.union(clique_links(neighbourhoods, stage)))
         return materialize(_by_document(sets, stage(_linked_twins(twins, links, percent))))
@@ -94,70 +99,96 @@ def _neighbourhoods(twins: DataFrame, percent: int, stage: Stage) -> DataFrame:
     return sent.groupBy("id", "n_shared", "copies").agg(F.collect_set("pivot").alias("pivots"))
 
 
-def _subtrees(twins: DataFrame, neighbourhoods: DataFrame, subtree_sets: int) -> DataFrame:
-    """One row per subtree: its ``pivot``, its number, its ``sets`` and their range of sizes.
+def _members(twins: DataFrame, neighbourhoods: DataFrame, centres: DataFrame) -> DataFrame:
+    """A row for each set and ``pivot`` at which it must be compared, with its ``difference`` from the centre there.
 
-    A neighbourhood has ``n_open`` subtrees, followed by ``n_settled`` that hold its own clique.
+    That is the shingles which are in one of the two but not in both. Without a centre, it is the set itself.
     """
     members = neighbourhoods.withColumn("pivot", F.explode("pivots"))
+    is_one_clique = F.every(F.col("clique").isNotNull()) & (F.min("clique") == F.max("clique"))
+    unsettled = members.groupBy("pivot").agg(is_one_clique.alias("is_one_clique")).where("NOT is_one_clique")
+    with_sets = lookup(members, unsettled, "pivot", spread_by="id").join(twins.select("id", "size", "shared"), "id")
+    is_kin = F.col("centre").isNotNull()
+    unlike_centre = F.concat(F.array_except("shared", "centre"), F.array_except("centre", "shared"))
+    return lookup(with_sets, centres, "pivot", "left", spread_by="id", sample_from=members).select(
+        *("pivot", "id", "size", "copies", "pivots", "clique"),
+        is_kin.alias("is_kin"),
+        F.when(is_kin, unlike_centre).otherwise(F.col("shared")).alias("difference"),
+    )
+
+
+def _subtrees(members: DataFrame, centres: DataFrame, subtree_sets: int) -> DataFrame:
+    """One row per subtree: its ``pivot`` and ``centre``, its number, its ``sets`` and their range of sizes.
+
+    A neighbourhood has ``n_open`` subtrees, followed by ``n_settled`` that hold its own clique.
+    """
     settled, draw = F.col("clique").eqNullSafe(F.col("pivot")), F.xxhash64("id")
+    places = F.when(F.col("is_kin"), 1 / _KIN_PER_PLACE).otherwise(1) + F.size("difference") / _SHINGLES_PER_PLACE
 
     def subtrees_for(wanted: Column) -> Column:
-        return F.ceil(F.sum(F.when(wanted, 1 + F.col("n_shared") / _SHINGLES_PER_PLACE).otherwise(0)) / subtree_sets)
+        return F.ceil(F.sum(F.when(wanted, places).otherwise(0)) / subtree_sets)
 
     split = members.groupBy("pivot").agg(
-        subtrees_for(~settled).alias("n_open"),
-        subtrees_for(settled).alias("n_settled"),
-        (F.every(F.col("clique").isNotNull()) & (F.min("clique") == F.max("clique"))).alias("is_one_clique"),
+        subtrees_for(~settled).alias("n_open"), subtrees_for(settled).alias("n_settled")
     )
     number = F.when(settled, F.col("n_open") + F.pmod(draw, "n_settled")).otherwise(F.pmod(draw, "n_open"))
-    return (
-        lookup(members, split.where("NOT is_one_clique"), "pivot", spread_by="id")
-        .join(twins.select("id", "size", "shared"), "id")
+    subtrees = (
+        lookup(members, split, "pivot", spread_by="id")
         .groupBy("pivot", number.alias("subtree"), "n_open", "n_settled")
         .agg(
-            F.collect_list(F.struct("id", "size", "copies", "shared", "pivots", "clique")).alias("sets"),
+            F.collect_list(F.struct("id", "size", "copies", "difference", "pivots", "clique")).alias("sets"),
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
         )
     )
+    return lookup(subtrees, centres, "pivot", "left", spread_by="subtree", sample_from=members)
 
 
 def _subtree_pairs(subtrees: DataFrame, percent: int) -> DataFrame:
-    """The top of the traversal: each open subtree alone, and with each later sibling whose sizes are in reach."""
+    """The top of the traversal: each open subtree alone, and with each later sibling whose sizes are in reach.
+
+    Siblings are paired by their summaries, so sets move only for the pairs that those cannot rule out.
+    """
     number, last = F.col("subtree"), F.col("n_open") + F.col("n_settled") - 1
     unsettled = subtrees.where(number < F.col("n_open"))
     earlier = unsettled.where(number < last).withColumn("sibling", F.explode(F.sequence(number + 1, last)))
-    later = subtrees.where(number > 0).select(
-        "pivot",
-        number.alias("sibling"),
-        F.struct("sets", "smallest", "largest").alias("other"),
-        F.explode(F.sequence(F.lit(0), F.least(number, "n_open") - 1)).alias("subtree"),
-    )
+    later = subtrees.select("pivot", number.alias("sibling"), F.struct("smallest", "largest").alias("other"))
     lower, upper = F.greatest("smallest", "other.smallest"), F.least("largest", "other.largest")
-    siblings = earlier.join(later, ["pivot", "subtree", "sibling"]).where(100 * upper >= percent * lower)
-    alone = unsettled.select("pivot", "sets", F.size("sets").alias("n_left"))
-    return alone.union(siblings.select("pivot", F.concat("sets", "other.sets"), F.size("sets")))
+    pair = ["pivot", "subtree", "sibling"]
+    in_reach = earlier.join(later, ["pivot", "sibling"]).where(100 * upper >= percent * lower)
+    pairs = in_reach.select(pair).hint("shuffle_hash")
+
+    split = subtrees.where(last > 0)
+    ones = split.select("pivot", "subtree", "centre", "sets").join(pairs, ["pivot", "subtree"])
+    others = split.selectExpr("pivot", "subtree AS sibling", "sets AS other_sets").join(pairs, ["pivot", "sibling"])
+    # A pair is much work in few bytes, so the number of tasks is not left to follow the bytes.
+    ones, others = (side.repartition(shuffle_partitions(subtrees.sparkSession), *pair) for side in (ones, others))
+    alone = unsettled.select("pivot", "centre", "sets", F.size("sets").alias("n_left"))
+    siblings = ones.join(others.hint("merge"), pair)
+    return alone.union(siblings.select("pivot", "centre", F.concat("sets", "other_sets"), F.size("sets")))
 
 
 def _traverse(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(batch["pivot"].to_pylist(), batch["sets"], batch["n_left"].to_pylist(), strict=True)
-        found = np.hstack([_links(pivot, sets.values, n_left, percent) for pivot, sets, n_left in rows])
+        centres = (np.sort(np.array(centre or [], np.int64)) for centre in batch["centre"].to_pylist())
+        rows = zip(batch["pivot"].to_pylist(), centres, batch["sets"], batch["n_left"].to_pylist(), strict=True)
+        found = np.hstack([_links(pivot, centre, sets.values, n_left, percent) for pivot, centre, sets, n_left in rows])
         yield pa.record_batch(list(found), names=["id", "root", "links"])
 
 
-def _links(pivot: int, sets: pa.StructArray, n_left: int, percent: int) -> np.ndarray:
+def _links(pivot: int, centre: np.ndarray, sets: pa.StructArray, n_left: int, percent: int) -> np.ndarray:
     """Of the linked sets: their ids, one id that each is connected to, and how many documents each links with."""
     ids, sizes, copies = (sets.field(name).to_numpy() for name in ("id", "size", "copies"))
-    (shingles, holders), (pivots, senders) = (_flattened(sets.field(name)) for name in ("shared", "pivots"))
+    (shingles, holders), (pivots, senders) = (_flattened(sets.field(name)) for name in ("difference", "pivots"))
     earlier, cliques = pivots < pivot, sets.field("clique")
     met_before = bitmaps(pivots[earlier], senders[earlier], len(ids))
     same_clique = bitmaps(cliques.drop_null().to_numpy(), np.flatnonzero(cliques.is_valid()), len(ids))
-    leaves = Level(bitmaps(shingles, holders, len(ids)), sizes, sizes, np.hstack([met_before, same_clique]))
+    tokens = bitmaps_around(centre, shingles, holders, len(ids))
+    leaves = Level(tokens, sizes, sizes, np.hstack([met_before, same_clique]))
 
-    # Sets of one size band with the same least hash are probably alike, so they become neighbours.
-    least_hashes = np.minimum.reduceat(shingles, np.searchsorted(holders, np.arange(len(ids))))
+    # Sets of one size band whose differences have the same least hash are probably alike, so they become neighbours.
+    least_hashes = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least_hashes, holders, shingles)
     order = np.lexsort((sizes, least_hashes, np.floor(4 * np.log(sizes))))
     left, right = order[order < n_left], order[order >= n_left]
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))

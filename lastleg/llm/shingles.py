@@ -1,22 +1,21 @@
-"""Word-shingle sets as 64-bit hashes, and a corpus-wide census of how many documents hold each shingle."""
+"""Word-shingle sets as 64-bit hashes, and the part of each set that other documents hold too."""
 
 from __future__ import annotations
 
-import math
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastleg.llm.batches import offsets_of, ranges, split_words
-from lastleg.session import shuffle_partitions
+from lastleg.llm.census import with_census
 
 SHARED_SETS = "doc_id bigint, size bigint, twin binary, shared array<bigint>"
-_SHARD_BYTES, _ROW_BYTES = 8 << 20, 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,69 +43,25 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(hashes, repeats), offsets - np.searchsorted(repeats, offsets)
 
 
+def shingles_of_shard(width: int, shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ``shingle_sets`` of a table's ``text``."""
+    return shingle_sets(shard["text"].combine_chunks(), width)
+
+
 def shared_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Every document's set ``size``, and the shingles that it has ``shared`` with any other, rarest first.
 
     ``shared`` is null where they are under ``percent`` of the set, as no other document can then be that
     similar. Documents of equal size with equal shared shingles have the same ``twin`` digest.
-
-    Documents are dealt into shards of a fixed size. A shard reports each of its shingles once, in a packed array
-    per range of hashes, and gets a byte back for it. So a shingle costs a few bytes of shuffle and not a row, and
-    one that is in every document burdens no task.
     """
-    weight = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0]
-    n_shards = math.ceil((weight or 1) / _SHARD_BYTES)
-    tasks = min(n_shards, shuffle_partitions(texts.sparkSession))
-
-    def dealt_evenly(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(tasks, number).groupBy(number)
-
-    def report(shard: pa.Table) -> pa.Table:
-        return _report(shard, width, n_shards)
-
-    def keep_shared(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        return _keep_shared(shard, answers, width, percent)
+    shingles, keep_shared = partial(shingles_of_shard, width), partial(_keep_shared, percent)
+    return with_census(texts, F.octet_length("text"), shingles, keep_shared, SHARED_SETS)
 
-    shards = dealt_evenly(texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int")), "shard")
-    reports = shards.applyInArrow(report, "asker int, range int, hashes binary, counts binary")
-    answered = dealt_evenly(reports, "range").applyInArrow(_answer, "asker int, range int, commonness binary")
-    return shards.cogroup(dealt_evenly(answered, "asker")).applyInArrow(keep_shared, SHARED_SETS)
 
-
-def _report(shard: pa.Table, width: int, n_ranges: int) -> pa.Table:
-    """The high half of a hash picks its range, and only the low half is sent.
-
-    Shingles that collide in both seem more common than they are, which can cost time but never a link.
-    """
-    hashes, counts = np.unique(shingle_sets(shard["text"].combine_chunks(), width)[0], return_counts=True)
-    hash_ranges = ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32)
-    firsts = np.flatnonzero(np.diff(hash_ranges, prepend=-1))
-    bounds = np.append(firsts, len(hashes))
-    return pa.table(
-        {
-            "asker": np.full(len(firsts), shard["shard"][0].as_py(), np.int32),
-            "range": hash_ranges[firsts],
-            "hashes": _packed(hashes.astype(np.uint32), bounds),
-            "counts": _packed(np.minimum(counts, 0xFFFF).astype(np.uint16), bounds),
-        }
-    )
-
-
-def _answer(reports: pa.Table) -> pa.Table:
-    """A shingle's commonness is the whole logarithm of its number of documents, so 0 for a unique one."""
-    asked = reports["hashes"].to_pylist()
-    _, shingles = np.unique(np.frombuffer(b"".join(asked), np.uint32), return_inverse=True)
-    totals = np.bincount(shingles, np.frombuffer(b"".join(reports["counts"].to_pylist()), np.uint16))
-    commonness = _packed(np.log2(totals).astype(np.uint8)[shingles], offsets_of([len(row) // 4 for row in asked]))
-    return reports.select(["asker", "range"]).append_column("commonness", commonness)
-
-
-def _keep_shared(shard: pa.Table, answers: pa.Table, width: int, percent: int) -> pa.Table:
-    hashes, offsets = shingle_sets(shard["text"].combine_chunks(), width)
-    by_hash = np.frombuffer(b"".join(answers.sort_by("range")["commonness"].to_pylist()), np.uint8)
-    commonness = by_hash[np.unique(hashes, return_inverse=True)[1]]
+def _keep_shared(
+    percent: int, shard: pa.Table, hashes: np.ndarray, offsets: np.ndarray, commonness: np.ndarray
+) -> pa.Table:
     sizes, n_shared = np.diff(offsets), np.diff(offsets_of(commonness > 0)[offsets])
-
     twins, shared = [None] * len(sizes), [None] * len(sizes)
     for row in np.flatnonzero((sizes > 0) & (100 * n_shared >= percent * sizes)):
         rarest_first = offsets[row] + np.argsort(commonness[offsets[row] : offsets[row + 1]], kind="stable")
@@ -114,7 +69,3 @@ def _keep_shared(shard: pa.Table, answers: pa.Table, width: int, percent: int) -
         twins[row] = xxhash.xxh3_128_digest(shared[row].tobytes(), seed=int(sizes[row]))
     columns = {"twin": pa.array(twins, pa.binary()), "shared": pa.array(shared, pa.list_(pa.int64()))}
     return pa.table({"doc_id": shard["doc_id"], "size": sizes, **columns})
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.array([values[first:last].tobytes() for first, last in pairwise(bounds.tolist())], pa.binary())

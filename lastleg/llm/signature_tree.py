@@ -46,6 +46,18 @@ def bitmaps(tokens: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
     return rows
 
 
+def bitmaps_around(centre: np.ndarray, tokens: np.ndarray, owners: np.ndarray, n_sets: int) -> np.ndarray:
+    """The ``bitmaps`` of sets that are given by the tokens in which they differ from a sorted ``centre``."""
+    if not len(centre):
+        return bitmaps(tokens, owners, n_sets)
+    numbers = np.searchsorted(centre, tokens).clip(max=len(centre) - 1)
+    lacking = centre[numbers] == tokens
+    whole = np.packbits(np.arange((len(centre) // 64 + 1) * 64) < len(centre), bitorder="little").view(np.uint64)
+    rows, bits = np.tile(whole, (n_sets, 1)), numbers[lacking]
+    np.bitwise_xor.at(rows, (owners[lacking], bits >> 6), np.uint64(1) << (bits & 63).astype(np.uint64))
+    return np.hstack([rows, bitmaps(tokens[~lacking], owners[~lacking], n_sets)])
+
+
 def similar_pairs(left: Level, right: Level | None, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of leaf numbers ``(of left, of right)`` whose sets have a Jaccard similarity of ``percent`` or more.
 

@@ -1,49 +1,18 @@
-from itertools import combinations
-from random import Random
-
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lastleg.llm import census, signature_tree
 from lastleg.llm import jaccard_join as joining
-from lastleg.llm import shingles, signature_tree
 from lastleg.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from lastleg.llm.signature_tree import Level, bitmaps, similar_pairs
-from tests.llm.samples import by_id, documents, made_up_words
-
-
-def by_brute_force(texts, width, percent):
-    def shingle_set(words):
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
-
-    sets = [shingle_set(text.encode().lower().split()) for text in texts]
-    components, links = list(range(len(sets))), [0] * len(sets)
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and 100 * len(one & other) >= percent * len(one | other):
-            links[a], links[b] = links[a] + 1, links[b] + 1
-            low, high = sorted((components[a], components[b]))
-            components = [low if component == high else component for component in components]
-    return dict(enumerate(zip(map(len, sets), components, links, strict=True)))
-
-
-def made_up_corpus():
-    """Families that drift apart edit by edit, exact copies, shared boilerplate and filled-in templates."""
-    random = Random(4)
-    boilerplate, texts = made_up_words(random, 30), []
-    for _ in range(25):
-        family = [made_up_words(random, random.choice([2, 6, 20, 80, 150])) + boilerplate * random.randint(0, 1)]
-        for _ in range(random.choice([1, 4, 30])):
-            words = random.choice(family)
-            at = random.randint(0, len(words))
-            family.append(words[:at] + made_up_words(random, random.randint(0, 2)) + words[at + random.randint(0, 2) :])
-        texts += map(" ".join, family)
-    texts += [" ".join(boilerplate + made_up_words(random, extra)) for extra in range(8) for _ in range(3)]
-    random.shuffle(texts)
-    return texts
+from tests.llm.samples import by_id, documents
+from tests.llm.similar_texts import by_brute_force, made_up_corpus, made_up_family
 
 
 @pytest.mark.parametrize(("width", "percent", "subtree_sets"), [(5, 80, 6), (2, 55, 512)])
 def test_the_join_finds_what_comparing_all_pairs_does(spark, no_broadcast, monkeypatch, width, percent, subtree_sets):
-    monkeypatch.setattr(shingles, "_SHARD_BYTES", 20_000)
+    monkeypatch.setattr(census, "_SHARD_BYTES", 20_000)
     texts = made_up_corpus()
     found = jaccard_join(documents(spark, enumerate(texts)), width, percent, subtree_sets)
     assert by_id(found, "n_shingles", "component_id", "n_links") == by_brute_force(texts, width, percent)
@@ -57,16 +26,26 @@ def test_a_large_family_is_linked_without_comparing_its_close_members(spark, mon
         return pair_up(subtrees, percent)
 
     monkeypatch.setattr(joining, "_subtree_pairs", counting)
-    random = Random(9)
-    original, texts = made_up_words(random, 300), []
-    for edits in [2] * 600 + [5] * 8:
-        replaced = set(random.sample(range(300), edits))
-        texts.append(" ".join("other" if at in replaced else word for at, word in enumerate(original)))
+    texts = made_up_family([2] * 600 + [5] * 8)
     found = jaccard_join(documents(spark, enumerate(texts)), subtree_sets=16)
     assert by_id(found, "n_shingles", "component_id", "n_links") == by_brute_force(texts, 5, 80)
     assert 0 < traversed[0] < 150
 
 
+def test_doubling_a_family_near_the_threshold_doubles_what_is_shipped(spark, monkeypatch):
+    shipped, pair_up = [], joining._subtree_pairs
+
+    def weighing(subtrees, percent):
+        shipped.append(pair_up(subtrees, percent).agg(F.sum(F.size(F.flatten("sets.difference")))).first()[0])
+        return pair_up(subtrees, percent)
+
+    monkeypatch.setattr(joining, "_subtree_pairs", weighing)
+    texts = made_up_family([5] * 1600)
+    half, _ = (jaccard_join(documents(spark, enumerate(texts[:count]))) for count in (800, 1600))
+    assert by_id(half, "n_shingles", "component_id", "n_links") == by_brute_force(texts[:800], 5, 80)
+    assert shipped[0] < 800 * 60 and shipped[1] < 2.2 * shipped[0]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text = " ".join(f"w{number}" for number in range(200_000))
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two\x0bWORDS "), (5, "two words"), (5, "two words")]
