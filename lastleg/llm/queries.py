@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastleg.llm.bottom_k import Sketching
 from lastleg.llm.decontamination import find_contamination
 from lastleg.llm.exact_dedup import find_exact_copies
 from lastleg.llm.jaccard_join import jaccard_join
 from lastleg.llm.language_id import identify_languages, train_language_model
 from lastleg.llm.licences import scan_licences, train_licence_model
 from lastleg.llm.line_dedup import dedup_lines
+from lastleg.llm.minhash import minhash_groups
 from lastleg.llm.packing import pack_documents
 from lastleg.llm.piece_lattice import PieceTrie
 from lastleg.llm.token_files import read_token_files, write_token_files
 from lastleg.llm.tokenizing import TOKEN_ID, Tokenization, vocabulary_file
+from lastleg.llm.whitening import Grid, fit_whitening, whiten
 from lastleg.sources.scratch import new_workspace
 from lastleg.sources.tables import table_path
 
@@ -94,3 +97,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's coordinate on each of the sixteen leading components, with figures of the fit."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, n_components=16, grid=Grid(scale=64, offset=1_000_000))
+    each_coordinate = F.posexplode("whitened").alias("at", "whitened")
+    return whiten(embeddings, model).select("vec_id", "deviation", each_coordinate).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def word_pair_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates at 80% of its word pairs, and whether it is the one that stays."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), Sketching(shingle_words=2))
