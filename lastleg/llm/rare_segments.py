@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.corpus import Stage
+from lastleg.llm.corpus import Stage, staging
 from lastleg.llm.key_filter import FILTER_KEYS, KeyFilter
 from lastleg.llm.paragraph_keys import SegmentIndex, segment_count
 from lastleg.llm.segment_join import PLACE, LineMatching
@@ -41,13 +41,15 @@ def meeting_lines(lines: DataFrame, matching: LineMatching, stage: Stage) -> Dat
     """
     unsettled = lines.where(F.col("length") >= matching.paragraph_chars).withColumn("to_index", F.lit(True))
     width, found = matching.segment_chars, []
-    while passes := [_probe(index, size, unsettled, stage) for index, size in _passes(unsettled, matching, width)]:
-        windows, crowds, segments = (reduce(DataFrame.union, parts) for parts in zip(*passes, strict=True))
-        choices = stage(_rarest_segments(segments, crowds, matching, width))
-        found.append(stage(_meetings(choices, windows, stage)))
+    while passes := _passes(unsettled, matching, width):
+        with staging(lines.sparkSession, "segments") as stage_briefly:
+            probed = [_probe(index, size, unsettled, stage_briefly) for index, size in passes]
+            windows, crowds, segments = (reduce(DataFrame.union, parts) for parts in zip(*probed, strict=True))
+            choices = stage_briefly(_rarest_segments(segments, crowds, matching, width))
+            found.append(stage(_meetings(choices, windows, stage_briefly)))
+            if choices.where("cut_again").isEmpty():
+                break
         again = found[-1].where("cut_again").groupBy(PLACE).agg(F.max(F.col("needs").isNotNull()).alias("to_index"))
-        if choices.where("cut_again").isEmpty():
-            break
         unsettled, width = stage(with_text(again, unsettled.drop("to_index"), stage)), width // 2
     if not found:
         return None
@@ -65,7 +67,8 @@ def with_text(rows: DataFrame, lines: DataFrame, stage: Stage) -> DataFrame:
 
 def _passes(lines: DataFrame, matching: LineMatching, width: int) -> list[tuple[SegmentIndex, int]]:
     """Ranges that together cover all lengths, each with its number of segments."""
-    sizes = sorted(lines.where("to_index").groupBy("length").agg(F.sum(segment_count(F.col("length"), width))).collect())
+    n_segments = F.sum(segment_count(F.col("length"), width))
+    sizes = sorted(lines.where("to_index").groupBy("length").agg(n_segments).collect())
     share = max(sum(count for _, count in sizes) / _MOST_PASSES, FILTER_KEYS)
     ranges: list[list[int]] = []
     for length, count in sizes:
@@ -98,7 +101,7 @@ def _rarest_segments(segments: DataFrame, crowds: DataFrame, matching: LineMatch
     # Each segment that nobody looks for has used up an edit.
     edits_left, n_rare = edits - (n_segments - F.col("n_sought")), n_segments - F.col("n_common")
     # A second hit is not worth indexing a common segment for.
-    needs = F.when(n_rare == edits + 1, 1).otherwise(F.greatest(F.least(F.size("keys") - edits_left, F.lit(_HITS)), F.lit(1)))
+    needs = F.when((F.size("keys") >= edits_left + _HITS) & (n_rare != edits + 1), _HITS).otherwise(1)
     cut_again = F.lit(width // 2 >= _NARROWEST) & (n_rare <= edits) & (2 * n_rare > edits)
     return by_line.where(edits_left >= 0).select(
         *PLACE,
