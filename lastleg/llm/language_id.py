@@ -6,6 +6,9 @@ together, which the forward algorithm gives, so no language is held to another's
 
 Text is put in lower case, and ASCII digits and punctuation separate words. Pieces do not span words, so the
 likelihood is a product over words, and a batch works out each distinct word once.
+
+Comparing the known languages cannot show that a text is in none of them. For that, each language has a floor: the
+likelihood per character that nearly all of its held-out text reaches. A text fits if most of it reaches that too.
 """
 
 from __future__ import annotations
@@ -27,70 +30,86 @@ from lastleg.llm.corpus import staging
 from lastleg.llm.piece_lattice import Lattice, PieceTrie
 
 UNDETERMINED = "und"
-# The model is a table of pieces by languages that every task gets, so their number has a limit.
-MOST_LANGUAGES = 300
 _SMOOTHING = 0.05
 _LATTICE_BYTES = 1 << 16
+# One sampled document in this many is held out. This share of their bytes, counted in such steps, is under the floor.
+_HELD_OUT_EVERY, _UNDER_FLOOR, _FLOOR_STEP = 5, 0.05, 0.01
+# A text may have this many more bytes under the floor than above it, so that a rare word or two condemn none.
+_BYTES_OF_GRACE = 12
+_PREDICTION = "lang_pred string, score double, fits boolean"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probs`` has a row for each piece of the trie, and a column for each of ``languages``."""
+    """``log_probs`` has a row for each piece of the trie, and like ``floors`` a column for each of ``languages``."""
 
     trie: PieceTrie
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probs: np.ndarray
+    floors: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's most probable language, ``lang_pred``, and that probability, ``score``."""
-        best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """Each text's most probable language, ``lang_pred``, that probability, ``score``, and whether it ``fits``."""
+        best, scores, fits = np.full(len(texts), len(self.languages)), np.zeros(len(texts)), np.zeros(len(texts), bool)
         judged = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         if self.languages and judged.any():
-            evidence = self._log_likelihoods(texts)[judged] + self.log_priors
-            best[judged] = evidence.argmax(axis=1)
-            scores[judged] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            words, occurrences, offsets = _words(texts)
+            by_word, owners = self.word_log_likelihoods(words), np.repeat(np.arange(len(texts)), np.diff(offsets))
+            totals = np.column_stack([np.bincount(owners, column[occurrences], len(texts)) for column in by_word.T])
+            evidence = totals + self.log_priors
+            likeliest, n_bytes = evidence.argmax(axis=1), _spaced_bytes(words)[:, None]
+            best[judged] = likeliest[judged]
+            scores[judged] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)[judged]
+            above = by_word >= self.floors * _spaced_chars(words)[:, None]
+            signed_bytes = np.where(above, n_bytes, -n_bytes)[occurrences, likeliest[owners]]
+            fits = judged & (np.bincount(owners, signed_bytes, len(texts)) >= -_BYTES_OF_GRACE)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, scores, fits], ["lang_pred", "score", "fits"])
 
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        words, occurrences, offsets = _words(texts)
-        by_word = np.vstack([lattice.log_likelihoods(self.log_probs) for _, lattice in _lattices(self.trie, words)])
-        owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
-        return np.column_stack([np.bincount(owners, column[occurrences], len(texts)) for column in by_word.T])
+    def word_log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        """A row per word and a column per language."""
+        return np.vstack([lattice.log_likelihoods(self.log_probs) for _, lattice in _lattices(self.trie, words)])
 
 
 def train_language_model(
-    labelled: DataFrame, trie: PieceTrie, documents_per_language: int = 2000, passes: int = 3
+    labelled: DataFrame, trie: PieceTrie, documents_per_language: int = 2000, passes: int = 3, max_languages: int = 1000
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have both; with none, the model knows no language.
 
     Priors count all those rows. Piece probabilities are fitted on whole texts, at most ``documents_per_language``
-    of them, picked by a hash of ``doc_id``. Each of the ``passes`` is a Spark job over their word counts.
+    of them, picked by a hash of ``doc_id``. Each of the ``passes`` is a Spark job over their word counts. A fifth of
+    them is held out of all passes but the last, to set the floors on; a language with under five texts gets no floor.
+
+    Every task is sent four bytes for each piece and language. So that a column of free text cannot be taken for
+    labels, more than ``max_languages`` of them are an error; none is ever left out.
     """
+    if passes < 2:
+        raise ValueError("it takes two passes: one before the held-out texts are measured, and one after")
     rows = labelled.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
-    sizes = dict(rows.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    sizes = dict(rows.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(sizes) > max_languages:
+        raise ValueError(f"lang has more than max_languages = {max_languages} values")
     uniform = np.full((trie.size, len(sizes)), -np.log(trie.size), np.float32)
-    model = LanguageModel(trie, tuple(sizes), np.log(list(sizes.values())), uniform)
+    model = LanguageModel(trie, tuple(sizes), np.log(list(sizes.values())), uniform, np.full(len(sizes), -np.inf))
     if not sizes:
         return model
 
     with staging(labelled.sparkSession, "languages") as stage:
         sample = _sample(rows, sizes, documents_per_language)
-        counted = sample.mapInArrow(_count_words, "lang string, word string, count bigint")
-        words = stage(counted.groupBy("lang", "word").agg(F.sum("count").alias("count")))
-        for _ in range(passes):
-            model = _reestimate(model, words)
-    return model
+        counted = sample.mapInArrow(_count_words, "lang string, word string, count bigint, held_out bigint")
+        words = stage(counted.groupBy("lang", "word").agg(*(F.sum(name).alias(name) for name in ("count", "held_out"))))
+        rest = words.withColumn("count", F.col("count") - F.col("held_out")).where("count > 0")
+        for _ in range(passes - 1):
+            model = _reestimate(model, rest)
+        return _reestimate(replace(model, floors=_floors(model, words.where("held_out > 0"))), words)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred`` and its probability ``score``, which replace columns of those names.
 
-    Only the text decides. A null text, one without a letter, and any text under a model that knows no
-    language get ``und`` and 0.
+    Only the text decides, and all of it, however long. Of equally probable languages the first by name is given. A
+    null text, one without a letter, and any text under a model that knows no language get ``und`` and 0.
     """
     prediction = F.col("prediction")
     row = F.col("row").withField("lang_pred", prediction["lang_pred"]).withField("score", prediction["score"])
@@ -98,18 +117,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is told with at least this probability.
+    """The rows, unchanged, whose language is told with at least this probability, and which fit that language.
 
-    A model that knows no language has no grounds to reject a text, and keeps all that have a letter.
+    Noise and unknown scripts do not fit, while a text that only quotes some does. A model that knows no language has
+    no grounds to reject a text, and keeps all that have a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    accepted = (F.col("prediction.lang_pred") != UNDETERMINED) & (F.col("prediction.score") >= min_score)
+    accepted = F.col("prediction.fits") & (F.col("prediction.score") >= min_score)
     return _with_prediction(docs, model).where(accepted).select("row.*")
 
 
 def _with_prediction(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.predict(batch["text"]) for batch in bounded([pa.record_batch({"text": texts})])])
 
@@ -121,6 +141,14 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.utf8_lower(words), occurrences, offsets
 
 
+def _spaced_bytes(words: pa.Array) -> np.ndarray:
+    return pc.binary_length(words).to_numpy() + 1
+
+
+def _spaced_chars(words: pa.Array) -> np.ndarray:
+    return pc.utf8_length(words).to_numpy() + 1
+
+
 def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
     for first, last in stretches(pc.binary_length(words).to_numpy(), _LATTICE_BYTES):
         yield slice(first, last), Lattice(trie, words[first:last])
@@ -142,9 +170,16 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, batch in _by_language(bounded(batches)):
-        words, occurrences, _ = _words(batch["text"])
-        counts = np.bincount(occurrences, minlength=len(words))
-        yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words.cast(pa.string()), "count": counts})
+        words, occurrences, offsets = _words(batch["text"])
+        held_out = np.repeat(batch["place"].to_numpy() % _HELD_OUT_EVERY == 0, np.diff(offsets))
+        yield pa.record_batch(
+            {
+                "lang": pa.repeat(lang, len(words)),
+                "word": words.cast(pa.string()),
+                "count": np.bincount(occurrences, minlength=len(words)),
+                "held_out": np.bincount(occurrences[held_out], minlength=len(words)),
+            }
+        )
 
 
 def _expect(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,3 +198,16 @@ def _reestimate(model: LanguageModel, words: DataFrame) -> LanguageModel:
     uses = np.full(model.log_probs.shape, _SMOOTHING)
     uses.flat[totals["cell"].to_numpy()] += totals["uses"].to_numpy()
     return replace(model, log_probs=np.log(uses / uses.sum(axis=0)).astype(np.float32))
+
+
+def _floors(model: LanguageModel, held_out: DataFrame) -> np.ndarray:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, batch in _by_language(batches):
+            own = replace(model, log_probs=model.log_probs[:, [model.languages.index(lang)]])
+            per_char = own.word_log_likelihoods(batch["word"])[:, 0] / _spaced_chars(batch["word"])
+            n_bytes = _spaced_bytes(batch["word"]) * batch["held_out"].to_numpy()
+            yield pa.record_batch({"lang": batch["lang"], "steps": per_char // _FLOOR_STEP, "bytes": n_bytes})
+
+    measured = held_out.mapInArrow(measure, "lang string, steps double, bytes bigint")
+    steps = dict(measured.groupBy("lang").agg(F.percentile("steps", _UNDER_FLOOR, F.col("bytes"))).collect())
+    return np.array([steps.get(lang, -np.inf) * _FLOOR_STEP for lang in model.languages])

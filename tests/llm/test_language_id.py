@@ -1,3 +1,6 @@
+import re
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -47,6 +50,38 @@ def test_held_out_documents_are_identified_and_their_labels_never_read(spark, da
     assert all(0.25 <= row.score <= 1 and row.lang_pred != "xx" for row in rows)
 
 
+def test_predictions_equal_bayes_rule_over_every_segmentation(spark):
+    examples = [(1, "aa", "abab aba ab"), (2, "aa", "ab b"), (3, "zz", "ba bé baba")]
+    model = train_language_model(labelled(spark, examples), PieceTrie(PIECES))
+    texts = ["".join(Random(seed).choices("abAé ,", k=7)) + "b" for seed in range(40)]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        chances = np.array([2.0, 1.0])
+        for word in re.findall("[abé]+", row.text.lower()):
+            chances *= sum(np.exp(model.log_probs[cut].sum(axis=0, dtype=float)) for cut in segmentations(f" {word}".encode()))
+        assert (row.lang_pred, row.score) == (model.languages[chances.argmax()], pytest.approx(max(chances) / sum(chances)))
+
+
+def test_noise_and_unknown_scripts_are_dropped_and_clean_text_stays(spark, data_root):
+    docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    model, unseen = train_language_model(docs.where("doc_id % 2 = 0"), queries.language_pieces()), docs.where("doc_id % 2 = 1")
+    assert keep_identified(unseen, model).count() >= 0.99 * unseen.count()
+
+    # Made-up noise, greetings in scripts that the sample lacks, and a clean text that quotes them.
+    random, clean = Random(0), keep_identified(unseen, model).where("length(text) > 2000").first().text
+    noise = [" ".join("".join(random.choices(letters, k=6)) for _ in range(30)) for letters in ("bcdfgkqxz", "abcdef")]
+    noise += ["สวัสดีครับ ยินดีต้อนรับ", "مرحبا بكم في المدينة", "Добро пожаловать в наш город", "欢迎来到我们的城市"]
+    kept = keep_identified(documents(spark, enumerate([" ".join([clean, *noise]), *noise])), model)
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
+def test_ties_go_to_the_first_name_and_too_many_labels_are_refused(spark):
+    twins = labelled(spark, [(1, "zz", "ab ba"), (2, "aa", "ab ba")])
+    model = train_language_model(twins, PieceTrie(PIECES))
+    assert identify_languages(documents(spark, [(1, "ab")]), model).select("lang_pred", "score").first() == ("aa", 0.5)
+    with pytest.raises(ValueError, match="max_languages"):
+        train_language_model(twins, PieceTrie(PIECES), max_languages=1)
+
+
 def test_odd_rows(spark):
     examples = [(1, "aa", "abab aba ab")] * 2 + [(None, "zz", "zéz zéé"), (3, None, "b"), (4, "qq", None)]
     model = train_language_model(labelled(spark, [*examples, (5, "zz", "")]), PieceTrie(PIECES))
