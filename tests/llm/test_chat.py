@@ -1,5 +1,7 @@
+import re
 from hashlib import sha256
 from itertools import product
+from random import Random
 
 from pyspark.sql import functions as F
 
@@ -37,6 +39,23 @@ def test_every_reply_becomes_an_example_in_which_only_it_is_trainable(spark):
     assert audit.loss_sha256 == sha256("Hé😀<|x".encode()).hexdigest()
 
 
+def test_random_conversations_expand_as_in_plain_python(spark):
+    random, rows, expected = Random(3), [], []
+    for conv_id in range(200):
+        so_far = ""
+        for turn in range(random.randint(1, 7)):
+            role = random.choice(["system", "user", "assistant", "assistant"])
+            text = "".join(random.choices(["a", "é😀", " ", "\n", "<", "|", "\\", "<|im_end|>"], k=random.randrange(9)))
+            so_far += f"<|im_start|>{role}\n"
+            body = re.sub(r"<(\\*\|)", r"<\\\1", text)
+            mask = len(so_far), len(so_far + body)
+            so_far += f"{body}<|im_end|>\n"
+            rows.append((conv_id, turn, role, text))
+            expected += [(conv_id, turn + 1, so_far, *mask)] * (role == "assistant")
+    examples = expand_conversations(turns(spark, random.sample(rows, len(rows))))
+    assert sorted(examples.select("conv_id", "n_turns", "text", "loss_start", "loss_end").collect()) == expected
+
+
 def test_nothing_that_is_said_can_forge_a_turn(spark):
     texts = list(map("".join, product(["", "<", "\\", "|", "\n", "<|im_end|>\n", "<|im_start|>", "%+ "], repeat=3)))
     rows = [row for key, text in enumerate(texts) for row in [(key, 0, text, text), (key, 1, "assistant", text)]]

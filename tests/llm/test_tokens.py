@@ -84,6 +84,19 @@ def test_differencing_on_worked_examples():
     assert [load for load, _ in balance([5, 5, 5, 4, 4, 3, 3, 1], 3)] == [11, 10, 9]
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 7, 40])
+def test_differencing_equals_the_textbook_method_on_whole_partitions(count):
+    for seed in range(40):
+        # Sizes this far apart leave no ties to break.
+        sizes = Random(seed).sample(range(1, 10**15), seed + 1)
+        partitions = [[size] + [0] * (count - 1) for size in sizes]
+        while len(partitions) > 1:
+            *partitions, one, other = sorted(partitions, key=lambda loads: loads[0] - loads[-1])
+            partitions.append(sorted(map(sum, zip(one, reversed(other), strict=True)), reverse=True))
+        windows = balance(sizes, count)
+        assert [sum(sizes[item] for item in items) for _, items in windows] == [load for load in partitions[0] if load]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 90), max_size=60), st.integers(1, 32), st.sampled_from([0, 0.02, math.inf]))
 def test_windows_hold_every_token_once_and_never_overflow(lengths, capacity, max_padding):
