@@ -6,55 +6,75 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """The names that a licence goes by, and passages of its published text or recommended notice."""
+    """The names that a licence goes by, and passages of its published text or recommended notice.
+
+    ``short_names`` also mean other things. ``terms`` is a passage that only the licence's full text has, and
+    ``cites`` are the families which that text names or quotes without granting them.
+    """
 
     names: tuple[str, ...]
-    notices: tuple[str, ...]
+    notices: tuple[str, ...] = ()
+    short_names: tuple[str, ...] = ()
+    terms: tuple[str, ...] = ()
+    cites: tuple[str, ...] = ()
 
 
-def _gnu_notices(name: str) -> tuple[str, ...]:
-    return (
-        f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} "
+def _gnu(name: str, initials: str, *terms: str, former_names: tuple[str, ...] = ()) -> Family:
+    notices = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
         "as published by the Free Software Foundation",
-        f"You should have received a copy of the {name} along with this program.",
-        f"See the {name} for more details.",
+        f"You should have received a copy of the GNU {name} along with this program.",
+        f"See the GNU {name} for more details.",
     )
+    names = (f"GNU {name}", name, f"GNU {initials}", f"{initials}-3.0", f"{initials}v3", *former_names)
+    return Family(names, notices, (initials,), terms, ("GPL", "LGPL", "AGPL"))
+
+
+def _creative_commons(*variants: tuple[str, str]) -> Family:
+    spellings = ("CC BY{0}", "Creative Commons Attribution{1}", "Creative Commons BY{0}")
+    return Family(tuple(spelling.format(*variant) for variant in variants for spelling in spellings))
 
 
+RESERVATION = "All rights reserved."
 FAMILIES = {
     "MIT": Family(
-        ("MIT License", "Expat License", "SPDX-License-Identifier: MIT"),
+        ("MIT License", "Expat License"),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction",
             "The above copyright notice and this permission notice shall be included in all copies or substantial "
             "portions of the Software.",
         ),
+        short_names=("MIT", "Expat"),
     ),
     "Apache": Family(
-        ("Apache License", "Apache Software License", "Apache-2.0"),
+        ("Apache License", "Apache Software License", "Apache-2.0 License"),
         (
             "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
             "compliance with the License.",
             "Unless required by applicable law or agreed to in writing, software distributed under the License is "
             "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
         ),
+        short_names=("Apache",),
+        terms=("License shall mean the terms and conditions for use, reproduction, and distribution as defined by",),
     ),
     "BSD": Family(
-        ("BSD License", "New BSD License", "BSD-3-Clause", "BSD-2-Clause"),
+        ("BSD License", "New BSD License", "BSD-3-Clause", "3-clause BSD", "BSD-style license"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met",
             "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
             "following disclaimer.",
         ),
+        short_names=("BSD",),
     ),
     "ISC": Family(
-        ("ISC License", "SPDX-License-Identifier: ISC"),
+        ("ISC License",),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted",
         ),
+        short_names=("ISC",),
     ),
     "MPL": Family(
         ("Mozilla Public License", "MPL-2.0"),
@@ -62,68 +82,54 @@ FAMILIES = {
             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
             "If a copy of the MPL was not distributed with this file, You can obtain one at",
         ),
+        short_names=("MPL",),
+        terms=("Contributor means each individual or legal entity that creates, contributes to the creation of",),
+        cites=("GPL", "LGPL", "AGPL"),
     ),
-    "GPL": Family(
-        ("GNU General Public License", "GNU GPL", "GPL-3.0", "GPL-2.0", "GNU GPLv3"),
-        _gnu_notices("GNU General Public License"),
+    "GPL": _gnu(
+        "General Public License",
+        "GPL",
+        "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change",
     ),
-    "LGPL": Family(
-        ("GNU Lesser General Public License", "GNU LGPL", "LGPL-3.0", "LGPL-2.1"),
-        _gnu_notices("GNU Lesser General Public License"),
+    "LGPL": _gnu(
+        "Lesser General Public License",
+        "LGPL",
+        "License, applies to some specially designated software",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3",
+        former_names=("GNU Library General Public License", "Library General Public License"),
     ),
-    "AGPL": Family(
-        ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0"),
-        _gnu_notices("GNU Affero General Public License"),
+    "AGPL": _gnu(
+        "Affero General Public License",
+        "AGPL",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works",
+    ),
+    "CC-BY": _creative_commons(("", "")),
+    "CC-BY-SA": _creative_commons(("-SA", "-ShareAlike"), ("-SA", " Share Alike")),
+    "CC-BY-ND": _creative_commons(("-ND", "-NoDerivatives"), ("-ND", "-NoDerivs")),
+    "CC-BY-NC": _creative_commons(
+        ("-NC", "-NonCommercial"),
+        ("-NC", " Non-Commercial"),
+        ("-NC-SA", "-NonCommercial-ShareAlike"),
+        ("-NC-ND", "-NonCommercial-NoDerivatives"),
     ),
-    "CC-BY": Family(("CC BY", "Creative Commons Attribution", "Creative Commons Attribution License"), ()),
-    "CC-BY-SA": Family(("CC BY-SA", "Creative Commons Attribution-ShareAlike"), ()),
-    "CC-BY-ND": Family(("CC BY-ND", "Creative Commons Attribution-NoDerivatives"), ()),
-    "CC-BY-NC": Family(("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"), ()),
     "public-domain": Family(
-        ("CC0 1.0", "Creative Commons Zero", "CC0 Public Domain Dedication"),
+        ("CC0 1.0", "CC0", "Creative Commons Zero", "CC0 Public Domain Dedication", "Unlicense"),
         (
             "This is free and unencumbered software released into the public domain.",
             "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
             "to this work.",
             "This work is dedicated to the public domain.",
+            "This work is hereby placed in the public domain.",
         ),
+        terms=("Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons",),
     ),
     "proprietary": Family(
         (),
         (
-            "All rights reserved.",
+            RESERVATION,
             "No part of this publication may be reproduced, distributed, or transmitted in any form or by any means "
             "without the prior written permission of the publisher",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
         ),
     ),
 }
-
-# Ways to put a work under a named licence, and the versions that may follow the name.
-GRANTS = (
-    "{}",
-    "License: {}",
-    "Licensed under {}.",
-    "Released under the {}.",
-    "This work is licensed under a {}.",
-    "This project is distributed under the terms of the {}.",
-    "Text is available under the {}; additional terms may apply.",
-    "Use of this source code is governed by the {}.",
-    "Copyright (c) the authors. All rights reserved. Licensed under the {}.",
-)
-VERSIONS = ("", "", "", ", version 2", ", version 3 or later", " 3.0", " 4.0", " 4.0 International")
-
-# Sentences that name a licence, or use its vocabulary, without granting anything.
-MENTIONS = ("Who wrote the {}, and why?", "We compared the {} with others.", "Critics argue that the {} is too long.")
-LOOKALIKES = (
-    "You need a license to drive.",
-    "The bar lost its license under the new terms.",
-    "All seats are reserved for the general public.",
-    "Human rights apply to all.",
-    "The study was released by MIT.",
-    "The Apache server is under load.",
-    "Permission was granted to use the commons free of charge.",
-    "This work is a copy of the second version.",
-    "The domain is open to the public.",
-    "Licensed dealers must retain a copy of the notice.",
-)

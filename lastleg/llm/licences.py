@@ -1,34 +1,30 @@
 """Finding licence statements with a trained paragraph classifier, confirmed against templates.
 
-Every paragraph is scored by a multinomial logistic regression on the words and word pairs that it contains.
-One class, ``unknown``, stands for ordinary text, and is calibrated on held-out examples to how rare licences are.
-A family that scores above it counts once the paragraph also holds most of the word pairs of one of its templates.
-Notices are often wrapped over several lines, so the rest of a template may lie in the paragraphs next to it.
+Paragraphs are unwrapped and scored by a multinomial logistic regression on their words and word pairs. That is done a
+sentence at a time, so that a statement is neither drowned by the rest of its paragraph nor undone by a "not" elsewhere
+in it. Besides the families, there is a class for ordinary text and one, ``unknown``, for licences that are not listed;
+both are calibrated on unseen wordings (``licence_training``). A prediction counts once the words also align with one
+of that family's templates (``licence_templates``).
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import pairwise, product
-from random import Random
-from string import ascii_lowercase, digits
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lastleg.llm.batches import blank_out, bounded, offsets_of, ranges, split_words
-from lastleg.llm.licence_families import FAMILIES, GRANTS, LOOKALIKES, MENTIONS, VERSIONS, Family
-from lastleg.session import literal_table
+from lastleg.llm.batches import bounded
+from lastleg.llm.licence_families import FAMILIES, Family
+from lastleg.llm.licence_templates import Passage, Statement, Templates
+from lastleg.llm.licence_training import NONE, Classifier, train_classifier
+from lastleg.llm.licence_words import sentences
 
-UNKNOWN = "unknown"
 _FINDING = pa.struct(
     {
         "paragraph": pa.int64(),
@@ -38,253 +34,101 @@ _FINDING = pa.struct(
         "confirmed": pa.bool_(),
     }
 )
-_EXAMPLES_PER_FAMILY, _LONGEST_EXAMPLE, _WRAPPED_WORDS = 200, 2000, 16
-# How far a wrapped notice may run on, to either side of the paragraph that gives it away.
-_NEIGHBOURS = 4
-
-
-class NGrams:
-    """Numbers for the words and word pairs of some texts. Other n-grams carry no weight, and are not counted."""
-
-    def __init__(self, texts: Sequence[str]) -> None:
-        self._words = _words(pa.array(texts))[0].unique()
-        self._codes = np.unique(self._encode(pa.array(texts))[1])
-        self.size = len(self._codes)
-
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, occurrences, offsets = _words(texts)
-        numbers = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)[occurrences]
-        places = np.flatnonzero(numbers >= 0)
-        numbers, owners = numbers[places], np.searchsorted(offsets, places, "right") - 1
-        paired = np.flatnonzero((np.diff(places) == 1) & (np.diff(owners) == 0))
-        pairs = (numbers[paired] + 1) * len(self._words) + numbers[paired + 1]
-        return np.concatenate([owners, owners[paired]]), np.concatenate([numbers, pairs])
-
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A sparse matrix by rows: the known n-grams of all the texts end to end, and each text's offset."""
-        owners, codes = self._encode(texts)
-        features = np.searchsorted(self._codes, codes).clip(max=self.size - 1)
-        cells = np.sort((owners * self.size + features)[self._codes[features] == codes])
-        owners, features = np.divmod(cells[np.diff(cells, prepend=-1) > 0], self.size)
-        return features, np.searchsorted(owners, np.arange(len(texts) + 1))
-
-    def lists(self, texts: Sequence[str]) -> list[list[int]]:
-        """The known n-grams of each text."""
-        features, offsets = self.find(pa.array(texts, pa.string()))
-        return [features[first:last].tolist() for first, last in pairwise(offsets)]
-
-    def pair_sets(self, texts: Sequence[str]) -> list[frozenset[int]]:
-        """The known word pairs of each text."""
-        first_pair = np.searchsorted(self._codes, len(self._words))
-        return [frozenset(number for number in row if number >= first_pair) for row in self.lists(texts)]
-
-    def pair_counts(self, texts: pa.Array) -> list[Counter[int]]:
-        """How often each text has each known word pair."""
-        owners, codes = self._encode(texts)
-        features = np.searchsorted(self._codes, codes).clip(max=self.size - 1)
-        known = (self._codes[features] == codes) & (codes >= len(self._words))
-        counts = [Counter() for _ in range(len(texts))]
-        for owner, feature in zip(owners[known].tolist(), features[known].tolist(), strict=True):
-            counts[owner][feature] += 1
-        return counts
+# A sampled sentence with this share of a template is not taken as an example of ordinary text.
+_SUSPECT_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Class 0 is ``unknown``. ``weights`` has a row per n-gram; ``templates`` has each family's sets of word pairs.
+    """A classifier that predicts families, and the templates that confirm them."""
 
-    ``framing`` has the word pairs that grants put around the name of any licence.
-    """
-
-    classes: tuple[str, ...]
-    ngrams: NGrams
-    templates: Mapping[str, list[frozenset[int]]]
-    framing: frozenset[int]
-    weights: np.ndarray
-    intercepts: np.ndarray
+    classifier: Classifier
+    templates: Templates
 
-    def logits(self, paragraphs: pa.Array) -> np.ndarray:
-        """A row per paragraph and a column per class."""
-        features, offsets = self.ngrams.find(paragraphs)
-        logits, filled = np.tile(self.intercepts, (len(paragraphs), 1)), np.flatnonzero(np.diff(offsets))
-        logits[filled] += np.add.reduceat(self.weights[features], offsets[filled])
-        return logits
-
-    def scan(self, texts: pa.Array, paragraph_break: str, min_probability: float, min_share: float) -> pa.ListArray:
-        """The findings of each text."""
-        split = pc.split_pattern(texts.fill_null(""), paragraph_break)
-        logits = self.logits(split.values)
-        probabilities = np.exp(_log_softmax(logits))
-        best, firsts = probabilities.argmax(axis=1), split.offsets.to_numpy()
-        rows = np.flatnonzero((best > 0) & (1 - probabilities[:, 0] >= min_probability))
-        owners = np.searchsorted(firsts, rows, "right") - 1
-        within = self.ngrams.pair_counts(split.values.take(rows))
-        around = self.ngrams.pair_counts(_passages(split.values, rows, firsts[owners], firsts[owners + 1]))
+    def scan(self, texts: pa.Array, min_probability: float, min_share: float) -> pa.ListArray:
+        """The findings of each text. Only texts with a likely statement are looked at word by word."""
+        parts, owners, starts = sentences(texts)
+        chances = self.classifier.probabilities(parts)
         findings = [[] for _ in range(len(texts))]
-        for row, owner, own, nearby in zip(rows, owners, within, around, strict=True):
-            shares, likeliest = self._confirmed(own, nearby, min_share), self.classes[best[row]]
-            if probabilities[row, best[row]] >= min_probability:
-                touched = [template for template in self.templates[likeliest] if not template.isdisjoint(own)]
-                shares[likeliest] = _template_share(frozenset(nearby), touched)
-            findings[owner] += [
-                (row - firsts[owner], family, probabilities[row, label], shares[family], shares[family] >= min_share)
-                for label, family in enumerate(self.classes)
-                if family in shares and logits[row, label] > logits[row, 0]
-            ]
+        for owner, rows in groupby(np.flatnonzero(1 - chances[:, 0] >= min_probability), owners.__getitem__):
+            passage, predicted = Passage(texts[owner].as_py()), {}
+            for row in rows:
+                sentence = passage.words_in(starts[row], parts[row].as_buffer().size)
+                predicted.update(self._predictions(passage, sentence, chances[row], min_probability, min_share))
+            findings[owner] = list(self._findings(passage, predicted, min_share))
         return pa.array(findings, pa.list_(_FINDING))
 
-    def _confirmed(self, own: Counter[int], nearby: Counter[int], min_share: float) -> dict[str, float]:
-        """The template share of each family whose statement lies in the paragraph, or runs through it."""
-        stated = list(self._stated(own, min_share))
-        unclaimed = own - Counter(pair for _, _, pairs in stated for pair in pairs)
-        only_here = {pair for pair, count in unclaimed.items() if count == nearby[pair]}
-        stated += [entry for entry in self._stated(nearby, min_share) if entry[2] & only_here]
-        # Beside another statement, "All rights reserved" is part of that grant and no licence of its own.
-        separate = [entry for entry in stated if not entry[2] <= self.framing] or stated
-        return {family: share for family, share, _ in sorted(separate, key=lambda entry: entry[1])}
-
-    def _stated(self, pairs: Counter[int], min_share: float) -> Iterator[tuple[str, float, frozenset[int]]]:
-        """The family, share and word pairs of each template that is met, best fit first.
-
-        Each uses up its pairs, so that "CC BY-SA" is not read as "CC BY" as well.
-        """
-        candidates = [(family, template) for family, own in self.templates.items() for template in own if template]
-        while True:
-            left = frozenset(pairs)
-            candidates = [entry for entry in candidates if 0 < len(entry[1] & left) / len(entry[1]) >= min_share]
-            if not candidates:
-                return
-            family, template = max(candidates, key=lambda entry: (len(entry[1] & left), -len(entry[1])))
-            yield family, len(template & left) / len(template), template & left
-            pairs = pairs - Counter(template)
+    def _predictions(
+        self, passage: Passage, sentence: range, row: np.ndarray, min_probability: float, min_share: float
+    ) -> list[tuple[Statement, float]]:
+        """The best statement, and the probability, of each family that is confirmed or probable in a sentence."""
+        chances = dict(zip(self.classifier.classes, row.tolist(), strict=True))
+        ordinary = chances.pop(NONE)
+        possible = {family for family, chance in chances.items() if chance >= min_probability * (chance + ordinary)}
+        probable = {family for family, chance in chances.items() if chance > 0.5 and sentence}
+
+        stated = self.templates.statements(passage, sentence, min_share)
+        stated.sort(key=lambda one: (one.share, len(one.words)))
+        # A grant of two licences stands or falls as one.
+        upheld = {one.words for one in stated if one.share >= min_share and one.family in possible}
+        best = {family: Statement(family, "nothing", 0.0, sentence) for family in probable}
+        best |= {one.family: one for one in stated if one.words in upheld or one.family in probable}
+        return [(best[family], chances[family]) for family in sorted(best)]
+
+    def _findings(self, passage: Passage, predicted: dict[Statement, float], min_share: float) -> Iterator[tuple]:
+        incidental = self.templates.incidental(list(predicted), min_share)
+        line_ends = np.flatnonzero(np.frombuffer(passage.data, np.uint8) == ord("\n"))
+        for found, chance in predicted.items():
+            if found not in incidental:
+                line = line_ends.searchsorted(passage.starts[found.words.start])
+                yield line, found.family, chance, found.share, found.share >= min_share
 
 
 def train_licence_model(
-    docs: DataFrame,
-    families: Mapping[str, Family] = FAMILIES,
-    sample_paragraphs: int = 2000,
-    licensed_share: float = 0.05,
+    docs: DataFrame, families: Mapping[str, Family] = FAMILIES, sample_sentences: int = 2000
 ) -> LicenceModel:
-    """Fit the classifier on variations of the families' names and notices, against ordinary text.
+    """Fit the classifier on made-up statements of the families, against mentions, denials and ordinary text.
 
-    Ordinary text is at most ``sample_paragraphs`` lines of ``docs``, picked by hash, less any that match a
-    template; an empty corpus leaves only the built-in counterexamples. A fifth of all examples is held out for
-    calibration, which assumes that ``licensed_share`` of the paragraphs to be scanned state a licence.
+    Ordinary text is at most ``sample_sentences`` sentences of ``docs``, of any length and picked by hash, less any
+    that resemble a template. An empty corpus leaves only the built-in counterexamples.
     """
-    statements = {name: _statements(family) for name, family in families.items()}
-    names = [name for family in families.values() for name in family.names]
-    counterexamples = [*LOOKALIKES * 10, *(mention.format(name) for mention, name in product(MENTIONS, names))]
-    ngrams = NGrams([*counterexamples, *(text for kinds in statements.values() for kind in kinds for text in kind)])
-    templates = {name: ngrams.pair_sets([*family.names, *family.notices]) for name, family in families.items()}
+    templates = Templates(families)
 
-    sampled, every_template = _sample(docs, sample_paragraphs), [pairs for own in templates.values() for pairs in own]
-    shares = (_template_share(pairs, every_template) for pairs in ngrams.pair_sets(sampled))
-    ordinary = [text for text, share in zip(sampled, shares, strict=True) if share < 0.5]
-    random = Random(0)
-    examples = [(0, text) for text in ["", *ordinary, *counterexamples]]
-    for label, kinds in enumerate(statements.values(), start=1):
-        chosen = (random.choice(random.choice(kinds)) for _ in range(_EXAMPLES_PER_FAMILY))
-        examples += [(label, _vary(text, names, ordinary, random)) for text in chosen]
-    random.shuffle(examples)
+    def is_ordinary(text: str) -> bool:
+        passage = Passage(text)
+        stated = templates.statements(passage, range(len(passage.words)), _SUSPECT_SHARE)
+        return all(statement.share < _SUSPECT_SHARE for statement in stated)
 
-    held_out = len(examples) // 5
-    fitted = _fit(docs.sparkSession, ngrams, examples[held_out:])
-    framing = frozenset().union(*ngrams.pair_sets(GRANTS))
-    model = LicenceModel((UNKNOWN, *families), ngrams, templates, framing, *fitted)
-    return _calibrate(model, examples[:held_out], licensed_share)
+    ordinary = list(filter(is_ordinary, _sample(docs, sample_sentences)))
+    return LicenceModel(train_classifier(docs.sparkSession, families, ordinary), templates)
 
 
 def scan_licences(
-    docs: DataFrame,
-    model: LicenceModel,
-    paragraph_break: str = "\n",
-    min_probability: float = 0.5,
-    min_template_share: float = 0.7,
+    docs: DataFrame, model: LicenceModel, min_probability: float = 0.1, min_template_share: float = 0.7
 ) -> DataFrame:
     """Every row with its ``findings`` and ``licences``, which replace columns of those names.
 
-    A ``paragraph``, counted from 0, is examined if all families together have at least ``min_probability``. A
-    ``family`` that scores above ``unknown`` there is ``confirmed`` if its ``template_share`` reaches
-    ``min_template_share``: the share of a template's word pairs that lie in the paragraph or within four of it, at
-    least one of them in it. Every confirmed family is a finding, and so is the likeliest if it has
-    ``min_probability`` alone. ``licences`` lists the confirmed families in order of name. Both are empty for a null
-    or empty text, and for one without a known licence.
+    A sentence is examined if it states some licence with at least ``min_probability``. That is low, because a template
+    is strong evidence of its own. A ``family`` with that probability against ordinary text is ``confirmed`` if its
+    ``template_share`` reaches ``min_template_share``: the share of a notice's words that occur in their order, or 1
+    for its name within a grant. Every confirmed family is a finding, and so is one that is likelier than not;
+    ``paragraph`` is the line on which it starts, counted from 0. A licence of no listed family is ``unknown``. What a
+    licence's full text only cites is no finding, and nor is "All rights reserved" beside another statement.
+
+    ``licences`` lists the confirmed families in order of name. Both columns are empty for a null or empty text, and for
+    one without a licence. Texts of any length are read whole, and every row counts as it comes.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_FINDING)))
     def scan(texts: pa.Array) -> pa.Array:
         parts = (batch["text"] for batch in bounded([pa.record_batch({"text": texts})]))
-        found = [model.scan(part, paragraph_break, min_probability, min_template_share) for part in parts]
-        return pa.concat_arrays(found)
+        return pa.concat_arrays([model.scan(part, min_probability, min_template_share) for part in parts])
 
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
     return docs.withColumn("findings", scan("text")).withColumn("licences", F.sort_array(F.array_distinct(confirmed)))
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    words, occurrences, offsets = split_words(blank_out(texts, keep=ascii_lowercase + digits))
-    return pc.replace_substring(words, "licenc", "licens"), occurrences, offsets
-
-
-def _passages(paragraphs: pa.Array, rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each of these paragraphs joined with its neighbours, as far as its own text reaches."""
-    starts = np.maximum(rows - _NEIGHBOURS, firsts)
-    lengths = np.minimum(rows + _NEIGHBOURS + 1, ends) - starts
-    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), paragraphs.take(ranges(starts, lengths))), " ")
-
-
-def _template_share(pairs: frozenset[int], templates: Sequence[frozenset[int]]) -> float:
-    return max((len(pairs & template) / len(template) for template in templates if template), default=0.0)
-
-
-def _statements(family: Family) -> list[Sequence[str]]:
-    """The family's grants by name, and its notices; each kind only if it has any."""
-    grants = [grant.format(name + version) for grant, name, version in product(GRANTS, family.names, VERSIONS)]
-    return [kind for kind in (grants, family.notices) if kind]
-
-
 def _sample(docs: DataFrame, most: int) -> list[str]:
     thinned = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(docs.count() // most + 1)) == 0)
-    lines = thinned.select(F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") <= _LONGEST_EXAMPLE)
-    return [row.line for row in lines.distinct().orderBy(F.xxhash64("line")).take(most)]
-
-
-def _vary(statement: str, names: Sequence[str], ordinary: Sequence[str], random: Random) -> str:
-    """A statement as it may be met: often amid other text, and if it is long and names no licence, cut short."""
-    words = statement.split()
-    if len(words) >= _WRAPPED_WORDS and not any(name in statement for name in names):
-        first = random.randrange(len(words) // 2)
-        words = [word for word in words[first : first + random.randint(10, len(words))] if random.random() > 0.1]
-    kept = " ".join(words)
-    return f"{random.choice(ordinary)} {kept}" if ordinary and random.random() < 0.5 else kept
-
-
-def _fit(spark: SparkSession, ngrams: NGrams, examples: Sequence[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
-    labels, texts = zip(*examples, strict=True)
-    rows = zip(labels, (list(map(str, numbers)) for numbers in ngrams.lists(texts)), strict=True)
-    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, range(ngrams.size))), "ngrams", "features")
-    training = vectorizer.transform(literal_table(spark, rows, "label int, ngrams array<string>").repartition(1))
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60).fit(training)
-    return fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
-
-
-def _calibrate(model: LicenceModel, examples: Sequence[tuple[int, str]], licensed_share: float) -> LicenceModel:
-    """Scale the logits, and shift that of ``unknown``, to the least log loss at the expected share of licences."""
-    labels, texts = map(list, zip(*examples, strict=True))
-    logits, licensed = model.logits(pa.array(texts)), np.array(labels) > 0
-    weights = np.where(licensed, licensed_share / licensed.sum(), (1 - licensed_share) / (~licensed).sum())
-    unknown = np.eye(len(model.classes))[0]
-
-    def settings() -> Iterator[tuple[float, float, float]]:
-        for scale, shift in product(np.geomspace(0.5, 2, 9), np.linspace(-2, 6, 17)):
-            chosen = _log_softmax(scale * logits + shift * unknown)[np.arange(len(labels)), labels]
-            yield -(weights @ chosen), scale, shift
-
-    _, scale, shift = min(settings())
-    scaled = np.ascontiguousarray(scale * model.weights, np.float32)
-    return replace(model, weights=scaled, intercepts=scale * model.intercepts + shift * unknown)
-
-
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    lowered = logits - logits.max(axis=1, keepdims=True)
-    return lowered - np.log(np.exp(lowered).sum(axis=1, keepdims=True))
+    parts = thinned.select(F.explode(F.split("text", r"(?<=[.!?])\s|\n")).alias("sentence"))
+    return [row.sentence for row in parts.distinct().orderBy(F.xxhash64("sentence")).take(most)]

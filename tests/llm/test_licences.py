@@ -1,11 +1,18 @@
-from itertools import permutations, product
+import re
+from itertools import pairwise, permutations, product
+from random import Random
 from textwrap import fill
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lastleg.llm.licence_families import FAMILIES, GRANTS
+from lastleg.llm.licence_families import FAMILIES
+from lastleg.llm.licence_wordings import GRANTS
+from lastleg.llm.licence_words import NGrams, sentences
 from lastleg.llm.licences import scan_licences, train_licence_model
+from tests.llm.licence_cases import HARD, LABELLED
 from tests.llm.samples import by_id, documents
 
 # Made-up statements, none of them worded as in the training examples.
@@ -46,6 +53,56 @@ def test_wordings_that_were_not_trained_on(spark, model):
     assert dict(scanned.select("text", "licences").collect()) == UNSEEN
 
 
+def test_short_names_denials_mentions_and_unlisted_licences(spark, model):
+    scanned = scan_licences(documents(spark, enumerate(HARD)), model)
+    assert dict(scanned.select("text", "licences").collect()) == HARD
+    assert dict(scanned.select("text", "findings.family").collect()) == HARD
+
+
+def test_precision_and_recall_on_wordings_that_were_kept_out(spark, model):
+    scanned = scan_licences(documents(spark, enumerate(LABELLED)), model)
+    found = set(scanned.select("text", F.explode("licences")).collect())
+    true = {(text, family) for text, family in LABELLED.items() if family != "none"}
+    assert len(found & true) >= 0.9 * max(len(found), len(true))
+
+
+def test_probabilities_are_calibrated_on_wordings_that_were_kept_out(model):
+    chances = model.classifier.probabilities(pa.array(list(LABELLED)))
+    right = np.take(model.classifier.classes, chances.argmax(axis=1)) == list(LABELLED.values())
+    doubtful, sure = np.array_split(np.argsort(chances.max(axis=1)), 2)
+    assert right[doubtful].mean() < right[sure].mean()
+    assert all(abs(chances[half].max(axis=1).mean() - right[half].mean()) < 0.15 for half in (doubtful, sure))
+
+
+def test_sentences_and_their_ngrams_equal_those_of_plain_python():
+    random = Random(0)
+    pieces = ["ab ", "CD ", "mit ", "x", "é", ". ", "!", "\n", " * ", "\n\n"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(30))) + "x" for _ in range(200)]
+    parts, owners, _ = sentences(pa.array(texts))
+    ends = re.compile(r"(?<=[.!])(?!\w)|(?=\n[^\w\n]*\n)")
+    expected = [(owner, part) for owner, text in enumerate(texts) for part in ends.split(text) if part]
+    assert list(zip(owners, parts.to_pylist(), strict=True)) == expected
+
+    def plain(text):
+        pairs = set(pairwise([",", *re.findall(r"\w+", text.lower()), ","]))
+        return pairs | {word for word, _ in pairs} | {(word, None) for word, after in pairs if after == "mit"}
+
+    sets = list(zip(map(set, NGrams(texts, ["MIT"]).lists(texts)), map(plain, texts), strict=True))
+    assert all(len(one & other) == len(words & others) for (one, words), (other, others) in product(sets, repeat=2))
+
+
+def test_a_full_text_is_not_read_as_the_licences_that_it_cites(spark, model):
+    mozilla = (
+        'Mozilla Public License Version 2.0\n\n1.1. "Contributor"\n    means each individual or legal entity that '
+        'creates, contributes to\n    the creation of, or owns Covered Software.\n\n1.12. "Secondary License"\n'
+        "    means either the GNU General Public License, Version 2.0, the GNU\n"
+        "    Lesser General Public License, Version 2.1."
+    )
+    berkeley = f"Copyright (c) The Regents.\nAll rights reserved.\n\n{fill(': '.join(FAMILIES['BSD'].notices))}"
+    scanned = scan_licences(documents(spark, enumerate([mozilla, berkeley])), model)
+    assert by_id(scanned, "licences") == {0: (["MPL"],), 1: (["BSD"],)}
+
+
 def test_every_statement_in_the_sample_is_found_and_no_prose_is_taken_for_one(corpus, model):
     expected, found = [], []
     for text, findings in scan_licences(corpus, model).select("text", "findings").collect():
@@ -84,7 +141,7 @@ def test_a_prediction_counts_only_if_a_template_confirms_it(spark, model):
     assert scan_licences(docs, model, min_template_share=0.4).first().licences == ["MIT"]
 
 
-@pytest.mark.parametrize(("width", "margin"), [(80, ""), (72, " * "), (60, "# ")])
+@pytest.mark.parametrize(("width", "margin"), [(80, ""), (72, " * "), (60, "# "), (30, ""), (20, "")])
 def test_notices_wrapped_over_comment_lines_are_confirmed(spark, model, width, margin):
     names = ["MIT", "Apache", "BSD", "GPL"]
     texts = [fill(FAMILIES[name].notices[0], width, initial_indent=margin, subsequent_indent=margin) for name in names]
