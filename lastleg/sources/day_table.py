@@ -1,4 +1,4 @@
-"""A plain Parquet dataset, partitioned by day, whose days can be rewritten safely.
+"""A plain Parquet dataset, partitioned by day or by bucket, whose partitions can be rewritten safely.
 
 New days are written once, in their final layout, to a staging folder that is then marked ready. Publishing
 only renames them into place, so the next writer can finish it after a stop. The days that they replace
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,6 +30,28 @@ class UnfinishedChange(RuntimeError):
     """A table was opened while a change to it was only partly in place."""
 
 
+class Partitioning(NamedTuple):
+    """The column that a dataset's folders are named for, and how a value is read from such a name."""
+
+    column: str
+    parse: Callable[[str], Any]
+
+    def name(self, value: object) -> str:
+        """The folder of one value."""
+        return f"{self.column}={value}"
+
+    def stored(self, folder: Folder) -> list:
+        """The values that a dataset has a folder for, in order."""
+        prefix = self.name("")
+        entries = [name for name in folder.names() if not name.startswith(("_", "."))]
+        if not all(name.startswith(prefix) for name in entries):
+            raise ValueError(f"{folder.path} holds data that is not partitioned by {self.column}")
+        return sorted(self.parse(name.removeprefix(prefix)) for name in entries)
+
+
+BY_DAY, BY_BUCKET = Partitioning(DAY, date.fromisoformat), Partitioning("bucket", int)
+
+
 def distinct_days(rows: DataFrame) -> list[date]:
     """The dates that occur in the rows, in order. The calendar bounds their number."""
     return sorted(row[DAY] for row in rows.select(DAY).dropna().distinct().collect())
@@ -69,50 +92,45 @@ def read_settled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_partitions(
-    spark: SparkSession, folder: Folder, schema: StructType, days: Iterable[date] | None = None
+    spark: SparkSession, folder: Folder, schema: StructType, values: Iterable | None = None, by: Partitioning = BY_DAY
 ) -> DataFrame:
-    """A dataset that may not exist yet: all of it, or some days, without listing the others' files."""
-    if days is None:
+    """A dataset that may not exist yet: all of it, or some partitions, without listing the others' files."""
+    if values is None:
         paths = [folder.path] if folder.has() else []
     else:
-        paths = [folder / _partition(day) for day in sorted(set(days).intersection(_stored_days(folder)))]
+        paths = [folder / by.name(value) for value in sorted(set(values).intersection(by.stored(folder)))]
     if not paths:
         return literal_table(spark, [], schema)
     return spark.read.schema(schema).option("basePath", folder.path).parquet(*paths).select(*schema.names)
 
 
-class DayTable:
-    """A dataset partitioned by its ``date`` column. One job uses it at a time."""
+class PartitionedTable:
+    """A dataset partitioned by one of its columns. One job uses it at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark, self.schema = spark, schema
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: Partitioning) -> None:
+        self.spark, self.schema, self.by = spark, schema, by
         self.folder = Folder(spark, path)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some days."""
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """All rows, or those of some partitions."""
         self.recover()
-        return read_partitions(self.spark, self.folder, self.schema, days)
+        return read_partitions(self.spark, self.folder, self.schema, values, self.by)
 
-    def days(self) -> list[date]:
-        """The days that the table has a partition for, in order."""
-        self.recover()
-        return _stored_days(self.folder)
-
-    def rewrite(self, rows: DataFrame, change: str | None = None, clear: Collection[date] = ()) -> None:
-        """Replace the rows' days with the rows, which may be derived from the table itself.
+    def rewrite(self, rows: DataFrame, change: str | None = None, clear: Collection = ()) -> None:
+        """Replace the rows' partitions with the rows, which may be derived from the table itself.
 
-        A ``change`` name is applied once, however often it is tried. Days in ``clear`` are emptied
-        if none of the rows falls on them.
+        A ``change`` name is applied once, however often it is tried. Partitions in ``clear`` are emptied
+        if none of the rows falls in them.
         """
         change = change or uuid4().hex
         if self.has_applied(change):
             return
         staged = OwnFolder(self.spark, self.folder / _STAGED, change)
         try:
-            by_partition(rows.select(*self.schema.names), DAY).parquet(staged / _ROWS)
-            for day in set(clear).intersection(_stored_days(self.folder) if clear else ()):
-                if not staged.has(emptied := f"{_ROWS}/{_partition(day)}"):
-                    literal_table(self.spark, [], self.schema).drop(DAY).write.parquet(staged / emptied)
+            by_partition(rows.select(*self.schema.names), self.by.column).parquet(staged / _ROWS)
+            for value in set(clear).intersection(self.by.stored(self.folder) if clear else ()):
+                if not staged.has(emptied := f"{_ROWS}/{self.by.name(value)}"):
+                    literal_table(self.spark, [], self.schema).drop(self.by.column).write.parquet(staged / emptied)
         except Exception:
             staged.discard()
             raise
@@ -120,13 +138,6 @@ class DayTable:
         self._publish(staged.name)
         staged.discard()
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: str) -> None:
-        """Rewrite the days that the rows touch as ``combine(stored, rows)``, exactly once per change."""
-        if not self.has_applied(change):
-            with temporary_workspace(self.spark, "merge") as workspace:
-                fixed, days = materialize_days(rows, workspace)
-                self.rewrite(combine(self.read(days), fixed), change)
-
     def has_applied(self, change: str) -> bool:
         """Whether the named change is already in the table."""
         self.recover()
@@ -138,18 +149,37 @@ class DayTable:
             self._publish(staged)
 
     def swap_in(self, staged: str, partition: str) -> None:
-        """Put one day of a staged change in the place of the stored one."""
+        """Put one partition of a staged change in the place of the stored one."""
         if self.folder.has(partition):
             self.folder.move(partition, f"{_REPLACED}/{staged}/{partition}")
         self.folder.move(f"{_STAGED}/{staged}/{_ROWS}/{partition}", partition)
 
     def _publish(self, staged: str) -> None:
         for name in self.folder.names(f"{_STAGED}/{staged}/{_ROWS}"):
-            if name.startswith(f"{DAY}="):
+            if name.startswith(self.by.name("")):
                 self.swap_in(staged, name)
         self.folder.touch(_finished_marker(staged))
 
 
+class DayTable(PartitionedTable):
+    """A dataset partitioned by its ``date`` column."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path, schema, BY_DAY)
+
+    def days(self) -> list[date]:
+        """The days that the table has a partition for, in order."""
+        self.recover()
+        return self.by.stored(self.folder)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: str) -> None:
+        """Rewrite the days that the rows touch as ``combine(stored, rows)``, exactly once per change."""
+        if not self.has_applied(change):
+            with temporary_workspace(self.spark, "merge") as workspace:
+                fixed, days = materialize_days(rows, workspace)
+                self.rewrite(combine(self.read(days), fixed), change)
+
+
 def _unfinished(folder: Folder) -> list[str]:
     """The staged changes that are ready, and so may be in place in part, but are not finished."""
     ready = (staged for staged in folder.names(_STAGED) if folder.has(f"{_STAGED}/{staged}/{_READY}"))
@@ -163,15 +193,3 @@ def _finished_marker(staged: str) -> str:
 def _refuse_if(changing: bool, path: str) -> None:
     if changing:
         raise UnfinishedChange(f"a load into {path} is unfinished; wait for it, or run it again if it has stopped")
-
-
-def _partition(day: date) -> str:
-    return f"{DAY}={day}"
-
-
-def _stored_days(folder: Folder) -> list[date]:
-    prefix = f"{DAY}="
-    entries = [name for name in folder.names() if not name.startswith(("_", "."))]
-    if not all(name.startswith(prefix) for name in entries):
-        raise ValueError(f"{folder.path} holds data that is not partitioned by {DAY}")
-    return [date.fromisoformat(name.removeprefix(prefix)) for name in entries]

@@ -2,49 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from lastleg.functions.times import day_literal
 from lastleg.operators.accounts import VERSIONS, account_versions
+from lastleg.rules import DEFAULT_RULES, Rules
+from lastleg.session import shuffle_partitions
 from lastleg.sizes import broadcast_if_small
-from lastleg.sources.day_table import DayTable, distinct_days
-from lastleg.sources.schemas import DATE, SCHEMAS, layout
+from lastleg.sources.day_table import BY_BUCKET, PartitionedTable, overwrite_partitions, read_partitions
+from lastleg.sources.files import Folder
+from lastleg.sources.schemas import INT, SCHEMAS
 from lastleg.sources.scratch import materialized
 from lastleg.sources.tables import Tables
 from lastleg.streaming.job import StreamJob
 
-_FILED_VERSIONS = layout(**{field.name: field.dataType for field in VERSIONS}, date=DATE)
+_BUCKET = StructField(BY_BUCKET.column, INT)
+_FILED_VERSIONS = StructType([*VERSIONS, _BUCKET])
+# Holds one empty file, named for the number of buckets.
+_BUCKET_COUNT = "buckets"
 
 
 class RiderDimensionStream(StreamJob):
     """Rebuilds the versions of the riders in each batch from all their changes so far.
 
     The log is kept whole, because a row that changed nothing starts a version once a backdated one precedes it.
+    Both it and the versions are filed in ``buckets`` by a hash of the rider. A batch opens only the buckets of its
+    riders, and rewrites only those in which a version moves. Their number is fixed when the job first runs, by
+    default at the session's shuffle partitions.
     """
 
     streamed = ("rider_changes",)
 
-    @property
-    def versions(self) -> DayTable:
-        """The versions, filed under the month they start in. Only months in which one moves are rewritten."""
-        return self.day_table("versions", _FILED_VERSIONS)
+    def __init__(self, tables: Tables, folder: str, rules: Rules = DEFAULT_RULES, buckets: int | None = None) -> None:
+        super().__init__(tables, folder, rules)
+        self._first_buckets = buckets or shuffle_partitions(tables.spark)
+        self.versions = PartitionedTable(tables.spark, f"{folder}/versions", _FILED_VERSIONS, BY_BUCKET)
 
     def update(self, batch: Tables, batch_id: int) -> None:
-        change, log = f"batch{batch_id}", f"{self.folder}/log"
+        spark, change = self.tables.spark, f"batch{batch_id}"
         if self.versions.has_applied(change):
             return
-        batch.rider_changes.write.parquet(f"{log}/batch={batch_id}", mode="overwrite")
-        changes = self.tables.spark.read.schema(SCHEMAS["rider_changes"]).parquet(log)
-        riders = broadcast_if_small(changes.where(F.col("batch") == batch_id).select("rider_id").distinct())
-
-        rebuilt = account_versions(changes.join(riders, "rider_id", "left_semi"))
-        with materialized(rebuilt.withColumn("date", F.trunc(F.col("valid_from").cast("date"), "month"))) as new:
-            old = self.versions.read().join(riders, "rider_id", "left_semi")
-            months = distinct_days(new.union(old).groupBy(*new.columns).count().where("count = 1"))
-            others = self.versions.read(months).join(riders, "rider_id", "left_anti")
-            theirs = new.where(F.col("date").isin(*map(day_literal, months)))
-            self.versions.rewrite(others.union(theirs), change, clear=months)
+        log = Folder(spark, f"{self.folder}/log")
+        with materialized(self._filed(batch.rider_changes.dropna(subset=["rider_id", "effective_at"]))) as arrived:
+            overwrite_partitions(arrived.withColumn("batch", F.lit(batch_id)), log.path, _BUCKET.name, "batch")
+            buckets, riders = _buckets_of(arrived), broadcast_if_small(arrived.select("rider_id").distinct())
+            changes = read_partitions(spark, log, SCHEMAS["rider_changes"], buckets, BY_BUCKET)
+            with materialized(self._filed(account_versions(changes.join(riders, "rider_id", "left_semi")))) as new:
+                old = self.versions.read(buckets).join(riders, "rider_id", "left_semi")
+                moved = _buckets_of(new.union(old).groupBy(*new.columns).count().where("count = 1"))
+                others = self.versions.read(moved).join(riders, "rider_id", "left_anti")
+                self.versions.rewrite(others.union(new.where(F.col(_BUCKET.name).isin(moved))), change)
 
     def result(self) -> DataFrame:
         return self.versions.read().select(*VERSIONS.names)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET.name, self._bucket)
+
+    @cached_property
+    def _bucket(self) -> Column:
+        record = Folder(self.tables.spark, f"{self.folder}/{_BUCKET_COUNT}")
+        if not record.names():
+            record.touch(str(self._first_buckets))
+        return F.pmod(F.xxhash64("rider_id"), F.lit(int(record.names()[0]))).cast(_BUCKET.dataType)
+
+
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return [bucket for (bucket,) in rows.select(_BUCKET.name).distinct().collect()]

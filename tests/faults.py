@@ -1,9 +1,10 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point, or where it opens a file that it should not."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 
@@ -26,3 +27,16 @@ def stop_in(owner: type, method: str, last_act: Callable[..., object] | None = N
 def stop_after(owner: type, method: str) -> AbstractContextManager:
     """Within the block, the method does all its work and then raises ``Stop``."""
     return stop_in(owner, method, lambda original, *arguments: original(*arguments))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block, a test's own Parquet files are deliberately corrupt, so that opening one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -23,7 +23,7 @@ from lastleg.streaming.sessions import RiderSessionsStream
 from lastleg.streaming.ticket_match import TicketOrderMatchStream
 from lastleg.streaming.uploads import UploadStream
 from tests.comparison import assert_same_rows, run_sql
-from tests.faults import stop_after
+from tests.faults import stop_after, unreadable
 from tests.fleet import AWAY, HOME, as_arrow, at, day, rows_of, upload_line
 
 JOBS = {
@@ -126,6 +126,26 @@ def test_backdated_changes_split_versions_and_corrections_merge_them(fleet, tmp_
     assert rows_of(job.result()) == settled
 
 
+def test_a_batch_about_one_rider_opens_only_that_riders_bucket(fleet, tmp_path):
+    folder, landing, riders = tmp_path / "job", tmp_path / "landing", range(2, 40)
+    opened, moved = at("09:00", -200), at("09:00")
+    job = RiderDimensionStream(fleet.tables, str(folder), buckets=6)
+    feed(job, landing, rider_changes=[fleet.change(rider, opened) for rider in riders])
+    files = folder.glob("*/bucket=*/**/*.parquet")
+    others = [file for file in files if 2 not in pq.read_table(file)["rider_id"].to_pylist()]
+    assert len(others) == 2 * 5
+
+    restarted = RiderDimensionStream(fleet.tables, str(folder), buckets=50)
+    with unreadable(others):
+        feed(restarted, landing, rider_changes=[fleet.change(2, moved, AWAY), fleet.change(None, moved)])
+    unmoved = [(rider, opened, None, HOME, 1) for rider in riders[1:]]
+    assert rows_of(restarted.result()) == [(2, opened, moved, HOME, 1), (2, moved, None, AWAY, 1), *unmoved]
+
+    versions = set(folder.glob("versions/**/*.parquet"))
+    feed(restarted, landing, rider_changes=[fleet.change(3, moved)])
+    assert set(folder.glob("versions/**/*.parquet")) == versions
+
+
 def test_a_batch_builds_only_the_pairs_that_it_completes(fleet, tmp_path, monkeypatch):
     job, landing = TicketOrderMatchStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     early = {"deliveries": [fleet.order() for _ in range(5)], "tickets": [fleet.ticket(raised=at("13:00"))] * 4}
