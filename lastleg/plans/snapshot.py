@@ -17,11 +17,15 @@ from lastleg.session import run_together
 from lastleg.sources.day_table import by_partition, overwrite_partitions
 from lastleg.sources.files import Folder, replaceable
 from lastleg.sources.schemas import DATE, EVENT_DAY, EVENT_TIME, SOURCE_SCHEMAS, layout
-from lastleg.sources.scratch import new_workspace
+from lastleg.sources.scratch import materialized, new_workspace
 from lastleg.sources.tables import Tables, event_day, recorded_since, table_path
 
 # Holds an empty file for each finished sync, named for the time that it read the source up to.
 _SYNCED = "_synced"
+# Inside an event table: a row for each set of events without a time of recording that has landed on a day.
+_UNSTAMPED = "_unstamped"
+# Spark's name for the partition of a null value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def take_snapshot(tables: Tables, folder: str) -> None:
@@ -40,14 +44,15 @@ def sync_snapshot(tables: Tables, folder: str, until: datetime | None, overlap:
     The first sync copies everything. Later ones refresh the tables without events, and add the events recorded
     since the last ``until`` to whichever days they belong to; no stored event is written again. They look back
     ``overlap`` further, for transactions that were still open, and at all events without a time of recording.
-    Only what the snapshot lacks of those is added, so a sync can be stopped or repeated at any point.
+    Only what the snapshot lacks of those is added, so a sync can be stopped or repeated at any point. To see what
+    it lacks, a sync opens just the days that those events belong to; a day's unstamped events are known by their
+    fingerprint, and do not open it unless they have changed.
     """
     source, record = tables.known_before(until) if until else tables, Folder(tables.spark, f"{folder}/{_SYNCED}")
     if read_up_to := [datetime.fromisoformat(name.replace("_", ":")) for name in record.names()]:
-        recent = recorded_since(max(read_up_to) - overlap) | F.col("recorded_at").isNull()
-        _update(source, folder, lambda name, rows, path: _add_missing(name, rows, path, recent))
+        _update(source, folder, partial(_add_missing, since=max(read_up_to) - overlap))
     else:
-        take_snapshot(source, folder)
+        _update(source, folder, _copy_for_syncs)
     if until:
         record.touch(until.isoformat().replace(":", "_"))
 
@@ -81,10 +86,41 @@ def _update(tables: Tables, folder: str, land_events: Callable[[str, DataFrame,
     run_together(tables.spark, *(partial(ways[name], name, tables[name], path) for name, path in paths.items()))
 
 
-def _add_missing(name: str, rows: DataFrame, path: str, recent: Column) -> None:
-    landed = rows.sparkSession.read.schema(rows.schema).parquet(path).where(recent).select(*rows.columns)
-    missing = rows.where(recent).exceptAll(landed).withColumn(EVENT_DAY, event_day(name))
-    by_partition(missing, EVENT_DAY).parquet(path, mode="append")
+def _copy_for_syncs(name: str, rows: DataFrame, path: str) -> None:
+    _copy(name, rows, path)
+    _fingerprints(name, rows.sparkSession.read.parquet(path)).write.parquet(f"{path}/{_UNSTAMPED}/landed")
+
+
+def _add_missing(name: str, rows: DataFrame, path: str, since: datetime) -> None:
+    spark, stored = rows.sparkSession, Folder(rows.sparkSession, path)
+    recent, ledger = recorded_since(since) | F.col("recorded_at").isNull(), f"{_UNSTAMPED}/landed"
+    # The source is read once, so the days that are opened are those of the very rows that are compared.
+    with materialized(rows.where(recent)) as incoming:
+        changed = _fingerprints(name, incoming)
+        if stored.has(ledger):
+            changed = changed.subtract(spark.read.schema(changed.schema).parquet(stored / ledger))
+        touched = incoming.where(recorded_since(since)).select(_day_folder(name)).union(changed.select("folder"))
+        days = [row.folder for row in touched.distinct().collect()]
+
+        missing = incoming.where(_day_folder(name).isin(days))
+        if opened := sorted(set(days).intersection(stored.names())):
+            landed = spark.read.schema(rows.schema).parquet(*(stored / day for day in opened))
+            missing = missing.exceptAll(landed.where(recent).select(*rows.columns))
+        by_partition(missing.withColumn(EVENT_DAY, event_day(name)), EVENT_DAY).parquet(path, mode="append")
+        changed.write.parquet(stored / ledger, mode="append")
+
+
+def _day_folder(name: str) -> Column:
+    return F.concat(F.lit(f"{EVENT_DAY}="), F.coalesce(event_day(name).cast("string"), F.lit(_NO_DAY))).alias("folder")
+
+
+def _fingerprints(name: str, rows: DataFrame) -> DataFrame:
+    """For each day, how many of its events have no time of recording, and the sum of their hashes."""
+    columns = SOURCE_SCHEMAS[name].names
+    # A hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
+    by_day = rows.where(F.col("recorded_at").isNull()).groupBy(_day_folder(name))
+    return by_day.agg(F.count("*").alias("events"), F.sum(digest).alias("checksum"))
 
 
 def _copy(name: str, rows: DataFrame, path: str) -> None:

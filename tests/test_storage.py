@@ -23,7 +23,7 @@ from lastleg.sources.history import ParquetHistory, RepeatedKey, from_storage_ty
 from lastleg.sources.schemas import DATE, INT, RATINGS, SOURCE_SCHEMAS, layout
 from lastleg.sources.scratch import materialized, shared_folder
 from tests.comparison import assert_same_rows
-from tests.faults import Stop, stop_after, stop_in
+from tests.faults import Stop, stop_after, stop_in, unreadable
 from tests.fleet import DAY, Fleet, at, day, rows_of
 
 COUNTS = layout(date=DATE, n=INT)
@@ -263,6 +263,25 @@ def test_nightly_syncs_keep_the_snapshot_equal_to_its_source(spark, fleet, tmp_p
     assert untouched and quiet_day() == untouched
 
 
+def test_a_sync_opens_no_file_of_an_untouched_day(spark, fleet, tmp_path):
+    for offset in range(-6, -1):
+        fleet.order(2, at("12:00", offset), recorded_at=at("13:00", offset))
+        fleet.ticket(2, at("12:00", offset), recorded_at=None)
+    fleet.order(scheduled_time=None, recorded_at=at("02:30"))
+    sync_snapshot(fleet.tables, str(tmp_path), at("03:00"))
+
+    fleet.order(3, at("18:00", -6), recorded_at=at("14:00"))
+    fleet.ticket(2, at("12:00", -6), recorded_at=None)
+    untouched = [file for offset in range(-5, -1) for file in tmp_path.glob(f"*/event_day={day(offset)}/*.parquet")]
+    assert len(untouched) == 8
+    with unreadable(untouched):
+        sync_snapshot(fleet.tables, str(tmp_path), at("03:00", 1))
+    with unreadable(tmp_path.glob("*/event_day=*/*.parquet")):
+        sync_snapshot(fleet.tables, str(tmp_path), at("03:00", 2))
+    for name in ("deliveries", "tickets"):
+        assert_same_rows(Tables.from_parquet(spark, str(tmp_path))[name], fleet.tables[name])
+
+
 def test_validation_sets_a_row_aside_once_per_failed_check(spark, fleet, tmp_path):
     fleet.order()
     broken = fleet.order(99, minutes=-1, seller_id=None)["id"]
