@@ -3,7 +3,7 @@
 import pytest
 
 from lastleg.queries import named_queries
-from tests.fleet import AWAY, CHEMIST, COMPLAINT, DAY, HOME, HUB, REQUEST, RETURNS, TEST_SHOP, at, day, rows_of
+from tests.fleet import AWAY, CHEMIST, COMPLAINT, DAY, GROCER, HOME, HUB, REQUEST, RETURNS, TEST_SHOP, at, day, rows_of
 
 QUERIES = named_queries()
 
@@ -236,3 +236,87 @@ def test_late_arrival_profile(fleet, report):
     for recorded in (None, at("02:59:59.999999", 1), at("03:00", 1), at("03:00", 9)):
         fleet.order(recorded_at=recorded)
     assert report("late_arrival_profile", "missed_runs", "arrived_share") == [(0, 0.5), (1, 0.75), (9, 1)]
+
+
+def test_worst_sellers(fleet, report):
+    kiosks = [fleet.add("sellers", outlet_name="Kiosk")["id"] for _ in range(10)]
+    for kiosk in kiosks:
+        fleet.order(minutes=61, seller_id=kiosk)
+    fleet.order(minutes=60, seller_id=kiosks[0])
+    for rider, minutes in [(2, 76), (2, None), (3, 90), (4, 75)]:
+        fleet.order(rider, minutes=minutes, seller_id=GROCER)
+    fleet.order(minutes=500, seller_id=RETURNS)
+    fleet.order(minutes=76, seller_id=GROCER, cluster_id=AWAY)
+    fleet.order(cluster_id=AWAY)
+    assert report("worst_sellers") == [
+        (HOME, 1, GROCER, "Grocer", 4, 3, 0.75, 2),
+        *((HOME, place, kiosk, "Kiosk", 1, 1, 1, 1) for place, kiosk in enumerate(kiosks[1:], start=2)),
+        (AWAY, 1, GROCER, "Grocer", 1, 1, 1, 1),
+    ]
+
+
+def test_city_cluster_rollup(fleet, report):
+    # The Tuesday scores (20 * 2 / 4 + 50 * 1 / 2 + 10) * 0.9 = 40.5, the absence -35 and the day without hours 0.
+    fleet.mark(2, DAY, hours=4)
+    fleet.order(2)
+    fleet.order(2, minutes=46)
+    fleet.ticket(2)
+    fleet.mark(2, day(-2), status=2, hours=4)
+    fleet.rider(20, AWAY, city="velm")
+    fleet.mark(20, day(-1), hours=None)
+    busy, idle = (1, 2, 1, 2, 1, 0.25, 0.5, pytest.approx(2.75)), (1, 1, 1, 0, 0, None, None, 0)
+    assert report("city_cluster_rollup") == [
+        ("city", "VELM", None, None, *busy),
+        ("city", "velm", None, None, *idle),
+        ("cluster", "VELM", HOME, None, *busy),
+        ("cluster", "velm", AWAY, None, *idle),
+        ("total", None, None, None, 2, 3, 2, 2, 1, 0.25, 0.5, pytest.approx(5.5 / 3)),
+        ("week", "VELM", HOME, day(-8), 1, 1, 0, 0, 0, 0, None, -35),
+        ("week", "VELM", HOME, day(-1), 1, 1, 1, 2, 1, 0.5, 0.5, pytest.approx(40.5)),
+        ("week", "velm", AWAY, day(-1), *idle),
+    ]
+
+
+def test_history_reconciliation(fleet, report):
+    for rider, status in [(2, None), (3, 2), (4, 0), (5, None)]:
+        fleet.mark(rider, day(-1), status)
+    fleet.stored(2, attendance_status=0)
+    fleet.stored(3, attendance_status=None)
+    fleet.stored(4, cluster_id=AWAY, attendance_status=0)
+    for offset in (-31, -30, 0):
+        fleet.stored(6, day(offset), attendance_status=1)
+    assert report("history_reconciliation") == [
+        (3, day(-1), "stale", HOME, HOME, 0, 2),
+        (4, day(-1), "stale", AWAY, HOME, 0, 0),
+        (5, day(-1), "missing", None, HOME, None, 0),
+        (6, day(-30), "surplus", HOME, None, 1, None),
+    ]
+
+
+def test_hours_fallback_audit(fleet, report):
+    for offset, hours in enumerate([None, 3.9, 4, 13, 13.1, 2]):
+        fleet.mark(2, day(offset), hours=hours)
+    fleet.mark(2, day(5), status=2)
+    fleet.rider(20, None, shift_type=0)
+    fleet.mark(20, hours=0)
+    fleet.mark(99)
+    assert report("hours_fallback_audit") == [(HOME, 9, 5, 1, 1, 1, 0.4, 8.5), (None, 4, 1, 0, 1, 0, 1, None)]
+
+
+def test_cross_cluster_flows(fleet, report):
+    fleet.rider(20, None)
+    for rider, offset, cluster in [(2, 0, AWAY), (2, 0, AWAY), (2, 1, AWAY), (3, 0, AWAY), (3, 0, HOME), (3, 0, HUB)]:
+        fleet.order(rider, at("12:00", offset), cluster_id=cluster)
+    fleet.order(20)
+    expected = [(HOME, HOME, 1, 1, 1, 0.2), (HOME, AWAY, 4, 2, 3, 0.8), (None, HOME, 1, 1, 1, 1)]
+    assert report("cross_cluster_flows") == expected
+
+
+def test_rolling_bb_weight(fleet, report):
+    # The first day is in the windows of the second and of no later one; 1 / 8 rounds up to 0.13.
+    for rider, offset, seller, orders in [(2, -30, GROCER, 8), (3, -1, CHEMIST, 1), (3, 0, CHEMIST, 2)]:
+        fleet.mark(rider, day(offset))
+        for _ in range(orders):
+            fleet.order(rider, at("12:00", offset), seller_id=seller)
+    expected = [(day(-30), 1, 0, 8, None, None), (day(-1), 1, 1, 8, 1, 0.13), (DAY, 0, 2, None, 1.5, None)]
+    assert report("rolling_bb_weight") == expected
