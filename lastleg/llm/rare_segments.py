@@ -114,11 +114,11 @@ def _rarest_segments(segments: DataFrame, crowds: DataFrame, matching: LineMatch
 
 def _meetings(choices: DataFrame, windows: DataFrame, stage: Stage) -> DataFrame:
     """A row for each indexed line, and for each probing one: one for lines that are ``cut_again``, one for the rest."""
-    line = [*PLACE, "length", "cut_again"]
-    keys = choices.select("cut_again", F.inline("rarest")).groupBy("key", "pivot")
-    indexed = stage(keys.agg(F.array_distinct(F.array(F.min("cut_again"), F.max("cut_again"))).alias("cut_again")))
+    line, keys = [*PLACE, "length"], choices.select("cut_again", F.inline("rarest")).groupBy("key", "pivot")
+    indexed = stage(keys.agg(F.min("cut_again").alias("all_again"), F.max("cut_again").alias("any_again")))
     hits = lookup(windows, indexed.hint("shuffle_hash"), "key", spread_by=F.struct(*PLACE))
-    at_pivots = hits.withColumn("cut_again", F.explode("cut_again")).select(*line, "pivot").distinct()
-    probing = at_pivots.groupBy(line).agg(F.collect_list("pivot").alias("probed"))
-    indexing = choices.select(*line, F.col("rarest.pivot").alias("indexed"), "needs")
+    at_pivots = hits.groupBy(*line, "pivot").agg(F.array(F.min("all_again"), F.max("any_again")).alias("kinds"))
+    by_kind = at_pivots.withColumn("cut_again", F.explode(F.array_distinct("kinds")))
+    probing = by_kind.groupBy(*line, "cut_again").agg(F.collect_list("pivot").alias("probed"))
+    indexing = choices.select(*line, "cut_again", F.col("rarest.pivot").alias("indexed"), "needs")
     return indexing.unionByName(probing, allowMissingColumns=True)
