@@ -115,7 +115,8 @@ def _blocks(rows: DataFrame, stage: Stage) -> DataFrame:
         F.repeat(F.rpad("role", 1, " "), copies).alias("initials"),
         F.rpad(fault, copies, search.COPY).alias("faults"),
     )
-    blocks = marked.groupBy("conv_id", (F.col("position") - F.col("position") % search.SEARCH_STEPS).alias("block")).agg(
+    block = F.col("position") - F.col("position") % search.SEARCH_STEPS
+    blocks = marked.groupBy("conv_id", block.alias("block")).agg(
         F.min("position").alias("first"),
         F.sum(F.when(blank, copies).otherwise(0)).alias("blank"),
         F.sum(F.when(blank, 0).otherwise(copies - usable.cast("int"))).alias("duplicate"),
@@ -185,9 +186,9 @@ def _repaired_turns(repairs: DataFrame, rows: DataFrame) -> DataFrame:
     last = F.element_at("parts", -1)
     n_turns = (last["turns_before"] + F.size(undeleted(last["edits"]))).alias("n_turns")
     by_block = repairs.select("conv_id", n_turns, "parts").select("conv_id", "n_turns", F.inline("parts"))
-    blocks = by_block.repartition("first")
-    made = F.arrays_zip(undeleted(F.col("edits")).alias("edit"), sources("edits", "faults").alias("source"))
-    turns = blocks.withColumn("made", made).select("*", F.posexplode("made").alias("number", "one")).select(
+    blocks = by_block.repartition("first").withColumn("source", sources("edits", "faults"))
+    made = F.arrays_zip(undeleted(F.col("edits")).alias("edit"), "source")
+    turns = blocks.select("*", F.posexplode(made).alias("number", "one")).select(
         "conv_id",
         "n_turns",
         "one.edit",

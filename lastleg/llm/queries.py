@@ -103,14 +103,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable embedding's coordinate on each of the sixteen leading components, with figures of the fit."""
     embeddings = read_table(spark, data_dir, "embeddings")
     model = fit_whitening(embeddings, n_components=16, grid=Grid(scale=64, offset=1_000_000))
-    each_coordinate = F.posexplode("whitened").alias("at", "whitened")
-    return whiten(embeddings, model).select("vec_id", "deviation", each_coordinate).select(
+    explained = F.lit(model.explained.tolist()).cast("array<double>").alias("explained")
+    each_component = F.posexplode(F.arrays_zip("whitened", explained)).alias("at", "figures")
+    return whiten(embeddings, model).select("vec_id", "deviation", each_component).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(model.n).cast("long").alias("n"),
         F.col("deviation").try_cast("long").alias("deviation"),
-        "whitened",
-        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "at").alias("explained"),
+        "figures.*",
         F.lit(model.identity_error).alias("identity_error"),
     )
 
