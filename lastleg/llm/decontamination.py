@@ -32,7 +32,8 @@ def find_contamination(
     A window is ``window_words`` consecutive words of a benchmark item (``item_id``, ``text``), or the whole
     of a shorter item. A word is hit if it lies in any occurrence of a window. Item ids come back as sorted
     strings; an item without an id hits words but is not listed. Null texts have no words. Rows without a
-    ``doc_id`` are left out, and rows that share one count once.
+    ``doc_id`` are left out, and rows that share one count once. Texts of any length are read whole, and other
+    columns are ignored. No documents give no rows, and an empty benchmark no hits.
 
     Windows that take more than ``broadcast_bytes`` are broadcast in parts of that size, one scan for each.
     """

@@ -31,7 +31,8 @@ def find_exact_copies(
 
     ``keep`` says which id of a group stays. ``ignore_case`` applies to A to Z only, and the digest is that of
     the text so normalised. A null text equals an empty one. Rows without an id are left out, and rows that
-    share one count once. ``fan_in``, a power of two, is how many runs meet in a merge.
+    share one count once. Texts of any length are read whole, other columns are ignored, and no documents give no rows.
+    ``fan_in``, a power of two, is how many runs meet in a merge.
     """
     if keep not in _BEST or fan_in < 2 or fan_in.bit_count() != 1:
         raise ValueError("keep must be smallest or largest, and fan_in a power of two above 1")

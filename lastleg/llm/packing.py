@@ -46,6 +46,7 @@ def pack_documents(
     its tokens by a whole sequence; pass ``math.inf`` never to cut them.
 
     A null or empty text is just the end id. Rows without an id are left out, and rows that share one count once.
+    Texts of any length are encoded whole, other columns are ignored, and no documents give no ids.
     """
     if capacity < 1 or max_padding < 0:
         raise ValueError("capacity must be positive, and max_padding not negative")

@@ -44,6 +44,7 @@ def write_token_files(docs: DataFrame, tokenization: Tokenization, folder: str)
 
     ``folder`` must hold no corpus yet, and be on a file system that both Spark and PyArrow reach. A null or
     empty text is just the end id. Rows without an id are left out, and rows that share one count once.
+    Texts of any length are encoded whole, other columns are ignored, and no documents give no ids.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
