@@ -17,9 +17,11 @@ from lastleg.periods import ONE_DAY, Period
 from lastleg.plans.backfill import run_backfill, run_catch_up
 from lastleg.plans.calibration import calibrated_rules, calibration_window
 from lastleg.plans.daily import run_daily
+from lastleg.plans.erasure import closed_riders, run_erasure
 from lastleg.plans.export import export_newest_ratings
 from lastleg.plans.late_data import run_replay
 from lastleg.plans.snapshot import audit_snapshot, reload_day, sync_snapshot, take_snapshot
+from lastleg.plans.space import audit_space
 from lastleg.plans.uploads import read_upload_files, run_upload
 from lastleg.plans.validation import run_validation
 from lastleg.queries import named_queries
@@ -102,6 +104,20 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     sync_snapshot(_tables(spark, args.source), args.output, args.until)
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Copy a folder of tables to a new one without some riders, by default those with closed accounts."""
+    tables = Tables.from_parquet(spark, args.source)
+    riders = spark.read.parquet(args.riders) if args.riders else closed_riders(tables, args.rules)
+    run_erasure(spark, args.source, riders, args.output)
+
+
+def _space(spark: SparkSession, args: Namespace) -> None:
+    """Count a Parquet history's live and replaced rows, and list the folders that can be expired."""
+    table = ParquetHistory(spark, args.history).table
+    _deliver(audit_space(table), args.output)
+    print(*table.spent_folders(), sep="\n")
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check the source tables' keys, references and times, and set offending rows aside."""
     _deliver(run_validation(_tables(spark, args.source), args.quarantine, args.strict), args.output)
@@ -233,6 +249,7 @@ def build_parser() -> ArgumentParser:
         "state": {"help": "the folder in which the job keeps its progress"},
         "landing": {"help": "the folder that input files land in"},
         "quarantine": {"help": "the folder for rows that are set aside"},
+        "riders": {"help": "a Parquet table whose rider_id lists the riders to erase"},
         "date": {**day, "help": "the business date; daily and calibrate take yesterday by default"},
         "first": {**day, "help": "the first date"},
         "last": {**day, "help": "the last date, included"},
@@ -256,6 +273,8 @@ def build_parser() -> ArgumentParser:
         "calibrate": (_calibrate, "source", "date days rules output"),
         "snapshot": (_snapshot, "source output", "date"),
         "sync": (_sync, "source output until", ""),
+        "erase": (_erase, "source output", "riders rules"),
+        "space": (_space, "history", "output"),
         "validate": (_validate, "source quarantine", "strict output"),
         "import-history": (_import_history, "source history", ""),
         "upload": (_upload, "landing history quarantine", "id-pattern"),

@@ -30,7 +30,7 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 def take_snapshot(tables: Tables, folder: str) -> None:
     """Replace the snapshot in the folder. Every schema is checked before anything is written."""
-    _update(tables, folder, _copy)
+    _update(tables, folder, land_table)
 
 
 def reload_day(tables: Tables, folder: str, day: date) -> None:
@@ -52,7 +52,7 @@ def sync_snapshot(tables: Tables, folder: str, until: datetime | None, overlap:
     if read_up_to := [datetime.fromisoformat(name.replace("_", ":")) for name in record.names()]:
         _update(source, folder, partial(_add_missing, since=max(read_up_to) - overlap))
     else:
-        _update(source, folder, _copy_for_syncs)
+        _update(source, folder, _land_for_syncs)
     if until:
         record.touch(until.isoformat().replace(":", "_"))
 
@@ -79,15 +79,27 @@ def source_snapshot(spark: SparkSession, data_dir: str, folder: str | None = Non
     return audit_snapshot(spark, folder)
 
 
+def land_table(name: str, rows: DataFrame, path: str) -> None:
+    """Write one table in a snapshot's layout: by day if it holds events."""
+    if name not in EVENT_TIME:
+        rows.write.parquet(path, mode="overwrite")
+        return
+    by_day = by_partition(rows.withColumn(EVENT_DAY, event_day(name)), EVENT_DAY)
+    by_day.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    if not any(entry.startswith(EVENT_DAY) for entry in Folder(rows.sparkSession, path).names()):
+        # A partitioned write of no rows leaves no file, and so no schema for readers to check.
+        _write_empty_day(rows, path, date.min)
+
+
 def _update(tables: Tables, folder: str, land_events: Callable[[str, DataFrame, str], None]) -> None:
     tables.open(*SOURCE_SCHEMAS)
     paths = {name: replaceable(tables.spark, table_path(folder, name), EVENT_DAY) for name in SOURCE_SCHEMAS}
-    ways = {name: land_events if name in EVENT_TIME else _copy for name in paths}
+    ways = {name: land_events if name in EVENT_TIME else land_table for name in paths}
     run_together(tables.spark, *(partial(ways[name], name, tables[name], path) for name, path in paths.items()))
 
 
-def _copy_for_syncs(name: str, rows: DataFrame, path: str) -> None:
-    _copy(name, rows, path)
+def _land_for_syncs(name: str, rows: DataFrame, path: str) -> None:
+    land_table(name, rows, path)
     _fingerprints(name, rows.sparkSession.read.parquet(path)).write.parquet(f"{path}/{_UNSTAMPED}/landed")
 
 
@@ -123,17 +135,6 @@ def _fingerprints(name: str, rows: DataFrame) -> DataFrame:
     return by_day.agg(F.count("*").alias("events"), F.sum(digest).alias("checksum"))
 
 
-def _copy(name: str, rows: DataFrame, path: str) -> None:
-    if name not in EVENT_TIME:
-        rows.write.parquet(path, mode="overwrite")
-        return
-    by_day = by_partition(rows.withColumn(EVENT_DAY, event_day(name)), EVENT_DAY)
-    by_day.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    if not any(entry.startswith(EVENT_DAY) for entry in Folder(rows.sparkSession, path).names()):
-        # A partitioned write of no rows leaves no file, and so no schema for readers to check.
-        _write_empty_day(rows, path, date.min)
-
-
 def _reload(rows: DataFrame, path: str, day: date) -> None:
     if rows.isEmpty():
         _write_empty_day(rows, path, day)

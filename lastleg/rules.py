@@ -27,6 +27,7 @@ class Rules:
 
     # Riders, clusters and orders that count.
     active_rider_status: int = 1
+    closed_rider_status: int = 0
     placeholder_rider_id: int = 1
     internal_cluster_ids: tuple[int, ...] = (1, 19)
     unrated_cluster_words: tuple[str, ...] = ("test", "hub", "helper", "snapdeal")

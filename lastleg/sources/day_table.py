@@ -148,6 +148,16 @@ class PartitionedTable:
         for staged in _unfinished(self.folder):
             self._publish(staged)
 
+    def check_settled(self) -> None:
+        """Raise if a change is only partly in place."""
+        _refuse_if(bool(_unfinished(self.folder)), self.folder.path)
+
+    def spent_folders(self) -> list[str]:
+        """The folders of replaced rows and of abandoned changes. While no job writes, they can safely be expired."""
+        needed = _unfinished(self.folder)
+        changes = ((kept, staged) for kept in (_REPLACED, _STAGED) for staged in self.folder.names(kept))
+        return [self.folder / f"{kept}/{staged}" for kept, staged in changes if staged not in needed]
+
     def swap_in(self, staged: str, partition: str) -> None:
         """Put one partition of a staged change in the place of the stored one."""
         if self.folder.has(partition):

@@ -21,11 +21,12 @@ _QUERIES_BY_TABLES = {
         smoothing_factor_sweep""",
     ("rating_history", "attendance", "riders", "clusters"): "history_reconciliation",
     ("rating_uploads",): "rating_csv_load",
-    ("rating_uploads", "rating_history"): "rating_history_upsert",
+    ("rating_uploads", "rating_history"): "history_space rating_history_upsert",
     _STAFF: "hours_fallback_audit",
     (*_STAFF, "clusters", "tickets", "ticket_categories"): "attendance_metrics",
     (*_STAFF, "deliveries", "sellers"): """bb_weight_interval calibrate_bb_weight calibration_cohort_days
         rolling_bb_weight""",
+    (*_STAFF, "deliveries", "tickets", "rider_changes", "rating_history"): "rider_erasure",
     _ORDERS: "cross_cluster_flows order_exclusion_funnel rider_segments",
     (*_ORDERS, "attendance", "rider_profiles"): "learn_order_weights",
     _TIMED_ORDERS: """chain_sla_compliance eligible_orders order_credits predict_late_delivery sla_limit_what_if
