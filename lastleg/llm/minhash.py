@@ -91,10 +91,11 @@ def _connect(texts: DataFrame, sketching: Sketching, tile_texts: int, stage: Sta
     members = texts.select("doc_id", "text", F.col("doc_id").alias("group"), F.explode("pivots").alias("pivot"))
     tiles = stage(_tiles(members, ["pivot"], tile_texts))
     roots = smallest_connected(links(tiles.select("texts", F.size("texts").alias("n_left"))))
-    split = tiles.where("n_tiles > 1").select("pivot", F.inline("texts"))
+    split = tiles.where("n_tiles > 1").select("pivot", "tile", F.inline("texts"))
     if split.isEmpty():
         return roots
-    classed = stage(_classed(stage(_regrouped(split, roots)), sketching, stage))
+    each_once = split.where("doc_id <> pivot OR tile = 0").drop("tile")
+    classed = stage(_classed(stage(_regrouped(each_once, roots)), sketching, stage))
     tiles = stage(_tiles(classed, ["pivot", "settled", "loose"], tile_texts))
     return smallest_connected(links(_tile_pairs(tiles)).union(roots))
 
