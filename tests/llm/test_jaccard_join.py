@@ -40,7 +40,8 @@ def test_doubling_a_family_near_the_threshold_doubles_what_is_shipped(spark, mon
         return pair_up(subtrees, percent)
 
     monkeypatch.setattr(joining, "_subtree_pairs", weighing)
-    texts = made_up_family([5] * 1600)
+    # With words of its own in every copy, the family is a single neighbourhood.
+    texts = [text.replace("other", f"w{number}") for number, text in enumerate(made_up_family([5] * 1600))]
     half, _ = (jaccard_join(documents(spark, enumerate(texts[:count]))) for count in (800, 1600))
     assert by_id(half, "n_shingles", "component_id", "n_links") == by_brute_force(texts[:800], 5, 80)
     assert shipped[0] < 800 * 60 and shipped[1] < 2.2 * shipped[0]
