@@ -36,6 +36,7 @@ _FINDING = pa.struct(
 )
 # A sampled sentence with this share of a template is not taken as an example of ordinary text.
 _SUSPECT_SHARE = 0.5
+_SENTENCES_PER_STEP = 50_000
 
 
 @dataclass(frozen=True)
@@ -48,16 +49,21 @@ class LicenceModel:
     def scan(self, texts: pa.Array, min_probability: float, min_share: float) -> pa.ListArray:
         """The findings of each text. Only texts with a likely statement are looked at word by word."""
         parts, owners, starts = sentences(texts)
-        chances = self.classifier.probabilities(parts)
         findings = [[] for _ in range(len(texts))]
-        for owner, rows in groupby(np.flatnonzero(1 - chances[:, 0] >= min_probability), owners.__getitem__):
+        for owner, rows in groupby(self._examined(parts, min_probability), lambda entry: owners[entry[0]]):
             passage, predicted = Passage(texts[owner].as_py()), {}
-            for row in rows:
+            for row, chances in rows:
                 sentence = passage.words_in(starts[row], parts[row].as_buffer().size)
-                predicted.update(self._predictions(passage, sentence, chances[row], min_probability, min_share))
+                predicted.update(self._predictions(passage, sentence, chances, min_probability, min_share))
             findings[owner] = list(self._findings(passage, predicted, min_share))
         return pa.array(findings, pa.list_(_FINDING))
 
+    def _examined(self, parts: pa.Array, min_probability: float) -> Iterator[tuple[int, np.ndarray]]:
+        """The number and the probabilities of each sentence that may state a licence."""
+        for first in range(0, len(parts), _SENTENCES_PER_STEP):
+            chances = self.classifier.probabilities(parts[first : first + _SENTENCES_PER_STEP])
+            yield from ((first + row, chances[row]) for row in np.flatnonzero(1 - chances[:, 0] >= min_probability))
+
     def _predictions(
         self, passage: Passage, sentence: range, row: np.ndarray, min_probability: float, min_share: float
     ) -> list[tuple[Statement, float]]:
