@@ -168,6 +168,7 @@ def _repair(blocks: list[list[dict]]) -> tuple[int, list[tuple[str, int]]]:
     best = search.cheapest_repair(steps)
     parts, state, n_edits, n_turns = [], search.EMPTY, 0, 0
     for step in steps:
+        # A block's moves all cover the same rows, so none is the beginning of another.
         taken = next(move for move in step if move.before == state and best.edits.startswith(move.edits, n_edits))
         parts.append((taken.edits, n_turns))
         state, n_edits = taken.after, n_edits + len(taken.edits)
