@@ -1,7 +1,7 @@
 """A plain Parquet dataset, partitioned by day or by bucket, whose partitions can be rewritten safely.
 
-New days are written once, in their final layout, to a staging folder that is then marked ready. Publishing
-only renames them into place, so the next writer can finish it after a stop. The days that they replace
+New partitions are written once, in their final layout, to a staging folder that is then marked ready. Publishing
+only renames them into place, so the next writer can finish it after a stop. The ones that they replace
 are kept under ``_replaced``, from where they can be restored, until an operator expires them.
 """
 
