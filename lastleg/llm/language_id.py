@@ -8,7 +8,8 @@ Text is put in lower case, and ASCII digits and punctuation separate words. Piec
 likelihood is a product over words, and a batch works out each distinct word once.
 
 Comparing the known languages cannot show that a text is in none of them. For that, each language has a floor: the
-likelihood per character that nearly all of its held-out text reaches. A text fits if most of it reaches that too.
+likelihood per character that nearly all of its held-out text reaches. A text fits if most of it lies in words that
+reach some language's floor.
 """
 
 from __future__ import annotations
@@ -58,12 +59,12 @@ class LanguageModel:
             by_word, owners = self.word_log_likelihoods(words), np.repeat(np.arange(len(texts)), np.diff(offsets))
             totals = np.column_stack([np.bincount(owners, column[occurrences], len(texts)) for column in by_word.T])
             evidence = totals + self.log_priors
-            likeliest, n_bytes = evidence.argmax(axis=1), _spaced_bytes(words)[:, None]
+            likeliest, has_floor = evidence.argmax(axis=1), np.isfinite(self.floors)
             best[judged] = likeliest[judged]
             scores[judged] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)[judged]
-            above = by_word >= self.floors * _spaced_chars(words)[:, None]
-            signed_bytes = np.where(above, n_bytes, -n_bytes)[occurrences, likeliest[owners]]
-            fits = judged & (np.bincount(owners, signed_bytes, len(texts)) >= -_BYTES_OF_GRACE)
+            above = (by_word >= self.floors * _spaced_chars(words)[:, None])[:, has_floor].any(axis=1)
+            balance = np.bincount(owners, (np.where(above, 1, -1) * _spaced_bytes(words))[occurrences], len(texts))
+            fits = judged & ((balance >= -_BYTES_OF_GRACE) | ~has_floor[likeliest])
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, scores, fits], ["lang_pred", "score", "fits"])
 
@@ -117,10 +118,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is told with at least this probability, and which fit that language.
+    """The rows, unchanged, whose language is told with at least this probability, and which fit the known languages.
 
-    Noise and unknown scripts do not fit, while a text that only quotes some does. A model that knows no language has
-    no grounds to reject a text, and keeps all that have a letter.
+    Noise and unknown scripts do not fit, while a text that only quotes some, or mixes known languages, does. A model
+    that knows no language has no grounds to reject a text, and keeps all that have a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -57,21 +57,26 @@ def test_predictions_equal_bayes_rule_over_every_segmentation(spark):
     for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
         chances = np.array([2.0, 1.0])
         for word in re.findall("[abé]+", row.text.lower()):
-            chances *= sum(np.exp(model.log_probs[cut].sum(axis=0, dtype=float)) for cut in segmentations(f" {word}".encode()))
-        assert (row.lang_pred, row.score) == (model.languages[chances.argmax()], pytest.approx(max(chances) / sum(chances)))
+            cuts = segmentations(f" {word}".encode())
+            chances *= sum(np.exp(model.log_probs[cut].sum(axis=0, dtype=float)) for cut in cuts)
+        assert row.lang_pred == model.languages[chances.argmax()]
+        assert row.score == pytest.approx(max(chances) / sum(chances))
 
 
 def test_noise_and_unknown_scripts_are_dropped_and_clean_text_stays(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
-    model, unseen = train_language_model(docs.where("doc_id % 2 = 0"), queries.language_pieces()), docs.where("doc_id % 2 = 1")
+    model = train_language_model(docs.where("doc_id % 2 = 0"), queries.language_pieces())
+    unseen = docs.where("doc_id % 2 = 1")
     assert keep_identified(unseen, model).count() >= 0.99 * unseen.count()
 
-    # Made-up noise, greetings in scripts that the sample lacks, and a clean text that quotes them.
+    # Made-up noise, greetings in scripts that the sample lacks, a clean text that quotes them and a mixed one.
     random, clean = Random(0), keep_identified(unseen, model).where("length(text) > 2000").first().text
     noise = [" ".join("".join(random.choices(letters, k=6)) for _ in range(30)) for letters in ("bcdfgkqxz", "abcdef")]
     noise += ["สวัสดีครับ ยินดีต้อนรับ", "مرحبا بكم في المدينة", "Добро пожаловать в наш город", "欢迎来到我们的城市"]
-    kept = keep_identified(documents(spark, enumerate([" ".join([clean, *noise]), *noise])), model)
-    assert [row.doc_id for row in kept.collect()] == [0]
+    one_of_each = unseen.where("length(text) > 2000").groupBy("lang").agg(F.min_by("text", "doc_id")).collect()
+    mixed = " ".join(text[: 1500 if lang == "en" else 1000] for lang, text in one_of_each)
+    kept = keep_identified(documents(spark, enumerate([" ".join([clean, *noise]), mixed, *noise])), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
 
 
 def test_ties_go_to_the_first_name_and_too_many_labels_are_refused(spark):
