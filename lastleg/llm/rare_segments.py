@@ -43,10 +43,12 @@ def meeting_lines(lines: DataFrame, matching: LineMatching, stage: Stage) -> Dat
     width, found = matching.segment_chars, []
     while passes := _passes(unsettled, matching, width):
         with staging(lines.sparkSession, "segments") as stage_briefly:
-            probed = [_probe(index, size, unsettled, stage_briefly) for index, size in passes]
-            windows, crowds, segments = (reduce(DataFrame.union, parts) for parts in zip(*probed, strict=True))
-            choices = stage_briefly(_rarest_segments(segments, crowds, matching, width))
-            found.append(stage(_meetings(choices, windows, stage_briefly)))
+            windows = {index: _probe(index, size, unsettled, stage_briefly) for index, size in passes}
+            with staging(lines.sparkSession, "crowds") as stage_counts:
+                counted = (_count(index, hits, unsettled, stage_counts) for index, hits in windows.items())
+                segments, crowds = (reduce(DataFrame.union, parts) for parts in zip(*counted, strict=True))
+                choices = stage_briefly(_rarest_segments(segments, crowds, matching, width))
+            found.append(stage(_meetings(choices, reduce(DataFrame.union, windows.values()), stage_briefly)))
             if choices.where("cut_again").isEmpty():
                 break
         again = found[-1].where("cut_again").groupBy(PLACE).agg(F.max(F.col("needs").isNotNull()).alias("to_index"))
@@ -78,14 +80,18 @@ def _passes(lines: DataFrame, matching: LineMatching, width: int) -> list[tuple[
     return [(SegmentIndex(matching, width, shortest, longest), count) for shortest, longest, count in ranges]
 
 
-def _probe(index: SegmentIndex, size: int, lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The windows that may be a segment, the ``crowd`` and ``pivot`` of their keys, and the segments they may be."""
-    segments = index.segments(lines)
-    held = KeyFilter.of(segments.groupBy("key").count(), size, stage, repeated=F.col("count") > 1)
-    windows = stage(held.thin(index.windows(lines), repeated=F.col("own")).drop("own").distinct())
+def _probe(index: SegmentIndex, size: int, lines: DataFrame, stage: Stage) -> DataFrame:
+    """The distinct windows of each line that may be a segment. Its own must then be one twice."""
+    with staging(lines.sparkSession, "filter") as stage_filter:
+        held = KeyFilter.of(index.segments(lines).groupBy("key").count(), size, stage_filter, F.col("count") > 1)
+        return stage(held.thin(index.windows(lines), repeated=F.col("own")).drop("own").distinct())
+
+
+def _count(index: SegmentIndex, windows: DataFrame, lines: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The segments that the windows may be, and the ``crowd`` and ``pivot`` of each of their keys."""
     crowds = stage(windows.groupBy("key").agg(F.count("*").alias("crowd"), F.min(F.xxhash64(*PLACE)).alias("pivot")))
-    sought = KeyFilter.of(crowds, crowds.count(), stage).thin(segments)
-    return windows, crowds, stage(sought.groupBy(sought.columns).agg(F.count("*").alias("times")))
+    sought = KeyFilter.of(crowds, crowds.count(), stage).thin(index.segments(lines))
+    return stage(sought.groupBy(sought.columns).agg(F.count("*").alias("times"))), crowds
 
 
 def _rarest_segments(segments: DataFrame, crowds: DataFrame, matching: LineMatching, width: int) -> DataFrame:
