@@ -41,11 +41,12 @@ def test_every_reply_becomes_an_example_in_which_only_it_is_trainable(spark):
 
 def test_random_conversations_expand_as_in_plain_python(spark):
     random, rows, expected = Random(3), [], []
+    pieces = ["a", "é😀", " ", "\n", "<", "|", "\\", "<|im_end|>"]
     for conv_id in range(200):
         so_far = ""
         for turn in range(random.randint(1, 7)):
             role = random.choice(["system", "user", "assistant", "assistant"])
-            text = "".join(random.choices(["a", "é😀", " ", "\n", "<", "|", "\\", "<|im_end|>"], k=random.randrange(9)))
+            text = "".join(random.choices(pieces, k=random.randrange(9)))
             so_far += f"<|im_start|>{role}\n"
             body = re.sub(r"<(\\*\|)", r"<\\\1", text)
             mask = len(so_far), len(so_far + body)
