@@ -2,20 +2,22 @@
 
 The benchmark's word windows are broadcast as a hash table. Every window of every document probes it during
 the scan, and a hit counts only if the words themselves are equal. No document text is shuffled to find them.
+Of a benchmark that is too large for that, only a bounded filter of the hashes is broadcast, and the few windows
+that pass it are verified in a join. So the number of scans does not grow with the benchmark.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastleg.llm.corpus import annotated, ascii_lower, join_except, one_row_per_id, staging, texts_of, without
+from lastleg.llm.corpus import Stage, annotated, ascii_lower, join_except, one_row_per_id, staging, texts_of, without
+from lastleg.llm.key_filter import KeyFilter
+from lastleg.operators.joins import lookup
 from lastleg.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -35,7 +37,7 @@ def find_contamination(
     ``doc_id`` are left out, and rows that share one count once. Texts of any length are read whole, and other
     columns are ignored. No documents give no rows, and an empty benchmark no hits.
 
-    Windows that take more than ``broadcast_bytes`` are broadcast in parts of that size, one scan for each.
+    Windows that take more than ``broadcast_bytes`` give way to a filter of at most 32 MB, with the same result.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
@@ -43,10 +45,10 @@ def find_contamination(
     with staging(docs.sparkSession, "benchmark") as stage:
         windows = stage(_windows(benchmark, window_words))
         widths, size = windows.agg(F.collect_set(F.size("window")), F.sum(_row_bytes())).first()
-        parts = math.ceil((size or 1) / broadcast_bytes)
-        shares = (windows.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts))
-        scans = [_scan(corpus, share, sorted(widths) or [window_words]) for share in shares]
-        hits = scans[0] if parts == 1 else reduce(DataFrame.union, map(stage, scans))
+        if (size or 0) <= broadcast_bytes:
+            hits = _scan(corpus, windows, sorted(widths) or [window_words])
+        else:
+            hits = _scan_through_filter(corpus, windows, sorted(widths), stage)
         return materialize(_by_document(hits))
 
 
@@ -95,21 +97,45 @@ def _row_bytes() -> Column:
     return 96 + 16 * F.size(strings) + F.octet_length(F.array_join(strings, ""))
 
 
-def _scan(corpus: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per verified hit. Each document's first window comes along too, so that none goes unreported."""
+def _probes(corpus: DataFrame, widths: list[int]) -> DataFrame:
+    """Each document with the ``start``, ``width`` and ``key`` of every window, and of one even if it is too short."""
     words, start, width = F.col("words"), F.col("start"), F.col("width")
     starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
     probes = corpus.withColumn("width", F.explode(F.lit(widths))).withColumn("start", F.explode(starts))
     # Hashing the words one by one gives the hash of their array without building it.
     hashes = (F.when(width == size, F.xxhash64(*(F.get(words, start + at) for at in range(size)))) for size in widths)
+    return probes.withColumn("key", F.coalesce(*hashes))
+
+
+def _span() -> Column:
+    return F.struct("start", (F.col("start") + F.col("width") - 1).alias("end"))
+
+
+def _scan(corpus: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
+    """A row per verified hit. Each document's first window comes along too, so that none goes unreported."""
+    words, start, width = F.col("words"), F.col("start"), F.col("width")
     # As a conditional, the comparison runs only on a hash hit and does not become part of the join's key.
     verified = F.when(F.size("window") == width, F.slice(words, start + 1, width) == F.col("window"))
-    matched = probes.join(F.broadcast(windows), (F.coalesce(*hashes) == F.col("hash")) & verified, "left")
+    matched = _probes(corpus, widths).join(F.broadcast(windows), (F.col("key") == F.col("hash")) & verified, "left")
     reported = matched.where(F.col("hash").isNotNull() | (start == 0))
-    span = F.when(F.col("hash").isNotNull(), F.struct(start, (start + width - 1).alias("end")))
+    span = F.when(F.col("hash").isNotNull(), _span())
     return reported.select("doc_id", F.size(words).cast("long").alias("n_words"), span.alias("span"), "items")
 
 
+def _scan_through_filter(corpus: DataFrame, windows: DataFrame, widths: list[int], stage: Stage) -> DataFrame:
+    """A row per verified hit, and one per document. A window that many documents quote is verified by many tasks."""
+    keyed = windows.withColumnRenamed("hash", "key")
+    held = KeyFilter.of(keyed, keyed.count(), stage)
+    n_words = F.size("words").cast("long").alias("n_words")
+    quoted = F.slice("words", F.col("start") + 1, F.col("width")).alias("quoted")
+    passed = held.thin(_probes(corpus, widths)).select("doc_id", n_words, _span().alias("span"), "key", quoted)
+    matched = lookup(stage(passed), keyed.hint("shuffle_hash"), "key", spread_by=F.struct("doc_id", "span"))
+    hits = matched.where(F.col("quoted") == F.col("window")).select("doc_id", "n_words", "span", "items")
+    # A document shorter than a window probes with what it has, which is a hit only at that shorter width.
+    whole = hits.where(F.col("span.end") < F.col("n_words"))
+    return whole.unionByName(corpus.select("doc_id", n_words), allowMissingColumns=True)
+
+
 def _by_document(hits: DataFrame) -> DataFrame:
     def merged(lists: Column) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(lists)))

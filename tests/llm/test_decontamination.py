@@ -41,10 +41,12 @@ def test_hits_equal_those_of_a_plain_search(spark, broadcast_bytes):
     assert by_id(found, "n_words", "hit_words", "items") == expected
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_odd_rows(spark, broadcast_bytes):
     items = [(9, QUESTION), (9, QUESTION), (10, QUESTION), (11, None), (12, " ?! "), (None, "Énigme")]
     rows = [(1, None), (2, ""), (3, "pad " * 200_000 + QUESTION), (4, "Énigme"), (4, "Énigme"), (5, "énigme")]
-    found = find_contamination(documents(spark, [*rows, (None, QUESTION)]), benchmark(spark, items))
+    docs = documents(spark, [*rows, (None, QUESTION)])
+    found = find_contamination(docs, benchmark(spark, items), broadcast_bytes=broadcast_bytes)
     assert by_id(found, "n_words", "hit_words", "items") == {
         1: (0, [], []),
         2: (0, [], []),
@@ -54,9 +56,10 @@ def test_odd_rows(spark):
     }
 
 
-def test_empty_tables(spark):
-    assert find_contamination(documents(spark, []), benchmark(spark, [(1, QUESTION)])).isEmpty()
-    found = find_contamination(documents(spark, [(1, QUESTION)]), benchmark(spark, []))
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_empty_tables(spark, broadcast_bytes):
+    assert find_contamination(documents(spark, []), benchmark(spark, [(1, QUESTION)]), 10, broadcast_bytes).isEmpty()
+    found = find_contamination(documents(spark, [(1, QUESTION)]), benchmark(spark, []), 10, broadcast_bytes)
     assert by_id(found, "n_words", "hit_words") == {1: (12, [])}
 
 
