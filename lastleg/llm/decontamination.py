@@ -98,13 +98,16 @@ def _row_bytes() -> Column:
 
 
 def _probes(corpus: DataFrame, widths: list[int]) -> DataFrame:
-    """Each document with the ``start``, ``width`` and ``key`` of every window, and of one even if it is too short."""
+    """Each document with the ``start`` and ``width`` of every window, and of one even if it is too short."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("width"), F.lit(0)))
+    return corpus.withColumn("width", F.explode(F.lit(widths))).withColumn("start", F.explode(starts))
+
+
+def _probe_hash(widths: list[int]) -> Column:
+    """Hashing the words one by one gives the hash of their array without building it."""
     words, start, width = F.col("words"), F.col("start"), F.col("width")
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-    probes = corpus.withColumn("width", F.explode(F.lit(widths))).withColumn("start", F.explode(starts))
-    # Hashing the words one by one gives the hash of their array without building it.
     hashes = (F.when(width == size, F.xxhash64(*(F.get(words, start + at) for at in range(size)))) for size in widths)
-    return probes.withColumn("key", F.coalesce(*hashes))
+    return F.coalesce(*hashes)
 
 
 def _span() -> Column:
@@ -116,7 +119,8 @@ def _scan(corpus: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame
     words, start, width = F.col("words"), F.col("start"), F.col("width")
     # As a conditional, the comparison runs only on a hash hit and does not become part of the join's key.
     verified = F.when(F.size("window") == width, F.slice(words, start + 1, width) == F.col("window"))
-    matched = _probes(corpus, widths).join(F.broadcast(windows), (F.col("key") == F.col("hash")) & verified, "left")
+    is_hit = (_probe_hash(widths) == F.col("hash")) & verified
+    matched = _probes(corpus, widths).join(F.broadcast(windows), is_hit, "left")
     reported = matched.where(F.col("hash").isNotNull() | (start == 0))
     span = F.when(F.col("hash").isNotNull(), _span())
     return reported.select("doc_id", F.size(words).cast("long").alias("n_words"), span.alias("span"), "items")
@@ -128,7 +132,8 @@ def _scan_through_filter(corpus: DataFrame, windows: DataFrame, widths: list[int
     held = KeyFilter.of(keyed, keyed.count(), stage)
     n_words = F.size("words").cast("long").alias("n_words")
     quoted = F.slice("words", F.col("start") + 1, F.col("width")).alias("quoted")
-    passed = held.thin(_probes(corpus, widths)).select("doc_id", n_words, _span().alias("span"), "key", quoted)
+    probes = _probes(corpus, widths).withColumn("key", _probe_hash(widths))
+    passed = held.thin(probes).select("doc_id", n_words, _span().alias("span"), "key", quoted)
     matched = lookup(stage(passed), keyed.hint("shuffle_hash"), "key", spread_by=F.struct("doc_id", "span"))
     hits = matched.where(F.col("quoted") == F.col("window")).select("doc_id", "n_words", "span", "items")
     # A document shorter than a window probes with what it has, which is a hit only at that shorter width.

@@ -70,3 +70,11 @@ def test_removing_documents_or_spans_leaves_the_rest_alone(spark):
     for remove, expected in [("documents", clean), ("spans", {1: ("> Quiz: No Idea.",), **clean})]:
         cleaned = decontaminate(docs, items, remove)
         assert cleaned.columns == docs.columns and by_id(cleaned, "text") == expected
+
+
+def test_a_passage_that_most_documents_quote_is_verified_without_a_broadcast_of_the_benchmark(spark, no_broadcast):
+    texts = [f"Page {number} {QUESTION if number % 3 else QUESTION[:40]}" for number in range(3000)]
+    items = [(1, QUESTION), (2, "page 7"), (3, "page 9 which")]
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items), broadcast_bytes=0)
+    expected = {doc_id: by_brute_force(text, items, 10) for doc_id, text in enumerate(texts)}
+    assert by_id(found, "n_words", "hit_words", "items") == expected
