@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -48,24 +49,21 @@ class Move(NamedTuple):
     after: int
 
 
-def row_steps(initials: str, faults: str, costs: EditCosts) -> list[list[Move]]:
+def row_steps(initials: str, faults: str, costs: EditCosts) -> list[Sequence[Move]]:
     """The moves over each row, given its role's initial and its fault. A run of rows that must go is one step."""
 
-    def edits_of(run: re.Match[str], state: int) -> Iterator[Move]:
-        yield Move(DELETE * len(run[0]), costs.delete * len(run[0]), state, state)
+    def step(run: re.Match[str]) -> Sequence[Move]:
         if run[0] in (SOUND, TRUNCATED):
-            penalty = costs.truncated if run[0] == TRUNCATED else 0
-            yield Move(REROLE, costs.rerole + penalty, state, _onward(state))
-            if (after := _AFTER_ROLE.get((state, initials[run.start()]))) is not None:
-                yield Move(KEEP, penalty, state, after)
+            return _usable_row(initials[run.start()], run[0], costs)
+        return _deletions(len(run[0]), costs)
 
-    lead_ins, runs = _insertions(costs), re.finditer(f"[{UNUSABLE}{COPY}]+|.", faults)
-    return [[_joined([lead, edit]) for lead in lead_ins for edit in edits_of(run, lead.after)] for run in runs]
+    return [step(run) for run in re.finditer(f"[{UNUSABLE}{COPY}]+|.", faults)]
 
 
-def closing_step(costs: EditCosts) -> list[Move]:
+@lru_cache
+def closing_step(costs: EditCosts) -> tuple[Move, ...]:
     """The moves that end a conversation, all of which lead to ``ANSWERED``."""
-    return [move._replace(after=ANSWERED) for move in _insertions(costs) if move.after in (EMPTY, ANSWERED)]
+    return tuple(move._replace(after=ANSWERED) for move in _insertions(costs) if move.after in (EMPTY, ANSWERED))
 
 
 def merge_steps(
@@ -128,10 +126,27 @@ def _onward(state: int) -> int:
     return ANSWERED if state == ASKED else ASKED
 
 
-def _insertions(costs: EditCosts) -> list[Move]:
+@lru_cache
+def _usable_row(initial: str, fault: str, costs: EditCosts) -> tuple[Move, ...]:
+    """The moves over a row that may stay. There are few kinds of those, so each is worked out once."""
+    penalty, moves = costs.truncated if fault == TRUNCATED else 0, _deletions(1, costs)
+    for lead in _insertions(costs):
+        moves.append(_joined([lead, Move(REROLE, costs.rerole + penalty, lead.after, _onward(lead.after))]))
+        if (after := _AFTER_ROLE.get((lead.after, initial))) is not None:
+            moves.append(_joined([lead, Move(KEEP, penalty, lead.after, after)]))
+    return tuple(sorted(moves))
+
+
+def _deletions(n_rows: int, costs: EditCosts) -> list[Move]:
+    edits, cost = DELETE * n_rows, costs.delete * n_rows
+    return [Move(lead.edits + edits, lead.cost + cost, lead.before, lead.after) for lead in _insertions(costs)]
+
+
+@lru_cache
+def _insertions(costs: EditCosts) -> tuple[Move, ...]:
     """Up to two turns inserted in one place. A third would lead back to the state after the first."""
-    states = ((state, _onward(state), _onward(_onward(state))) for state in STATES)
-    return [Move(INSERT * n, costs.insert * n, path[0], after) for path in states for n, after in enumerate(path)]
+    paths = ((state, _onward(state), _onward(_onward(state))) for state in STATES)
+    return tuple(Move(INSERT * n, costs.insert * n, path[0], after) for path in paths for n, after in enumerate(path))
 
 
 def _joined(path: Sequence[Move]) -> Move:
