@@ -70,7 +70,9 @@ def fit_delay_effects(
 
 def _step_toward(sellers: DataFrame, best: DataFrame) -> DataFrame:
     """The next ``effect`` to try, the one just ``tried``, and that one's ``gap`` to the best."""
-    both = sellers.select("seller_id", "effect", "tried").join(best.withColumnRenamed("effect", "best"), "seller_id")
+    # Without the hint, Spark would send all sellers through the driver in every pass, to broadcast them.
+    current = sellers.select("seller_id", "effect", "tried").hint("merge")
+    both = current.join(best.withColumnRenamed("effect", "best"), "seller_id")
     effect = F.col("effect")
     gap = F.col("best") - effect
     moved = effect + _STEP * gap + _MOMENTUM * (effect - F.col("tried"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lastleg import DEFAULT_RULES as RULES
 from lastleg import Period
 from lastleg.analytics.reach import approx_active_riders, estimate_trailing_reach, sketch_cluster_days
+from lastleg.models import delay_effects
 from lastleg.models.absence import predict_absence, predict_absences
 from lastleg.models.churn import predict_churn, predict_rider_churn
 from lastleg.models.delay_effects import fit_delay_effects
@@ -174,6 +175,19 @@ def test_delay_effects_match_a_direct_ridge_solution(messy, configure, monkeypat
     assert joins._probe.call_count == probes
 
 
+def test_a_large_fit_broadcasts_no_effects_even_if_they_are_small(messy, configure, monkeypatch, capsys):
+    orders = messy.tables.deliveries.limit(200).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    ids = {key: F.pmod(F.xxhash64("id", "copy", F.lit(key)), F.lit(300)) + 2 for key in ("rider_id", "seller_id")}
+    configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    monkeypatch.setattr(delay_effects, "materialize", Mock(wraps=delay_effects.materialize))
+
+    assert fit_delay_effects(orders.withColumns(ids)).count() == 600
+    for call in delay_effects.materialize.call_args_list:
+        call.args[0].explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 def test_peer_groups_follow_long_chains(fleet):
     sellers = Random(0).sample(range(2, 42), 40)
     for rider, pair in enumerate(zip(sellers, sellers[1:]), start=2):
