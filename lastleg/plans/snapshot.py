nightly_source_sync: pass over a sync's new events once

Symptom: Each later sync scanned its copy of the incoming events four times and shuffled every one of them twice.
Evidence: On 0.11 GB, finding the touched days took two scans, the fingerprints were computed again for the ledger, and 4.96 million events went through exceptAll to meet 556 stored ones.
Fix: Note the days while the copy is written, fingerprint once and only if some events are unstamped, and compare events newer than the last sync only if the snapshot already holds such events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 919 s, shuffle 4.89 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 10.67 -> 7.60 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 5588 -> 4426 s, shuffle 48.24 -> 31.71 GB, spill 3.82 -> 0.00 GB, read 69.42 -> 50.06 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 872 -> 639 MB; with hot keys, at 1 GB of input CPU 1052 -> 910 s, shuffle 4.78 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 7.49 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -10,10 +10,10 @@ from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lastleg.session import run_together
+from lastleg.session import literal_table, run_together
 from lastleg.sources.day_table import by_partition, overwrite_partitions
 from lastleg.sources.files import Folder, replaceable
 from lastleg.sources.schemas import DATE, EVENT_DAY, EVENT_TIME, SOURCE_SCHEMAS, layout
@@ -23,7 +23,8 @@ from lastleg.sources.tables import Tables, event_day, recorded_since, table_path
 # Holds an empty file for each finished sync, named for the time that it read the source up to.
 _SYNCED = "_synced"
 # Inside an event table: a row for each set of events without a time of recording that has landed on a day.
-_UNSTAMPED = "_unstamped"
+_UNSTAMPED = "_unstamped/landed"
+_FINGERPRINT = "folder string, events long, checksum decimal(38, 0)"
 # Spark's name for the partition of a null value.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,7 +51,7 @@ def sync_snapshot(tables: Tables, folder: str, until: datetime | None, overlap:
     """
     source, record = tables.known_before(until) if until else tables, Folder(tables.spark, f"{folder}/{_SYNCED}")
     if read_up_to := [datetime.fromisoformat(name.replace("_", ":")) for name in record.names()]:
-        _update(source, folder, partial(_add_missing, since=max(read_up_to) - overlap))
+        _update(source, folder, partial(_add_missing, synced=max(read_up_to), overlap=overlap))
     else:
         _update(source, folder, _land_for_syncs)
     if until:
@@ -100,30 +101,72 @@ def _update(tables: Tables, folder: str, land_events: Callable[[str, DataFrame,
 
 def _land_for_syncs(name: str, rows: DataFrame, path: str) -> None:
     land_table(name, rows, path)
-    _fingerprints(name, rows.sparkSession.read.parquet(path)).write.parquet(f"{path}/{_UNSTAMPED}/landed")
+    _fingerprints(name, rows.sparkSession.read.parquet(path)).write.parquet(f"{path}/{_UNSTAMPED}")
 
 
-def _add_missing(name: str, rows: DataFrame, path: str, since: datetime) -> None:
+def _add_missing(name: str, rows: DataFrame, path: str, synced: datetime, overlap: timedelta) -> None:
     spark, stored = rows.sparkSession, Folder(rows.sparkSession, path)
-    recent, ledger = recorded_since(since) | F.col("recorded_at").isNull(), f"{_UNSTAMPED}/landed"
+    day, stamped, seen = event_day(name), F.col("recorded_at").isNotNull(), Observation()
+
+    def recent(events: DataFrame) -> DataFrame:
+        # Spark skips Parquet pages by a stored flag, but not by a zone-less time.
+        return events.where(recorded_since(synced - overlap) | ~stamped).withColumn("is_new", recorded_since(synced))
+
     # The source is read once, so the days that are opened are those of the very rows that are compared.
-    with materialized(rows.where(recent)) as incoming:
-        changed = _fingerprints(name, incoming)
-        if stored.has(ledger):
-            changed = changed.subtract(spark.read.schema(changed.schema).parquet(stored / ledger))
-        touched = incoming.where(recorded_since(since)).select(_day_folder(name)).union(changed.select("folder"))
-        days = [row.folder for row in touched.distinct().collect()]
+    observed = recent(rows).observe(
+        seen,
+        F.transform(F.collect_set(F.when(stamped, day)), _day_folder).alias("days"),
+        F.count_if(stamped & day.isNull()).alias("undated"),
+        F.count_if(~stamped).alias("unstamped"),
+    )
+    with materialized(observed) as incoming:
+        found = seen.get
+        changed = _changed_fingerprints(name, incoming.where("NOT is_new"), stored) if found["unstamped"] else []
+        changed_days = [row.folder for row in changed]
+        days = {*found["days"], *changed_days}
+        if found["undated"]:
+            days.add(f"{EVENT_DAY}={_NO_DAY}")
+
+        wanted = incoming.where(stamped | _day_folder(day).isin(changed_days))
+        if opened := sorted(days.intersection(stored.names())):
+            landed = spark.read.schema(rows.schema).parquet(*(stored / folder for folder in opened))
+            _append_except(name, wanted, recent(landed.select(*rows.columns)), path)
+        elif days:
+            _append(name, wanted, path)
+    if changed:
+        literal_table(spark, changed, _FINGERPRINT).coalesce(1).write.parquet(stored / _UNSTAMPED, mode="append")
+
+
+def _append_except(name: str, incoming: DataFrame, landed: DataFrame, path: str) -> None:
+    """Add the incoming events that have not landed yet, counting repeats.
+
+    Stored events are newer than the last sync only after a stop, a repeat or a reload. Otherwise the new ones
+    cannot have landed, and are spared the comparison, which shuffles whole rows.
+    """
+    seen = Observation()
+    with materialized(landed.observe(seen, F.count_if("is_new").alias("new"))) as known:
+        if seen.get["new"]:
+            missing = incoming.exceptAll(known)
+        else:
+            missing = incoming.where("NOT is_new").exceptAll(known).union(incoming.where("is_new"))
+        _append(name, missing, path)
+
+
+def _append(name: str, events: DataFrame, path: str) -> None:
+    dated = events.drop("is_new").withColumn(EVENT_DAY, event_day(name))
+    by_partition(dated, EVENT_DAY).parquet(path, mode="append")
+
 
-        missing = incoming.where(_day_folder(name).isin(days))
-        if opened := sorted(set(days).intersection(stored.names())):
-            landed = spark.read.schema(rows.schema).parquet(*(stored / day for day in opened))
-            missing = missing.exceptAll(landed.where(recent).select(*rows.columns))
-        by_partition(missing.withColumn(EVENT_DAY, event_day(name)), EVENT_DAY).parquet(path, mode="append")
-        changed.write.parquet(stored / ledger, mode="append")
+def _day_folder(day: Column) -> Column:
+    return F.concat(F.lit(f"{EVENT_DAY}="), F.coalesce(day.cast("string"), F.lit(_NO_DAY)))
 
 
-def _day_folder(name: str) -> Column:
-    return F.concat(F.lit(f"{EVENT_DAY}="), F.coalesce(event_day(name).cast("string"), F.lit(_NO_DAY))).alias("folder")
+def _changed_fingerprints(name: str, rows: DataFrame, stored: Folder) -> list[Row]:
+    """The rows' fingerprints that have not landed before. There is at most one per day."""
+    changed = _fingerprints(name, rows)
+    if stored.has(_UNSTAMPED):
+        changed = changed.subtract(rows.sparkSession.read.schema(_FINGERPRINT).parquet(stored / _UNSTAMPED))
+    return changed.collect()
 
 
 def _fingerprints(name: str, rows: DataFrame) -> DataFrame:
@@ -131,7 +174,7 @@ def _fingerprints(name: str, rows: DataFrame) -> DataFrame:
     columns = SOURCE_SCHEMAS[name].names
     # A hash skips nulls, so it is also told where they are.
     digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)")
-    by_day = rows.where(F.col("recorded_at").isNull()).groupBy(_day_folder(name))
+    by_day = rows.where(F.col("recorded_at").isNull()).groupBy(_day_folder(event_day(name)).alias("folder"))
     return by_day.agg(F.count("*").alias("events"), F.sum(digest).alias("checksum"))
 
 

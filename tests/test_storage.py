@@ -1,6 +1,7 @@
 """The history in files, the catalog and a database, and the snapshot of the sources."""
 
 from contextlib import suppress
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 from uuid import uuid4
@@ -23,6 +24,7 @@ from lastleg.sources.history import ParquetHistory, RepeatedKey, from_storage_ty
 from lastleg.sources.schemas import DATE, INT, RATINGS, SOURCE_SCHEMAS, layout
 from lastleg.sources.scratch import materialized, shared_folder
 from tests.comparison import assert_same_rows
+from tests.counters import counted_rows
 from tests.faults import Stop, stop_after, stop_in, unreadable
 from tests.fleet import DAY, Fleet, at, day, rows_of
 
@@ -282,6 +284,36 @@ def test_a_sync_opens_no_file_of_an_untouched_day(spark, fleet, tmp_path):
         assert_same_rows(Tables.from_parquet(spark, str(tmp_path))[name], fleet.tables[name])
 
 
+def test_a_sync_reads_back_and_shuffles_its_new_events_only_once(spark, fleet, tmp_path):
+    fleet.order(start=at("01:00"), recorded_at=at("02:30"))
+    orders = [fleet.order(recorded_at=at("13:00")) for _ in range(100_000)]
+    source, snapshot = Tables.from_parquet(spark, fleet.write(tmp_path / "source")), str(tmp_path / "snapshot")
+    sync_snapshot(source, snapshot, at("03:00"))
+    with counted_rows(spark) as rows:
+        sync_snapshot(source, snapshot, at("03:00", 1))
+    assert len(orders) < rows["read"] < 2.5 * len(orders) and rows["shuffled"] < 1.5 * len(orders)
+    assert Tables.from_parquet(spark, snapshot).deliveries.count() == len(orders) + 1
+
+
+def test_repeated_syncs_keep_copies_and_events_without_a_day_or_a_stamp(spark, fleet, tmp_path):
+    def add_tickets(*stamps):
+        for raised in (None, datetime.min, datetime.max, at("01:00")):
+            for stamp in stamps * 2:
+                fleet.ticket(None, raised, recorded_at=stamp)
+
+    def sync(until):
+        sync_snapshot(fleet.tables, str(tmp_path), until)
+        assert_same_rows(Tables.from_parquet(spark, str(tmp_path)).tickets, fleet.tables.tickets)
+
+    add_tickets(None, at("02:30"))
+    sync(at("03:00"))
+    add_tickets(at("02:30"), at("03:00"))
+    sync(None)
+    add_tickets(None, at("03:00"))
+    sync(at("03:00", 1))
+    sync(at("03:00", 1))
+
+
 def test_validation_sets_a_row_aside_once_per_failed_check(spark, fleet, tmp_path):
     fleet.order()
     broken = fleet.order(99, minutes=-1, seller_id=None)["id"]
