stream_ticket_order_match: stop rereading each batch

Symptom: Each batch was read in full four times, and its orders were shuffled for a second join even where no earlier ticket could match.
Evidence: On 4.2 million orders, 8.8 million whole rows were decoded only to find their days, and the second join took 3.7 million orders of which 80,114 lay on a day that a ticket waited for.
Fix: Take the days from the files just written, and join new orders to earlier tickets only on the days where such tickets are stored.
Effect: at 1 GB of input CPU 536 -> 468 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.87 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2207 -> 1839 s, shuffle 15.81 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 42.36 -> 25.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 582 -> 440 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.82 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -34,6 +34,10 @@ class Folder:
         """Whether the entry, or without a name the folder itself, exists."""
         return self._fs.exists(self._at(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern such as ``date=*/batch=3``."""
+        return bool(self._fs.globStatus(self._at(pattern)))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of the folder or of one inside it; none if it is missing."""
         if not self.has(subfolder):

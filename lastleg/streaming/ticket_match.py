@@ -14,7 +14,7 @@ from lastleg.functions.times import calendar_day, time_slot
 from lastleg.operators.joins import salted_join
 from lastleg.periods import with_neighbours
 from lastleg.session import run_together
-from lastleg.sources.day_table import distinct_days, overwrite_partitions, read_partitions
+from lastleg.sources.day_table import BY_DAY, distinct_days, overwrite_partitions, read_partitions
 from lastleg.sources.files import Folder
 from lastleg.sources.schemas import DATE, LONG, TIME, layout
 from lastleg.sources.tables import Tables
@@ -51,7 +51,16 @@ class _Archive:
         """File the rows that have a time, and return the days they fall on."""
         filed = rows.dropna(subset=time).withColumns({"date": calendar_day(F.col(time)), "batch": F.lit(batch_id)})
         overwrite_partitions(filed.select(*self.schema.names), self.folder.path, "date", "batch")
-        return distinct_days(filed)
+        # Asking the rows for their days would read all of the batch's sources again. The files need no decoding.
+        written = f"date=*/batch={batch_id}"
+        if not self.folder.has_match(written):
+            return []
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return distinct_days(reader.parquet(self.folder / written))
+
+    def filled_before(self, days: Iterable[date], batch_id: int) -> list[date]:
+        """Those of the days on which an earlier batch has filed rows."""
+        return [day for day in days if set(self.folder.names(BY_DAY.name(day))) - {f"batch={batch_id}"}]
 
     def read(self, days: Iterable[date], batches: Column) -> DataFrame:
         """The rows on those days of the batches that meet a condition. No other file is opened."""
@@ -80,8 +89,10 @@ class TicketOrderMatchStream(StreamJob):
         of_new_tickets = match_tickets(
             ticket_archive.read(ticket_days, is_new), order_archive.read(with_neighbours(ticket_days, -1), F.lit(True))
         )
+        waiting_days = ticket_archive.filled_before(with_neighbours(order_days, 1), batch_id)
+        awaited_days = with_neighbours(waiting_days, -1).intersection(order_days)
         of_new_orders = match_tickets(
-            ticket_archive.read(with_neighbours(order_days, 1), ~is_new), order_archive.read(order_days, is_new)
+            ticket_archive.read(waiting_days, ~is_new), order_archive.read(awaited_days, is_new)
         )
         completed = of_new_tickets.select(*PAIRS.names).union(of_new_orders.select(*PAIRS.names))
         completed.write.parquet(f"{self.folder}/pairs/batch={batch_id}", mode="overwrite")

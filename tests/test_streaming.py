@@ -23,6 +23,7 @@ from lastleg.streaming.sessions import RiderSessionsStream
 from lastleg.streaming.ticket_match import TicketOrderMatchStream
 from lastleg.streaming.uploads import UploadStream
 from tests.comparison import assert_same_rows, run_sql
+from tests.counters import counted_rows
 from tests.faults import stop_after, unreadable
 from tests.fleet import AWAY, HOME, as_arrow, at, day, rows_of, upload_line
 
@@ -156,6 +157,25 @@ def test_a_batch_builds_only_the_pairs_that_it_completes(fleet, tmp_path, monkey
     assert [pairs.count() for pairs in built] == [6, 4] and job.result().count() == 30
 
 
+def test_orders_that_no_ticket_waits_for_are_filed_but_not_joined(spark, fleet, tmp_path, no_broadcast):
+    job, landing = TicketOrderMatchStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
+    feed(job, landing, tickets=[fleet.ticket(raised=at("13:00"))])
+    orders = [fleet.order(), *(fleet.order(start=at("12:00", 5)) for _ in range(1000))]
+    with counted_rows(spark) as rows:
+        feed(job, landing, deliveries=orders)
+    assert rows["read"] < 3.5 * len(orders) and job.result().count() == 1
+
+
+def test_late_orders_meet_tickets_across_midnight_among_null_and_repeated_rows(fleet, tmp_path):
+    job, landing = TicketOrderMatchStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
+    ticket, order = fleet.ticket(raised=at("00:30", 1)), fleet.order(start=at("23:00"))
+    feed(job, landing, tickets=[ticket, ticket, fleet.ticket(raised=None), fleet.ticket(None, at("00:30", 1))])
+    feed(job, landing, deliveries=[fleet.order(minutes=None), fleet.order(None, at("23:00"))])
+    assert job.result().isEmpty()
+    feed(job, landing, deliveries=[order, order])
+    assert rows_of(job.result(), "rider_id", "order_id") == [(2, order["id"])] * 4
+
+
 def test_a_score_that_is_sent_again_is_not_applied_twice(fleet, tmp_path):
     job, landing = RatingStateStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     scores = [fleet.stored(2, day(offset), score=score) for offset, score in enumerate([100, 60, 80])]
