@@ -13,7 +13,7 @@ from lastleg.rules import DEFAULT_RULES, Rules
 from lastleg.sources.day_table import DayTable, materialize_days
 from lastleg.sources.history import History, ParquetHistory
 from lastleg.sources.schemas import DATE, DOUBLE, INT, LONG, layout
-from lastleg.sources.scratch import temporary_workspace
+from lastleg.sources.scratch import materialized, temporary_workspace
 from lastleg.sources.tables import Tables
 from lastleg.streaming.job import StreamJob
 
@@ -55,6 +55,14 @@ class RatingHistoryStream(StreamJob):
     def result(self) -> DataFrame:
         return self.history.read()
 
+    def _handle(self, events: DataFrame, batch_id: int) -> None:
+        # No filter reaches a batch's sources, so every use of it reads all the orders too. The far fewer markings
+        # and tickets are therefore set aside together, in one pass.
+        source = F.col("source_table")
+        with materialized(events.where(source != "deliveries")) as others:
+            parts = {name: (events if name == "deliveries" else others).where(source == name) for name in self.streamed}
+            self.update(self.tables.replace(**parts), batch_id)
+
 
 class RatingStateStream(StreamJob):
     """Every rider's current smoothed score and rating, from daily scores that arrive in date order.

@@ -93,6 +93,17 @@ def test_a_late_row_that_moves_no_rating_rewrites_no_history_file(fleet, tmp_pat
     assert len(before) == 3 and set(job.result().inputFiles()) == before
 
 
+def test_markings_and_tickets_share_one_pass_over_a_batch_with_null_and_repeated_rows(spark, fleet, tmp_path):
+    job = JOBS["rating_backfill"](fleet.tables, str(tmp_path / "job"))
+    orders = [fleet.order(None), *(fleet.order(rider) for rider in range(2, 10) for _ in range(100))]
+    markings = [*[fleet.mark(2)] * 2, fleet.mark(None), fleet.mark(3, None)]
+    tickets = [*[fleet.ticket(2)] * 2, fleet.ticket(None), fleet.ticket(2, None), fleet.ticket(2, category=None)]
+    with counted_rows(spark) as rows:
+        feed(job, tmp_path / "landing", deliveries=orders, attendance=markings, tickets=tickets)
+    assert rows_of(job.result(), "rider_id", "other_orders", "tickets_count") == [(2, 100, 2)]
+    assert rows["read"] < 2.5 * len(orders)
+
+
 def test_a_late_order_joins_two_sessions_across_midnight(fleet, tmp_path):
     job, landing = RiderSessionsStream(fleet.tables, str(tmp_path / "job")), tmp_path / "landing"
     marathon = [at(f"{hour:02}:00", offset) for offset in (1, 2, 3) for hour in range(1, 24, 2)]
